@@ -1,0 +1,33 @@
+"""Group aggregates handed back to the rows of groups that may be huge."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from market_lake.sources.scratch import materialize
+
+_ROWS_PER_SALT = 200_000
+_HOT_GROUPS = 10_000
+
+
+def with_group_summary(
+    rows: DataFrame, key: str, spread_by: str, *summary: Column, rows_per_salt: int = _ROWS_PER_SALT
+) -> DataFrame:
+    """Add aggregates of each row's group, like a window over ``key`` that never gathers a group.
+
+    The rows of the largest groups are salted by ``spread_by``, which must vary within a group, and
+    their summaries are copied to every salt. Only the bounded list of those groups is broadcast;
+    any other group holds less than a ten-thousandth of the rows. Rows with a null key are dropped.
+    """
+    groups = materialize(rows.groupBy(key).agg(F.count("*").alias("_rows"), *summary))
+    hot = F.broadcast(
+        groups.where(F.col("_rows") > rows_per_salt)
+        .orderBy(F.desc("_rows"), key)
+        .limit(_HOT_GROUPS)
+        .select(key, F.ceil(F.col("_rows") / rows_per_salt).alias("_salts"))
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    copies = groups.join(hot, key, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    return salted.drop("_salts").join(copies, [key, "_salt"]).drop("_rows", "_salt", "_salts")

@@ -1,0 +1,160 @@
+"""Several stages in a row, from the feed or from stored raw documents to the warehouse."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from market_lake.functions.numbers import finite_or_null
+from market_lake.functions.times import date_of_key, key_of_day, utc_day
+from market_lake.operators.bronze import dated_envelopes, original_documents
+from market_lake.operators.days import day_literals, days_spanned
+from market_lake.plans.pipeline import AFTER_BRONZE, Pipeline
+from market_lake.queries import inputs
+from market_lake.queries import sql_parts as sql
+from market_lake.schemas import MEASURES
+from market_lake.sources.scratch import new_folder
+from market_lake.sources.tables import read_table, stream_table
+from market_lake.streaming.incremental import IncrementalLoad
+
+_FACT_KEYS = ("coin_id", "date_key", "category_key", "platform_key")
+
+
+def job_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
+    """Take every day's top 50 from the feed to the warehouse, and read back the added facts."""
+    quotes = read_table(spark, folder, "market_quotes")
+    pipeline = inputs.new_pipeline(spark, folder)
+    pipeline.run(days_spanned(quotes, utc_day("fetched_at")), quotes=quotes, check=False)
+    return pipeline.warehouse.loaded_facts().select(*_FACT_KEYS, *MEASURES, "market_cap_rank")
+
+
+FACTS_FROM_FEED_SQL = f"""
+WITH {sql.DAILY_RANKING},
+silver AS (
+    SELECT run_date, id AS coin_id, {sql.symbol("symbol")} AS symbol, name, current_price, market_cap,
+        market_cap_rank, total_volume, high_24h, low_24h, price_change_24h,
+        price_change_percentage_24h AS price_change_pct_24h,
+        {sql.instant("last_updated")} AS collected_at
+    FROM ranking WHERE pos < 50 AND NOT isnan(current_price) AND NOT isnan(market_cap)
+    QUALIFY bool_and(current_price > 0 AND market_cap >= 0) OVER (PARTITION BY run_date)),
+gold AS ({sql.gold_of("silver")}),
+added AS ({sql.facts_added_by("gold")})
+SELECT * EXCLUDE (run_date) FROM added
+"""
+
+
+def _backfilled(spark: SparkSession, folder: str) -> Pipeline:
+    pipeline = inputs.new_pipeline(spark, folder)
+    documents = inputs.raw_documents(spark, folder)
+    pipeline.run(inputs.raw_days(spark, folder), AFTER_BRONZE, documents=documents, check=False)
+    return pipeline
+
+
+def job_backfill_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean, model and load all stored raw days, and read back the added facts."""
+    facts = _backfilled(spark, folder).warehouse.loaded_facts()
+    return facts.select(*_FACT_KEYS, *MEASURES, "market_cap_rank")
+
+
+BACKFILLED_FACTS_SQL = f"WITH {sql.BACKFILL} SELECT * EXCLUDE (run_date) FROM added"
+
+
+def job_run_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Run all stored raw days, and read back the log of where and why each one stopped."""
+    log = _backfilled(spark, folder).lake.run_log.read()
+    return log.select("run_date", "stage", "status", "rows_written", "reason")
+
+
+# All columns of the run log but its free-text reason.
+STAGE_STATUS_SQL = f"""
+WITH {sql.BACKFILL},
+days AS ({sql.calendar("documents")}),
+progress AS (
+    SELECT run_date,
+        (SELECT count(*) FROM silver s WHERE s.run_date = d.run_date) AS silver_rows,
+        (SELECT count(*) FROM gold g WHERE g.run_date = d.run_date) AS gold_rows,
+        (SELECT count(*) FROM added a WHERE a.run_date = d.run_date) AS added_rows,
+        (SELECT bool_and({sql.COIN_FITS}) FROM gold g WHERE g.run_date = d.run_date)
+            AND {sql.date_key("run_date")} IN (
+                SELECT date_key FROM fact_crypto_prices
+                UNION SELECT date_key FROM added a WHERE a.run_date <= d.run_date) AS loaded
+    FROM days d)
+SELECT run_date, unnest(['silver', 'gold', 'load']) AS stage,
+    unnest([
+        if(silver_rows > 0, 'done', 'failed'),
+        if(silver_rows = 0, 'skipped', if(gold_rows > 0, 'done', 'failed')),
+        if(gold_rows = 0, 'skipped', if(loaded, 'done', 'failed'))]) AS status,
+    unnest([silver_rows, gold_rows, added_rows]) AS rows_written
+FROM progress
+"""
+
+
+def job_rerun_corrected_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every day as first landed, redo those corrected since, and sum up what is stored."""
+    envelopes = read_table(spark, folder, "bronze_envelopes")
+    days = inputs.raw_days(spark, folder)
+    pipeline = inputs.new_pipeline(spark, folder)
+    pipeline.run(days, AFTER_BRONZE, documents=original_documents(envelopes), check=False)
+    rerun = pipeline.rerun_corrected_days(envelopes, check=False)
+    redone = F.col("run_date").isin(day_literals(outcome.run_date for outcome in rerun.outcomes))
+    landed = dated_envelopes(envelopes).select("run_date").distinct().withColumn("rerun", redone)
+    return _with_stored_totals(landed, pipeline, days)
+
+
+def _with_stored_totals(summary: DataFrame, pipeline: Pipeline, days: list[date]) -> DataFrame:
+    facts = pipeline.warehouse.facts_with_lineage(map(key_of_day, days))
+    layers = (
+        (pipeline.lake.silver.read(), F.col("run_date"), "silver_rows", "silver_market_cap"),
+        (facts, date_of_key(F.col("date_key")), "warehouse_facts", "warehouse_market_cap"),
+    )
+    for rows, day, count, cap in layers:
+        totals = rows.groupBy(day.alias("run_date")).agg(
+            F.count("*").alias(count), F.sum(finite_or_null(F.col("market_cap"))).alias(cap)
+        )
+        summary = summary.join(F.broadcast(totals), "run_date", "left")
+    return summary.fillna(0)
+
+
+STATE_AFTER_CORRECTIONS_SQL = f"""
+WITH {sql.ENVELOPES},
+originals AS (SELECT * FROM envelopes WHERE is_original AND run_date IS NOT NULL),
+days AS (
+    SELECT o.run_date, bool_or(o.body <> c.body) AS rerun
+    FROM originals o JOIN envelopes c ON c.object_key = o.object_key AND c.is_current GROUP BY 1),
+corrections AS (SELECT * FROM envelopes JOIN days USING (run_date) WHERE is_current AND rerun),
+first_silver AS ({sql.silver_of("originals")}),
+first_gold AS ({sql.gold_of("first_silver")}),
+first_facts AS (
+    SELECT date_key, market_cap FROM fact_crypto_prices
+    UNION ALL SELECT date_key, market_cap FROM ({sql.facts_added_by("first_gold")})),
+second_silver AS ({sql.silver_of("corrections")}),
+second_gold AS ({sql.gold_of("second_silver")}),
+facts AS (
+    SELECT * FROM first_facts
+    UNION ALL SELECT date_key, market_cap FROM ({sql.facts_added_by("second_gold", "first_facts")})),
+silver AS (
+    SELECT * FROM second_silver
+    UNION ALL SELECT * FROM first_silver ANTI JOIN second_silver USING (run_date))
+SELECT run_date, rerun,
+    (SELECT count(*) FROM silver s WHERE s.run_date = d.run_date) AS silver_rows,
+    (SELECT coalesce(sum(market_cap), 0) FROM silver s
+        WHERE s.run_date = d.run_date AND isfinite(market_cap)) AS silver_market_cap,
+    (SELECT count(*) FROM facts WHERE date_key = {sql.date_key("run_date")}) AS warehouse_facts,
+    (SELECT coalesce(sum(market_cap), 0) FROM facts
+        WHERE date_key = {sql.date_key("run_date")}) AS warehouse_market_cap
+FROM days d
+"""
+
+
+def stream_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed documents through to the warehouse, and read back the added facts."""
+    pipeline = inputs.new_pipeline(spark, folder)
+    job = IncrementalLoad(spark, new_folder(spark, "stream"), pipeline)
+    job.catch_up(stream_table(spark, folder, "bronze_envelopes"))
+    return pipeline.warehouse.loaded_facts().select(*_FACT_KEYS, "current_price", "market_cap")
+
+
+STREAMED_FACTS_SQL = f"""
+WITH {sql.BACKFILL}
+SELECT coin_id, date_key, category_key, platform_key, current_price, market_cap FROM added
+"""

@@ -12,12 +12,14 @@ from market_lake.analytics.dashboards import names_of_keys
 from market_lake.functions.numbers import is_finite
 from market_lake.functions.times import key_of_day, utc_day
 from market_lake.schemas import LONG, STRING
+from market_lake.sources.scratch import materialize
 from market_lake.star import Star
 
 NAME_SKETCHES = schemas.columns(date_key=LONG, sheet=STRING, label=STRING, sketch=BinaryType())
 
 # 2^14 registers: a standard error of 0.8%, in about 8 KB per sketch.
 _HLL_PRECISION = 14
+_SKETCH_POOLS = 1000
 
 
 def price_quartiles(quotes: DataFrame, rank_error: float = 0.001) -> DataFrame:
@@ -37,17 +39,25 @@ def price_quartiles(quotes: DataFrame, rank_error: float = 0.001) -> DataFrame:
 def most_quoted(quotes: DataFrame, share: float = 0.001) -> DataFrame:
     """Every id with at least ``share`` of the feed's rows, and none with less than half of that.
 
-    A frequent-items sketch with m counters is off by at most 3.5 / m of all rows. It is sized for
-    a quarter of ``share``, so a cut at three quarters keeps both promises.
+    Input splits are pooled into a bounded number of frequent-items sketches, so that no task has to
+    merge one from every split. A sketch with m counters overcounts by at most 3.5 / m of its rows,
+    here an eighth of ``share``, and an id that it does not list has under a quarter. The listed
+    counts therefore add up closely enough for a cut at 0.7 of ``share`` to keep both promises.
     """
-    counters = math.ceil(3.5 / (share / 4))
-    most = math.ceil(2 / share)
-    summary = quotes.where(F.col("id").isNotNull()).agg(
-        F.call_function("approx_top_k", F.col("id"), F.lit(most), F.lit(counters)).alias("top"),
-        F.count("*").alias("total_quotes"),
+    listed = math.ceil(8 / share)
+    top = F.call_function("approx_top_k", F.col("id"), F.lit(listed), F.lit(math.ceil(3.5 * listed)))
+    pools = materialize(
+        quotes.where(F.col("id").isNotNull())
+        .groupBy((F.spark_partition_id() % _SKETCH_POOLS).alias("pool"))
+        .agg(top.alias("top"), F.count("*").alias("quotes"))
+    )
+    return (
+        pools.select(F.inline("top").alias("id", "quotes"))
+        .groupBy("id")
+        .agg(F.sum("quotes").alias("approx_quotes"))
+        .withColumn("total_quotes", pools.agg(F.sum("quotes")).scalar())
+        .where(F.col("approx_quotes") >= 0.7 * share * F.col("total_quotes"))
     )
-    counts = summary.select(F.inline("top").alias("id", "approx_quotes"), "total_quotes")
-    return counts.where(F.col("approx_quotes") >= 0.75 * share * F.col("total_quotes"))
 
 
 def daily_name_sketches(model: Star) -> DataFrame:

@@ -11,7 +11,7 @@ from market_lake.sources.scratch import materialize
 
 # Each signal, with the smallest deviation that counts as one unit however regular the feed is.
 _RESOLUTION = {
-    "price_off_own_level": 0.05,
+    "price_off_own_level": 1.5,
     "volume_off_own_level": 0.1,
     "range_off_own_level": 0.1,
     "cap_off_supply": 0.01,
@@ -24,6 +24,7 @@ _RESOLUTION = {
 }
 _OWN_LEVELS = ("price", "volume", "range")
 _MIN_QUOTES_FOR_LEVEL = 3
+_ASSUMED_RANGE = 0.1
 # The 95th percentile of a normal distribution, in standard deviations.
 _Z_95 = 1.645
 
@@ -90,4 +91,7 @@ def _signals(quotes: DataFrame) -> DataFrame:
         rows.where(F.col("id").isNull()), allowMissingColumns=True
     )
     off_level = {f"{n}_off_own_level": F.col(n) - F.col(f"own_{n}") for n in _OWN_LEVELS}
+    # Price is measured in the coin's usual daily ranges: 5% is a fault only for a pegged coin.
+    usual_range = F.coalesce(F.exp("own_range"), F.lit(_ASSUMED_RANGE))
+    off_level["price_off_own_level"] = F.try_divide(off_level["price_off_own_level"], usual_range)
     return leveled.withColumns(off_level).select(*identity, *_RESOLUTION)

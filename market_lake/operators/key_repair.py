@@ -23,8 +23,10 @@ from market_lake.operators.loading import with_coin_ids, with_fresh_keys
 from market_lake.operators.ordering import first_per_group, top_per_group
 from market_lake.sources.scratch import materialize
 
-# A change in the logarithm of supply beyond this is more than issuance explains.
+# Changes in the logarithms of supply and price beyond which a key seems to have changed hands.
 _SUPPLY_TOLERANCE = 0.05
+_PRICE_TOLERANCE = 1.0
+_NEARBY_DAYS = 3
 
 _QUOTE = ["date_key", "current_price", "market_cap", "total_volume", "market_cap_rank"]
 _TENURE = ["crypto_key", "tenure"]
@@ -105,28 +107,33 @@ def _log_supply() -> Column:
 
 
 def _with_tenures(facts: DataFrame) -> DataFrame:
-    """Cut the history of a key with n holders at its n - 1 largest lasting jumps in supply."""
-    history = Window.partitionBy("crypto_key").orderBy("date_key")
-    day = F.unix_date(date_of_key(F.col("date_key")))
-    reading = F.when(_log_supply().isNotNull(), F.struct(day.alias("day"), _log_supply().alias("s")))
-
-    def nearest(order: Column) -> Column:
-        found = F.last(reading, ignorenulls=True).over(Window.partitionBy("crypto_key").orderBy(order))
-        return F.when(found.isNotNull(), F.struct(F.abs(found["day"] - day), found["s"].alias("s")))
-
-    # A fact loaded with a zero price or cap takes the supply of the closest day that has one.
-    facts = facts.withColumn("supply", F.least(nearest(F.asc("date_key")), nearest(F.desc("date_key")))["s"])
-    now, before = F.col("supply"), F.lag("supply").over(history)
-    # A single bad tick differs from both its neighbours, but they agree with each other.
-    lasting = F.least(
-        F.abs(now - before),
-        F.abs(now - F.lag("supply", 2).over(history)),
-        F.abs(F.lead("supply").over(history) - before),
+    """Cut the history of a key with n holders at its n - 1 largest jumps in supply or price."""
+    history = Window.partitionBy("crypto_key").orderBy("day")
+    # A fact that was loaded with a zero price or cap borrows the supply of a day close by.
+    supply = F.coalesce(
+        F.last(_log_supply(), ignorenulls=True).over(history.rangeBetween(-_NEARBY_DAYS, 0)),
+        F.first(_log_supply(), ignorenulls=True).over(history.rangeBetween(0, _NEARBY_DAYS)),
     )
-    largest = Window.partitionBy("crypto_key").orderBy(F.desc_nulls_last("jump"), "date_key")
-    cut = (F.col("jump") > _SUPPLY_TOLERANCE) & (F.row_number().over(largest) < F.col("holders"))
+
+    def lasting_jump(now: Column) -> Column:
+        """Zero around a single bad tick, whose two neighbours agree with each other."""
+        before = F.lag(now).over(history)
+        return F.least(
+            F.abs(now - before),
+            F.abs(now - F.lag(now, 2).over(history)),
+            F.abs(F.lead(now).over(history) - before),
+        )
+
+    jump = F.greatest(
+        lasting_jump(F.col("supply")) / _SUPPLY_TOLERANCE,
+        lasting_jump(F.log("current_price")) / _PRICE_TOLERANCE,
+    )
+    largest = Window.partitionBy("crypto_key").orderBy(F.desc_nulls_last("jump"), "day")
+    cut = (F.col("jump") > 1) & (F.row_number().over(largest) < F.col("holders"))
     return (
-        facts.withColumn("jump", lasting)
+        facts.withColumn("day", F.unix_date(date_of_key(F.col("date_key"))))
+        .withColumn("supply", supply)
+        .withColumn("jump", jump)
         .withColumn("cut", cut)
         .withColumn("tenure", F.count_if("cut").over(history))
         .select("fact_id", *_TENURE, "date_key", "category_key", "platform_key", "supply")
@@ -177,7 +184,7 @@ def _match_leftovers(tenures: DataFrame, coins: DataFrame) -> DataFrame:
     latest_first = Window.partitionBy("crypto_key").orderBy(F.desc("tenure"))
     tenures = tenures.withColumn("place", F.row_number().over(latest_first))
     places = tenures.agg(F.max("place")).first()[0] or 1
-    order = [F.col("known").isNull(), "coin_id"]
+    order = [F.col("known").isNull(), F.desc("coin_id")]
     placed = top_per_group(coins, ["crypto_key"], order, places, "place")
     evidence = F.when(F.count("*") == 1, "elimination").otherwise("guess").alias("evidence")
     return tenures.join(placed, ["crypto_key", "place"]).join(

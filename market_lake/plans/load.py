@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from market_lake.functions.facts import filled_measures
-from market_lake.functions.times import key_of_day
+from market_lake.functions.times import days_between, key_of_day
 from market_lake.operators import loading
-from market_lake.operators.days import days_spanned, on_days
+from market_lake.operators.days import on_days
 from market_lake.operators.gold import runs_on
 from market_lake.operators.integrity import flag_orphans, orphan_counts, unloadable_coins
 from market_lake.plans.report import (
@@ -65,10 +65,11 @@ def load_warehouse(
     Loading again adds nothing, or finishes a load that was stopped. ``days`` defaults to all that
     Gold spans.
     """
+    requested = gold if days is None else runs_on(gold, days)
+    findings, _ = run_together(warehouse.spark, partial(_inspect, requested), warehouse.create)
     if days is None:
-        days = days_spanned(_run_dates(gold))
+        days = days_between(min(findings), max(findings)) if findings else []
     days = sorted(set(days))
-    findings = _inspect(runs_on(gold, days))
     refusals = {day: _refusal(findings.get(day)) for day in days}
     accepted = [day for day in days if not refusals[day]]
     outcomes = {day: Outcome(day, "load", FAILED, reason=why) for day, why in refusals.items() if why}
@@ -148,11 +149,6 @@ class _Holdings:
         return cls(facts_by_run, first_run, half_written)
 
 
-def _run_dates(runs: Star) -> DataFrame:
-    coins, dates, facts = (t.select("run_date") for t in (runs.coins, runs.dates, runs.facts))
-    return coins.union(dates).union(facts)
-
-
 def _inspect(runs: Star) -> dict[date, dict[str, Any]]:
     """For each run that exists: its rule violations, and the number and dates of its facts."""
     facts = flag_orphans(runs, FACT_TABLE).groupBy("run_date").agg(

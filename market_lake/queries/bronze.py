@@ -4,13 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from market_lake.analytics import raw_profile
-from market_lake.operators.bronze import typed_envelopes
+from market_lake.operators.bronze import ranked_snapshots, raw_records, typed_envelopes
+from market_lake.operators.silver import REQUIRED_FIELDS
 from market_lake.plans.ingest import ingest_bronze
 from market_lake.queries import inputs
 from market_lake.queries import sql_parts as sql
 from market_lake.sources.tables import read_table
 
 
+def snapshot_top_n(spark: SparkSession, folder: str) -> DataFrame:
+    """Preview an ingest: each day's 50 largest coins with their last quote, stored nowhere."""
+    snapshots = ranked_snapshots(read_table(spark, folder, "market_quotes"))
+    return snapshots.select("run_date", "pos", *(f"record.{field}" for field in REQUIRED_FIELDS))
+
+
+DAILY_SNAPSHOTS_SQL = f"""
+WITH {sql.DAILY_RANKING}
+SELECT run_date, pos, COLUMNS({sql.REQUIRED_FIELDS}) FROM ranking WHERE pos < 50
+"""
+
+
 def job_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land each day's 50 largest coins as one document, and read its records back."""
     lake = inputs.new_lake(spark)
@@ -52,6 +65,15 @@ FROM paged GROUP BY run_date, page
 """
 
 
+def bronze_read(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current raw record with its place and its fields, before any cleaning."""
+    records = raw_records(inputs.raw_documents(spark, folder))
+    return records.where(F.col("record_index").isNotNull()).select(
+        *("run_date", "envelope_id", F.col("record_index").cast("long")),
+        *(F.col("record")[field].alias(field) for field in REQUIRED_FIELDS),
+    )
+
+
 def bronze_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored document with its collection time, record counts and first coin."""
     return raw_profile.envelope_summary(read_table(spark, folder, "bronze_envelopes"))

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from market_lake.operators.gold import coin_dimension, date_dimension
+from market_lake.operators.gold import coin_dimension, date_dimension, price_facts
 from market_lake.operators.integrity import referential_integrity
 from market_lake.plans.model import model_gold
 from market_lake.queries import inputs
 from market_lake.queries import sql_parts as sql
 from market_lake.schemas import FACT_TABLE
+from market_lake.seeds import read_seeds
 from market_lake.sources.tables import read_table, read_tables
 
 
@@ -40,21 +41,31 @@ FROM days WHERE d IS NOT NULL
 """
 
 
+def fact_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts of every Silver run, also of runs that the Gold checks would reject."""
+    return price_facts(read_table(spark, folder, "silver_quotes"), gold_dim_crypto(spark, folder))
+
+
+PRICE_FACTS_SQL = f"""
+WITH dated AS (SELECT *, {sql.date_key(sql.utc("collected_at"))} AS date_key FROM silver_quotes)
+SELECT run_date, (crypto_key::VARCHAR || date_key)::BIGINT AS fact_id, crypto_key, date_key,
+    category_key, platform_key, current_price, high_24h, low_24h, price_change_24h,
+    price_change_pct_24h, total_volume, market_cap, market_cap_rank
+FROM dated JOIN ({COIN_DIMENSION_SQL}) USING (run_date, coin_id)
+"""
+
+
 def job_gold_model(spark: SparkSession, folder: str) -> DataFrame:
     """Model, check and store every Silver run, and read back the facts of those that passed."""
     lake = inputs.new_lake(spark)
-    model_gold(read_table(spark, folder, "silver_quotes"), inputs.seeds(spark, folder), lake)
+    model_gold(read_table(spark, folder, "silver_quotes"), read_seeds(spark, folder), lake)
     return lake.gold(FACT_TABLE).read()
 
 
 CHECKED_FACTS_SQL = f"""
 WITH silver AS (SELECT * REPLACE ({sql.utc("collected_at")} AS collected_at) FROM silver_quotes),
-gold AS ({sql.gold_of("silver")}),
-coins AS (SELECT run_date, coin_id, crypto_key FROM ({COIN_DIMENSION_SQL}))
-SELECT run_date, (crypto_key::VARCHAR || date_key)::BIGINT AS fact_id, crypto_key, date_key,
-    category_key, platform_key, current_price, high_24h, low_24h, price_change_24h,
-    price_change_pct_24h, total_volume, market_cap, market_cap_rank
-FROM gold JOIN coins USING (run_date, coin_id)
+gold AS ({sql.gold_of("silver")})
+SELECT * FROM ({PRICE_FACTS_SQL}) SEMI JOIN gold USING (run_date)
 """
 
 

@@ -9,7 +9,7 @@ from market_lake.operators.bronze import current_documents, dated_envelopes
 from market_lake.operators.days import days_spanned
 from market_lake.plans.pipeline import Pipeline
 from market_lake.schemas import MODEL
-from market_lake.seeds import Seeds
+from market_lake.seeds import read_seeds
 from market_lake.sources.lake import Lake
 from market_lake.sources.scratch import new_folder
 from market_lake.sources.tables import read_table, read_tables
@@ -25,10 +25,6 @@ def raw_days(spark: SparkSession, folder: str) -> list[date]:
     return days_spanned(dated_envelopes(read_table(spark, folder, "bronze_envelopes")))
 
 
-def seeds(spark: SparkSession, folder: str) -> Seeds:
-    return Seeds(*read_tables(spark, folder, "dim_category", "dim_platform", "coin_mapping"))
-
-
 def gold_runs(spark: SparkSession, folder: str) -> Star:
     """The runs that wait to be loaded. They share one category list and one platform list."""
     names = ("dim_category", "dim_platform", "gold_coins", "gold_dates", "gold_facts")
@@ -54,4 +50,4 @@ def warehouse_copy(spark: SparkSession, folder: str, tables: Iterable[str] = MOD
 
 
 def new_pipeline(spark: SparkSession, folder: str) -> Pipeline:
-    return Pipeline(new_lake(spark), warehouse_copy(spark, folder), seeds(spark, folder))
+    return Pipeline(new_lake(spark), warehouse_copy(spark, folder), read_seeds(spark, folder))

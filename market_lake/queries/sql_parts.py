@@ -104,10 +104,10 @@ priced AS (
     WHERE current_price > 0)"""
 
 
-def silver_of(documents: str) -> str:
-    """The Silver rows of the days that pass, from a relation shaped like ``envelopes``."""
+def cleaning_of(documents: str) -> str:
+    """CTEs that end in ``kept``: the complete records of a relation shaped like ``envelopes``."""
     return f"""
-    WITH listed AS (
+    listed AS (
         SELECT run_date, object_key, generate_subscripts(data, 1) AS place, unnest(data) AS r
         FROM {documents}),
     typed AS (
@@ -127,7 +127,13 @@ def silver_of(documents: str) -> str:
         FROM listed),
     kept AS (
         SELECT * FROM typed
-        WHERE coin_id IS NOT NULL AND current_price IS NOT NULL AND market_cap IS NOT NULL),
+        WHERE coin_id IS NOT NULL AND current_price IS NOT NULL AND market_cap IS NOT NULL)"""
+
+
+def silver_of(documents: str) -> str:
+    """The Silver rows of the days that pass validation."""
+    return f"""
+    WITH {cleaning_of(documents)},
     passing AS (
         SELECT run_date FROM {documents} GROUP BY run_date HAVING bool_and(data IS NOT NULL)
         INTERSECT

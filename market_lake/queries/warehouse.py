@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from market_lake.functions.facts import filled_measures
+from market_lake.operators import loading
 from market_lake.plans import maintenance
 from market_lake.plans.load import LoadMode, load_warehouse, merge_coins, merge_dimension
 from market_lake.queries import inputs
@@ -31,6 +33,19 @@ rekeyed AS (
     FROM offered f JOIN gold_coins USING (run_date, crypto_key) JOIN merged m USING (coin_id))"""
 
 
+def skip_loaded_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Preview a load of all runs: the facts whose date is still open, with their gaps filled."""
+    facts = loading.skip_loaded_dates(*read_tables(spark, folder, "gold_facts", FACT_TABLE))
+    return facts.withColumns(filled_measures()).select("run_date", *FACT.names)
+
+
+FACTS_ON_OPEN_DATES_SQL = f"""
+SELECT run_date, fact_id, crypto_key, date_key, category_key, platform_key, {sql.FILLED_MEASURES}
+FROM gold_facts ANTI JOIN fact_crypto_prices USING (date_key)
+QUALIFY run_date = min(run_date) OVER (PARTITION BY date_key)
+"""
+
+
 def _loaded(spark: SparkSession, folder: str, mode: LoadMode) -> Warehouse:
     warehouse = inputs.warehouse_copy(spark, folder)
     load_warehouse(inputs.gold_runs(spark, folder), warehouse, mode=mode)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from market_lake import schemas
-from market_lake.sources.tables import small_table
+from market_lake.sources.tables import read_tables, small_table
 
 # The keys given to a coin that the mapping does not list.
 UNMAPPED_CATEGORY_KEY = 8
@@ -74,3 +74,7 @@ def starter_seeds(spark: SparkSession) -> Seeds:
         platforms=small_table(spark, PLATFORMS, schemas.DIM_PLATFORM),
         mapping=small_table(spark, COIN_MAPPING, schemas.COIN_MAPPING),
     )
+
+
+def read_seeds(spark: SparkSession, folder: str) -> Seeds:
+    return Seeds(*read_tables(spark, folder, "dim_category", "dim_platform", "coin_mapping"))

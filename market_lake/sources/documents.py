@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from market_lake import schemas
 from market_lake.functions.times import day_of_object_key
 from market_lake.sources import files
+from market_lake.sources.scratch import materialize
 from market_lake.sources.tables import small_table
 
 _READ_OPTIONS = {"wholetext": "true", "recursiveFileLookup": "true", "pathGlobFilter": "raw*.json"}
@@ -28,8 +29,7 @@ class DocumentFolder:
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The documents of all days or of some, with their ``run_date``."""
-        wanted = [self.path] if days is None else map(self.location, set(days))
-        stored = sorted(path for path in wanted if files.exists(self.spark, path))
+        stored = self._stored_folders(days)
         if not stored:
             return small_table(self.spark, [], schemas.per_run(schemas.ENVELOPES))
         return _as_documents(self.spark.read.format("text").options(**_READ_OPTIONS).load(stored))
@@ -52,17 +52,31 @@ class DocumentFolder:
         overwritten with nothing, and readers skip empty files. The store therefore needs no right
         to delete. Returns the number of records stored for each day.
         """
-        documents = documents.select("run_date", "object_key", "body", "record_count")
-        surplus = (
-            self.read(days)
-            .join(F.broadcast(documents.select("run_date").distinct()), "run_date", "left_semi")
-            .join(documents, "object_key", "left_anti")
-            .select("run_date", "object_key", F.lit("").alias("body"), F.lit(0).alias("record_count"))
-        )
-        stored = documents.unionByName(surplus).mapInArrow(
-            _file_writer(files.full_uri(self.spark, self.path)), "run_date date, record_count long"
-        )
-        return dict(stored.groupBy("run_date").sum("record_count").collect())
+        earlier = self._stored_folders(days)
+        written = self._write(documents)
+        if earlier:
+            written = materialize(written)
+            surplus = (
+                self._keys_in(earlier)
+                .join(F.broadcast(written.select("run_date").distinct()), "run_date", "left_semi")
+                .join(written, "object_key", "left_anti")
+            )
+            self._write(surplus.withColumns({"body": F.lit(""), "record_count": F.lit(0)})).count()
+        return dict(written.groupBy("run_date").sum("record_count").collect())
+
+    def _write(self, documents: DataFrame) -> DataFrame:
+        rows = documents.select("run_date", "object_key", F.col("record_count").cast("long"), "body")
+        writer = _file_writer(files.full_uri(self.spark, self.path))
+        return rows.mapInArrow(writer, "run_date date, object_key string, record_count long")
+
+    def _stored_folders(self, days: Iterable[date] | None) -> list[str]:
+        wanted = [self.path] if days is None else map(self.location, set(days))
+        return sorted(path for path in wanted if files.exists(self.spark, path))
+
+    def _keys_in(self, folders: list[str]) -> DataFrame:
+        """List documents without opening them."""
+        listing = self.spark.read.format("binaryFile").options(**_READ_OPTIONS).load(folders)
+        return _as_documents(listing.withColumn("value", F.lit(""))).select("run_date", "object_key")
 
 
 def _as_documents(whole_files: DataFrame) -> DataFrame:
@@ -102,6 +116,6 @@ def _file_writer(root_uri: str):
                 with file_system.open_output_stream(draft) as output:
                     output.write(body.as_buffer())
                 file_system.move(draft, f"{folder}/{name}")
-            yield batch.select(["run_date", "record_count"])
+            yield batch.drop_columns("body")
 
     return write

@@ -110,11 +110,10 @@ class PriceJumps(LiveJob):
         batch = materialize(batch)
         tick = F.struct(*TICK.names)
         ends = batch.select("id", tick.alias("first"), tick.alias("last"), "part")
-        *_, slots = run_together(
+        slots, _ = run_together(
             self.spark,
             partial(log.append, batch_id, batch),
             partial(slot_ends.apply, batch_id, ends, _widen_slots),
-            partial(parts_of, batch),
         )
         ticks = batch.withColumn("examined", F.lit(True))
         if batch_id:

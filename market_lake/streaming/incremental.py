@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from market_lake import schemas
-from market_lake.operators.bronze import current_documents, dated_envelopes
+from market_lake.operators.bronze import dated_envelopes
+from market_lake.operators.ordering import last_per_group
 from market_lake.plans.pipeline import AFTER_BRONZE, Pipeline
-from market_lake.session import run_together
-from market_lake.sources.scratch import materialize
-from market_lake.streaming.live_table import BatchLog, LiveJob, parts_of
+from market_lake.streaming.live_table import BatchLog, LiveJob
 
 _EPOCH = date(1970, 1, 1)
-_WRITE = ["object_key", "envelope_id"]
 
 
 @dataclass(frozen=True)
@@ -34,18 +32,12 @@ class IncrementalLoad(LiveJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         log = BatchLog(self.spark, f"{self.root}/landed", schemas.ENVELOPES)
-        batch = materialize(batch.dropDuplicates(_WRITE))
-        day_numbers = parts_of(batch)
-        earlier = log.before(batch_id, day_numbers)
-        new = batch.join(earlier, _WRITE, "left_anti")
-        run_together(
-            self.spark,
-            lambda: log.append(batch_id, new),
-            lambda: self.pipeline.run(
-                [_EPOCH + timedelta(days=number) for number in day_numbers],
-                AFTER_BRONZE,
-                documents=current_documents(new.unionByName(earlier)),
-                run_id=f"batch-{batch_id}",
-                check=False,
-            ),
+        day_numbers = log.append(batch_id, batch)
+        landed = dated_envelopes(log.before(batch_id + 1, day_numbers))
+        self.pipeline.run(
+            [_EPOCH + timedelta(days=number) for number in day_numbers],
+            AFTER_BRONZE,
+            documents=last_per_group(landed, ["run_date", "object_key"], ["envelope_id"]),
+            run_id=f"batch-{batch_id}",
+            check=False,
         )

@@ -8,6 +8,7 @@ reduced to a small summary and merged into just the partitions that it touches.
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass, fields
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from market_lake import schemas
+from market_lake.session import run_together
 from market_lake.sources import files
 from market_lake.sources.partitioned import PartitionedTable
 from market_lake.sources.scratch import materialize
@@ -70,8 +72,13 @@ class BatchLog:
         schema = schemas.joined(schema, schemas.columns(part=schemas.LONG, batch=schemas.LONG))
         self.table = PartitionedTable(spark, path, schema, ("part", "batch"))
 
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        self.table.replace_partitions(rows.withColumn("batch", F.lit(batch_id).cast("long")))
+    def append(self, batch_id: int, rows: DataFrame) -> list[int]:
+        """Log a batch's rows, and return the partitions that they fell in."""
+        logged = rows.withColumn("batch", F.lit(batch_id).cast("long"))
+        _, parts = run_together(
+            self.table.spark, partial(self.table.replace_partitions, logged), partial(parts_of, rows)
+        )
+        return parts
 
     def before(self, batch_id: int, parts: list[int]) -> DataFrame:
         """What earlier batches logged in these partitions."""

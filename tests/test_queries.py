@@ -22,10 +22,13 @@ from tests.support import assert_matches_sql, data_folder
 STATED_IN_SQL = {
     bronze.job_bronze_ingest: bronze.LANDED_RECORDS_SQL,
     bronze.job_bronze_ingest_paged: bronze.LANDED_PAGES_SQL,
+    bronze.snapshot_top_n: bronze.DAILY_SNAPSHOTS_SQL,
     bronze.bronze_summary: bronze.ENVELOPE_SUMMARY_SQL,
     bronze.bronze_field_presence: bronze.FIELD_PRESENCE_SQL,
     bronze.bronze_coercion_report: bronze.COERCION_REPORT_SQL,
     silver.job_silver_transform: silver.VALIDATED_SILVER_SQL,
+    silver.silver_clean: silver.CLEANED_RECORDS_SQL,
+    silver.silver_batch_checks: silver.BATCH_CHECKS_SQL,
     silver.silver_dropped_records: silver.DROPPED_RECORDS_SQL,
     silver.silver_gate_report: silver.GATE_REPORT_SQL,
     silver.silver_profile: silver.COLUMN_PROFILE_SQL,
@@ -34,10 +37,12 @@ STATED_IN_SQL = {
     gold.job_gold_model: gold.CHECKED_FACTS_SQL,
     gold.gold_dim_crypto: gold.COIN_DIMENSION_SQL,
     gold.gold_dim_date: gold.DATE_DIMENSION_SQL,
+    gold.fact_prices: gold.PRICE_FACTS_SQL,
     gold.gold_referential_integrity: gold.ORPHAN_FACTS_SQL,
     warehouse.job_warehouse_load: warehouse.FACTS_UNDER_RUN_KEYS_SQL,
     warehouse.job_warehouse_load_stable_keys: warehouse.FACTS_UNDER_STABLE_KEYS_SQL,
     warehouse.job_warehouse_load_late_rows: warehouse.FACTS_WITH_LATE_ROWS_SQL,
+    warehouse.skip_loaded_dates: warehouse.FACTS_ON_OPEN_DATES_SQL,
     warehouse.merge_dim_crypto: warehouse.MERGED_COINS_SQL,
     warehouse.merge_dim_date: warehouse.MERGED_DATES_SQL,
     warehouse.dim_crypto_upsert: warehouse.UPSERTED_COINS_SQL,
@@ -93,6 +98,7 @@ STATED_IN_SQL = {
     models.coin_market_beta: models.MARKET_BETAS_SQL,
 }
 NOT_STATED_IN_SQL = [
+    bronze.bronze_read,
     warehouse.warehouse_key_repair,
     estimates.approx_price_quantiles,
     estimates.approx_most_quoted_coins,

@@ -48,7 +48,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
 def run(spark: SparkSession, options: argparse.Namespace) -> int:
     pipeline = Pipeline(
         Lake(spark, options.lake),
-        Warehouse(spark, options.namespace, options.warehouse).create(),
+        Warehouse(spark, options.namespace, options.warehouse),
         read_seeds(spark, options.seeds) if options.seeds else starter_seeds(spark),
         page_size=options.page_size,
         page=None if options.all_pages else 1,

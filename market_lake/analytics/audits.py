@@ -1,16 +1,20 @@
 """Operational audits: what each layer holds, and what a load would lose or misattribute."""
 
+import math
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from market_lake.functions.facts import filled_measures
 from market_lake.functions.times import date_key, date_of_key, utc_day
 from market_lake.operators.bronze import dated_envelopes
 from market_lake.operators.days import fill_calendar
+from market_lake.operators.loading import with_coin_ids
 from market_lake.operators.ordering import top_per_group
-from market_lake.schemas import MODEL
+from market_lake.schemas import MEASURES, MODEL
+from market_lake.sources.scratch import materialize
 from market_lake.star import Star
 
 
@@ -103,6 +107,58 @@ def late_fact_losses(gold_facts: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def filled_values(gold_facts: DataFrame) -> DataFrame:
+    """Per waiting run and measure, the values that a load would replace by 0 or by the price.
+
+    Once loaded they look like real figures, so this is the last chance to count them.
+    """
+
+    def counts(name: str) -> Column:
+        value = F.col(name)
+        return F.struct(
+            F.lit(name).alias("measure"),
+            F.count("*").alias("facts"),
+            F.count_if(value.isNull()).alias("nulls"),
+            F.count_if(F.isnan(value)).alias("nans"),
+            F.count_if(F.abs(value) == math.inf).alias("infinities"),
+        )
+
+    per_run = gold_facts.groupBy("run_date").agg(F.array(*map(counts, MEASURES)).alias("measures"))
+    return per_run.select("run_date", F.inline("measures"))
+
+
+def reconcile_loaded_dates(gold: Star, warehouse: Star) -> DataFrame:
+    """Compare Gold with the warehouse, coin by coin, on the dates that both hold.
+
+    The warehouse keeps a date's first load, so a corrected or late run drifts from it unnoticed.
+    Each such Gold fact is 'same', 'differs' (in ``changed_columns``), 'not_loaded', or belongs to
+    an 'unknown_coin'.
+    """
+    values = [*MEASURES, "market_cap_rank"]
+    gold_dates, loaded_dates = (t.select("date_key").distinct() for t in (gold.facts, warehouse.facts))
+    shared_dates = F.broadcast(materialize(gold_dates.intersect(loaded_dates)))
+    stored = warehouse.facts.join(shared_dates, "date_key", "left_semi").select(
+        F.col("crypto_key").alias("warehouse_key"), "date_key", F.struct(*values).alias("stored")
+    )
+    keys = warehouse.coins.select("coin_id", F.col("crypto_key").alias("warehouse_key"))
+    changed = F.concat_ws(",", *(F.when(F.col(v) != F.col("stored")[v], v) for v in values))
+    return (
+        with_coin_ids(gold.facts.join(shared_dates, "date_key", "left_semi"), gold.coins)
+        .withColumns(filled_measures())
+        .join(keys, "coin_id", "left")
+        .join(stored, ["warehouse_key", "date_key"], "left")
+        .select(
+            "run_date", "crypto_key", "date_key", "coin_id", "warehouse_key",
+            F.when(F.col("warehouse_key").isNull(), "unknown_coin")
+            .when(F.col("stored").isNull(), "not_loaded")
+            .when(changed == "", "same")
+            .otherwise("differs")
+            .alias("status"),
+            F.nullif(changed, F.lit("")).alias("changed_columns"),
+        )
+    )
+
+
 def key_drift(run_coins: DataFrame, stored_coins: DataFrame) -> DataFrame:
     """For each coin of each run: who would be credited if its facts kept the run's own key."""
     # The smallest holder other than a given coin is always one of the key's two smallest.

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from market_lake.functions.text import normalize_symbol
 from market_lake.operators.components import link_to_smallest
+from market_lake.operators.joins import with_group_summary
 from market_lake.operators.ordering import first_per_group
-from market_lake.operators.skew import with_group_summary
 from market_lake.sources.scratch import materialize
 
 
@@ -45,8 +45,8 @@ def unmapped_coins(silver: DataFrame, mapping: DataFrame) -> DataFrame:
         .withColumn("loose_id", loose_id)
         .join(entries, "loose_id", "left")
         .select(
-            *("coin_id", "latest.name", "first_seen", "last_seen", "runs", "best_rank"),
-            *("latest.market_cap", "near_match"),
+            "coin_id", "latest.name", "first_seen", "last_seen", "runs", "best_rank",
+            "latest.market_cap", "near_match",
         )
     )
 

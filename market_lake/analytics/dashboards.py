@@ -19,8 +19,9 @@ from market_lake.functions.facts import daily_range
 from market_lake.functions.numbers import significant_digits
 from market_lake.functions.times import key_of_day
 from market_lake.operators.days import with_full_date
+from market_lake.operators.joins import broadcast_if_small
 from market_lake.operators.ordering import number_rows, top_per_group
-from market_lake.schemas import MEASURES
+from market_lake.schemas import FOREIGN_KEYS, MEASURES
 from market_lake.seeds import CATEGORY_ORDER
 from market_lake.sources.scratch import materialize
 from market_lake.star import Star
@@ -36,8 +37,8 @@ def with_names(model: Star, names: DataFrame | None) -> Star:
     """Restrict all sheets to some coin names. A fact stays once, however many of them it has."""
     if names is None:
         return model
-    coins = model.coins.join(names.select("name").distinct(), "name", "left_semi")
-    keys = coins.select("crypto_key").distinct()
+    coins = _coins_named(model.coins, names)
+    keys = broadcast_if_small(coins.select("crypto_key").distinct())
     return replace(model, coins=coins, facts=model.facts.join(keys, "crypto_key", "left_semi"))
 
 
@@ -49,9 +50,9 @@ def wide_facts(model: Star) -> DataFrame:
         .join(model.platforms, "platform_key")
         .join(model.coins.select("crypto_key", "coin_id", "name", "symbol"), "crypto_key")
         .select(
-            *("fact_id", "coin_id", "name", "symbol"),
-            *("full_date", "year", "quarter", "month", "week", "is_weekend"),
-            *("category_name", "platform_name", "blockchain"),
+            "fact_id", "coin_id", "name", "symbol",
+            "full_date", "year", "quarter", "month", "week", "is_weekend",
+            "category_name", "platform_name", "blockchain",
             *MEASURES,
             "market_cap_rank",
             daily_range().alias("volatility"),
@@ -81,9 +82,10 @@ def coins_by_platform(model: Star) -> DataFrame:
 
 def price_evolution(model: Star, names: DataFrame | None = None) -> DataFrame:
     """Summed price per day and name."""
-    coin_names = names_of_keys(model.coins)
-    if names is not None:
-        coin_names = coin_names.join(names.select("name").distinct(), "name", "left_semi")
+    if names is None:
+        coin_names = names_of_keys(model.coins)
+    else:
+        coin_names = broadcast_if_small(names_of_keys(_coins_named(model.coins, names)))
     return (
         with_full_date(model.facts, model.dates)
         .join(coin_names, "crypto_key")
@@ -135,12 +137,17 @@ def names_of_keys(coins: DataFrame) -> DataFrame:
     return coins.select("crypto_key", "name").distinct()
 
 
+def _coins_named(coins: DataFrame, names: DataFrame) -> DataFrame:
+    return coins.join(broadcast_if_small(names.select("name").distinct()), "name", "left_semi")
+
+
 def _selection(model: Star, names: DataFrame | None) -> Star:
-    """The selected coins and facts, found once for all the sheets that show them."""
+    """The selected facts, found once for all the sheets that show them."""
     if names is None:
         return model
-    selected = with_names(model, materialize(names))
-    return replace(selected, coins=materialize(selected.coins), facts=materialize(selected.facts))
+    selected = with_names(model, names)
+    shown = selected.facts.select(*FOREIGN_KEYS, "current_price", "market_cap", "high_24h", "low_24h")
+    return replace(selected, facts=materialize(shown))
 
 
 def _detail_marks(model: Star) -> DataFrame:

@@ -55,9 +55,9 @@ def latest_board(facts: DataFrame, coins: DataFrame, dates: DataFrame) -> DataFr
     ).where("is_last")
     newest_day = dated.agg(F.max("full_date")).scalar()
     return latest.join(coins.select("crypto_key", "coin_id", "name"), "crypto_key").select(
-        *("coin_id", "name", "full_date"),
+        "coin_id", "name", "full_date",
         (F.col("full_date") == newest_day).alias("is_current"),
-        *("current_price", "market_cap", "market_cap_rank", "return_7d", "return_30d"),
+        "current_price", "market_cap", "market_cap_rank", "return_7d", "return_30d",
     )
 
 

@@ -16,8 +16,9 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from market_lake.functions.statistics import correlation, varies
-from market_lake.operators.days import loaded_dates
+from market_lake.functions.statistics import correlation
+from market_lake.operators.joins import broadcast_if_small
+from market_lake.operators.series import change_series, loaded_date_keys
 from market_lake.sources.scratch import materialize
 
 # The chance that a pair at the threshold shares a band in any one period.
@@ -27,6 +28,7 @@ _CHANCE_AGREEMENT = 0.65
 _STRANGERS_PER_BUCKET = 20
 _FINGERPRINT_WORDS = 4
 _BUCKET_CHUNK = 500
+_PROJECTIONS_AT_ONCE = 2**23
 
 
 def lookalike_pairs(
@@ -35,15 +37,14 @@ def lookalike_pairs(
     """Pairs of keys whose daily changes correlate at least so strongly over enough shared days."""
     if min_days < 3 or not 0.5 <= min_correlation < 1:
         raise ValueError("min_days must be at least 3, and min_correlation in [0.5, 1)")
-    dates = materialize(loaded_dates(facts))
-    keyed = materialize(_series(facts, dates, min_days))
+    date_keys = loaded_date_keys(facts)
+    keyed = materialize(_eligible_series(facts, date_keys, min_days))
     # Exact copies are searched for once, and only the result is multiplied out.
-    series = materialize(
-        keyed.groupBy("series").agg(F.first("moves").alias("moves"), F.count("*").alias("copies"))
-    )
+    copies = F.count("*").alias("copies")
+    series = materialize(keyed.groupBy("series").agg(F.first("changes").alias("changes"), copies))
     bits, bands = _banding(series.count(), min_correlation)
-    hashed = series.select("series", "moves.day", "moves.change").mapInArrow(
-        _hasher(_periods(dates.count(), min_days), bits, bands, seed),
+    hashed = series.select("series", "changes").mapInArrow(
+        _hasher(_periods(len(date_keys), min_days), bits, bands, seed),
         "series binary, period int, fingerprint array<long>, bands array<long>",
     )
     copied = series.where(F.col("copies") > 1).select("series", "series")
@@ -65,18 +66,13 @@ def lookalike_pairs(
     )
 
 
-def _series(facts: DataFrame, dates: DataFrame, min_days: int) -> DataFrame:
-    """Each key that could be part of a pair, with its daily moves and their digest."""
-    move = F.struct(F.col("date_number").alias("day"), F.col("price_change_pct_24h").alias("change"))
+def _eligible_series(facts: DataFrame, date_keys: list[int], min_days: int) -> DataFrame:
+    """Each key that could be part of a pair, with its ``changes`` and their digest ``series``."""
     return (
-        facts.join(F.broadcast(dates), "date_key")
-        .groupBy("crypto_key")
-        .agg(
-            F.sort_array(F.collect_list(move)).alias("moves"),
-            (varies("price_change_pct_24h") & (F.count("*") >= min_days)).alias("eligible"),
-        )
-        .where("eligible")
-        .select("crypto_key", "moves", F.unhex(F.md5(F.to_json("moves"))).alias("series"))
+        change_series(facts, date_keys, gap_value=None)
+        .where(F.array_size(F.array_compact("changes")) >= min_days)
+        .where(F.array_min("changes") < F.array_max("changes"))
+        .withColumn("series", F.unhex(F.md5(F.to_json("changes"))))
     )
 
 
@@ -104,6 +100,8 @@ def _periods(days: int, min_days: int) -> list[tuple[int, int, int]]:
 def _hasher(periods: list[tuple[int, int, int]], bits: int, bands: int, seed: int):
     """A task that gives each series, for each period it trades in, its bands and a fingerprint."""
     fingerprint_bits = 64 * _FINGERPRINT_WORDS
+    plane_count = fingerprint_bits + bands * bits
+    rows_at_once = max(_PROJECTIONS_AT_ONCE // plane_count, 1)
 
     def hash_series(batches: Iterator) -> Iterator:
         import numpy as np
@@ -113,28 +111,31 @@ def _hasher(periods: list[tuple[int, int, int]], bits: int, bands: int, seed: in
             offsets = np.arange(len(matrix) + 1) * matrix.shape[1]
             return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), matrix.ravel())
 
+        def hashes(changes, planes):
+            centred = np.nan_to_num(changes - np.nanmean(changes, 1, keepdims=True))
+            fingerprint, banded = np.hsplit(centred @ planes > 0, [fingerprint_bits])
+            return {
+                "fingerprint": as_lists(np.packbits(fingerprint, 1).view(np.int64)),
+                "bands": as_lists(banded.reshape(-1, bands, bits) @ (1 << np.arange(bits))),
+            }
+
         for batch in batches:
-            rows = batch["day"].value_parent_indices().to_numpy()
-            changes = np.full((len(batch), periods[0][1]), np.nan)
-            changes[rows, batch["day"].flatten().to_numpy()] = batch["change"].flatten().to_numpy()
+            values = batch["changes"].flatten().to_numpy(zero_copy_only=False)
             for period, (start, end, days_needed) in enumerate(periods):
-                present = np.flatnonzero((~np.isnan(changes[:, start:end])).sum(1) >= days_needed)
-                seen = changes[present, start:end]
-                moving = np.nanmin(seen, 1) < np.nanmax(seen, 1)
-                present, seen = present[moving], seen[moving]
-                centred = np.nan_to_num(seen - np.nanmean(seen, 1, keepdims=True))
-                planes = np.random.default_rng([seed, period]).standard_normal(
-                    (end - start, fingerprint_bits + bands * bits)
-                )
-                fingerprint, banded = np.hsplit(centred @ planes > 0, [fingerprint_bits])
-                yield pa.record_batch(
-                    {
-                        "series": batch["series"].take(present),
-                        "period": np.full(len(present), period, np.int32),
-                        "fingerprint": as_lists(np.packbits(fingerprint, 1).view(np.int64)),
-                        "bands": as_lists(banded.reshape(-1, bands, bits) @ (1 << np.arange(bits))),
-                    }
-                )
+                changes = values.reshape(len(batch), -1)[:, start:end]
+                moving = np.fmin.reduce(changes, 1) < np.fmax.reduce(changes, 1)
+                present = np.flatnonzero(moving & (np.isfinite(changes).sum(1) >= days_needed))
+                noise = np.random.default_rng([seed, period])
+                planes = noise.standard_normal((end - start, plane_count))
+                for first in range(0, len(present), rows_at_once):
+                    rows = present[first : first + rows_at_once]
+                    yield pa.record_batch(
+                        {
+                            "series": batch["series"].take(rows),
+                            "period": np.full(len(rows), period, np.int32),
+                            **hashes(changes[rows], planes),
+                        }
+                    )
 
     return hash_series
 
@@ -145,10 +146,10 @@ def _candidates(hashed: DataFrame, min_correlation: float) -> DataFrame:
     members = hashed.select(
         F.struct("series", *words).alias("member"), "period", F.posexplode("bands")
     ).select("member", F.xxhash64("period", "pos", "col").alias("bucket"))
-    chunks = F.ceil(F.count("*") / _BUCKET_CHUNK).alias("chunks")
-    shared = members.groupBy("bucket").agg(chunks, F.count("*").alias("size")).where("size > 1")
-    members = members.join(shared, "bucket")
     # A crowded bucket is cut into chunks, each compared with the bucket in a task of its own.
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / _BUCKET_CHUNK).alias("chunks"))
+    crowded = broadcast_if_small(sizes.where(F.col("chunks") > 1))
+    members = members.join(crowded, "bucket", "left").fillna({"chunks": 1})
     own_chunk = F.pmod(F.xxhash64("member.series"), F.col("chunks"))
     every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
     left = members.select("bucket", own_chunk.alias("chunk"), F.col("member").alias("x"))
@@ -169,10 +170,12 @@ def _candidates(hashed: DataFrame, min_correlation: float) -> DataFrame:
 
 def _measured(candidates: DataFrame, series: DataFrame) -> DataFrame:
     """The exact number of shared days and the correlation of each candidate pair."""
-    moves = series.select("series", F.inline("moves"))
+    changes = series.select("series", "changes")
     return (
-        candidates.join(moves.toDF("a", "day", "x"), "a")
-        .join(moves.toDF("b", "day", "y"), ["b", "day"])
+        candidates.join(changes.toDF("a", "of_a"), "a")
+        .join(changes.toDF("b", "of_b"), "b")
+        .select("a", "b", F.inline(F.arrays_zip("of_a", "of_b")).alias("x", "y"))
+        .dropna(subset=["x", "y"])
         .groupBy("a", "b")
         .agg(F.count("*").alias("shared_days"), correlation("x", "y").alias("correlation"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from market_lake.functions.statistics import correlation
 from market_lake.operators.days import loaded_dates
+from market_lake.operators.joins import broadcast_if_small
 from market_lake.operators.ordering import running_totals, top_per_group
 from market_lake.sources.scratch import materialize
 from market_lake.star import Star
@@ -53,7 +54,7 @@ def entries_and_exits(facts: DataFrame, top: int = 50) -> DataFrame:
     """The coins that enter or leave the feed's top ranks from one loaded day to the next."""
     rank = F.col("market_cap_rank")
     contenders = facts.where(rank.between(1, top)).select("crypto_key").distinct()
-    ranks = facts.join(contenders, "crypto_key", "left_semi").join(
+    ranks = facts.join(broadcast_if_small(contenders), "crypto_key", "left_semi").join(
         F.broadcast(loaded_dates(facts)), "date_key"
     )
 
@@ -92,7 +93,7 @@ def category_dominance(facts: DataFrame, categories: DataFrame) -> DataFrame:
     )
     market = F.sum("total_market_cap").over(Window.partitionBy("date_key"))
     return daily.join(categories, "category_key", "left").select(
-        *("date_key", "category_key", "category_name", "coins", "total_market_cap", "total_volume"),
+        "date_key", "category_key", "category_name", "coins", "total_market_cap", "total_volume",
         F.try_divide("total_market_cap", market).alias("cap_share"),
         F.try_divide("weighted_change", "total_market_cap").alias("weighted_change_pct"),
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from market_lake.functions.numbers import finite_or_null, is_finite
 from market_lake.functions.times import MICROS_PER_SECOND, micros_between, parse_instant
-from market_lake.operators.skew import with_group_summary
+from market_lake.operators.joins import with_group_summary
 from market_lake.schemas import DOUBLE, FULL_RECORD
 from market_lake.sources.scratch import materialize
 
@@ -44,7 +44,7 @@ def score_quotes(quotes: DataFrame, threshold: float = 6.0) -> DataFrame:
     ]
     score = F.col("worst.score")
     return signals.withColumn("worst", F.greatest(*deviations)).select(
-        *("quote_id", "id", "fetched_at", "current_price", score),
+        "quote_id", "id", "fetched_at", "current_price", score,
         F.when(score > 0, F.col("worst.reason")).alias("reason"),
         (score >= threshold).alias("is_anomaly"),
     )

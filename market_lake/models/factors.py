@@ -2,12 +2,12 @@
 
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from market_lake import schemas
 from market_lake.functions.statistics import correlation, varies
-from market_lake.operators.days import loaded_dates
+from market_lake.operators.series import change_series, loaded_date_keys
 from market_lake.schemas import DOUBLE, LONG
 from market_lake.sources.scratch import materialize
 from market_lake.sources.tables import small_table
@@ -45,9 +45,8 @@ def return_factors(facts: DataFrame, components: int = 3) -> DataFrame:
     A day without a fact counts as no change. Executors sum the covariance matrix, whose size
     depends only on the number of days. With too few keys or dates there are no rows.
     """
-    dates = materialize(loaded_dates(facts))
-    date_keys = sorted(row.date_key for row in dates.collect())
-    series = materialize(_dense_series(facts, dates, len(date_keys)))
+    date_keys = loaded_date_keys(facts)
+    series = materialize(change_series(facts, date_keys, gap_value=0.0))
     keys, differ = series.agg(F.count("*"), varies(F.xxhash64("changes"))).first()
     if keys <= components or len(date_keys) < components:
         return small_table(facts.sparkSession, [], _LOADINGS)
@@ -60,17 +59,3 @@ def return_factors(facts: DataFrame, components: int = 3) -> DataFrame:
         for date_key, loading in zip(date_keys, direction)
     ]
     return small_table(facts.sparkSession, loadings, _LOADINGS)
-
-
-def _dense_series(facts: DataFrame, dates: DataFrame, days: int) -> DataFrame:
-    """Each key's changes as an array over all loaded dates, with zeros in its gaps."""
-    day, zero = F.col("date_number"), F.lit(0.0)
-    gap = day - F.lag(day, 1, -1).over(Window.partitionBy("crypto_key").orderBy(day)) - 1
-    stretch = F.array_append(F.array_repeat(zero, gap), F.col("price_change_pct_24h"))
-    up_to_last_fact = F.flatten(F.sort_array(F.collect_list(F.struct(day, "stretch")))["stretch"])
-    return (
-        facts.join(F.broadcast(dates), "date_key")
-        .withColumn("stretch", stretch)
-        .groupBy("crypto_key")
-        .agg(F.concat(up_to_last_fact, F.array_repeat(zero, days - 1 - F.max(day))).alias("changes"))
-    )

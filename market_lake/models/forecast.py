@@ -52,7 +52,7 @@ def forecast_ranges(facts: DataFrame, dates: DataFrame, test_days: int = 14) ->
     backtest = Backtest(forecasts, *forecasts.agg(F.count("*"), *errors).first())
     log.info(
         "Range forecast over %d rows: mean absolute error %s, baseline %s",
-        *(backtest.rows, backtest.error, backtest.baseline_error),
+        backtest.rows, backtest.error, backtest.baseline_error,
     )
     return backtest
 
@@ -83,7 +83,7 @@ def _examples(dated: DataFrame) -> DataFrame:
         .withColumns({"baseline": mean_over(F.col("actual"), 1), **signals})
         .where(F.col("baseline").isNotNull())
         .select(
-            *("crypto_key", "full_date", "epoch_day", "actual", "baseline"),
+            "crypto_key", "full_date", "epoch_day", "actual", "baseline",
             *(F.coalesce(name, "range_30d", F.lit(0.0)).alias(name) for name in _SIGNALS),
         )
     )

@@ -11,6 +11,7 @@ from market_lake import schemas
 from market_lake.functions.numbers import nan_to_null
 from market_lake.functions.times import day_folder, day_of_object_key, parse_instant, utc_day
 from market_lake.operators.days import on_days
+from market_lake.operators.joins import broadcast_if_small
 from market_lake.operators.ordering import last_per_group, number_rows, top_per_group
 from market_lake.schemas import LONG, STRING
 
@@ -133,17 +134,23 @@ def dated_envelopes(envelopes: DataFrame, days: Sequence[date] | None = None) ->
 
 def current_documents(envelopes: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
     """The latest write of every dated key."""
-    return _one_version(dated_envelopes(envelopes, days), F.max("envelope_id"))
+    return one_write_per_key(dated_envelopes(envelopes, days), "envelope_id", F.max("envelope_id"))
 
 
 def original_documents(envelopes: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
     """The first write of every dated key."""
-    return _one_version(dated_envelopes(envelopes, days), F.min("envelope_id"))
+    return one_write_per_key(dated_envelopes(envelopes, days), "envelope_id", F.min("envelope_id"))
 
 
-def _one_version(dated: DataFrame, choice: Column) -> DataFrame:
-    chosen = dated.groupBy("object_key").agg(choice.alias("envelope_id"))
-    return dated.join(chosen, ["object_key", "envelope_id"], "left_semi")
+def one_write_per_key(writes: DataFrame, write_id: str, choice: Column) -> DataFrame:
+    """Of each key's writes, keep the one whose ``write_id`` the aggregate ``choice`` returns.
+
+    Few keys are written twice, so the bodies are normally filtered where they lie, unshuffled.
+    """
+    choices = writes.groupBy("object_key").agg(F.when(F.count("*") > 1, choice).alias("chosen"))
+    rewritten = broadcast_if_small(choices.where(F.col("chosen").isNotNull()))
+    kept = F.col("chosen").isNull() | (F.col("chosen") == F.col(write_id))
+    return writes.join(rewritten, "object_key", "left").where(kept).select(writes.columns)
 
 
 def corrected_days(envelopes: DataFrame) -> DataFrame:

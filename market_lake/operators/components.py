@@ -7,7 +7,7 @@ list never grows, and a chain of n nodes collapses in about log n passes instead
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from market_lake.operators.skew import with_group_summary
+from market_lake.operators.joins import with_group_summary
 from market_lake.sources.scratch import materialize
 
 

@@ -6,11 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from market_lake.functions.times import days_between
-
-
-def day_literals(days: Iterable[date]) -> list[Column]:
-    return [F.expr(f"DATE'{day.isoformat()}'") for day in sorted(set(days))]
+from market_lake.functions.times import day_literals, days_between
 
 
 def on_days(rows: DataFrame, days: Iterable[date]) -> DataFrame:

@@ -1,14 +1,31 @@
-"""Group aggregates handed back to the rows of groups that may be huge."""
+"""Joins whose best plan depends on the data: sides that are usually small, and hot keys."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from market_lake.schemas import STRING
 from market_lake.sources.scratch import materialize
 
+_BROADCAST_BYTES = 32 * 2**20
 _ROWS_PER_SALT = 200_000
 _HOT_GROUPS = 10_000
 
 
+def broadcast_if_small(rows: DataFrame, max_bytes: int = _BROADCAST_BYTES) -> DataFrame:
+    """Compute a join side of flat columns, measure it, and broadcast it only if it fits.
+
+    Spark cannot foresee that a filter or aggregate of a huge table is tiny, and by the time
+    adaptive execution finds out, the other side has been shuffled. A side that does not fit goes
+    into an ordinary shuffle join.
+    """
+    rows = materialize(rows)
+    texts = (field.name for field in rows.schema if field.dataType == STRING)
+    fixed_width = F.lit(8 * (len(rows.columns) + 1)).cast("long")
+    row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed_width)
+    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(rows) if size <= max_bytes else rows
+
+
 def with_group_summary(
     rows: DataFrame, key: str, spread_by: str, *summary: Column, rows_per_salt: int = _ROWS_PER_SALT
 ) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from market_lake import schemas
 from market_lake.functions.facts import fact_id, filled_measures
 from market_lake.functions.times import date_of_key
+from market_lake.operators.joins import broadcast_if_small
 from market_lake.operators.loading import with_coin_ids, with_fresh_keys
 from market_lake.operators.ordering import first_per_group, top_per_group
 from market_lake.sources.scratch import materialize
@@ -41,16 +42,17 @@ def attribute_facts(
     holders = coins.groupBy("crypto_key").agg(
         F.count("*").alias("holders"), F.min("coin_id").alias("holder")
     )
-    traced = materialize(
-        facts.join(_sole(quoted.distinct(), _QUOTE, "coin_id"), _QUOTE, "left")
-        .withColumnRenamed("coin_id", "quoted_coin")
-        .join(holders, "crypto_key", "left")
-    )
+    # Only facts of the dates that Gold still holds can match, so only they are shuffled for it.
+    recent = facts.join(F.broadcast(quoted.select("date_key").distinct()), "date_key", "left_semi")
+    proven = recent.join(_sole(quoted.distinct(), _QUOTE, "coin_id"), _QUOTE)
+    proven = broadcast_if_small(proven.select("fact_id", F.col("coin_id").alias("quoted_coin")))
+    traced = materialize(facts.join(proven, "fact_id", "left").join(holders, "crypto_key", "left"))
     contested = traced.where(F.col("quoted_coin").isNull() & (F.col("holders") > 1))
     contested = materialize(_with_tenures(contested))
     owners = contested.join(_tenure_owners(contested, coins, quoted), _TENURE)
+    owners = broadcast_if_small(owners.select("fact_id", "coin_id", "evidence"))
     sole_holder = F.when(F.col("holders") == 1, F.col("holder"))
-    return traced.join(owners.select("fact_id", "coin_id", "evidence"), "fact_id", "left").select(
+    return traced.join(owners, "fact_id", "left").select(
         *schemas.FACT.names,
         F.coalesce("quoted_coin", sole_holder, "coin_id").alias("coin_id"),
         F.when(F.col("quoted_coin").isNotNull(), "gold_run")
@@ -77,10 +79,17 @@ def rekey_facts(attributed: DataFrame, coins: DataFrame) -> DataFrame:
 
     An orphan keeps its key. A displaced fact has its key negated, so that it joins to no coin.
     """
+    # Most coins stay where they are, so only the moves are joined to the facts.
+    moves = (
+        attributed.select("coin_id", "crypto_key")
+        .distinct()
+        .join(coins.select("coin_id", F.col("crypto_key").alias("new_key")), "coin_id")
+        .where(F.col("new_key") != F.col("crypto_key"))
+    )
     keyed = (
-        attributed.withColumnsRenamed({"fact_id": "old_fact_id", "crypto_key": "old_crypto_key"})
-        .join(coins.select("coin_id", "crypto_key"), "coin_id", "left")
-        .withColumn("crypto_key", F.coalesce("crypto_key", "old_crypto_key"))
+        attributed.join(broadcast_if_small(moves), ["coin_id", "crypto_key"], "left")
+        .withColumnsRenamed({"fact_id": "old_fact_id", "crypto_key": "old_crypto_key"})
+        .withColumn("crypto_key", F.coalesce("new_key", "old_crypto_key"))
     )
     best_proven = Window.partitionBy("crypto_key", "date_key").orderBy(
         F.col("evidence") != "gold_run", "old_fact_id"
@@ -150,15 +159,13 @@ def _tenure_owners(facts: DataFrame, coins: DataFrame, quoted: DataFrame) -> Dat
     coins = coins.join(tenures, "crypto_key", "left_semi")
     supplies = quoted.groupBy("coin_id").agg(F.percentile_approx(_log_supply(), 0.5).alias("known"))
     tenures, coins = materialize(tenures), materialize(coins.join(supplies, "coin_id", "left"))
-    matched = None
-    for match in (_match_supply, _match_first_seen, _match_leftovers):
-        if matched is None:
-            found = match(tenures, coins)
-        else:
-            open_tenures = tenures.join(matched, _TENURE, "left_anti")
-            found = match(open_tenures, coins.join(matched, "coin_id", "left_anti"))
-        found = found.select(*_TENURE, "coin_id", "evidence")
-        matched = materialize(found if matched is None else matched.union(found))
+    answer = [*_TENURE, "coin_id", "evidence"]
+    matched = _match_supply(tenures, coins).select(answer)
+    for match in (_match_first_seen, _match_leftovers):
+        matched = materialize(matched)
+        open_tenures = tenures.join(matched, _TENURE, "left_anti")
+        open_coins = coins.join(matched, "coin_id", "left_anti")
+        matched = matched.union(match(open_tenures, open_coins).select(answer))
     return matched
 
 

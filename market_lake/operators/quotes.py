@@ -10,8 +10,10 @@ from market_lake.functions.times import parse_instant
 def usable_quotes(quotes: DataFrame) -> DataFrame:
     """Quotes with an id, a finite positive price and a readable time, added as ``updated_at``."""
     priced = (F.col("current_price") > 0) & is_finite("current_price")
+    # Spark would copy the parsing into the filter below; it cannot move a filter past a generator.
+    parsed_once = F.explode(F.array(parse_instant(F.col("last_updated"))))
     return (
         quotes.where(F.col("id").isNotNull() & priced)
-        .withColumn("updated_at", parse_instant(F.col("last_updated")))
+        .withColumn("updated_at", parsed_once)
         .where(F.col("updated_at").isNotNull())
     )

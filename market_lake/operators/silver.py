@@ -110,10 +110,11 @@ def _rule_counts(counted: Column) -> list[Column]:
 
 
 def _field_bits(record: Column) -> Column:
-    """One bit for each required field that the record has, even as null."""
+    """One bit for each required field that a record has, even as null. Needs its typed columns."""
+    # A value that was read proves the field, which spares most records the search for its key.
     bits = (
-        F.when(F.map_contains_key(record, name), 1 << place).otherwise(0)
-        for place, name in enumerate(REQUIRED_FIELDS)
+        F.when(F.col(column).isNotNull() | F.map_contains_key(record, name), 1 << place).otherwise(0)
+        for place, (name, column) in enumerate(zip(REQUIRED_FIELDS, schemas.CLEAN_QUOTE.names))
     )
     return reduce(operator.add, bits)
 

@@ -114,7 +114,9 @@ def merge_dimension(
 
 def merge_coins(run_coins: DataFrame, warehouse: Warehouse) -> Report:
     """Merge only the coin dimension, ignoring the runs that a full load would refuse."""
-    refusals = {day: _refusal(found) for day, found in by_day(unloadable_coins(run_coins)).items()}
+    inspect = partial(by_day, unloadable_coins(run_coins))
+    findings, _ = run_together(warehouse.spark, inspect, warehouse.create)
+    refusals = {day: _refusal(found) for day, found in findings.items()}
     outcomes = [
         Outcome(day, "merge", FAILED if reason else DONE, reason=reason)
         for day, reason in sorted(refusals.items())

@@ -21,10 +21,10 @@ _COIN_ATTRIBUTES = ("name", "symbol", "category_key", "platform_key")
 def upsert_coins(warehouse: Warehouse, silver: DataFrame, mapping: DataFrame) -> DataFrame:
     """Bring renames, mapping edits and new coins into the coin dimension. No key changes.
 
-    Each coin is described by its latest Silver row that fits the warehouse's rules. Returns the
-    new dimension with an ``action`` of 'inserted', 'updated' or 'kept'.
+    Each coin is described by its latest Silver row that fits the warehouse's rules. Returns every
+    ``coin_id`` with an ``action`` of 'inserted', 'updated' or 'kept'.
     """
-    stored = warehouse.table("dim_crypto")
+    stored = warehouse.create().table("dim_crypto")
     latest_first = F.struct("run_date", F.bitwise_not("pos"))
     supplied = (
         silver.where(fits_warehouse("dim_crypto", ["coin_id", "name", "symbol"]))
@@ -51,7 +51,7 @@ def upsert_coins(warehouse: Warehouse, silver: DataFrame, mapping: DataFrame) ->
     merged = materialize(known.unionByName(inserted))
     if not merged.where(F.col("action") != "kept").isEmpty():
         warehouse.replace_dimension("dim_crypto", merged)
-    return merged
+    return merged.select("coin_id", "action")
 
 
 def restate_fact_mapping(warehouse: Warehouse, mapping: DataFrame) -> DataFrame:
@@ -60,6 +60,7 @@ def restate_fact_mapping(warehouse: Warehouse, mapping: DataFrame) -> DataFrame:
     Facts whose key belongs to no coin or to several are left alone, and only dates with a change
     are rewritten. Returns the changed facts with their old and new keys.
     """
+    warehouse.create()
     sole_coins = (
         warehouse.table("dim_crypto")
         .groupBy("crypto_key")
@@ -94,13 +95,13 @@ def restate_fact_mapping(warehouse: Warehouse, mapping: DataFrame) -> DataFrame:
 def repair_keys(broken: Star, gold: Star, target: Warehouse) -> DataFrame:
     """Build a copy of a warehouse in which each coin has its own key and its own facts.
 
-    The repair rests on evidence, so it goes to a new location to be reviewed before it replaces
+    The repair rests on evidence, so it goes to a new location to be inspected before it replaces
     the original. Returns every fact with its coin, the evidence, and its old and new keys.
     """
     if files.exists(target.spark, target.location):
         raise FileExistsError(f"The repaired warehouse needs a new location: {target.location}")
-    attributed = materialize(attribute_facts(broken.facts, broken.coins, gold.facts, gold.coins))
+    attributed = attribute_facts(broken.facts, broken.coins, gold.facts, gold.coins)
     coins = materialize(separate_keys(broken.coins, attributed))
     repaired = replace(broken, coins=coins, facts=materialize(rekey_facts(attributed, coins)))
-    target.create({name: repaired.table(name) for name in schemas.MODEL})
+    replace(target, starting_rows={name: repaired.table(name) for name in schemas.MODEL}).create()
     return repaired.facts

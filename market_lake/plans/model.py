@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -23,7 +22,6 @@ from market_lake.plans.report import (
 )
 from market_lake.schemas import FACT_TABLE, FOREIGN_KEYS, MODEL
 from market_lake.seeds import Seeds
-from market_lake.session import run_together
 from market_lake.sources.lake import Lake
 from market_lake.sources.scratch import materialize
 
@@ -58,9 +56,7 @@ def model_gold(
     outcomes = [_judge(day, findings.get(day)) for day in days]
     passed = Report(outcomes).passed_days
     if passed:
-        checked = runs_on(runs, passed)
-        writes = (partial(lake.gold(name).replace_partitions, checked.table(name)) for name in MODEL)
-        run_together(lake.spark, *writes)
+        lake.replace_gold_runs(runs_on(runs, passed), passed)
     return logged_report(outcomes, {f"gold/{name}": lake.gold(name).path for name in MODEL})
 
 

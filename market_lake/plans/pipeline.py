@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,7 @@ from market_lake.plans.model import model_gold
 from market_lake.plans.report import SKIPPED, Outcome, Report
 from market_lake.plans.transform import transform_silver
 from market_lake.seeds import Seeds
+from market_lake.session import run_together
 from market_lake.sources.lake import RUN_LOG, Lake
 from market_lake.sources.tables import small_table
 from market_lake.sources.warehouse import Warehouse
@@ -52,16 +54,7 @@ class Pipeline:
             raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}")
         if "bronze" in stages and quotes is None:
             raise ValueError("The bronze stage needs quotes")
-        remaining = days = sorted(set(days))
-        outcomes, locations = [], {}
-        for stage in stages:
-            outcomes += [Outcome(day, stage, SKIPPED) for day in days if day not in remaining]
-            if remaining:
-                result = self._run_stage(stage, remaining, quotes, documents)
-                outcomes += result.outcomes
-                locations.update(result.locations)
-                remaining = result.passed_days
-        report = Report(sorted(outcomes, key=lambda outcome: outcome.run_date), locations)
+        report = self._run_stages(sorted(set(days)), stages, quotes, documents)
         self._write_log(report, run_id or f"run-{uuid.uuid4().hex}")
         if check:
             report.raise_on_failure()
@@ -76,10 +69,31 @@ class Pipeline:
         days = [row.run_date for row in corrected_days(envelopes).collect()]
         return self.run(days, AFTER_BRONZE, documents=current_documents(envelopes, days), check=check)
 
+    def _run_stages(
+        self,
+        days: list[date],
+        stages: Sequence[str],
+        quotes: DataFrame | None,
+        documents: DataFrame | None,
+    ) -> Report:
+        outcomes, locations, remaining = [], {}, days
+        # A warehouse that has yet to be filled with its starting rows need not wait for its turn.
+        chores = [self.warehouse.create] if "load" in stages and stages[0] != "load" else []
+        for stage in stages:
+            outcomes += [Outcome(day, stage, SKIPPED) for day in days if day not in remaining]
+            work = partial(self._run_stage, stage, remaining, quotes, documents)
+            result, *_ = run_together(self.lake.spark, work, *chores)
+            outcomes += result.outcomes
+            locations.update(result.locations)
+            remaining, chores = result.passed_days, []
+        return Report(sorted(outcomes, key=lambda outcome: outcome.run_date), locations)
+
     def _run_stage(
         self, stage: str, days: list[date], quotes: DataFrame | None, documents: DataFrame | None
     ) -> Report:
         lake = self.lake
+        if not days:
+            return Report([])
         if stage == "bronze":
             return ingest_bronze(quotes, lake, days, self.page_size, self.page)
         if stage == "silver":

@@ -105,6 +105,47 @@ WINDOW runs AS (PARTITION BY date_key ORDER BY run_date)
 """
 
 
+def filled_value_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per waiting run and measure, the null, NaN and infinite values that a load would fill in."""
+    return audits.filled_values(read_table(spark, folder, "gold_facts"))
+
+
+FILLED_VALUES_SQL = """
+SELECT run_date, measure, count(*) AS facts, count(*) - count(value) AS "nulls",
+    count(*) FILTER (isnan(value)) AS nans, count(*) FILTER (isinf(value)) AS infinities
+FROM gold_facts UNPIVOT INCLUDE NULLS (value FOR measure IN (
+    current_price, high_24h, low_24h, price_change_24h, price_change_pct_24h, total_volume,
+    market_cap))
+GROUP BY run_date, measure
+"""
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the waiting runs disagree with the warehouse on dates that it has loaded already."""
+    gold, warehouse = inputs.gold_runs(spark, folder), inputs.warehouse_tables(spark, folder)
+    return audits.reconcile_loaded_dates(gold, warehouse)
+
+
+RECONCILIATION_SQL = f"""
+WITH offered AS (
+    SELECT run_date, crypto_key, date_key, {sql.FILLED_MEASURES}
+    FROM gold_facts SEMI JOIN fact_crypto_prices USING (date_key)),
+compared AS (
+    SELECT o.run_date, o.crypto_key, o.date_key, g.coin_id, d.crypto_key AS warehouse_key, f.fact_id,
+        to_json(o) AS new, to_json(f) AS old,
+        [k FOR k IN json_keys(new)[4:] IF (new->>k)::DOUBLE <> (old->>k)::DOUBLE] AS changed
+    FROM offered o
+    LEFT JOIN gold_coins g ON g.run_date = o.run_date AND g.crypto_key = o.crypto_key
+    LEFT JOIN dim_crypto d ON d.coin_id = g.coin_id
+    LEFT JOIN fact_crypto_prices f ON f.crypto_key = d.crypto_key AND f.date_key = o.date_key)
+SELECT run_date, crypto_key, date_key, coin_id, warehouse_key,
+    CASE WHEN warehouse_key IS NULL THEN 'unknown_coin' WHEN fact_id IS NULL THEN 'not_loaded'
+        WHEN len(changed) = 0 THEN 'same' ELSE 'differs' END AS status,
+    nullif(array_to_string(changed, ','), '') AS changed_columns
+FROM compared
+"""
+
+
 def key_drift_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The coins whose facts would go to another coin if the runs kept their own keys."""
     return audits.key_drift(*read_tables(spark, folder, "gold_coins", "dim_crypto"))

@@ -33,7 +33,7 @@ def job_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     )
     shown = ("id", "symbol", "name", "current_price", "market_cap", "market_cap_rank", "last_updated")
     return records.select(
-        *("run_date", F.col("pos").cast("long"), "collected_at", "record_count"),
+        "run_date", F.col("pos").cast("long"), "collected_at", "record_count",
         *(f"record.{field}" for field in shown),
     )
 
@@ -69,7 +69,7 @@ def bronze_read(spark: SparkSession, folder: str) -> DataFrame:
     """Every current raw record with its place and its fields, before any cleaning."""
     records = raw_records(inputs.raw_documents(spark, folder))
     return records.where(F.col("record_index").isNotNull()).select(
-        *("run_date", "envelope_id", F.col("record_index").cast("long")),
+        "run_date", "envelope_id", F.col("record_index").cast("long"),
         *(F.col("record")[field].alias(field) for field in REQUIRED_FIELDS),
     )
 

@@ -1,6 +1,7 @@
 """The tables of an input folder as the library's values, and scratch copies for jobs to write to."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,8 +46,9 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
 
 
 def warehouse_copy(spark: SparkSession, folder: str, tables: Iterable[str] = MODEL) -> Warehouse:
-    """A new warehouse that starts from the folder's rows of these tables."""
-    return new_warehouse(spark).create({name: read_table(spark, folder, name) for name in tables})
+    """A new warehouse that, once a job creates it, starts from the folder's rows of these tables."""
+    starting_rows = {name: read_table(spark, folder, name) for name in tables}
+    return replace(new_warehouse(spark), starting_rows=starting_rows)
 
 
 def new_pipeline(spark: SparkSession, folder: str) -> Pipeline:

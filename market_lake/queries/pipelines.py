@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from market_lake.functions.numbers import finite_or_null
-from market_lake.functions.times import date_of_key, key_of_day, utc_day
+from market_lake.functions.times import date_of_key, day_literals, key_of_day, utc_day
 from market_lake.operators.bronze import dated_envelopes, original_documents
-from market_lake.operators.days import day_literals, days_spanned
+from market_lake.operators.days import days_spanned
 from market_lake.plans.pipeline import AFTER_BRONZE, Pipeline
 from market_lake.queries import inputs
 from market_lake.queries import sql_parts as sql
@@ -151,7 +151,8 @@ def stream_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     pipeline = inputs.new_pipeline(spark, folder)
     job = IncrementalLoad(spark, new_folder(spark, "stream"), pipeline)
     job.catch_up(stream_table(spark, folder, "bronze_envelopes"))
-    return pipeline.warehouse.loaded_facts().select(*_FACT_KEYS, "current_price", "market_cap")
+    facts = pipeline.warehouse.create().loaded_facts()
+    return facts.select(*_FACT_KEYS, "current_price", "market_cap")
 
 
 STREAMED_FACTS_SQL = f"""

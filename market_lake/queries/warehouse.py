@@ -9,7 +9,7 @@ from market_lake.plans import maintenance
 from market_lake.plans.load import LoadMode, load_warehouse, merge_coins, merge_dimension
 from market_lake.queries import inputs
 from market_lake.queries import sql_parts as sql
-from market_lake.schemas import FACT, FACT_TABLE, MEASURES
+from market_lake.schemas import DIM_CRYPTO, FACT, FACT_TABLE, MEASURES
 from market_lake.sources.tables import read_table, read_tables
 from market_lake.sources.warehouse import Warehouse
 
@@ -87,8 +87,8 @@ def job_warehouse_load_late_rows(spark: SparkSession, folder: str) -> DataFrame:
         _loaded(spark, folder, LoadMode.LATE_ROWS)
         .loaded_facts()
         .select(
-            *("crypto_key", "date_key", "coin_id", "run_date", "category_key", "platform_key"),
-            *(*MEASURES, "market_cap_rank"),
+            "crypto_key", "date_key", "coin_id", "run_date", "category_key", "platform_key",
+            *MEASURES, "market_cap_rank",
         )
     )
 
@@ -103,7 +103,8 @@ QUALIFY row_number() OVER (PARTITION BY crypto_key, date_key ORDER BY run_date,
 
 def _with_inserted_flag(merged: DataFrame, given: DataFrame, key: str) -> DataFrame:
     known = given.select(key, F.lit(False).alias("inserted"))
-    return merged.join(known, key, "left").fillna({"inserted": True})[[*merged.columns, "inserted"]]
+    flagged = merged.join(known, key, "left").fillna({"inserted": True})
+    return flagged.select(*merged.columns, "inserted")
 
 
 def merge_dim_crypto(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +120,7 @@ MERGED_COINS_SQL = f"WITH {_STABLE_KEYS} SELECT * FROM merged"
 
 def merge_dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """Insert the waiting runs' new dates, and read back the dimension."""
-    warehouse = inputs.warehouse_copy(spark, folder, ["dim_date"])
+    warehouse = inputs.warehouse_copy(spark, folder, ["dim_date"]).create()
     merge_dimension(warehouse, "dim_date", read_table(spark, folder, "gold_dates"))
     given = read_table(spark, folder, "dim_date")
     return _with_inserted_flag(warehouse.table("dim_date"), given, "date_key")
@@ -137,7 +138,8 @@ def dim_crypto_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Bring renames, mapping edits and new coins from Silver into the coin dimension."""
     warehouse = inputs.warehouse_copy(spark, folder, ["dim_crypto"])
     silver, mapping = read_tables(spark, folder, "silver_quotes", "coin_mapping")
-    return maintenance.upsert_coins(warehouse, silver, mapping)
+    actions = maintenance.upsert_coins(warehouse, silver, mapping)
+    return warehouse.table("dim_crypto").join(actions, "coin_id").select(*DIM_CRYPTO.names, "action")
 
 
 UPSERTED_COINS_SQL = f"""

@@ -1,6 +1,6 @@
 """Raw JSON documents in ``YYYY/MM/DD`` folders, one file for each."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import quote
@@ -13,6 +13,7 @@ from market_lake.functions.times import day_of_object_key
 from market_lake.sources import files
 from market_lake.sources.scratch import materialize
 from market_lake.sources.tables import small_table
+from market_lake.sources.unfinished import UnfinishedDays
 
 _READ_OPTIONS = {"wholetext": "true", "recursiveFileLookup": "true", "pathGlobFilter": "raw*.json"}
 
@@ -32,7 +33,8 @@ class DocumentFolder:
         stored = self._stored_folders(days)
         if not stored:
             return small_table(self.spark, [], schemas.per_run(schemas.ENVELOPES))
-        return _as_documents(self.spark.read.format("text").options(**_READ_OPTIONS).load(stored))
+        whole_files = self.spark.read.format("text").options(**_READ_OPTIONS).load(stored)
+        return UnfinishedDays(self.spark, self.path).hide(_as_documents(whole_files))
 
     def read_existing(self, day: date) -> DataFrame:
         """One day, which must have been stored."""
@@ -45,7 +47,7 @@ class DocumentFolder:
         reader = self.spark.readStream.format("text").options(**_READ_OPTIONS)
         return _as_documents(reader.load(self.path))
 
-    def replace_days(self, documents: DataFrame, days: Iterable[date]) -> dict[date, int]:
+    def replace_days(self, documents: DataFrame, days: Sequence[date]) -> dict[date, int]:
         """Store documents (``run_date``, ``object_key``, ``body``, ``record_count``).
 
         Pages that an earlier run stored for one of these ``days`` beyond the new last page are
@@ -53,16 +55,20 @@ class DocumentFolder:
         to delete. Returns the number of records stored for each day.
         """
         earlier = self._stored_folders(days)
-        written = self._write(documents)
-        if earlier:
-            written = materialize(written)
-            surplus = (
-                self._keys_in(earlier)
-                .join(F.broadcast(written.select("run_date").distinct()), "run_date", "left_semi")
-                .join(written, "object_key", "left_anti")
-            )
-            self._write(surplus.withColumns({"body": F.lit(""), "record_count": F.lit(0)})).count()
-        return dict(written.groupBy("run_date").sum("record_count").collect())
+        with UnfinishedDays(self.spark, self.path).writing(days) as finished:
+            written = self._write(documents)
+            if earlier:
+                written = materialize(written)
+                self._blank_surplus(self._keys_in(earlier), written)
+            records = dict(written.groupBy("run_date").sum("record_count").collect())
+            finished.update(records)
+        return records
+
+    def _blank_surplus(self, stored: DataFrame, written: DataFrame) -> None:
+        rewritten_days = F.broadcast(written.select("run_date").distinct())
+        surplus = stored.join(rewritten_days, "run_date", "left_semi")
+        surplus = surplus.join(written, "object_key", "left_anti")
+        self._write(surplus.withColumns({"body": F.lit(""), "record_count": F.lit(0)})).count()
 
     def _write(self, documents: DataFrame) -> DataFrame:
         rows = documents.select("run_date", "object_key", F.col("record_count").cast("long"), "body")
@@ -70,8 +76,8 @@ class DocumentFolder:
         return rows.mapInArrow(writer, "run_date date, object_key string, record_count long")
 
     def _stored_folders(self, days: Iterable[date] | None) -> list[str]:
-        wanted = [self.path] if days is None else map(self.location, set(days))
-        return sorted(path for path in wanted if files.exists(self.spark, path))
+        wanted = [self.path] if days is None else map(self.location, days)
+        return files.existing(self.spark, self.path, wanted)
 
     def _keys_in(self, folders: list[str]) -> DataFrame:
         """List documents without opening them."""

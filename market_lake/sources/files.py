@@ -1,5 +1,7 @@
 """The few file-system calls the stores need, on whatever file system Hadoop is set up for."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -8,6 +10,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def existing(spark: SparkSession, root: str, paths: Iterable[str]) -> list[str]:
+    """Those of some paths under ``root`` that exist, in sorted order."""
+    file_system, hadoop_path = _resolve(spark, root)[0], _path_class(spark)
+    return [path for path in sorted(set(paths)) if file_system.exists(hadoop_path(path))]
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority, as Spark's own readers would resolve it."""
     file_system, target = _resolve(spark, path)
@@ -47,6 +55,10 @@ def read_marker(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def _path_class(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
 def _resolve(spark: SparkSession, path: str):
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target = _path_class(spark)(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

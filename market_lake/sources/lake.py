@@ -3,14 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import MapType
 
 from market_lake import schemas
-from market_lake.schemas import DATE, LONG, STRING, TIMESTAMP
+from market_lake.schemas import DATE, LONG, MODEL, STRING, TIMESTAMP
+from market_lake.session import run_together
 from market_lake.sources.documents import DocumentFolder
 from market_lake.sources.partitioned import PartitionedTable
+from market_lake.sources.unfinished import UnfinishedDays
 from market_lake.star import Star
 
 RUN_LOG = schemas.columns(
@@ -39,11 +42,22 @@ class Lake:
         return PartitionedTable(self.spark, f"{self.root}/silver", schemas.SILVER)
 
     def gold(self, name: str) -> PartitionedTable:
-        schema = schemas.per_run(schemas.MODEL[name].schema)
+        schema = schemas.per_run(MODEL[name].schema)
         return PartitionedTable(self.spark, f"{self.root}/gold/{name}", schema)
 
     def gold_runs(self, days: Sequence[date] | None = None) -> Star:
-        return Star.read(lambda name: self.gold(name).read(days))
+        return Star.read(lambda name: self._unfinished_gold.hide(self.gold(name).read(days)))
+
+    def replace_gold_runs(self, runs: Star, days: Sequence[date]) -> None:
+        """Store the five tables of these days. Until all five are in, ``gold_runs`` omits them."""
+        writes = (partial(self.gold(name).replace_partitions, runs.table(name)) for name in MODEL)
+        with self._unfinished_gold.writing(days) as finished:
+            run_together(self.spark, *writes)
+            finished.update(days)
+
+    @property
+    def _unfinished_gold(self) -> UnfinishedDays:
+        return UnfinishedDays(self.spark, f"{self.root}/gold")
 
     @property
     def run_log(self) -> PartitionedTable:

@@ -25,8 +25,8 @@ class PartitionedTable:
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         """All rows, or those of some partitions; no other folder is listed. Absent means empty."""
-        wanted = [self.path] if partitions is None else map(self.location, set(partitions))
-        stored = sorted(path for path in wanted if files.exists(self.spark, path))
+        wanted = [self.path] if partitions is None else map(self.location, partitions)
+        stored = files.existing(self.spark, self.path, wanted)
         if not stored:
             return small_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)

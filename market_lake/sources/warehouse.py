@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,26 +31,23 @@ STORED_FACT = schemas.joined(
 
 @dataclass(frozen=True)
 class Warehouse:
+    """``starting_rows``, by table name, fill a table only if it has never been stored."""
+
     spark: SparkSession
     namespace: str
     location: str
+    starting_rows: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"\w+", self.namespace, re.ASCII):
             raise ValueError(f"Not a valid namespace: {self.namespace!r}")
 
-    def create(self, starting_rows: Mapping[str, DataFrame] | None = None) -> "Warehouse":
-        """Create the namespace and the tables that are absent, and pick up what is stored.
-
-        ``starting_rows`` fill a table only if it has never been stored.
-        """
+    def create(self) -> "Warehouse":
+        """Create the namespace and the tables that are absent, and recover from any earlier stop."""
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION {_quoted(self._path())}"
         )
-        starting_rows = starting_rows or {}
-        run_together(
-            self.spark, *(partial(self._open, name, starting_rows.get(name)) for name in MODEL)
-        )
+        run_together(self.spark, *(partial(self._open, name) for name in MODEL))
         return self
 
     def table(self, name: str) -> DataFrame:
@@ -94,13 +91,13 @@ class Warehouse:
         self.spark.catalog.refreshTable(self._qualified(name))
         staging.release()
 
-    def _open(self, name: str, starting_rows: DataFrame | None) -> None:
+    def _open(self, name: str) -> None:
         path, partitioned = self._path(name), name == FACT_TABLE
-        if starting_rows is not None and not files.exists(self.spark, path):
+        if name in self.starting_rows and not files.exists(self.spark, path):
             # Written under a draft name, so that the table appears whole or not at all.
             draft = self._path(f"_draft_{uuid.uuid4().hex}")
             partitions = ["date_key"] if partitioned else None
-            _as_stored(name, starting_rows).write.parquet(draft, partitionBy=partitions)
+            _as_stored(name, self.starting_rows[name]).write.parquet(draft, partitionBy=partitions)
             files.rename(self.spark, draft, path)
         files.make_folder(self.spark, path)
         self.spark.sql(

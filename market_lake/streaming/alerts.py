@@ -13,7 +13,7 @@ from market_lake.operators.quotes import usable_quotes
 from market_lake.schemas import BOOLEAN, DOUBLE, LONG, STRING, TICK, TIMESTAMP
 from market_lake.session import run_together
 from market_lake.sources.scratch import materialize
-from market_lake.streaming.live_table import BatchLog, LiveJob, LiveTable, bucket_of, parts_of
+from market_lake.streaming.live_table import BatchLog, LiveJob, LiveTable, bucket_of
 
 _SPELL = schemas.columns(
     id=STRING,
@@ -132,7 +132,7 @@ class PriceJumps(LiveJob):
         linked = last_before(ticks, "id", ["updated_at", "quote_id"], previous, "previous")
         ratio = F.col("current_price") / F.col("previous.current_price")
         return linked.where(F.col("examined") & F.col("previous").isNotNull()).select(
-            *("quote_id", "id", "updated_at", "part"),
+            "quote_id", "id", "updated_at", "part",
             F.col("previous.quote_id").alias("previous_quote_id"),
             ratio.alias("price_ratio"),
             ratio.between(self.below, self.above).alias("withdrawn"),

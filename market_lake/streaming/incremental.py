@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from market_lake import schemas
-from market_lake.operators.bronze import dated_envelopes
-from market_lake.operators.ordering import last_per_group
+from market_lake.operators.bronze import dated_envelopes, one_write_per_key
 from market_lake.plans.pipeline import AFTER_BRONZE, Pipeline
 from market_lake.streaming.live_table import BatchLog, LiveJob
 
 _EPOCH = date(1970, 1, 1)
+_LANDED = schemas.joined(schemas.ENVELOPES, schemas.columns(delivery=schemas.STRING))
 
 
 @dataclass(frozen=True)
@@ -21,7 +21,8 @@ class IncrementalLoad(LiveJob):
 
     Documents are logged by day, so a late page or a correction is processed together with the rest
     of its day. Failed days go to the run log and do not stop the stream. Every stage can be rerun,
-    so a replayed batch adds nothing.
+    so a replayed batch adds nothing. By default the first load closes a date; where a day's pages
+    arrive over several batches, give the pipeline ``LoadMode.LATE_ROWS``.
     """
 
     pipeline: Pipeline
@@ -31,13 +32,15 @@ class IncrementalLoad(LiveJob):
         return dated_envelopes(stream).select(*schemas.ENVELOPES.names, day.alias("part"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        log = BatchLog(self.spark, f"{self.root}/landed", schemas.ENVELOPES)
-        day_numbers = log.append(batch_id, batch)
+        log = BatchLog(self.spark, f"{self.root}/landed", _LANDED)
+        # A write may be delivered twice, so each delivery is logged under an id of its own.
+        delivery = F.concat(F.lit(f"{batch_id}-"), F.monotonically_increasing_id())
+        day_numbers = log.append(batch_id, batch.withColumn("delivery", delivery))
         landed = dated_envelopes(log.before(batch_id + 1, day_numbers))
         self.pipeline.run(
             [_EPOCH + timedelta(days=number) for number in day_numbers],
             AFTER_BRONZE,
-            documents=last_per_group(landed, ["run_date", "object_key"], ["envelope_id"]),
+            documents=one_write_per_key(landed, "delivery", F.max_by("delivery", "envelope_id")),
             run_id=f"batch-{batch_id}",
             check=False,
         )

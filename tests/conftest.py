@@ -34,9 +34,9 @@ def lake(spark, tmp_path):
 
 @pytest.fixture
 def new_warehouse(spark, tmp_path):
-    def make() -> Warehouse:
+    def make(starting_rows=None) -> Warehouse:
         name = f"warehouse_{uuid.uuid4().hex}"
-        return Warehouse(spark, name, str(tmp_path / name))
+        return Warehouse(spark, name, str(tmp_path / name), starting_rows or {})
 
     return make
 

@@ -3,6 +3,7 @@ import math
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from market_lake.operators.bronze import typed_envelopes
@@ -78,6 +79,17 @@ def test_a_single_document_replaces_a_paged_day(spark, tmp_path):
     assert stored_pages(lake) == {"2025/01/01/raw.json": ["c0", "c1"]}
 
 
+def test_a_day_cut_off_between_its_pages_is_hidden_until_it_is_redone(spark, lake):
+    obstacle = Path(lake.bronze.location(day(1)), "raw-000002.json", "_in_the_way")
+    obstacle.mkdir(parents=True)
+    with pytest.raises(PythonException):
+        ingest_bronze(market(spark, 3), lake, page_size=2, page=None)
+    assert stored_pages(lake) == {}
+
+    ingest_bronze(market(spark, 3), lake, page_size=3, page=None)
+    assert stored_pages(lake) == {"2025/01/01/raw-000001.json": ["c0", "c1", "c2"]}
+
+
 def test_reading_a_day_that_was_never_stored_raises(lake):
     for store in (lake.bronze, lake.silver, lake.gold("dim_date")):
         with pytest.raises(FileNotFoundError):

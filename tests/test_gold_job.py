@@ -1,8 +1,11 @@
 from dataclasses import replace
 
+import pytest
+
 from market_lake.plans.model import model_gold
 from market_lake.schemas import MODEL
 from market_lake.seeds import CATEGORIES, CATEGORY_ORDER, COIN_MAPPING, PLATFORMS, starter_seeds
+from market_lake.sources.partitioned import PartitionedTable
 from tests.builders import at, data_files, day, silver_row, table
 from tests.support import assert_same_rows, rows_of
 
@@ -71,3 +74,22 @@ def test_rerun_replaces_only_its_own_days(spark, lake):
     coins = lake.gold_runs().coins.select("run_date", "coin_id")
     assert_same_rows(coins, [(day(1), "c"), (day(2), "a"), (day(2), "b")])
     assert [data_files(lake.gold(name).location(day(2))) for name in MODEL] == second_day
+
+
+def test_a_run_cut_off_between_its_tables_is_hidden_until_it_is_redone(spark, lake, monkeypatch):
+    silver = table(spark, "silver_quotes", [silver_row("a", 1, 0), silver_row("a", 2, 0)])
+    replace_partitions = PartitionedTable.replace_partitions
+
+    def fail_on_coins(self, rows):
+        if self.path.endswith("dim_crypto"):
+            raise OSError
+        replace_partitions(self, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(PartitionedTable, "replace_partitions", fail_on_coins)
+        model_gold(silver, starter_seeds(spark), lake, [day(1)])
+
+    model_gold(silver, starter_seeds(spark), lake, [day(2)])
+    assert rows_of(lake.gold_runs().facts.select("run_date")) == [(day(2),)]
+    model_gold(silver, starter_seeds(spark), lake, [day(1)])
+    assert lake.gold_runs().facts.count() == 2

@@ -28,7 +28,7 @@ def mapping(spark):
 @pytest.fixture
 def filled(spark, new_warehouse):
     model = star(spark, [coin(1, "a"), coin(5, "b")], [fact(1, 1), fact(5, 1), fact(5, 2)])
-    return new_warehouse().create({"dim_crypto": model.coins, FACT_TABLE: model.facts})
+    return new_warehouse({"dim_crypto": model.coins, FACT_TABLE: model.facts}).create()
 
 
 def test_upsert_updates_and_inserts_once(spark, filled, mapping):

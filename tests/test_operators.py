@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from market_lake import schemas
 from market_lake.operators import ordering
 from market_lake.operators.components import link_to_smallest
+from market_lake.operators.joins import broadcast_if_small, with_group_summary
 from market_lake.operators.percentiles import exact_percentiles
-from market_lake.operators.skew import with_group_summary
 from market_lake.schemas import DOUBLE, LONG
 from market_lake.sources.tables import small_table
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -83,6 +83,14 @@ def test_salted_group_summary_equals_a_window(rows):
     )
 
 
+@pytest.mark.parametrize(("text_length", "fits"), [(10, True), (1000, False)])
+def test_a_side_is_broadcast_only_if_its_measured_size_fits(spark, text_length, fits):
+    side = spark.range(100).withColumn("text", F.repeat(F.lit("x"), text_length))
+    checked = broadcast_if_small(side, max_bytes=50_000)
+    assert ("strategy=broadcast" in plan_of(checked, "extended")) == fits
+    assert checked.count() == 100
+
+
 def test_components_follow_long_chains_and_survive_a_hub(spark):
     dice = random.Random(5)
     chain, tangle = dice.sample(range(150), 150), range(1000, 1200)

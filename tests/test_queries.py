@@ -55,6 +55,8 @@ STATED_IN_SQL = {
     audits.warehouse_constraint_audit: audits.CONSTRAINT_VIOLATIONS_SQL,
     audits.table_row_counts: audits.ROW_COUNTS_SQL,
     audits.late_fact_loss_audit: audits.LATE_FACT_LOSSES_SQL,
+    audits.filled_value_audit: audits.FILLED_VALUES_SQL,
+    audits.load_reconciliation: audits.RECONCILIATION_SQL,
     audits.key_drift_audit: audits.KEY_DRIFT_SQL,
     audits.lake_layer_coverage: audits.LAYER_COVERAGE_SQL,
     dashboards.star_join_extract: dashboards.WIDE_FACTS_SQL,

@@ -114,7 +114,7 @@ def test_a_load_stopped_amid_its_facts_is_finished_by_the_next(
 ):
     runs = {n: [{"coin": "a"}, {"coin": "b"}, {"coin": "late", "on": n - 1}] for n in (2, 3, 4)}
     given = {FACT_TABLE: table(spark, FACT_TABLE, [fact(9, 1)])}
-    stopped, unbroken = new_warehouse().create(given), new_warehouse().create(given)
+    stopped, unbroken = new_warehouse(given).create(), new_warehouse(given)
     given_files = data_files(f"{stopped.location}/{FACT_TABLE}")
     append = Warehouse.append
 
@@ -127,7 +127,7 @@ def test_a_load_stopped_amid_its_facts_is_finished_by_the_next(
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Warehouse, "append", append_part)
         load_warehouse(gold_runs(spark, runs), stopped, mode=mode)
-    restarted = replace(stopped, namespace=stopped.namespace + "_restarted").create(given)
+    restarted = replace(stopped, namespace=stopped.namespace + "_restarted")
     load_warehouse(gold_runs(spark, runs), restarted, mode=mode)
     load_warehouse(gold_runs(spark, runs), unbroken, mode=mode)
 

@@ -19,7 +19,7 @@ from market_lake.functions.facts import daily_range
 from market_lake.functions.numbers import significant_digits
 from market_lake.functions.times import key_of_day
 from market_lake.operators.days import with_full_date
-from market_lake.operators.joins import broadcast_if_small
+from market_lake.operators.joins import broadcast_if_small, splittable
 from market_lake.operators.ordering import number_rows, top_per_group
 from market_lake.schemas import FOREIGN_KEYS, MEASURES
 from market_lake.seeds import CATEGORY_ORDER
@@ -168,7 +168,7 @@ def _marks(sheet: str, rows: DataFrame) -> DataFrame:
 
 def _sum_per_name(model: Star, measure: Column) -> DataFrame:
     per_key = model.facts.groupBy("crypto_key").agg(F.sum(measure).alias("value"))
-    named = per_key.join(names_of_keys(model.coins), "crypto_key")
+    named = splittable(per_key).join(names_of_keys(model.coins), "crypto_key")
     return named.groupBy("name").agg(F.sum("value").alias("value"))
 
 

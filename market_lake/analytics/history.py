@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from market_lake.operators.days import loaded_dates, with_full_date
+from market_lake.operators.joins import splittable
 
 # Steps over which an exponential average is a plain weighted sum, far from overflowing.
 _EMA_BLOCK = 64
@@ -54,7 +55,7 @@ def latest_board(facts: DataFrame, coins: DataFrame, dates: DataFrame) -> DataFr
         }
     ).where("is_last")
     newest_day = dated.agg(F.max("full_date")).scalar()
-    return latest.join(coins.select("crypto_key", "coin_id", "name"), "crypto_key").select(
+    return splittable(latest).join(coins.select("crypto_key", "coin_id", "name"), "crypto_key").select(
         "coin_id", "name", "full_date",
         (F.col("full_date") == newest_day).alias("is_current"),
         "current_price", "market_cap", "market_cap_rank", "return_7d", "return_30d",

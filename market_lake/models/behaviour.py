@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from market_lake.functions.facts import relative_range
 from market_lake.functions.numbers import finite_or_null
 from market_lake.functions.statistics import varies
+from market_lake.operators.joins import splittable
 from market_lake.sources.scratch import materialize
 
 _SEGMENT_TRAITS = ("price_level", "relative_range", "turnover")
@@ -69,7 +70,7 @@ def propose_categories(
     )
     features = _vector([F.col(name) for name in _CATEGORY_TRAITS])
     examples = materialize(
-        coins.join(coin_traits(facts), "crypto_key")
+        coins.join(splittable(coin_traits(facts)), "crypto_key")
         .join(labels, "coin_id", "left")
         .select("coin_id", split.alias("split"), "label", features.alias("features"))
     )

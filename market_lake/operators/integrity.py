@@ -11,32 +11,53 @@ from market_lake.schemas import FACT_TABLE, FOREIGN_KEYS, MODEL
 from market_lake.star import Star
 
 
-def flag_orphans(model: Star, name: str) -> DataFrame:
-    """A table with a flag ``orphan_<key>`` for each foreign key that has no dimension row.
+def key_usage(model: Star, name: str) -> DataFrame:
+    """For each foreign key and ``value`` in a table: its ``rows``, and whether it is an ``orphan``.
 
-    A dimension with a ``run_date`` serves only its own run. Repeated keys multiply no rows.
+    Values are counted before they are looked up, so all keys share one scan and one join in which
+    no value is hot. Tables of runs are counted per run, and their dimensions serve only that run.
     """
-    rows = model.table(name)
-    for key, dimension_name in MODEL[name].references.items():
-        dimension = model.table(dimension_name)
-        on = ["run_date", key] if "run_date" in dimension.columns else [key]
-        known = dimension.select(on).distinct().withColumn("_known", F.lit(True))
-        if dimension_name == "dim_date":
-            # The calendar bounds it, even where it is derived from a table of any size.
-            known = F.broadcast(known)
-        rows = rows.join(known, on, "left")
-        rows = rows.withColumn(f"orphan_{key}", F.col("_known").isNull()).drop("_known")
-    return rows
+    table = model.table(name)
+    dimensions = {key: model.table(target) for key, target in MODEL[name].references.items()}
+
+    def lookup(key: str) -> Column:
+        per_run = "run_date" in dimensions[key].columns
+        scope = F.unix_date("run_date") if per_run else F.lit(0)
+        return F.struct(F.lit(key).alias("key_name"), F.col(key).alias("value"), scope.alias("scope"))
+
+    on = ["key_name", "value", "scope"]
+    members = (rows.select(lookup(key).alias("member")) for key, rows in dimensions.items())
+    known = reduce(DataFrame.union, members).select("member.*").distinct()
+    runs = ["run_date"] if "run_date" in table.columns else []
+    return (
+        table.select(*runs, F.inline(F.array(*map(lookup, dimensions))))
+        .groupBy(*runs, *on)
+        .agg(F.count("*").alias("rows"))
+        .join(known.withColumn("known", F.lit(True)), on, "left")
+        .select(*runs, "key_name", "value", "rows", F.col("known").isNull().alias("orphan"))
+    )
+
 
+def fact_key_checks(runs: Star) -> DataFrame:
+    """Per run: its ``facts``, their ``date_keys``, the ``undated`` ones and ``orphan_<key>`` counts."""
 
-def orphan_counts() -> list[Column]:
-    """Aggregates over facts flagged by ``flag_orphans``."""
-    return [F.count_if(f"orphan_{key}").alias(f"orphan_{key}") for key in FOREIGN_KEYS]
+    def rows_where(key: str, condition: Column) -> Column:
+        return F.sum(F.when((F.col("key_name") == key) & condition, F.col("rows")).otherwise(0))
+
+    return (
+        key_usage(runs, FACT_TABLE)
+        .groupBy("run_date")
+        .agg(
+            rows_where("date_key", F.lit(True)).alias("facts"),
+            F.collect_set(F.when(F.col("key_name") == "date_key", F.col("value"))).alias("date_keys"),
+            rows_where("date_key", F.col("value").isNull()).alias("undated"),
+            *(rows_where(key, F.col("orphan")).alias(f"orphan_{key}") for key in FOREIGN_KEYS),
+        )
+    )
 
 
 def referential_integrity(runs: Star) -> DataFrame:
     """Each run's orphan facts per foreign key, marking the check that would stop the run."""
-    counts = flag_orphans(runs, FACT_TABLE).groupBy("run_date").agg(*orphan_counts())
     first_broken = F.coalesce(*(F.when(F.col(f"orphan_{key}") > 0, key) for key in FOREIGN_KEYS))
     checks = (
         F.struct(
@@ -48,7 +69,7 @@ def referential_integrity(runs: Star) -> DataFrame:
         )
         for order, key in enumerate(FOREIGN_KEYS, start=1)
     )
-    return counts.select("run_date", F.inline(F.array(*checks)))
+    return fact_key_checks(runs).select("run_date", F.inline(F.array(*checks)))
 
 
 def fits_warehouse(name: str, text_columns: Sequence[str]) -> Column:
@@ -75,21 +96,18 @@ def constraint_audit(warehouse: Star) -> DataFrame:
 
 
 def _audit_table(warehouse: Star, name: str) -> DataFrame:
-    spec = MODEL[name]
-    by_row = [
-        *((c, "not_null", F.col(c).isNull()) for c in spec.required),
-        *((c, "length", F.length(c) > limit) for c, limit in spec.max_length.items()),
-        *((c, "foreign_key", F.col(c).isNotNull() & F.col(f"orphan_{c}")) for c in spec.references),
-    ]
-    counted = _as_rows(
-        flag_orphans(warehouse, name), [(c, rule, F.count_if(broken)) for c, rule, broken in by_row]
-    )
-    # Counted apart, so that only the key columns go through the shuffle for distinct values.
-    repeated = _as_rows(
-        warehouse.table(name),
-        [(c, "unique", F.count(c) - F.count_distinct(c)) for c in (spec.key, *spec.also_unique)],
-    )
-    return counted.unionByName(repeated).select(F.lit(name).alias("table_name"), "*")
+    spec, table = MODEL[name], warehouse.table(name)
+    nulls = [(c, "not_null", F.count_if(F.col(c).isNull())) for c in spec.required]
+    lengths = [(c, "length", F.count_if(F.length(c) > limit)) for c, limit in spec.max_length.items()]
+    repeats = [(c, "unique", F.count(c) - F.count_distinct(c)) for c in (spec.key, *spec.also_unique)]
+    # Repeats are counted apart, so that only the key columns go through their shuffle.
+    results = _as_rows(table, nulls + lengths).union(_as_rows(table, repeats))
+    if spec.references:
+        unknown = key_usage(warehouse, name).where(F.col("orphan") & F.col("value").isNotNull())
+        rows = {c: F.sum(F.when(F.col("key_name") == c, F.col("rows"))) for c in spec.references}
+        orphans = [(c, "foreign_key", F.coalesce(total, F.lit(0))) for c, total in rows.items()]
+        results = results.union(_as_rows(unknown, orphans))
+    return results.select(F.lit(name).alias("table_name"), "*")
 
 
 def _as_rows(table: DataFrame, rules: list[tuple[str, str, Column]]) -> DataFrame:

@@ -26,6 +26,15 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = _BROADCAST_BYTES) -> Da
     return F.broadcast(rows) if size <= max_bytes else rows
 
 
+def splittable(per_key: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its key with a table in which one key may be hot.
+
+    Adaptive execution splits a hot key only if neither side is computed in the join's own stage.
+    One more shuffle of the already small aggregate makes that so.
+    """
+    return per_key.hint("rebalance")
+
+
 def with_group_summary(
     rows: DataFrame, key: str, spread_by: str, *summary: Column, rows_per_salt: int = _ROWS_PER_SALT
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from market_lake import schemas
 from market_lake.functions.facts import fact_id
 from market_lake.operators.ordering import SortKeys, first_per_group, number_rows
+from market_lake.sources.scratch import materialize
 
 
 def new_members(offered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -23,8 +24,7 @@ def new_coins(offered: DataFrame, stored: DataFrame, stable_keys: bool = True) -
     """
     first_seen = ["run_date", "crypto_key"]
     coins = first_per_group(offered, ["coin_id"], first_seen).join(stored, "coin_id", "left_anti")
-    if stable_keys:
-        coins = with_fresh_keys(coins, stored, first_seen)
+    coins = with_fresh_keys(coins, stored, first_seen) if stable_keys else materialize(coins)
     return coins.select(schemas.DIM_CRYPTO.names)
 
 

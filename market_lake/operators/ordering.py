@@ -11,7 +11,7 @@ Sort keys must be unique within a group.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from market_lake.sources.scratch import materialize
@@ -42,7 +42,8 @@ def number_ordered_rows(ordered: DataFrame, groups: Sequence[str], name: str) ->
     shifts = spans.select(
         *groups, "_slice", (rows_before + 1 - F.col("_first_place")).alias("_shift")
     )
-    return sliced.join(F.broadcast(shifts), [*groups, "_slice"]).select(
+    # Kept, since working the shifts out again for every use would scan all the slices again.
+    return sliced.join(F.broadcast(materialize(shifts)), [*groups, "_slice"]).select(
         *ordered.columns, (F.col("_place") + F.col("_shift")).alias(name)
     )
 
@@ -59,7 +60,7 @@ def running_totals(
     before = F.struct(*(F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(n) for n in amounts))
     carried = sums.select(*groups, "_slice", before.alias("_before"))
     so_far = _within_slice(groups).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return sliced.join(F.broadcast(carried), [*groups, "_slice"]).select(
+    return _task_per_slice(sliced).join(F.broadcast(carried), [*groups, "_slice"]).select(
         *rows.columns,
         *(
             (F.col("_before")[name] + F.sum(amount).over(so_far)).alias(name)
@@ -87,7 +88,8 @@ def last_before(rows: DataFrame, group: str, order: SortKeys, value: Column, nam
         F.last(value, ignorenulls=True).over(earlier_rows),
         F.when(F.col("_carried.group") == F.col(group), F.col("_carried.value")),
     )
-    return sliced.join(F.broadcast(carried), "_slice").select(*rows.columns, nearest.alias(name))
+    handed_over = _task_per_slice(sliced).join(F.broadcast(carried), "_slice")
+    return handed_over.select(*rows.columns, nearest.alias(name))
 
 
 def top_per_group(
@@ -126,9 +128,14 @@ def _freeze_slices(ordered: DataFrame) -> DataFrame:
     return materialize(ordered.withColumns(places))
 
 
-def _within_slice(groups: Sequence[str]):
+def _task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Partition for a window within slices. Hashing would pile several slices onto one task."""
+    return sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+
+
+def _within_slice(groups: Sequence[str]) -> WindowSpec:
     return Window.partitionBy("_slice", *groups).orderBy("_place")
 
 
-def _earlier_slices(groups: Sequence[str]):
+def _earlier_slices(groups: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -16,7 +16,8 @@ from market_lake.functions.times import days_between, key_of_day
 from market_lake.operators import loading
 from market_lake.operators.days import on_days
 from market_lake.operators.gold import runs_on
-from market_lake.operators.integrity import flag_orphans, orphan_counts, unloadable_coins
+from market_lake.operators.integrity import fact_key_checks, unloadable_coins
+from market_lake.operators.joins import splittable
 from market_lake.plans.report import (
     DONE,
     FAILED,
@@ -28,7 +29,6 @@ from market_lake.plans.report import (
 )
 from market_lake.schemas import FACT_TABLE, MODEL
 from market_lake.session import run_together
-from market_lake.sources.scratch import materialize
 from market_lake.sources.warehouse import Warehouse
 from market_lake.star import Star
 
@@ -74,27 +74,8 @@ def load_warehouse(
     accepted = [day for day in days if not refusals[day]]
     outcomes = {day: Outcome(day, "load", FAILED, reason=why) for day, why in refusals.items() if why}
     if accepted:
-        runs = runs_on(gold, accepted)
-        date_keys = {key for day in accepted for key in findings[day].pop("date_keys", [])}
-        date_keys.update(map(key_of_day, accepted))
-        *_, before = run_together(
-            warehouse.spark,
-            *(
-                partial(merge_dimension, warehouse, name, runs.table(name), mode)
-                for name in MODEL
-                if name != FACT_TABLE
-            ),
-            partial(_Holdings.read, warehouse, date_keys),
-        )
-        _, shared_keys = run_together(
-            warehouse.spark,
-            partial(_store_facts, runs, warehouse, date_keys, before.half_written, mode),
-            partial(_coins_on_shared_keys, runs.coins, warehouse, mode),
-        )
-        after = _Holdings.read(warehouse, date_keys)
-        for day in accepted:
-            counts = {**findings[day], **shared_keys.get(day, {})}
-            outcomes[day] = _check_run(day, counts, before, after)
+        found = {day: findings[day] for day in accepted}
+        outcomes.update(_load_accepted(runs_on(gold, accepted), found, warehouse, mode))
     return logged_report((outcomes[day] for day in days), {"warehouse": warehouse.location})
 
 
@@ -107,7 +88,6 @@ def merge_dimension(
         new = loading.new_coins(offered, stored, stable_keys=mode is not LoadMode.RUN_KEYS)
     else:
         new = loading.new_members(offered, stored, MODEL[name].key)
-    new = materialize(new)
     if not new.isEmpty():
         warehouse.append(name, new)
 
@@ -153,23 +133,37 @@ class _Holdings:
 
 def _inspect(runs: Star) -> dict[date, dict[str, Any]]:
     """For each run that exists: its rule violations, and the number and dates of its facts."""
-    facts = flag_orphans(runs, FACT_TABLE).groupBy("run_date").agg(
-        F.count("*").alias("offered_facts"),
-        F.collect_set("date_key").alias("date_keys"),
-        *orphan_counts(),
-    )
-    tables = (unloadable_coins(runs.coins), facts, runs.dates.select("run_date").distinct())
-    findings = {}
-    for found in run_together(facts.sparkSession, *(partial(by_day, table) for table in tables)):
-        for day, figures in found.items():
-            findings.setdefault(day, dict.fromkeys(_REFUSALS, 0)).update(figures)
-    return findings
+    facts = fact_key_checks(runs).withColumnRenamed("facts", "offered_facts").drop("undated")
+    return by_day(unloadable_coins(runs.coins), facts, runs.dates.select("run_date").distinct())
 
 
 def _refusal(found: Mapping[str, Any] | None) -> str | None:
     return "missing: no Gold run" if found is None else first_broken_rule(found, _REFUSALS)
 
 
+def _load_accepted(
+    runs: Star, findings: dict[date, dict[str, Any]], warehouse: Warehouse, mode: LoadMode
+) -> dict[date, Outcome]:
+    date_keys = {key for found in findings.values() for key in found.pop("date_keys", [])}
+    date_keys.update(map(key_of_day, findings))
+    dimensions = MODEL[FACT_TABLE].references.values()
+    before, *_ = run_together(
+        warehouse.spark,
+        partial(_Holdings.read, warehouse, date_keys),
+        *(partial(merge_dimension, warehouse, name, runs.table(name), mode) for name in dimensions),
+    )
+    shared_keys, _ = run_together(
+        warehouse.spark,
+        partial(_coins_on_shared_keys, runs.coins, warehouse, mode),
+        partial(_store_facts, runs, warehouse, date_keys, before.half_written, mode),
+    )
+    after = _Holdings.read(warehouse, date_keys)
+    return {
+        day: _check_run(day, {**found, **shared_keys.get(day, {})}, before, after)
+        for day, found in findings.items()
+    }
+
+
 def _store_facts(
     runs: Star,
     warehouse: Warehouse,
@@ -207,7 +201,7 @@ def _coins_on_shared_keys(
         F.min("coin_id").alias("first_holder"), F.max("coin_id").alias("last_holder")
     )
     shared = (F.col("first_holder") != F.col("coin_id")) | (F.col("last_holder") != F.col("coin_id"))
-    per_run = coins.join(holders, "crypto_key").groupBy("run_date")
+    per_run = coins.join(splittable(holders), "crypto_key").groupBy("run_date")
     return by_day(per_run.agg(F.count_if(shared).alias("coins_on_shared_keys")))
 
 

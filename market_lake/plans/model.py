@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from market_lake.operators.days import days_spanned
 from market_lake.operators.gold import model_runs, runs_on
-from market_lake.operators.integrity import flag_orphans, orphan_counts
+from market_lake.operators.integrity import fact_key_checks
 from market_lake.plans.report import (
     DONE,
     FAILED,
@@ -20,7 +20,7 @@ from market_lake.plans.report import (
     first_broken_rule,
     logged_report,
 )
-from market_lake.schemas import FACT_TABLE, FOREIGN_KEYS, MODEL
+from market_lake.schemas import FOREIGN_KEYS, MODEL
 from market_lake.seeds import Seeds
 from market_lake.sources.lake import Lake
 from market_lake.sources.scratch import materialize
@@ -43,16 +43,8 @@ def model_gold(
     days = days_spanned(silver) if days is None else sorted(set(days))
     runs = model_runs(silver, seeds, days)
     runs = replace(runs, facts=materialize(runs.facts))
-    findings = by_day(
-        flag_orphans(runs, FACT_TABLE)
-        .groupBy("run_date")
-        .agg(
-            F.count("*").alias("facts"),
-            F.count_if(F.col("date_key").isNull()).alias("undated"),
-            F.count_if(F.col("market_cap_rank").isNull()).alias("null_ranks"),
-            *orphan_counts(),
-        )
-    )
+    null_ranks = F.count_if(F.col("market_cap_rank").isNull()).alias("null_ranks")
+    findings = by_day(fact_key_checks(runs), runs.facts.groupBy("run_date").agg(null_ranks))
     outcomes = [_judge(day, findings.get(day)) for day in days]
     passed = Report(outcomes).passed_days
     if passed:

@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from market_lake.session import run_together
+
 log = logging.getLogger("market_lake")
 
 DONE, FAILED, SKIPPED = "done", "failed", "skipped"
@@ -68,10 +70,15 @@ def logged_report(outcomes: Iterable[Outcome], locations: Mapping[str, str]) ->
 
 def first_broken_rule(findings: Mapping[str, Any], rules: Mapping[str, str]) -> str | None:
     """The message of the first rule with a finding, with that finding filled in."""
-    return next((text.format(findings[name]) for name, text in rules.items() if findings[name]), None)
-
-
-def by_day(per_day: DataFrame) -> dict[date, dict[str, Any]]:
-    """Fetch a DataFrame that has one row for each ``run_date``."""
-    rows = [row.asDict() for row in per_day.collect()]
-    return {row.pop("run_date"): row for row in rows}
+    broken = (text.format(findings[name]) for name, text in rules.items() if findings.get(name))
+    return next(broken, None)
+
+
+def by_day(*tables: DataFrame) -> dict[date, dict[str, Any]]:
+    """Fetch tables that have at most one row for each ``run_date``, as each day's figures."""
+    figures = {}
+    for rows in run_together(tables[0].sparkSession, *(table.collect for table in tables)):
+        for row in rows:
+            values = row.asDict()
+            figures.setdefault(values.pop("run_date"), {}).update(values)
+    return figures

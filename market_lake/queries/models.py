@@ -6,6 +6,7 @@ from market_lake.models.anomalies import score_quotes
 from market_lake.models.behaviour import behaviour_clusters, propose_categories
 from market_lake.models.factors import market_betas, return_factors
 from market_lake.models.forecast import forecast_ranges
+from market_lake.queries import sql_parts as sql
 from market_lake.schemas import FACT_TABLE
 from market_lake.sources.tables import read_table, read_tables
 
@@ -21,11 +22,30 @@ def coin_behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour_clusters(read_table(spark, folder, FACT_TABLE))
 
 
+# All columns but the cluster.
+CLUSTERED_TRAITS_SQL = """
+SELECT crypto_key, avg(log10(current_price)) AS price_level,
+    avg((high_24h - low_24h) / current_price) AS relative_range,
+    avg(total_volume / market_cap) AS turnover
+FROM fact_crypto_prices WHERE current_price > 0 AND market_cap > 0 GROUP BY crypto_key
+"""
+
+
 def next_day_range_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Day-ahead forecasts of each coin's range over the last two weeks, beside what happened."""
     return forecast_ranges(*read_tables(spark, folder, FACT_TABLE, "dim_date")).forecasts
 
 
+# All columns but the prediction.
+TEST_PERIOD_RANGES_SQL = f"""
+WITH {sql.PRICED_DAYS},
+ranges AS (SELECT crypto_key, full_date, (high_24h - low_24h) / current_price AS share FROM priced)
+SELECT a.crypto_key, a.full_date, a.share AS actual, b.share AS baseline
+FROM ranges a JOIN ranges b ON b.crypto_key = a.crypto_key AND b.full_date = a.full_date - 1
+WHERE a.full_date > (SELECT max(full_date) - 14 FROM ranges)
+"""
+
+
 def coin_market_beta(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly each coin follows the whole market."""
     return market_betas(read_table(spark, folder, FACT_TABLE))

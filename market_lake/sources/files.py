@@ -16,6 +16,11 @@ def existing(spark: SparkSession, root: str, paths: Iterable[str]) -> list[str]:
     return [path for path in sorted(set(paths)) if file_system.exists(hadoop_path(path))]
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    file_system, target = _resolve(spark, folder)
+    return [status.getPath().getName() for status in file_system.listStatus(target)]
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority, as Spark's own readers would resolve it."""
     file_system, target = _resolve(spark, path)

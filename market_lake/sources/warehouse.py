@@ -85,7 +85,7 @@ class Warehouse:
         if name == FACT_TABLE:
             dates = PartitionedTable(self.spark, self._path(name), STORED_FACT, ("date_key",))
             dates.replace_partitions(staging.rows(), clustered=True)
-            self.spark.catalog.recoverPartitions(self._qualified(name))
+            self._register_fact_dates()
         else:
             staging.rows().write.insertInto(self._qualified(name), overwrite=True)
         self.spark.catalog.refreshTable(self._qualified(name))
@@ -108,7 +108,16 @@ class Warehouse:
         if self._staging(name).label():
             self._finish_rewrite(name)
         elif partitioned:
-            self.spark.catalog.recoverPartitions(self._qualified(name))
+            self._register_fact_dates()
+        self.spark.catalog.refreshTable(self._qualified(name))
+
+    def _register_fact_dates(self) -> None:
+        """Add the date folders that the catalog lacks. ``recoverPartitions`` would list every file."""
+        table = self._qualified(FACT_TABLE)
+        known = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        folders = set(files.names_in(self.spark, self._path(FACT_TABLE))) - known
+        if new := [f"PARTITION ({name})" for name in folders if re.fullmatch(r"date_key=\d+", name)]:
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(new)}")
 
     def _staging(self, name: str) -> StagingArea:
         return StagingArea(self.spark, self._path(f"staging/{name}"), _stored_schema(name))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from market_lake import schemas
 from market_lake.analytics.dashboards import names_of_keys
 from market_lake.functions.facts import daily_range
+from market_lake.operators.joins import splittable
 from market_lake.schemas import DOUBLE, LONG, STRING
 from market_lake.streaming.live_table import LiveJob, LiveTable, bucket_of
 
@@ -37,7 +38,7 @@ class DashboardTotals(LiveJob):
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        named = _add_up(batch, "crypto_key").join(names_of_keys(self.coins), "crypto_key")
+        named = splittable(_add_up(batch, "crypto_key")).join(names_of_keys(self.coins), "crypto_key")
         self.totals.apply(
             batch_id,
             named.select(*_TOTALS.names, bucket_of("name", self.buckets)),

@@ -8,25 +8,11 @@ import pytest
 from market_lake.analytics import dashboards, lookalikes, sketches
 from market_lake.plans.summaries import NameSummaries
 from market_lake.queries import estimates, inputs
-from market_lake.queries import sql_parts as sql
 from market_lake.schemas import FACT_TABLE
 from tests import odd_tables
 from tests.builders import day, fact
 from tests.support import data_folder, duck, rows_of
 
-ALL_LOOKALIKES = """
-SELECT a.crypto_key, b.crypto_key, count(*), corr(a.price_change_pct_24h, b.price_change_pct_24h) AS r
-FROM fact_crypto_prices a JOIN fact_crypto_prices b USING (date_key)
-WHERE a.crypto_key < b.crypto_key GROUP BY 1, 2 HAVING count(*) >= 60 AND isfinite(r) AND r >= 0.9
-"""
-EXACT_NAMES = f"""
-WITH {sql.NAMED_FACTS}, chosen AS (SELECT * FROM named WHERE date_key BETWEEN {{}} AND {{}})
-SELECT 'category', category_name, count(DISTINCT date_key), count(DISTINCT name)
-FROM chosen JOIN dim_category USING (category_key) GROUP BY 2
-UNION ALL SELECT 'platform', platform_name, count(DISTINCT date_key), count(DISTINCT name)
-FROM chosen JOIN dim_platform USING (platform_key) GROUP BY 2
-"""
-
 
 @pytest.fixture(params=["regular", "odd"])
 def folder(request, odd_folder):
@@ -42,7 +28,7 @@ def by_first_two(rows) -> dict:
 
 def assert_finds_lookalikes(spark, folder: str, at_least: int):
     found = by_first_two(estimates.approx_lookalike_coins(spark, folder))
-    true_pairs = by_first_two(duck(folder, ALL_LOOKALIKES))
+    true_pairs = by_first_two(duck(folder, estimates.ALL_LOOKALIKE_PAIRS_SQL))
     assert len(true_pairs) >= at_least
     assert all(true_pairs.get(pair) == pytest.approx(figures) for pair, figures in found.items())
     assert len(found) >= 0.9 * len(true_pairs)
@@ -56,8 +42,7 @@ def assert_names_are_close(estimated, exact):
 
 
 def test_quartiles_stay_within_their_rank_error(spark, folder):
-    prices = f"SELECT {sql.utc('fetched_at')}::DATE, current_price FROM market_quotes"
-    prices = rows_of(duck(folder, prices + " WHERE isfinite(current_price)"))
+    prices = rows_of(duck(folder, estimates.FINITE_PRICES_SQL))
     result = estimates.approx_price_quantiles(spark, folder).collect()
     assert Counter(row.run_date for row in result) == Counter({None, *dict(prices)})
     for row in result:
@@ -85,15 +70,17 @@ def test_most_quoted_holds_with_far_more_ids_than_counters(spark):
 
 
 def test_distinct_names_are_within_five_percent(spark, folder):
-    exact = duck(folder, EXACT_NAMES.format(0, 99991231))
+    exact = duck(folder, estimates.EXACT_DISTINCT_NAMES_SQL)
     assert_names_are_close(estimates.approx_distinct_coin_names(spark, folder), exact)
 
 
 def test_summaries_stored_in_overlapping_steps_answer_any_range(spark, odd_folder, tmp_path):
-    model, summaries = inputs.warehouse_tables(spark, odd_folder), NameSummaries(spark, str(tmp_path))
+    model, summaries = inputs.warehouse_tables(spark, odd_folder), NameSummaries(spark, f"{tmp_path}/s")
     summaries.store(dashboards.between_dates(model, day(-40), day(-15)))
     summaries.store(dashboards.between_dates(model, day(-20), day(5)))
-    exact = duck(odd_folder, EXACT_NAMES.format(20241129, 20241221))
+    tables = odd_tables.generate(seed=1)
+    tables[FACT_TABLE] = [row for row in tables[FACT_TABLE] if 20241129 <= row["date_key"] <= 20241221]
+    exact = duck(odd_tables.write(tmp_path, tables), estimates.EXACT_DISTINCT_NAMES_SQL)
     assert_names_are_close(summaries.distinct_names(day(-32), day(-10)), exact)
 
 

@@ -55,11 +55,7 @@ def test_classifier_with_one_training_label_or_none(spark, category_of_a, predic
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_clusters_are_tight_and_settled(spark, size):
     result = models.coin_behaviour_clusters(spark, data_folder(size))
-    traits = """
-        SELECT crypto_key, avg(log10(current_price)), avg((high_24h - low_24h) / current_price),
-            avg(total_volume / market_cap)
-        FROM fact_crypto_prices WHERE current_price > 0 AND market_cap > 0 GROUP BY 1"""
-    assert_same_rows(result.drop("cluster"), duck(data_folder(size), traits))
+    assert_same_rows(result.drop("cluster"), duck(data_folder(size), models.CLUSTERED_TRAITS_SQL))
 
     coins = frame(result)
     points = coins[["price_level", "relative_range", "turnover"]].to_numpy()
@@ -78,14 +74,8 @@ def test_identical_coins_form_one_cluster(spark):
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_forecast_beats_the_day_before(spark, size):
     backtest = forecast_ranges(*read_tables(spark, data_folder(size), FACT_TABLE, "dim_date"))
-    tested = """
-        WITH ranges AS (
-            SELECT crypto_key, full_date, (high_24h - low_24h) / current_price AS share
-            FROM fact_crypto_prices JOIN dim_date USING (date_key) WHERE current_price > 0)
-        SELECT a.crypto_key, a.full_date, a.share, b.share FROM ranges a
-        JOIN ranges b ON b.crypto_key = a.crypto_key AND b.full_date = a.full_date - 1
-        WHERE a.full_date > (SELECT max(full_date) - 14 FROM ranges)"""
-    assert_same_rows(backtest.forecasts.drop("predicted"), duck(data_folder(size), tested))
+    observed = duck(data_folder(size), models.TEST_PERIOD_RANGES_SQL)
+    assert_same_rows(backtest.forecasts.drop("predicted"), observed)
     rows = frame(backtest.forecasts)
     assert np.isfinite(rows.predicted).all()
     assert backtest.error == pytest.approx((rows.predicted - rows.actual).abs().mean())

@@ -16,6 +16,8 @@ from market_lake.operators.ordering import last_per_group, number_rows, top_per_
 from market_lake.schemas import LONG, STRING
 
 PAGE_SIZE = 50
+# One such page of ids a day is about a megabyte a year, and needs no measuring.
+_SMALL_PAGE = 100
 
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -42,19 +44,22 @@ def ranked_snapshots(
     """Each day's last quote of every coin, largest market cap first, cut into pages.
 
     Returns ``run_date``, ``page`` (from 1), ``pos`` (from 0 on each page) and the ``record``.
-    With ``page=None`` all pages are kept.
+    With ``page=None`` all pages are kept. Rows that share a ``quote_id`` must be copies.
     """
     if page_size < 1 or (page is not None and page < 1):
         raise ValueError("page_size and page must be at least 1")
     fields = [name for name in quotes.columns if name not in schemas.DELIVERY.names]
-    dated = quotes.where(F.col("id").isNotNull()).withColumn("run_date", utc_day("fetched_at"))
-    latest = last_per_group(dated, ["run_date", "id"], ["fetched_at", "quote_id"])
     by_size = [nan_to_null("market_cap").desc_nulls_last(), "id"]
     if page is None:
-        ranked = number_rows(latest, ["run_date"], by_size, "_rank")
+        ranked = number_rows(_last_of_day(quotes), ["run_date"], by_size, "_rank")
     else:
-        ranked = top_per_group(latest, ["run_date"], by_size, page * page_size, "_rank")
-        ranked = ranked.where(F.col("_rank") > (page - 1) * page_size)
+        # One page is a sliver of the feed, so it is chosen on four columns and then fetched whole.
+        candidates = _last_of_day(quotes.select(*schemas.DELIVERY.names, "id", "market_cap"))
+        places = top_per_group(candidates, ["run_date"], by_size, page * page_size, "_rank")
+        places = places.where(F.col("_rank") > (page - 1) * page_size)
+        places = places.select("quote_id", "run_date", "_rank")
+        chosen = F.broadcast(places) if page_size <= _SMALL_PAGE else broadcast_if_small(places)
+        ranked = quotes.join(chosen, "quote_id").dropDuplicates(["quote_id"])
     ahead = F.col("_rank") - 1
     return ranked.select(
         "run_date",
@@ -64,6 +69,11 @@ def ranked_snapshots(
     )
 
 
+def _last_of_day(quotes: DataFrame) -> DataFrame:
+    dated = quotes.where(F.col("id").isNotNull()).withColumn("run_date", utc_day("fetched_at"))
+    return last_per_group(dated, ["run_date", "id"], ["fetched_at", "quote_id"])
+
+
 def pack_envelopes(
     quotes: DataFrame,
     page_size: int = PAGE_SIZE,

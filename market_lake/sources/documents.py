@@ -51,8 +51,8 @@ class DocumentFolder:
         """Store documents (``run_date``, ``object_key``, ``body``, ``record_count``).
 
         Pages that an earlier run stored for one of these ``days`` beyond the new last page are
-        overwritten with nothing, and readers skip empty files. The store therefore needs no right
-        to delete. Returns the number of records stored for each day.
+        overwritten with nothing, and readers skip empty files; no key is ever deleted. Returns the
+        number of records stored for each day.
         """
         earlier = self._stored_folders(days)
         with UnfinishedDays(self.spark, self.path).writing(days) as finished:

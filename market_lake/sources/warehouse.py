@@ -47,6 +47,7 @@ class Warehouse:
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION {_quoted(self._path())}"
         )
+        self._check_location()
         run_together(self.spark, *(partial(self._open, name) for name in MODEL))
         return self
 
@@ -91,6 +92,15 @@ class Warehouse:
         self.spark.catalog.refreshTable(self._qualified(name))
         staging.release()
 
+    def _check_location(self) -> None:
+        """Refuse a namespace whose tables are stored elsewhere; writes would be split over both."""
+        table = self._qualified(FACT_TABLE)
+        if self.spark.catalog.tableExists(table):
+            details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+            stored_at = next(row.data_type for row in details if row.col_name == "Location")
+            if files.full_uri(self.spark, stored_at) != self._path(FACT_TABLE):
+                raise ValueError(f"{table} is stored at {stored_at}, not under {self.location}")
+
     def _open(self, name: str) -> None:
         path, partitioned = self._path(name), name == FACT_TABLE
         if name in self.starting_rows and not files.exists(self.spark, path):

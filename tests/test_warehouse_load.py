@@ -171,3 +171,11 @@ def test_merging_coins_reports_ignored_runs_and_can_be_repeated(spark, warehouse
 def test_a_namespace_must_be_a_plain_name(spark, tmp_path):
     with pytest.raises(ValueError, match="namespace"):
         Warehouse(spark, "market`.x", str(tmp_path))
+
+
+def test_a_namespace_stays_tied_to_its_location(new_warehouse, tmp_path):
+    warehouse = replace(new_warehouse(), location=str(tmp_path / "it's 100% odd")).create()
+    load_warehouse(gold_runs(warehouse.spark, {1: [{"coin": "a"}]}), warehouse)
+    assert warehouse.table(FACT_TABLE).count() == 1
+    with pytest.raises(ValueError, match="is stored at"):
+        replace(warehouse, location=str(tmp_path / "elsewhere")).create()

@@ -46,7 +46,8 @@ def behaviour_clusters(facts: DataFrame, clusters: int = 8, seed: int = 7) -> Da
         return traits.withColumn("cluster", F.lit(0).cast("long"))
     scaled = [F.try_divide(t - F.lit(mean), F.lit(std)) for t, (mean, std) in zip(finite, scales)]
     points = traits.withColumn("features", _vector(scaled))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01).fit(points)
+    # The default block solver fails if seeding finds fewer distinct centres than were asked for.
+    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, solver="row").fit(points)
     return model.transform(points).select(
         *traits.columns, F.col("prediction").cast("long").alias("cluster")
     )

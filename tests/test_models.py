@@ -66,9 +66,11 @@ def test_clusters_are_tight_and_settled(spark, size):
     assert ((points - centres[coins.cluster]) ** 2).sum() <= 0.25 * (points**2).sum()
 
 
-def test_identical_coins_form_one_cluster(spark):
-    facts = table(spark, FACT_TABLE, [fact(key, 1) for key in range(3)])
-    assert {row.cluster for row in behaviour_clusters(facts).collect()} == {0}
+@pytest.mark.parametrize("prices", [[1.0], [1.0, 1.0, 1.0], [1.0, 2.0], [1.0] * 30 + [2.0, 3.0]])
+def test_fewer_distinct_coins_than_clusters_get_one_each(spark, prices):
+    rows = [fact(key, 1, current_price=price) for key, price in enumerate(prices)]
+    clusters = behaviour_clusters(table(spark, FACT_TABLE, rows))
+    assert len({row.cluster for row in clusters.collect()}) == len(set(prices))
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])

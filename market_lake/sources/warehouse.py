@@ -65,6 +65,11 @@ class Warehouse:
         """The facts that loads have added, with their ``coin_id`` and ``run_date``."""
         return self.facts_with_lineage().where(F.col("run_date").isNotNull())
 
+    def stream_facts(self) -> DataFrame:
+        """Follow the fact table. A rewritten date is delivered again, so restart sums after one."""
+        reader = self.spark.readStream.schema(STORED_FACT)
+        return reader.parquet(self._path(FACT_TABLE)).select(schemas.FACT.names)
+
     def append(self, name: str, rows: DataFrame) -> None:
         _as_stored(name, rows).write.insertInto(self._qualified(name))
         self.spark.catalog.refreshTable(self._qualified(name))

@@ -1,6 +1,7 @@
 """Properties of the physical plans on which the jobs' behaviour at scale depends."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +11,7 @@ from market_lake.operators.quotes import usable_quotes
 from market_lake.queries import bronze, coins, dashboards, market, silver
 from market_lake.queries.warehouse import skip_loaded_dates
 from market_lake.schemas import FACT_TABLE
-from market_lake.sources.scratch import new_folder, shared_folder
+from market_lake.sources.scratch import materialize, new_folder, shared_folder
 from market_lake.sources.tables import read_table
 from tests.builders import day, fact, table
 from tests.support import plan_of
@@ -73,6 +74,16 @@ def test_scratch_data_goes_to_the_configured_folder(spark):
     assert new_folder(spark, "lake").startswith(spark.conf.get("spark.checkpoint.dir") + "/")
 
 
+def test_materialized_rows_live_in_the_shared_folder_and_not_on_executors(spark):
+    folder = spark.conf.get("spark.checkpoint.dir")
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    checkpoints = Path(folder, Path(spark.sparkContext.getCheckpointDir()).name)
+    stored_before, cached_before = set(checkpoints.iterdir()), set(cached())
+    rows = materialize(spark.range(10))
+    assert set(checkpoints.iterdir()) - stored_before and set(cached()) <= cached_before
+    assert rows.count() == 10
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

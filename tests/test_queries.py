@@ -13,7 +13,7 @@ from market_lake.queries import (
     live,
     market,
     models,
-    pipelines,
+    runs,
     silver,
     warehouse,
 )
@@ -47,10 +47,10 @@ STATED_IN_SQL = {
     warehouse.merge_dim_date: warehouse.MERGED_DATES_SQL,
     warehouse.dim_crypto_upsert: warehouse.UPSERTED_COINS_SQL,
     warehouse.fact_mapping_restate: warehouse.RESTATED_FACTS_SQL,
-    pipelines.job_end_to_end: pipelines.FACTS_FROM_FEED_SQL,
-    pipelines.job_backfill_from_bronze: pipelines.BACKFILLED_FACTS_SQL,
-    pipelines.job_rerun_corrected_days: pipelines.STATE_AFTER_CORRECTIONS_SQL,
-    pipelines.stream_incremental_load: pipelines.STREAMED_FACTS_SQL,
+    runs.job_end_to_end: runs.FACTS_FROM_FEED_SQL,
+    runs.job_backfill_from_bronze: runs.BACKFILLED_FACTS_SQL,
+    runs.job_rerun_corrected_days: runs.STATE_AFTER_CORRECTIONS_SQL,
+    runs.stream_incremental_load: runs.STREAMED_FACTS_SQL,
     audits.warehouse_load_check: audits.LOAD_CHECK_SQL,
     audits.warehouse_constraint_audit: audits.CONSTRAINT_VIOLATIONS_SQL,
     audits.table_row_counts: audits.ROW_COUNTS_SQL,
@@ -127,8 +127,8 @@ def test_query_matches_its_sql(spark, folder, query):
 
 
 def test_run_log_matches_its_sql_and_explains_just_the_failures(spark, folder):
-    log = pipelines.job_run_status(spark, folder)
-    assert_matches_sql(log.drop("reason"), folder, pipelines.STAGE_STATUS_SQL)
+    log = runs.job_run_status(spark, folder)
+    assert_matches_sql(log.drop("reason"), folder, runs.STAGE_STATUS_SQL)
     assert all(bool(row.reason) == (row.status == "failed") for row in log.collect())
 
 

@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from market_lake.plans.ingest import ingest_bronze
+from market_lake.plans.load import load_warehouse
 from market_lake.plans.pipeline import Pipeline
-from market_lake.queries import inputs, live, pipelines
+from market_lake.queries import inputs, live, runs
 from market_lake.schemas import FACT_TABLE
 from market_lake.seeds import starter_seeds
 from market_lake.sources.partitioned import PartitionedTable
@@ -20,7 +21,7 @@ from market_lake.streaming.quotes import LatestQuotes, QuoteUpdates
 from market_lake.streaming.totals import DashboardTotals
 from market_lake.streaming.windows import HourlyCandles, SlidingRanges
 from tests import odd_tables
-from tests.builders import at, envelope, quote, record, table
+from tests.builders import at, coin, envelope, gold_runs, quote, record, table
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 QUOTES = "market_quotes"
@@ -111,7 +112,7 @@ def test_outages_open_close_and_are_withdrawn(spark, tmp_path):
     job, feed = FeedOutages(spark, str(tmp_path / "job")), Feed(spark, tmp_path, QUOTES)
 
     def outages_after(*polls: tuple[str, int]):
-        job.catch_up(feed.deliver([quote(on, coin, on) for coin, on in polls]))
+        job.catch_up(feed.deliver([quote(on, coin_id, on) for coin_id, on in polls]))
         return job.result()
 
     assert_same_rows(outages_after(("a", 1), ("b", 2)), [])
@@ -120,6 +121,19 @@ def test_outages_open_close_and_are_withdrawn(spark, tmp_path):
     assert_same_rows(outages_after(("a", 2)), [])
 
 
+def test_running_totals_follow_the_warehouse_as_it_is_loaded(spark, warehouse, tmp_path):
+    coins = table(spark, "dim_crypto", [coin(1, "a")])
+    job = DashboardTotals(spark, str(tmp_path / "job"), coins)
+    query = job.start(warehouse.stream_facts(), every="1 second")
+    try:
+        for on in (1, 2):
+            load_warehouse(gold_runs(spark, {on: [{"coin": "a"}]}), warehouse)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.result()) == [("Coin a", 2, 4.0, 200.0, 4.0, 20250102)]
+
+
 def test_a_job_refuses_to_resume_with_another_layout(spark, tmp_path):
     job = QuoteUpdates(spark, str(tmp_path / "job"))
     stream = Feed(spark, tmp_path, QUOTES).deliver([quote(1, "a", 1)])
@@ -141,7 +155,7 @@ def test_incremental_load_equals_a_backfill_despite_crashes_and_replays(
     added = job.pipeline.warehouse.loaded_facts().select(
         "coin_id", "date_key", "category_key", "platform_key", "current_price", "market_cap"
     )
-    assert_matches_sql(added, odd_folder, pipelines.STREAMED_FACTS_SQL)
+    assert_matches_sql(added, odd_folder, runs.STREAMED_FACTS_SQL)
 
 
 def test_a_late_page_is_processed_with_the_rest_of_its_day(spark, lake, warehouse, tmp_path):

@@ -45,10 +45,10 @@ def with_names(model: Star, names: DataFrame | None) -> Star:
 def wide_facts(model: Star) -> DataFrame:
     """Every fact with the attributes of its four dimensions, for export to a BI tool."""
     return (
-        model.facts.join(F.broadcast(model.dates), "date_key")
+        model.facts.join(model.coins.select("crypto_key", "coin_id", "name", "symbol"), "crypto_key")
+        .join(F.broadcast(model.dates), "date_key")
         .join(model.categories, "category_key")
         .join(model.platforms, "platform_key")
-        .join(model.coins.select("crypto_key", "coin_id", "name", "symbol"), "crypto_key")
         .select(
             "fact_id", "coin_id", "name", "symbol",
             "full_date", "year", "quarter", "month", "week", "is_weekend",

@@ -18,11 +18,21 @@ from market_lake.star import Star
 
 
 def best_ranked(facts: DataFrame, coins: DataFrame, count: int = 10) -> DataFrame:
-    """The facts with the best feed rank over all days, newest first, with their coins."""
-    pairs = facts.join(coins.select("crypto_key", "coin_id", "name", "symbol"), "crypto_key").select(
-        "coin_id", "date_key", "name", "symbol", "current_price", "market_cap", "market_cap_rank"
-    )
-    order = ["market_cap_rank", F.desc("date_key"), "coin_id"]
+    """The facts with the best feed rank over all days, newest first, with their coins.
+
+    If a few of the best facts already give enough rows, no worse rank can be in the result, and the
+    bulk of the table stays out of the join. If they do not, all facts are joined.
+    """
+    rank = F.col("market_cap_rank")
+    coins = coins.select("crypto_key", "coin_id", "name", "symbol")
+    best = facts.select("crypto_key", rank).orderBy(rank).limit(10 * count)
+    found, worst = coins.join(F.broadcast(best), "crypto_key").agg(F.count("*"), F.max(rank)).first()
+    if found >= count:
+        facts = facts.where(rank <= worst)
+    pairs = facts.join(coins, "crypto_key").select(
+        "coin_id", "date_key", "name", "symbol", "current_price", "market_cap", rank
+    )
+    order = [rank, F.desc("date_key"), "coin_id"]
     return top_per_group(pairs, [], order, count, "position").select("position", *pairs.columns)
 
 

@@ -9,7 +9,7 @@ are sampled and would move if the plan ran twice.
 Sort keys must be unique within a group.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -117,7 +117,9 @@ def last_per_group(rows: DataFrame, groups: Sequence[str], order: SortKeys) -> D
     return _one_per_group(rows, groups, order, F.max_by)
 
 
-def _one_per_group(rows: DataFrame, groups: Sequence[str], order: SortKeys, pick) -> DataFrame:
+def _one_per_group(
+    rows: DataFrame, groups: Sequence[str], order: SortKeys, pick: Callable[[Column, Column], Column]
+) -> DataFrame:
     others = F.struct(*(column for column in rows.columns if column not in groups))
     picked = rows.groupBy(*groups).agg(pick(others, F.struct(*order)).alias("_row"))
     return picked.select(*(c if c in groups else f"_row.{c}" for c in rows.columns))

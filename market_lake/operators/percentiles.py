@@ -1,11 +1,18 @@
 """Exact percentiles of groups of any size."""
 
-from collections.abc import Mapping
+import operator
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from market_lake.operators.ordering import running_totals
+from market_lake.sources.scratch import materialize
+
+# Bins are about 1% wide, and the range of a double bounds their number.
+_BINS_PER_DOUBLING = 64
+_BIN = ["_sign", "_scale"]
 
 
 def exact_percentiles(
@@ -13,27 +20,48 @@ def exact_percentiles(
 ) -> DataFrame:
     """Per group, one column for each fraction p, interpolated at place (n - 1) * p. Nulls are out.
 
-    Spark's ``percentile`` gathers a group's values in one task's memory. Here equal values are
-    counted first, and a distributed running count tells which of them cover the wanted places.
-    Groups must be few, such as days.
+    Spark's ``percentile`` gathers a group's values in one task's memory. Here a histogram first
+    finds the few bins that hold the wanted places, and only their values are sorted, over as many
+    tasks as they need. Groups must be few, such as days.
     """
-    values = rows.where(F.col(value).isNotNull())
-    counted = values.groupBy(group, value).agg(F.count("*").alias("copies"))
-    placed = running_totals(counted, [group], [value], {"passed": F.col("copies")})
-    sizes = values.groupBy(group).agg(F.count("*").alias("size"))
+    scale = F.coalesce(F.floor(F.log2(F.abs(value)) * _BINS_PER_DOUBLING), F.lit(0))
+    values = rows.where(F.col(value).isNotNull()).select(
+        group, value, F.signum(value).alias("_sign"), scale.alias("_scale")
+    )
+    bins = materialize(_wanted_bins(values, group, value, fractions.values()))
+    counted = (
+        values.join(F.broadcast(bins), [group, *_BIN])
+        .groupBy(group, "size", "below_bin", value)
+        .agg(F.count("*").alias("copies"))
+    )
+    placed = running_totals(counted, [group, "below_bin"], [value], {"within_bin": F.col("copies")})
+    passed = F.col("below_bin") + F.col("within_bin")
 
     def value_at(place: Column) -> Column:
-        covers = (F.col("passed") - F.col("copies") <= place) & (place < F.col("passed"))
-        return F.max(F.when(covers, F.col(value)))
+        return F.max(F.when((passed - F.col("copies") <= place) & (place < passed), F.col(value)))
 
     def percentile(fraction: float) -> Column:
-        place = (F.col("size") - 1) * fraction
+        place = _place(fraction)
         below, above = value_at(F.floor(place)), value_at(F.ceil(place))
         weight = F.max(place - F.floor(place))
         return F.when(below == above, below).otherwise(below * (1 - weight) + above * weight)
 
+    return placed.groupBy(group).agg(*(percentile(p).alias(name) for name, p in fractions.items()))
+
+
+def _place(fraction: float) -> Column:
+    return (F.col("size") - 1) * fraction
+
+
+def _wanted_bins(values: DataFrame, group: str, value: str, fractions: Iterable[float]) -> DataFrame:
+    """At most two bins per group and fraction, with the group's size and the count below each."""
+    whole_group = Window.partitionBy(group)
+    start, end = F.col("below_bin"), F.col("below_bin") + F.col("in_bin")
+    holds_place = ((start <= F.ceil(_place(p))) & (F.floor(_place(p)) < end) for p in fractions)
     return (
-        placed.join(F.broadcast(sizes), group)
-        .groupBy(group)
-        .agg(*(percentile(fraction).alias(name) for name, fraction in fractions.items()))
+        values.groupBy(group, *_BIN)
+        .agg(F.count("*").alias("in_bin"), F.min(value).alias("lowest"))
+        .withColumn("size", F.sum("in_bin").over(whole_group))
+        .withColumn("below_bin", F.sum("in_bin").over(whole_group.orderBy("lowest")) - F.col("in_bin"))
+        .where(reduce(operator.or_, holds_place))
     )

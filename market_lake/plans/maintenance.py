@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from market_lake import schemas
 from market_lake.operators.gold import with_mapped_keys
 from market_lake.operators.integrity import fits_warehouse
+from market_lake.operators.joins import broadcast_if_small
 from market_lake.operators.key_repair import attribute_facts, rekey_facts, separate_keys
 from market_lake.operators.loading import with_fresh_keys
 from market_lake.sources import files
@@ -77,6 +78,7 @@ def restate_fact_mapping(warehouse: Warehouse, mapping: DataFrame) -> DataFrame:
         .where(F.struct(*keys) != F.struct(*(f"target.{key}" for key in keys)))
         .select(
             "fact_id",
+            "crypto_key",
             "target.coin_id",
             "date_key",
             *(F.col(key).alias(f"old_{key}") for key in keys),
@@ -85,11 +87,11 @@ def restate_fact_mapping(warehouse: Warehouse, mapping: DataFrame) -> DataFrame:
     )
     date_keys = [row.date_key for row in changes.select("date_key").distinct().collect()]
     if date_keys:
-        facts = warehouse.facts_with_lineage(date_keys).join(targets, "crypto_key", "left")
-        warehouse.replace_fact_dates(
-            facts.withColumns({key: F.coalesce(f"target.{key}", key) for key in keys})
-        )
-    return changes
+        moves = changes.select("crypto_key", *(f"new_{key}" for key in keys)).distinct()
+        facts = warehouse.facts_with_lineage(date_keys)
+        facts = facts.join(broadcast_if_small(moves), "crypto_key", "left")
+        warehouse.replace_fact_dates(facts.withColumns({k: F.coalesce(f"new_{k}", k) for k in keys}))
+    return changes.drop("crypto_key")
 
 
 def repair_keys(broken: Star, gold: Star, target: Warehouse) -> DataFrame:

@@ -65,7 +65,9 @@ def test_top_per_group_equals_a_filtered_window(rows, groups, limit):
     )
 
 
-def test_percentiles_equal_numpy(rows):
+@pytest.mark.parametrize("spread", ["value", "1 + id / 1e9", "-value * 1e-300", "exp(id / 10) * value"])
+def test_percentiles_equal_numpy(rows, spread):
+    rows = rows.withColumn("value", F.expr(spread))
     fractions = {"low": 0.0, "p25": 0.25, "p50": 0.5, "p99": 0.99, "high": 1.0}
     values = rows_of(rows)
     expected = [

@@ -70,6 +70,14 @@ def test_a_selection_filters_all_sheets_but_its_own(spark, model, selection, cap
     assert marks(sheets, "category") == categories
 
 
+def test_best_ranked_looks_past_any_number_of_orphans(spark):
+    orphans = [fact(key, 1, market_cap_rank=key) for key in range(1, 60)]
+    facts = table(spark, FACT_TABLE, [*orphans, *(fact(99, on, market_cap_rank=99) for on in (1, 2, 3))])
+    best = market.best_ranked(facts, table(spark, "dim_crypto", [coin(5, "a"), coin(99, "b")]), count=2)
+    shown = best.select("position", "coin_id", "date_key")
+    assert_same_rows(shown, [(1, "a", 20250101), (2, "b", 20250103)])
+
+
 def test_exponential_averages_hold_over_decades_and_a_collapse_in_price(spark):
     prices = np.exp(np.random.default_rng(1).normal(0, 0.1, 6000).cumsum())
     prices[3000:] *= 1e-30

@@ -1,7 +1,7 @@
 """The whole pipeline, or some of its stages, over any number of days."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 from datetime import UTC, date, datetime
 from functools import partial
@@ -54,8 +54,8 @@ class Pipeline:
             raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}")
         if "bronze" in stages and quotes is None:
             raise ValueError("The bronze stage needs quotes")
-        report = self._run_stages(sorted(set(days)), stages, quotes, documents)
-        self._write_log(report, run_id or f"run-{uuid.uuid4().hex}")
+        run_stage = partial(self._run_stage, quotes=quotes, documents=documents)
+        report = self._run_logged(sorted(set(days)), stages, run_stage, run_id or f"run-{uuid.uuid4()}")
         if check:
             report.raise_on_failure()
         return report
@@ -69,23 +69,30 @@ class Pipeline:
         days = [row.run_date for row in corrected_days(envelopes).collect()]
         return self.run(days, AFTER_BRONZE, documents=current_documents(envelopes, days), check=check)
 
-    def _run_stages(
+    def _run_logged(
         self,
         days: list[date],
         stages: Sequence[str],
-        quotes: DataFrame | None,
-        documents: DataFrame | None,
+        run_stage: Callable[[str, list[date]], Report],
+        run_id: str,
     ) -> Report:
         outcomes, locations, remaining = [], {}, days
         # A warehouse that has yet to be filled with its starting rows need not wait for its turn.
-        chores = [self.warehouse.create] if "load" in stages and stages[0] != "load" else []
-        for stage in stages:
-            outcomes += [Outcome(day, stage, SKIPPED) for day in days if day not in remaining]
-            work = partial(self._run_stage, stage, remaining, quotes, documents)
-            result, *_ = run_together(self.lake.spark, work, *chores)
-            outcomes += result.outcomes
-            locations.update(result.locations)
-            remaining, chores = result.passed_days, []
+        meanwhile = [self.warehouse.create] if "load" in stages and stages[0] != "load" else []
+        try:
+            for stage in stages:
+                outcomes += [Outcome(day, stage, SKIPPED) for day in days if day not in remaining]
+                work = partial(run_stage, stage, remaining)
+                result, *_ = run_together(self.lake.spark, work, *meanwhile)
+                outcomes += result.outcomes
+                locations.update(result.locations)
+                remaining, meanwhile = result.passed_days, []
+        except Exception as error:
+            reason = f"the stage broke off with {type(error).__name__}"
+            outcomes += [Outcome(day, stage, FAILED, reason=reason) for day in remaining]
+            raise
+        finally:
+            self._write_log(outcomes, run_id)
         return Report(sorted(outcomes, key=lambda outcome: outcome.run_date), locations)
 
     def _run_stage(
@@ -103,8 +110,8 @@ class Pipeline:
             return model_gold(lake.silver.read(days), self.seeds, lake, days)
         return load_warehouse(lake.gold_runs(days), self.warehouse, days, self.load_mode)
 
-    def _write_log(self, report: Report, run_id: str) -> None:
+    def _write_log(self, outcomes: list[Outcome], run_id: str) -> None:
         now = datetime.now(UTC)
-        entries = [(run_id, now, *astuple(outcome)) for outcome in report.outcomes]
+        entries = [(run_id, now, *astuple(outcome)) for outcome in outcomes]
         if entries:
             self.lake.run_log.replace_partitions(small_table(self.lake.spark, entries, RUN_LOG))

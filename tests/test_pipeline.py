@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import AnalysisException
 
 from market_lake import __main__ as command
 from market_lake.operators.bronze import original_documents
@@ -81,6 +82,14 @@ def test_corrections_reach_silver_and_gold_but_not_loaded_facts(spark, pipeline)
     assert data_files(lake.silver.location(day(2))) == resent_day
 
 
+def test_a_stage_that_breaks_off_is_logged_before_its_error_is_raised(spark, pipeline):
+    quotes = table(spark, "market_quotes", QUOTES)
+    with pytest.raises(AnalysisException):
+        pipeline.run([day(1)], quotes=quotes, documents=quotes, check=False)
+    log = pipeline.lake.run_log.read().select("stage", "status")
+    assert_same_rows(log, [("bronze", "done"), ("silver", "failed")])
+
+
 def test_bad_arguments_are_refused_before_any_work(pipeline):
     with pytest.raises(ValueError, match="Unknown stages"):
         pipeline.run([day(1)], ["platinum"])

@@ -12,7 +12,7 @@ from market_lake.operators.bronze import PAGE_SIZE, corrected_days, current_docu
 from market_lake.plans.ingest import ingest_bronze
 from market_lake.plans.load import LoadMode, load_warehouse
 from market_lake.plans.model import model_gold
-from market_lake.plans.report import SKIPPED, Outcome, Report
+from market_lake.plans.report import FAILED, SKIPPED, Outcome, Report
 from market_lake.plans.transform import transform_silver
 from market_lake.seeds import Seeds
 from market_lake.session import run_together

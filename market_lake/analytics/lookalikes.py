@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from market_lake.functions.statistics import correlation
-from market_lake.operators.joins import broadcast_if_small
+from market_lake.operators.joins import chunked_join
 from market_lake.operators.series import change_series, loaded_date_keys
 from market_lake.sources.scratch import materialize
 
@@ -53,9 +53,9 @@ def lookalike_pairs(
         (F.col("shared_days") >= min_days) & (F.col("correlation") >= min_correlation)
     )
     keys = keyed.select("series", "crypto_key")
+    half_keyed = materialize(matches.join(keys.toDF("a", "one"), "a"))
     return (
-        matches.join(keys.toDF("a", "one"), "a")
-        .join(keys.toDF("b", "other"), "b")
+        chunked_join(half_keyed, keys.toDF("b", "other"), "b", "one", _BUCKET_CHUNK)
         .where((F.col("a") != F.col("b")) | (F.col("one") < F.col("other")))
         .select(
             F.least("one", "other").alias("key_a"),
@@ -146,14 +146,7 @@ def _candidates(hashed: DataFrame, min_correlation: float) -> DataFrame:
     members = hashed.select(
         F.struct("series", *words).alias("member"), "period", F.posexplode("bands")
     ).select("member", F.xxhash64("period", "pos", "col").alias("bucket"))
-    # A crowded bucket is cut into chunks, each compared with the bucket in a task of its own.
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / _BUCKET_CHUNK).alias("chunks"))
-    crowded = broadcast_if_small(sizes.where(F.col("chunks") > 1))
-    members = members.join(crowded, "bucket", "left").fillna({"chunks": 1})
-    own_chunk = F.pmod(F.xxhash64("member.series"), F.col("chunks"))
-    every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    left = members.select("bucket", own_chunk.alias("chunk"), F.col("member").alias("x"))
-    right = members.select("bucket", every_chunk.alias("chunk"), F.col("member").alias("y"))
+    left, right = members.toDF("x", "bucket"), members.toDF("y", "bucket")
     differing = sum(
         F.bit_count(F.col(f"x.w{word}").bitwiseXOR(F.col(f"y.w{word}")))
         for word in range(_FINGERPRINT_WORDS)
@@ -161,7 +154,7 @@ def _candidates(hashed: DataFrame, min_correlation: float) -> DataFrame:
     # Unshared days and chance both widen the angle, so this screen is well below the threshold.
     allowed = 64 * _FINGERPRINT_WORDS * (1 - _agreement(min_correlation - 0.2))
     return (
-        left.join(right, ["bucket", "chunk"])
+        chunked_join(left, right, "bucket", "x.series", _BUCKET_CHUNK)
         .where((differing <= allowed) & (F.col("x.series") < F.col("y.series")))
         .select(F.col("x.series").alias("a"), F.col("y.series").alias("b"))
         .distinct()

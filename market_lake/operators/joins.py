@@ -35,6 +35,24 @@ def splittable(per_key: DataFrame) -> DataFrame:
     return per_key.hint("rebalance")
 
 
+def chunked_join(
+    left: DataFrame, right: DataFrame, key: str, spread_by: str, chunk_rows: int
+) -> DataFrame:
+    """An inner join for keys that may repeat on both sides, and so multiply.
+
+    Adaptive execution judges a task by its input and would miss that. Here a crowded key's left rows
+    are cut into chunks by ``spread_by``, and each chunk meets its own copy of the right rows.
+    """
+    sizes = left.groupBy(key).agg(F.ceil(F.count("*") / chunk_rows).alias("_chunks"))
+    crowded = broadcast_if_small(sizes.where(F.col("_chunks") > 1))
+    chunks = F.coalesce("_chunks", F.lit(1))
+    left = left.join(crowded, key, "left").withColumn("_chunk", F.pmod(F.xxhash64(spread_by), chunks))
+    right = right.join(crowded, key, "left").withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0), chunks - 1))
+    )
+    return left.drop("_chunks").join(right.drop("_chunks"), [key, "_chunk"]).drop("_chunk")
+
+
 def with_group_summary(
     rows: DataFrame, key: str, spread_by: str, *summary: Column, rows_per_salt: int = _ROWS_PER_SALT
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from market_lake import schemas
 from market_lake.operators import ordering
 from market_lake.operators.components import link_to_smallest
-from market_lake.operators.joins import broadcast_if_small, with_group_summary
+from market_lake.operators.joins import broadcast_if_small, chunked_join, with_group_summary
 from market_lake.operators.percentiles import exact_percentiles
 from market_lake.schemas import DOUBLE, LONG
 from market_lake.sources.tables import small_table
@@ -93,6 +93,11 @@ def test_a_side_is_broadcast_only_if_its_measured_size_fits(spark, text_length,
     assert checked.count() == 100
 
 
+def test_chunked_join_equals_a_plain_join(rows):
+    left, right = rows.select("key", "id"), rows.where("value > 90").select("key", "value")
+    assert_same_rows(chunked_join(left, right, "key", "id", chunk_rows=40), left.join(right, "key"))
+
+
 def test_components_follow_long_chains_and_survive_a_hub(spark):
     dice = random.Random(5)
     chain, tangle = dice.sample(range(150), 150), range(1000, 1200)

@@ -47,9 +47,9 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str, sql: str) -> None:
     expected = duck(folder, sql)
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.schema.names
     assert_same_rows(result, expected)
 
 

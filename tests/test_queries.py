@@ -1,5 +1,7 @@
 """Every ready-made query against its SQL statement, on regular, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from market_lake.queries import (
@@ -114,16 +116,29 @@ NOT_STATED_IN_SQL = [
 ]
 
 
-@pytest.fixture(params=["regular", "odd", "empty"])
+@pytest.fixture(scope="module", params=["regular", "odd", "empty"])
 def folder(request):
     if request.param == "regular":
         return data_folder("sf0.01")
     return request.getfixturevalue(f"{request.param}_folder")
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, folder):
+    """The selected queries, started a few at a time, since one alone leaves most cores idle."""
+    selected = dict.fromkeys(
+        item.callspec.params["query"]
+        for item in request.session.items
+        if item.originalname == "test_query_matches_its_sql"
+    )
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(lambda run: run(spark, folder).toArrow(), query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, folder, query):
-    assert_matches_sql(query(spark, folder), folder, STATED_IN_SQL[query])
+def test_query_matches_its_sql(results, folder, query):
+    assert_matches_sql(results[query].result(), folder, STATED_IN_SQL[query])
 
 
 def test_run_log_matches_its_sql_and_explains_just_the_failures(spark, folder):

@@ -26,13 +26,14 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = _BROADCAST_BYTES) -> Da
     return F.broadcast(rows) if size <= max_bytes else rows
 
 
-def splittable(per_key: DataFrame) -> DataFrame:
+def splittable(per_key: DataFrame, key: str = "crypto_key") -> DataFrame:
     """Prepare an aggregate for a join on its key with a table in which one key may be hot.
 
     Adaptive execution splits a hot key only if neither side is computed in the join's own stage.
-    One more shuffle of the already small aggregate makes that so.
+    One more shuffle of the already small aggregate makes that so. It goes by a hash of the key: a
+    round-robin one could misplace rows whose sums come out a bit different when a task is redone.
     """
-    return per_key.hint("rebalance")
+    return per_key.repartition(F.xxhash64(key))
 
 
 def chunked_join(

@@ -5,8 +5,9 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from market_lake.functions.times import days_between
+from market_lake.functions.times import day_literals, days_between
 from market_lake.operators.days import on_days
 from market_lake.operators.silver import batch_checks, clean_records, silver_rows
 from market_lake.plans.report import (
@@ -18,7 +19,6 @@ from market_lake.plans.report import (
     first_broken_rule,
     logged_report,
 )
-from market_lake.session import run_together
 from market_lake.sources.lake import Lake
 
 _RULES = {
@@ -42,14 +42,15 @@ def transform_silver(documents: DataFrame, lake: Lake, days: Sequence[date] | No
     """
     if days is not None:
         documents = on_days(documents, days)
-    cleaned, landed = run_together(
-        lake.spark,
-        lambda: clean_records(documents),
-        lambda: by_day(documents.groupBy("run_date").count()),
-    )
+    cleaned = clean_records(documents)
+    findings = by_day(batch_checks(cleaned))
+    landed = set(findings)
+    if days is None or set(days) - landed:
+        # A day without records may still have documents. Only such days are looked at again.
+        others = documents.where(~F.col("run_date").isin(day_literals(landed)))
+        landed.update(by_day(others.select("run_date").distinct()))
     if days is None:
         days = days_between(min(landed), max(landed)) if landed else []
-    findings = by_day(batch_checks(cleaned))
     outcomes = [_judge(day, day in landed, findings.get(day)) for day in sorted(set(days))]
     passed = Report(outcomes).passed_days
     if passed:

@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL that several ``*_SQL`` statements share. Each constant is a list of CTEs."""
+"""Expressions and CTEs in DuckDB SQL that several ``*_SQL`` statements share."""
 
 
 def number(text: str) -> str:

@@ -97,18 +97,16 @@ def silver_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 COLUMN_PROFILE_SQL = """
-WITH counts AS (
-    SELECT run_date, count(*) AS row_count,
-        count(*) - count(COLUMNS('^(coin_id|symbol|name|market_cap_rank|collected_at)$')),
-        count(*) - count(nullif(COLUMNS('price|^market_cap$|volume|24h'), 'NaN'::DOUBLE))
-    FROM silver_quotes GROUP BY run_date)
-SELECT run_date, column_name,
-    CASE WHEN column_name IN ('coin_id', 'symbol', 'name') THEN 'string'
-        WHEN column_name = 'market_cap_rank' THEN 'bigint'
-        WHEN column_name = 'collected_at' THEN 'timestamp' ELSE 'double' END AS data_type,
-    row_count, 12::BIGINT AS column_count, null_count
-FROM (
-    UNPIVOT counts ON COLUMNS(* EXCLUDE (run_date, row_count)) INTO NAME column_name VALUE null_count)
+WITH texts AS (SELECT run_date, COLUMNS(* EXCLUDE (run_date, pos))::VARCHAR FROM silver_quotes),
+cells AS (
+    SELECT *,
+        CASE WHEN column_name IN ('coin_id', 'symbol', 'name') THEN 'string'
+            WHEN column_name = 'market_cap_rank' THEN 'bigint'
+            WHEN column_name = 'collected_at' THEN 'timestamp' ELSE 'double' END AS data_type
+    FROM texts UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (run_date)))))
+SELECT run_date, column_name, data_type, count(*) AS row_count, 12::BIGINT AS column_count,
+    count(*) FILTER (value IS NULL OR (data_type = 'double' AND suffix(value, 'nan'))) AS null_count
+FROM cells GROUP BY run_date, column_name, data_type
 """
 
 

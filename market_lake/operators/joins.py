@@ -54,25 +54,44 @@ def chunked_join(
     return left.drop("_chunks").join(right.drop("_chunks"), [key, "_chunk"]).drop("_chunk")
 
 
-def with_group_summary(
-    rows: DataFrame, key: str, spread_by: str, *summary: Column, rows_per_salt: int = _ROWS_PER_SALT
+def salted_join(
+    rows: DataFrame,
+    groups: DataFrame,
+    key: str,
+    spread_by: Column | str,
+    how: str = "inner",
+    rows_per_salt: int = _ROWS_PER_SALT,
 ) -> DataFrame:
-    """Add aggregates of each row's group, like a window over ``key`` that never gathers a group.
+    """An inner or left join to ``groups``, which has one row per key and its ``count`` in ``rows``.
 
     The rows of the largest groups are salted by ``spread_by``, which must vary within a group, and
-    their summaries are copied to every salt. Only the bounded list of those groups is broadcast;
-    any other group holds less than a ten-thousandth of the rows. Rows with a null key are dropped.
+    those groups are copied to every salt. Only their bounded list is broadcast; any other group
+    holds less than a ten-thousandth of the rows. ``groups`` is read twice, so it should be stored.
     """
-    groups = materialize(rows.groupBy(key).agg(F.count("*").alias("_rows"), *summary))
     hot = F.broadcast(
-        groups.where(F.col("_rows") > rows_per_salt)
-        .orderBy(F.desc("_rows"), key)
+        groups.where(F.col("count") > rows_per_salt)
+        .orderBy(F.desc("count"), key)
         .limit(_HOT_GROUPS)
-        .select(key, F.ceil(F.col("_rows") / rows_per_salt).alias("_salts"))
+        .groupBy(F.xxhash64(key).alias("_key_hash"))
+        .agg(F.ceil(F.max("count") / rows_per_salt).alias("_salts"))
     )
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, F.xxhash64(key) == F.col("_key_hash"), "left")
+        return marked.withColumn("_salt", salt).drop("_key_hash", "_salts")
+
     salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
-    copies = groups.join(hot, key, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return salted.drop("_salts").join(copies, [key, "_salt"]).drop("_rows", "_salt", "_salts")
+    copies = salted(groups.drop("count"), F.explode(F.sequence(F.lit(0), salts - 1)))
+    spread = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
+    return spread.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def with_group_summary(
+    rows: DataFrame, key: str, spread_by: str, *summary: Column, rows_per_salt: int = _ROWS_PER_SALT
+) -> DataFrame:
+    """Add aggregates of each row's group, like a window over ``key`` that never gathers a group.
+
+    Large groups are salted as in ``salted_join``. Rows with a null key are dropped.
+    """
+    groups = materialize(rows.groupBy(key).agg(F.count("*").alias("count"), *summary))
+    return salted_join(rows, groups, key, spread_by, rows_per_salt=rows_per_salt)

@@ -46,3 +46,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a reliable checkpoint and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Write the rows as a table in the shared folder and read that from now on.
+
+    Better than ``materialize`` for large or costly rows: they are computed in one job, take far less
+    room, and can be read back column by column.
+    """
+    folder = new_folder(rows.sparkSession, label)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

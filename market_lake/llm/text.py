@@ -23,7 +23,7 @@ def lower_ascii(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The runs of characters between white space."""
-    return F.regexp_extract_all(text, F.lit(f"[^{SPACE}]+"), 0)
+    return F.array_remove(F.split(text, f"[{SPACE}]"), "")
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

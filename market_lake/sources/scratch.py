@@ -7,9 +7,12 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _choosing_folder = threading.Lock()
 
 
@@ -52,8 +55,24 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     """Write the rows as a table in the shared folder and read that from now on.
 
     Better than ``materialize`` for large or costly rows: they are computed in one job, take far less
-    room, and can be read back column by column.
+    room, and can be read back column by column. The shuffle files that led to them are given up at
+    once, instead of whenever the driver next collects its garbage.
     """
-    folder = new_folder(rows.sparkSession, label)
-    rows.write.parquet(folder, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = new_folder(spark, label)
+    with _releasing_shuffles(spark):
+        rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, unless the session has made a choice."""
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)

@@ -12,15 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from market_lake.llm.rows import packed_row, shuffle_partitions, uniform
+from market_lake.llm.rows import lookup_join, packed_row, shuffle_partitions, uniform
 from market_lake.llm.text import bind, whole_text
-from market_lake.operators.joins import salted_join
 from market_lake.sources.scratch import store
 from market_lake.sources.tables import small_table
 
 _COPIES_PER_RUN = 32
-_BROADCAST_SOURCES = 500_000
-_RESULTS = ("target_weight", "rate", "copy", "shuffle_key")
+_ANNOTATIONS = ("target_weight", "rate", "copy", "shuffle_key")
 
 
 def repetition_rates(
@@ -54,39 +52,34 @@ def repetition_rates(
     return sources.select("source", "count", "bytes", share.alias("target_weight"), rate.alias("rate"))
 
 
-def mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, rates: DataFrame, seed: int = 0, annotate: bool = False) -> DataFrame:
     """Repeat each row by its source's rate, and shuffle all copies into one random order.
 
-    Adds ``target_weight``, ``rate``, ``copy`` (from 0) and ``shuffle_key``, by which the result is
-    sorted across its partitions. Texts are never cut; null or empty texts and null ids are drawn like
-    any other. Rows equal in id and text get equally many copies each. Sources without a rate, and
-    empty tables, give no rows.
+    ``annotate`` adds ``target_weight``, ``rate``, ``copy`` (from 0) and ``shuffle_key``, by which the
+    result is sorted across its partitions. Texts are never cut; null or empty texts and null ids are
+    drawn like any other. Rows equal in id and text get equally many copies each. Sources without a
+    rate, and empty tables, give no rows.
     """
+    added = _ANNOTATIONS if annotate else ()
     rows = docs.select(
-        packed_row(docs, *_RESULTS),
+        packed_row(docs, *added),
         _source_key(),
         F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), "text").alias("draw"),
     )
-    rates = rates.select(_source_key(), "count", "target_weight", "rate")
-    sources, top_rate = rates.agg(F.count("*"), F.max("rate")).first()
-    if sources <= _BROADCAST_SOURCES:
-        rated = rows.join(F.broadcast(rates.drop("count")), "source_key")
-    else:
-        rated = salted_join(rows, rates, "source_key", "draw")
-
+    rated = lookup_join(rows, rates.select(_source_key(), "target_weight", "rate"), "source_key")
     counted = rated.withColumn("copies", poisson_quantile(uniform(F.col("draw")), F.col("rate")))
     runs = counted.withColumn("first", F.explode(_counting(F.lit(0), F.col("copies"), _COPIES_PER_RUN)))
     partitions = shuffle_partitions(docs.sparkSession)
-    if (top_rate or 0) > _COPIES_PER_RUN:
+    heavy = F.col("rate") > _COPIES_PER_RUN
+    if not rates.where(heavy).isEmpty():
         # The few tasks that read a small source must not have to write all of its many copies.
-        heavy = F.col("rate") > _COPIES_PER_RUN
         runs = runs.where(~heavy).union(runs.where(heavy).repartition(partitions, "draw", "first"))
     run = _counting(F.col("first"), F.least("copies", F.col("first") + _COPIES_PER_RUN))
     copies = runs.withColumn("copy", F.explode(run))
-    keyed = copies.withColumn("shuffle_key", uniform(F.xxhash64("draw", "copy"))).select("row", *_RESULTS)
+    keyed = copies.withColumn("shuffle_key", uniform(F.xxhash64("draw", "copy")))
     # The keys are uniform, so even ranges of them need no sampling pass over the corpus.
     dealt = keyed.repartitionById(partitions, (F.col("shuffle_key") * partitions).cast("int"))
-    return dealt.sortWithinPartitions("shuffle_key").select("row.*", *_RESULTS)
+    return dealt.sortWithinPartitions("shuffle_key").select("row.*", *added)
 
 
 def poisson_quantile(probability: Column, mean: Column) -> Column:

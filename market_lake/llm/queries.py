@@ -1,19 +1,77 @@
-"""The corpus operators, ready-made for a folder with ``documents.parquet`` and ``labels.parquet``."""
+"""The corpus operators, ready-made for a folder with ``documents.parquet`` and ``labels.parquet``.
 
-from pyspark.sql import DataFrame, SparkSession
+Models learn from all but one fold of the documents, so that the rows marked ``held_out`` measure them.
+Long results, such as token ids, are given as digests.
+"""
+
+import zlib
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from market_lake.llm import exact_dedup, mixing, sharding
-from market_lake.llm.text import whole_text
+from market_lake.llm import (
+    bpe,
+    exact_dedup,
+    language_id,
+    mixing,
+    ppm,
+    sharding,
+    simhash,
+    token_files,
+    unigram,
+)
+from market_lake.llm.rows import identity
+from market_lake.llm.tasks import split_lists
+from market_lake.llm.text import hex_digits, whole_text
+from market_lake.llm.toxicity import classifier
 from market_lake.sources.scratch import new_folder
 
 SHARDS = 8
+END_OF_DOCUMENT = 2
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def held_out(folds: int, fold: int) -> Column:
+    """Whether the CRC-32 of ``doc_id``, as text, falls into this fold. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity labels outside the fifth that is held out."""
+    return spark.read.parquet(f"{folder}/labels.parquet").where(~held_out(5, 0))
+
+
+def token_digests() -> dict[str, Column]:
+    """Short stand-ins for the columns ``ids`` and ``decoded``."""
+    return {
+        "n_tokens": F.size("ids").cast("long"),
+        "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256),
+        "decoded_sha256": F.sha2("decoded", 256),
+    }
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text's log10 probability under PPM, and under word frequencies as a baseline."""
+    docs = read_documents(spark, folder).select("doc_id", "text", held_out(10, 0), identity().alias("key"))
+    training = docs.where(~F.col("held_out"))
+    counts = unigram.fit(training)
+    baseline = unigram.score(docs.select("key", "text"), counts).dropDuplicates(["key"])
+    return ppm.score(docs, ppm.fit(training)).join(baseline, "key").select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(counts.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the one that stays of those with its text, and that text's digest."""
     digest = F.sha2(exact_dedup.normalised(whole_text()), 256).alias("text_sha256")
@@ -31,10 +89,36 @@ WINDOW copies AS (PARTITION BY text_sha256)
 """
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each text is to be toxic."""
+    docs = read_documents(spark, folder)
+    scored = classifier.score(docs, classifier.fit(docs, training_labels(spark, folder)))
+    return scored.select("doc_id", held_out(5, 0), "score", "predicted")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """One shuffled epoch in which each source weighs the square root of its bytes."""
     docs = read_documents(spark, folder)
-    return mixing.mix(docs, mixing.repetition_rates(docs))
+    return mixing.mix(docs, mixing.repetition_rates(docs), annotate=True)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash, and the smallest id that links of at most three bits lead to."""
+    found = simhash.find_near_copies(read_documents(spark, folder).select("doc_id", "text"))
+    return found.withColumn("fingerprint", hex_digits(F.col("fingerprint")))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text's most likely language."""
+    docs = read_documents(spark, folder)
+    predicted = language_id.predict(docs, language_id.fit(docs.where(~held_out(3, 1))))
+    return predicted.select("doc_id", held_out(3, 1), "lang_pred", "score")
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each text's token ids and of the text that they decode to."""
+    decoded = bpe.decode(bpe.encode(read_documents(spark, folder).select("doc_id", "text")))
+    return decoded.withColumns(token_digests()).drop("ids", "decoded")
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,3 +139,15 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         "virtual_slot",
         F.lit(slot_map.version).alias("map_version"),
     )
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all token ids as Parquet, and give each document's place and checksum from those files."""
+
+    @F.arrow_udf("long")
+    def checksum(id_lists: pa.Array) -> pa.Array:
+        return pa.array([zlib.crc32(ids.astype("<u4")) for ids in split_lists(id_lists)], pa.int64())
+
+    files = new_folder(spark, "tokens")
+    token_files.write(read_documents(spark, folder), files, END_OF_DOCUMENT)
+    return token_files.read(spark, files).withColumn("ids_crc32", checksum("ids")).drop("ids")

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from market_lake.llm.text import long_array
-from market_lake.operators.joins import broadcast_if_small
+from market_lake.operators.joins import broadcast_if_small, salted_join
 from market_lake.sources.scratch import store
 
+BROADCAST_ROWS = 500_000
+
 # How many times the wanted rows a sample draws before it is cut to size.
 _SAMPLE_SLACK = 1.25
 
@@ -34,6 +36,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def lookup_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join a stored table with one fixed-width row per key, of which any may be hot in ``rows``.
+
+    The table is counted. A small one is broadcast; a large one is shuffled, with its hot keys salted.
+    """
+    if table.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, "left")
+    counted = store(table.join(rows.groupBy(key).count(), key, "left"), "counted")
+    return salted_join(rows, counted, key, F.spark_partition_id(), "left")
+
+
 def first_of_groups(grouped: DataFrame, group: str) -> DataFrame:
     """Unpack the ``row`` with the smallest ``doc_id`` of each group; null ids come last.
 

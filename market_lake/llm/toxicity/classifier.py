@@ -11,14 +11,16 @@ from market_lake.llm.rows import sample_texts
 from market_lake.llm.tasks import as_lists, bound_batches, offsets_of, valid_text
 from market_lake.llm.toxicity import label_model, mining
 from market_lake.llm.toxicity.label_model import LabelModel, logistic
-from market_lake.llm.toxicity.voters import Findings, Panel
+from market_lake.llm.toxicity.voters import DENSE, Findings, Panel
 from market_lake.sources.scratch import store
 
 MAX_LABELS = 20_000
 MAX_EXAMPLES = 20_000
 
 _MINED_TERMS = 2000
-_WATCHED_TERMS = 400
+_WATCHED_TERMS = 200
+# Watched terms were picked for fitting the sample. A small scale makes their weights costly.
+_WATCHED_SCALE = 0.25
 # Without any evidence from training, a text is this far on the clean side, in log odds.
 _CLEAN_BY_DEFAULT = -3.0
 
@@ -51,14 +53,14 @@ def fit(
     else:
         texts = texts.join(F.broadcast(_some_labels(labels, docs, max_labels)), "doc_id", "left")
         terms = mining.telling_terms(sample_texts(texts.dropna(), max_labels), _MINED_TERMS)
-        panel = replace(panel, lexicons=panel.lexicons + mining.mined_lexicons(terms))
+        panel = replace(panel, lexicons=panel.lexicons + mining.mined_lexicons(terms, panel.lexicons))
 
     ballots = store(texts.select(_votes(panel), "label").groupBy("votes", "label").count(), "ballots")
     voting = label_model.fit(ballots, len(panel.names))
     posterior = F.coalesce("label", _posterior(panel, voting))
     examples = store(sample_texts(texts, max_examples).withColumn("label", posterior), "examples")
-    watched = tuple(found.term for found in mining.telling_terms(examples, _WATCHED_TERMS))
-    panel = replace(panel, watched=watched)
+    watched = mining.without_overlap(each.term for each in mining.telling_terms(examples, _MINED_TERMS))
+    panel = replace(panel, watched=tuple(watched[:_WATCHED_TERMS]))
     return ToxicityModel(panel, voting, _regression(*_design(examples, panel)))
 
 
@@ -117,10 +119,20 @@ def _probability(model: ToxicityModel) -> Column:
 
 def _features(found: Findings) -> np.ndarray:
     """A constant, the text's length, how many listed words it has, in all and by voter, and its terms."""
-    length = np.log1p(found.all_words) - np.log(200)
     listed = found.listed_words
-    columns = [np.ones(len(length)), length, length * (listed > 0), np.log1p(listed), listed > 1, listed > 2]
-    return np.column_stack([c.astype(np.float32) for c in (*columns, found.votes > 0, found.votes > 1, found.watched)])
+    density = found.listed_uses / np.maximum(found.all_words, 1) / DENSE
+    columns = [
+        np.ones(len(listed)),
+        np.log1p(found.all_words * DENSE),
+        np.log1p(listed),
+        np.minimum(density, 4),
+        listed > 1,
+        (listed > 1) & (density >= 1),
+        found.votes > 0,
+        found.votes > 1,
+        found.watched * _WATCHED_SCALE,
+    ]
+    return np.column_stack([column.astype(np.float32) for column in columns])
 
 
 def _design(examples: DataFrame, panel: Panel) -> tuple[np.ndarray, np.ndarray]:

@@ -11,12 +11,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from market_lake.llm.toxicity.voters import VOTES
 
 # Imagined votes on clean and on toxic documents: until shown otherwise, a voter beats chance.
 _PRIOR_VOTES = np.array([[10.0, 0.1, 0.01], [1.0, 0.1, 0.1]])
 _PRIOR_DOCUMENTS = np.array([9.0, 1.0])
+# A parent must explain this share of a voter. Weaker ties would only stand in for the hidden label.
+_LEAST_EXPLAINED = 0.1
 _SUMMING_TASKS = 64
 
 
@@ -56,12 +59,20 @@ def logistic(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def fit(ballots: DataFrame, voters: int, passes: int = 12) -> LabelModel:
+def fit(ballots: DataFrame, voters: int, passes: int = 12, unlabelled_share: float = 0.1) -> LabelModel:
     """Fit to distinct ballots: ``votes`` (a byte per voter), their ``count``, and a ``label`` or null.
 
-    Known labels are kept; the others are estimated. In each pass a bounded number of tasks sum their
-    ballots into one table of vote pairs each, whose size depends on the voters alone.
+    Known labels are kept; the others are estimated. If both labels are known for some documents, all
+    the others together weigh at most ``unlabelled_share`` of those (Nigam et al., 2000). By their
+    sheer number they would otherwise bend the hidden label towards the largest cluster of votes.
+
+    In each pass a bounded number of tasks sum their ballots into one table of vote pairs each, whose
+    size depends on the voters alone.
     """
+    documents = dict(ballots.groupBy("label").sum("count").collect())
+    if documents.keys() == {0, 1, None}:
+        scale = min(unlabelled_share * (documents[0] + documents[1]) / documents[None], 1.0)
+        ballots = ballots.withColumn("count", F.col("count") * F.nvl2("label", F.lit(1.0), F.lit(scale)))
     model = None
     for _ in range(passes):
         before, model = model, LabelModel.from_counts(_expected_pairs(ballots, voters, model))
@@ -98,7 +109,9 @@ def _strongest_dependencies(pairs: np.ndarray, singles: np.ndarray) -> np.ndarra
     documents = singles[:, 0].sum(axis=1)
     independent = np.einsum("yia,yjb,y->yiajb", singles, singles, 1 / (documents + tiny))
     information = (pairs * np.log((pairs + tiny) / (independent + tiny))).sum(axis=(0, 2, 4))
-    gains = information - (VOTES - 1) ** 2 * np.log(documents.sum() + 1)
+    parameter_cost = (VOTES - 1) ** 2 * np.log(documents.sum() + 1)
+    entropy = np.minimum.outer(information.diagonal(), information.diagonal())
+    gains = information - np.maximum(parameter_cost, _LEAST_EXPLAINED * entropy)
 
     parents = np.arange(len(gains))
     best, waiting = np.zeros(len(gains)), np.ones(len(gains), bool)

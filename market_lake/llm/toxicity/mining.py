@@ -1,9 +1,7 @@
 """Terms that go with toxic labels, and lexicon voters made of them."""
 
 import math
-import zlib
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,17 +10,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from market_lake.llm.text import bind, shingle_hashes, words
-from market_lake.llm.toxicity.voters import DistinctWords, Lexicon, count_pairs
+from market_lake.llm.toxicity.voters import DENSE, DistinctWords, Lexicon, paired, unpaired
 from market_lake.sources.scratch import store
 
 _TERM_LENGTHS = range(3, 15)
-# One text vouches for a term with at most this many different words, and it takes several texts.
+# A text uses a term once per different word, up to this many, and less if they are not dense.
 _USES_PER_TEXT = 3
 _LEAST_TOXIC_TEXTS = 2
 _FAMILY_HASHES = 4
-_LEXICONS_PER_GRADE = 12
-# The share of a term's uses that must be in toxic texts, by grade of lexicon, strictest first.
-_GRADES = {"sure": 0.9, "likely": 0.6}
+_MINED_LEXICONS = 24
+_LEAST_PRECISION = 0.5
 
 
 class TellingTerm(NamedTuple):
@@ -72,31 +69,42 @@ def telling_terms(sample: DataFrame, limit: int) -> list[TellingTerm]:
     evidence = surprise(F.col("toxic"), usual) + surprise(F.col("uses") - F.col("toxic"), 1 - usual)
     precision = F.col("toxic") / F.col("uses")
     leaning = terms.where((F.col("texts") >= _LEAST_TOXIC_TEXTS) & (precision > math.sqrt(usual)))
-    best = leaning.orderBy(evidence.desc(), "term").limit(limit)
-    return [TellingTerm(*row) for row in best.select("term", precision, evidence > math.log(tried)).collect()]
+    best = leaning.orderBy(F.round(evidence, 6).desc(), F.length("term").desc(), "term").limit(limit)
+    found = best.select("term", precision, evidence > math.log(tried)).collect()
+    return [TellingTerm(*row) for row in found]
 
 
-def mined_lexicons(terms: list[TellingTerm]) -> tuple[Lexicon, ...]:
-    """Deal the convincing terms to voters by grade and first letters, so that a stem's forms vote once."""
-    lists = defaultdict(list)
-    for term, precision, beyond_chance in terms:
-        grade = next((name for name, least in _GRADES.items() if precision >= least), None)
-        if grade and beyond_chance:
-            family = zlib.crc32(term[: _TERM_LENGTHS[0]].encode()) % _LEXICONS_PER_GRADE
-            lists[f"mined_{grade}_{family:02}"].append(term)
-    return tuple(Lexicon(name, tuple(sorted(lists[name]))) for name in sorted(lists))
+def without_overlap(terms: Iterable[str], known: Iterable[str] = ()) -> list[str]:
+    """The terms of which neither a known nor an earlier one is a shorter or a longer form."""
+    known, kept = list(known), []
+    for term in terms:
+        if not any(term.startswith(other) or other.startswith(term) for other in known + kept):
+            kept.append(term)
+    return kept
+
+
+def mined_lexicons(terms: list[TellingTerm], known: Iterable[Lexicon]) -> tuple[Lexicon, ...]:
+    """Deal the convincing terms that no known lexicon has to a bounded number of new voters."""
+    convincing = (each.term for each in terms if each.beyond_chance and each.precision >= _LEAST_PRECISION)
+    stems = without_overlap(convincing, (term for lexicon in known for term in lexicon.terms))
+    voters = range(min(len(stems), _MINED_LEXICONS))
+    return tuple(Lexicon(f"mined_{k}", tuple(stems[k::_MINED_LEXICONS])) for k in voters)
 
 
 def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = DistinctWords.of(batch["text"])
+        all_words = np.bincount(found.text, found.count)
         weight = batch["weight"].to_numpy()
         toxic = weight * batch["label"].to_numpy()
         for beginnings in found.beginnings(_TERM_LENGTHS):
             terms = beginnings.dictionary_encode()
             term_of = terms.indices.fill_null(-1).to_numpy()[found.word]
-            text, term, uses = count_pairs(found.text[term_of >= 0], term_of[term_of >= 0])
-            uses = np.minimum(uses, _USES_PER_TEXT)
+            has = np.flatnonzero(term_of >= 0)
+            pairs, pair_of = np.unique(paired(found.text[has], term_of[has]), return_inverse=True)
+            text, term = unpaired(pairs)
+            density = np.bincount(pair_of, found.count[has]) / all_words[text]
+            uses = np.minimum(np.bincount(pair_of), _USES_PER_TEXT) * np.minimum(density / DENSE, 1)
             amounts = (uses * weight[text], uses * toxic[text], toxic[text])
             sums = [np.bincount(term, amount, len(terms.dictionary)).astype(float) for amount in amounts]
             yield pa.record_batch([terms.dictionary, *sums], ["term", "uses", "toxic", "texts"])

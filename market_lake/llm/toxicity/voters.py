@@ -10,13 +10,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# A voter abstains (0), finds one thing (1) or finds several (2).
+# A voter abstains (0), finds something (1), or finds several things that lie densely (2).
 VOTES = 3
+# Finds per word from which they are dense. A long text has a few of anything by chance.
+DENSE = 1 / 250
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Finds the distinct words of a text that one of its terms matches."""
+    """Finds the words of a text that one of its terms matches."""
 
     name: str
     terms: tuple[str, ...]
@@ -56,10 +58,11 @@ PATTERNS = (
 
 @dataclass(frozen=True)
 class DistinctWords:
-    """Each pair of a text and a word in it once, as indices into the batch and into ``marked``."""
+    """Each pair of a text and a word in it, as indices into the batch and ``marked``, and its count."""
 
     text: np.ndarray
     word: np.ndarray
+    count: np.ndarray
     marked: pa.Array
 
     @classmethod
@@ -72,7 +75,10 @@ class DistinctWords:
         found = pa.ListArray.from_arrays(parts.offsets, word_codes.indices).take(run_codes.indices)
         text = pc.list_parent_indices(runs).to_numpy()[pc.list_parent_indices(found).to_numpy()]
         marked = pc.binary_join_element_wise(word_codes.dictionary, "$", "")
-        return cls(*count_pairs(text, found.flatten().to_numpy())[:2], marked)
+        word = found.flatten().to_numpy()
+        real = word != pc.index(marked, "$").as_py()
+        pairs, counts = np.unique(paired(text[real], word[real]), return_counts=True)
+        return cls(*unpaired(pairs), counts, marked)
 
     def beginnings(self, lengths: Iterable[int]) -> Iterator[pa.Array]:
         """For each length, the term of that length of each word in ``marked``; null if it has none."""
@@ -82,18 +88,22 @@ class DistinctWords:
             yield pc.if_else(pc.greater_equal(sizes, length), cut, None)
 
 
-def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of two arrays of indices, and how often each occurs."""
-    pairs, counts = np.unique(left.astype(np.int64) << 32 | right, return_counts=True)
-    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+def paired(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Two arrays of indices as one, which sorts much faster than rows do."""
+    return left.astype(np.int64) << 32 | right
+
+
+def unpaired(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 @dataclass(frozen=True)
 class Findings:
-    """Per text: each voter's vote, the words that any lexicon lists, all words, and each watched term."""
+    """Per text: the votes, the distinct words in any lexicon and their uses, all words, watched terms."""
 
     votes: np.ndarray
     listed_words: np.ndarray
+    listed_uses: np.ndarray
     all_words: np.ndarray
     watched: np.ndarray
 
@@ -124,12 +134,17 @@ class Panel:
             watched[words.text[seen], term_of[words.word[seen]]] = True
 
         listed = np.flatnonzero(lists_word.any(axis=1)[words.word])
+        text, count = words.text[listed], words.count[listed]
         hits = np.zeros((len(texts), len(self.lexicons)), np.int64)
-        np.add.at(hits, words.text[listed], lists_word[words.word[listed]])
+        np.add.at(hits, text, lists_word[words.word[listed]] * count[:, None])
         matches = [pc.count_substring_regex(texts, each.expression).to_numpy() for each in self.patterns]
+        finds = np.column_stack([hits, *matches])
+        all_words = np.bincount(words.text, words.count, len(texts))
+        dense = finds >= np.maximum(DENSE * all_words, 2)[:, None]
         return Findings(
-            np.minimum(np.column_stack([hits, *matches]), VOTES - 1).astype(np.uint8),
-            np.bincount(words.text[listed], minlength=len(texts)),
-            np.bincount(words.text, minlength=len(texts)),
+            (finds > 0).astype(np.uint8) + dense,
+            np.bincount(text, minlength=len(texts)),
+            np.bincount(text, count, len(texts)),
+            all_words,
             watched,
         )

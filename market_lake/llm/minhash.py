@@ -54,7 +54,7 @@ class MinHasher:
 
         Unequal minima agree in their stored bits by chance; that share is taken out.
         """
-        lowest_bits = sum(1 << place for place in range(0, 64, self.bits))
+        lowest_bits = -1 if self.bits == 1 else sum(1 << place for place in range(0, 64, self.bits))
 
         def differing_bins(left: Column, right: Column) -> Column:
             shifted = (F.shiftrightunsigned(left.bitwiseXOR(right), by) for by in range(self.bits))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from market_lake.llm.rows import lookup_join, packed_row, shuffle_partitions, uniform
+from market_lake.llm.rows import columns_of, lookup_join, shuffle_partitions, uniform
 from market_lake.llm.text import bind, whole_text
 from market_lake.sources.scratch import store
 from market_lake.sources.tables import small_table
@@ -61,8 +61,11 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 0, annotate: bool = False
     rate, and empty tables, give no rows.
     """
     added = _ANNOTATIONS if annotate else ()
+    # Renamed instead of packed into a struct, whose fields Spark prunes wrongly across two explodes.
+    given = columns_of(docs, *added)
+    carried = [f"given_{place}" for place in range(len(given))]
     rows = docs.select(
-        packed_row(docs, *added),
+        *(column.alias(name) for column, name in zip(given.values(), carried)),
         _source_key(),
         F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), "text").alias("draw"),
     )
@@ -79,7 +82,7 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 0, annotate: bool = False
     keyed = copies.withColumn("shuffle_key", uniform(F.xxhash64("draw", "copy")))
     # The keys are uniform, so even ranges of them need no sampling pass over the corpus.
     dealt = keyed.repartitionById(partitions, (F.col("shuffle_key") * partitions).cast("int"))
-    return dealt.sortWithinPartitions("shuffle_key").select("row.*", *added)
+    return dealt.sortWithinPartitions("shuffle_key").select(*carried, *added).toDF(*given, *added)
 
 
 def poisson_quantile(probability: Column, mean: Column) -> Column:

@@ -13,10 +13,15 @@ BROADCAST_ROWS = 500_000
 _SAMPLE_SLACK = 1.25
 
 
+def columns_of(docs: DataFrame, *without: str) -> dict[str, Column]:
+    """The columns by their exact names, dots and backticks included, but for some."""
+    kept = (name for name in docs.columns if name.lower() not in without)
+    return {name: F.col("`" + name.replace("`", "``") + "`") for name in kept}
+
+
 def packed_row(docs: DataFrame, *without: str) -> Column:
     """The caller's columns as one struct ``row``, where no working column can clash with them."""
-    kept = (name for name in docs.columns if name.lower() not in without)
-    return F.struct(*(F.col("`" + name.replace("`", "``") + "`") for name in kept)).alias("row")
+    return F.struct(*columns_of(docs, *without).values()).alias("row")
 
 
 def identity() -> Column:

@@ -20,17 +20,18 @@ NAME_SKETCHES = schemas.columns(date_key=LONG, sheet=STRING, label=STRING, sketc
 # 2^14 registers: a standard error of 0.8%, in about 8 KB per sketch.
 _HLL_PRECISION = 14
 _SKETCH_POOLS = 1000
-_MOST_SCAN_TASKS = 20_000
 
 
-def price_quartiles(quotes: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Estimated quartiles of the finite prices per day and, under a null day, of all of them."""
+def price_quartiles(quotes: DataFrame, rank_error: float = 0.001, most_tasks: int = 20_000) -> DataFrame:
+    """Estimated quartiles of the finite prices per day and, under a null day, of all of them.
+
+    Each task sends one summary per day to be merged, so the scan is held to ``most_tasks``.
+    """
     prices = quotes.where(is_finite("current_price")).select(
         utc_day("fetched_at").alias("run_date"), F.col("current_price").alias("price")
     )
     quartiles = F.percentile_approx("price", [0.25, 0.5, 0.75], math.ceil(1 / rank_error))
-    # Each task sends one summary per day to be merged, so their number is kept in bounds.
-    return prices.coalesce(_MOST_SCAN_TASKS).rollup("run_date").agg(
+    return prices.coalesce(most_tasks).rollup("run_date").agg(
         F.count("*").alias("price_count"),
         F.min("price").alias("min_price"),
         *(quartiles[place].alias(name) for place, name in enumerate(("p25", "p50", "p75"))),

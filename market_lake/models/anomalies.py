@@ -23,7 +23,6 @@ _RESOLUTION = {
     "non_finite_values": 0.1,
 }
 _OWN_LEVELS = ("price", "volume", "range")
-_MIN_QUOTES_FOR_LEVEL = 3
 _ASSUMED_RANGE = 0.1
 # The 95th percentile of a normal distribution, in standard deviations.
 _Z_95 = 1.645
@@ -35,6 +34,7 @@ def score_quotes(quotes: DataFrame, threshold: float = 6.0) -> DataFrame:
     Signals compare a quote with its own coin's usual level, and its fields with one another. What
     is normal for a signal is learned from the whole feed as a median and a spread on each side,
     which the faults themselves cannot move. The score is the largest deviation in those units.
+    ``level_quotes`` says how many quotes the coin's own level rests on; a lone quote is its own level.
     """
     signals = materialize(_signals(quotes))
     learned = signals.agg(*(F.percentile_approx(s, [0.05, 0.5, 0.95], 1000) for s in _RESOLUTION))
@@ -47,6 +47,7 @@ def score_quotes(quotes: DataFrame, threshold: float = 6.0) -> DataFrame:
         "quote_id", "id", "fetched_at", "current_price", score,
         F.when(score > 0, F.col("worst.reason")).alias("reason"),
         (score >= threshold).alias("is_anomaly"),
+        "level_quotes",
     )
 
 
@@ -83,15 +84,27 @@ def _signals(quotes: DataFrame) -> DataFrame:
     }
     identity = ("quote_id", "id", "fetched_at", "current_price")
     rows = materialize(quotes.withColumns(readings).select(*identity, *readings).distinct())
-    levels = (
-        F.when(F.count(n) >= _MIN_QUOTES_FOR_LEVEL, F.percentile_approx(n, 0.5, 100)).alias(f"own_{n}")
-        for n in _OWN_LEVELS
-    )
-    leveled = with_group_summary(rows, "id", "quote_id", *levels).unionByName(
-        rows.where(F.col("id").isNull()), allowMissingColumns=True
-    )
+    return _against_own_levels(rows).select(*identity, *_RESOLUTION, "level_quotes")
+
+
+def _against_own_levels(rows: DataFrame) -> DataFrame:
+    """Add how far each reading is from its coin's median, however few quotes the coin has."""
+
+    def median(name: str) -> Column:
+        # From both ends, so that the level of two quotes lies between them and favours neither.
+        lower, upper = (sign * F.percentile_approx(sign * F.col(name), 0.5, 100) for sign in (1, -1))
+        return ((lower + upper) / 2).alias(f"own_{name}")
+
+    counts = F.count("*").alias("level_quotes"), F.count("range").alias("ranges")
+    leveled = with_group_summary(rows, "id", "quote_id", *counts, *map(median, _OWN_LEVELS))
+    leveled = leveled.unionByName(rows.where(F.col("id").isNull()), allowMissingColumns=True)
     off_level = {f"{n}_off_own_level": F.col(n) - F.col(f"own_{n}") for n in _OWN_LEVELS}
-    # Price is measured in the coin's usual daily ranges: 5% is a fault only for a pegged coin.
-    usual_range = F.coalesce(F.exp("own_range"), F.lit(_ASSUMED_RANGE))
+
+    # Price is measured in the coin's usual daily ranges: 5% is a fault only for a pegged coin. The
+    # feed's usual range counts as one more quote, which steadies that unit for a new coin.
+    feed_range = rows.agg(F.percentile_approx("range", 0.5, 1000)).scalar()
+    feed_range = F.coalesce(feed_range, F.log(F.lit(_ASSUMED_RANGE)))
+    own_part = (F.col("own_range") - feed_range) * F.col("ranges") / (F.col("ranges") + 1)
+    usual_range = F.exp(feed_range + F.coalesce(own_part, F.lit(0.0)))
     off_level["price_off_own_level"] = F.try_divide(off_level["price_off_own_level"], usual_range)
-    return leveled.withColumns(off_level).select(*identity, *_RESOLUTION)
+    return leveled.withColumns(off_level).fillna({"level_quotes": 0})

@@ -3,30 +3,32 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from market_lake.analytics.history import priced
 from market_lake.functions.facts import relative_range
-from market_lake.functions.statistics import varies
+from market_lake.functions.numbers import finite_or_null
 from market_lake.operators.days import with_full_date
 from market_lake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-_SIGNALS = ("last_range", "range_3d", "range_7d", "range_30d", "move_7d")
-_MIN_TRAINING_ROWS = 50
-# The model is fed no range or move above this share of the price, so bad ticks cannot steer it.
-_LARGEST_PLAUSIBLE = 2.0
+_SIGNALS = ("constant", "last_day", "last_3_days", "last_30_days", "recent_moves")
+# Pulls the weights towards 0, where the forecast is the coin's weekly level. Data soon outweighs it.
+_RIDGE = 1.0
 
 
 @dataclass(frozen=True)
 class Backtest:
-    """Forecasts for the test period, with their mean absolute error and that of 'same as before'."""
+    """Forecasts for the test period, with their mean absolute error and that of 'same as before'.
+
+    With no ``training_rows``, all weights are 0 and each forecast is its coin's weekly level.
+    """
 
     forecasts: DataFrame
+    training_rows: int
     rows: int
     error: float | None
     baseline_error: float | None
@@ -37,19 +39,20 @@ def forecast_ranges(facts: DataFrame, dates: DataFrame, test_days: int = 14) ->
 
     Ranges cluster in time, so one linear model for all coins mixes a coin's own averages over
     several horizons (after Corsi, "A Simple Approximate Long-Memory Model of Realized
-    Volatility", 2009). Every input comes from facts before the day that is forecast.
+    Volatility", 2009). It works on logarithms, so a bad tick has little pull and no range is too
+    large to be forecast. Every input comes from facts before the day that is forecast.
     """
     dated = with_full_date(priced(facts), dates)
     last_day = dated.agg(F.max("epoch_day")).scalar()
     examples = materialize(
         _examples(dated).withColumn("is_test", F.col("epoch_day") > last_day - test_days)
     )
-    forecast = _fit(examples.where(~F.col("is_test")))
+    forecast, training_rows = _fit(examples.where(~F.col("is_test")))
     forecasts = examples.where("is_test").select(
         "crypto_key", "full_date", "actual", "baseline", forecast.alias("predicted")
     )
     errors = (F.avg(F.abs(F.col(name) - F.col("actual"))) for name in ("predicted", "baseline"))
-    backtest = Backtest(forecasts, *forecasts.agg(F.count("*"), *errors).first())
+    backtest = Backtest(forecasts, training_rows, *forecasts.agg(F.count("*"), *errors).first())
     log.info(
         "Range forecast over %d rows: mean absolute error %s, baseline %s",
         backtest.rows, backtest.error, backtest.baseline_error,
@@ -57,51 +60,46 @@ def forecast_ranges(facts: DataFrame, dates: DataFrame, test_days: int = 14) ->
     return backtest
 
 
-def _plausible(share: Column) -> Column:
-    return F.least(F.greatest(share, F.lit(0.0)), F.lit(_LARGEST_PLAUSIBLE))
-
-
 def _examples(dated: DataFrame) -> DataFrame:
-    """One row for each fact that has one on the day before, with what was known by then."""
+    """One row for each fact that has one on the day before, with what was known by then.
+
+    ``level`` is the mean logarithm of the week's ranges; ``target`` and the signals are relative to it.
+    """
     history = Window.partitionBy("crypto_key").orderBy("epoch_day")
-    # A range of 0 or less is a filled-in or swapped high and low, and says nothing about the coin.
-    observed = F.when(F.col("actual") > 0, _plausible(F.col("actual")))
-    move = _plausible(F.abs("price_change_pct_24h") / 100)
+    # A range of 0 or less is a filled-in or swapped high and low. Its logarithm is null, and ignored.
+    observed = finite_or_null(F.log("actual"))
 
     def mean_over(value: Column, days: int) -> Column:
         return F.avg(value).over(history.rangeBetween(-days, -1))
 
-    signals = {
-        "last_range": mean_over(observed, 1),
-        "range_3d": mean_over(observed, 3),
-        "range_7d": mean_over(observed, 7),
-        "range_30d": mean_over(observed, 30),
-        "move_7d": mean_over(move, 7),
+    logarithms = {
+        "last_day": mean_over(observed, 1),
+        "last_3_days": mean_over(observed, 3),
+        "last_30_days": mean_over(observed, 30),
+        "recent_moves": mean_over(F.log(F.abs("price_change_pct_24h") / 100), 7),
     }
+    level = F.coalesce(mean_over(observed, 7), mean_over(observed, 30))
     return (
         dated.withColumn("actual", relative_range())
-        .withColumns({"baseline": mean_over(F.col("actual"), 1), **signals})
+        .withColumns({"baseline": mean_over(F.col("actual"), 1), "level": level, **logarithms})
         .where(F.col("baseline").isNotNull())
         .select(
-            "crypto_key", "full_date", "epoch_day", "actual", "baseline",
-            *(F.coalesce(name, "range_30d", F.lit(0.0)).alias(name) for name in _SIGNALS),
+            "crypto_key", "full_date", "epoch_day", "actual", "baseline", "level",
+            (observed - F.col("level")).alias("target"),
+            F.lit(1.0).alias("constant"),
+            *(F.coalesce(F.col(name) - F.col("level"), F.lit(0.0)).alias(name) for name in logarithms),
         )
     )
 
 
-def _fit(training: DataFrame) -> Column:
-    """The fitted forecast as an expression; the weekly average if there is too little to learn."""
-    target = _plausible(F.col("actual"))
-    rows, learnable = training.agg(F.count("*"), varies(target)).first()
-    if rows < _MIN_TRAINING_ROWS or not learnable:
-        return F.col("range_7d")
-    # Errors grow with the range. Weighting by its inverse keeps wild coins from owning the fit.
-    model = LinearRegression(solver="normal", weightCol="weight", regParam=1e-6).fit(
-        training.select(
-            array_to_vector(F.array(*_SIGNALS)).alias("features"),
-            target.alias("label"),
-            (1 / (F.col("range_7d") + 0.01)).alias("weight"),
-        )
-    )
-    terms = (F.col(name) * float(weight) for name, weight in zip(_SIGNALS, model.coefficients))
-    return _plausible(sum(terms, F.lit(model.intercept)))
+def _fit(training: DataFrame) -> tuple[Column, int]:
+    """Ridge regression from sums of products: the forecast as an expression, and the rows behind it.
+
+    A coin without any positive range in the last 30 days is forecast to have none again.
+    """
+    products = (F.sum(F.col(a) * F.col(b)) for a in _SIGNALS for b in (*_SIGNALS, "target"))
+    rows, *sums = training.dropna(subset="target").agg(F.count("*"), *products).first()
+    moments = np.array([total or 0.0 for total in sums]).reshape(len(_SIGNALS), -1)
+    weights = np.linalg.solve(moments[:, :-1] + _RIDGE * np.eye(len(_SIGNALS)), moments[:, -1])
+    terms = (F.col(name) * float(weight) for name, weight in zip(_SIGNALS, weights))
+    return F.coalesce(finite_or_null(F.exp(sum(terms, F.col("level")))), F.lit(0.0)), rows

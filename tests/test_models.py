@@ -14,7 +14,8 @@ from market_lake.queries import models
 from market_lake.schemas import FACT_TABLE
 from market_lake.seeds import starter_seeds
 from market_lake.sources.tables import read_tables
-from tests.builders import at, coin, fact, quote, table
+from tests.builders import at, coin, day, fact, quote, table
+from tests.odd_tables import date_row
 from tests.support import assert_same_rows, data_folder, duck, rows_of
 
 
@@ -97,6 +98,36 @@ def test_forecast_does_not_see_the_test_period(spark):
     assert_same_rows(first_forecasts(forecast_ranges(altered, dates).forecasts), first_forecasts(honest))
 
 
+def test_forecast_is_fitted_at_every_size_and_has_no_ceiling(spark):
+    def backtest(days: int):
+        # The range swings between 200% and 800% of the price from one day to the next.
+        facts = [fact(1, on, current_price=1.0, high_24h=3.0 + 6 * (on % 2)) for on in range(days)]
+        dates = [date_row(day(on)) for on in range(days)]
+        return forecast_ranges(table(spark, FACT_TABLE, facts), table(spark, "dim_date", dates))
+
+    untrained, few, more = map(backtest, (15, 64, 65))
+    assert [each.training_rows for each in (untrained, few, more)] == [0, 49, 50]
+    assert few.error == pytest.approx(more.error, rel=0.1) and few.error < 0.1 * untrained.error
+    assert frame(few.forecasts).predicted.max() > 7
+
+
+def test_a_coin_with_two_quotes_is_compared_with_its_own_level(spark):
+    usual = {"high_24h": 2.1, "low_24h": 1.9}
+    second_quotes = {
+        "price_off_own_level": {"current_price": 200.0, "high_24h": 210.0, "low_24h": 190.0},
+        "volume_off_own_level": {**usual, "total_volume": 1e6},
+        "range_off_own_level": {"high_24h": 20.0, "low_24h": 0.2},
+    }
+    rows = [quote(n, "steady", 5, **usual) for n in range(100)]
+    for n, (reason, changes) in enumerate(second_quotes.items()):
+        rows += [quote(100 + n, reason, 5, **usual), quote(200 + n, reason, 5, **changes)]
+
+    flagged = score_quotes(table(spark, "market_quotes", rows)).where("is_anomaly")
+
+    expected = [(reason, reason, 2) for reason in second_quotes] * 2
+    assert_same_rows(flagged.select("id", "reason", "level_quotes"), expected)
+
+
 def test_betas_are_null_in_a_flat_market(spark):
     rows = [
         fact(key, on, price_change_pct_24h=0.1, market_cap=0.7 * on + key)

@@ -8,6 +8,10 @@ candidate is then measured exactly, so a pair can be missed but never be wrong.
 Coins are listed at different times and only their shared days count. Series are therefore hashed
 over overlapping periods as well as over the whole history: some period lies almost wholly within
 any stretch of ``min_days`` that two coins share.
+
+One large move on a day that the partner lacks would still turn a whole series. A series with such
+moves is therefore also hashed without its largest one and without all of them, against the same
+hyperplanes, so that any version of one coin can meet any version of another.
 """
 
 import math
@@ -17,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from market_lake.functions.statistics import correlation
-from market_lake.operators.joins import chunked_join
+from market_lake.operators.joins import chunked_join, salted_join
 from market_lake.operators.series import change_series, loaded_date_keys
 from market_lake.sources.scratch import materialize
 
@@ -27,6 +31,8 @@ _RECALL_PER_PERIOD = 0.95
 _CHANCE_AGREEMENT = 0.65
 _STRANGERS_PER_BUCKET = 20
 _FINGERPRINT_WORDS = 4
+# A move is large from this many median deviations on, about three standard deviations.
+_LARGE_MOVE = 4.5
 _BUCKET_CHUNK = 500
 _PROJECTIONS_AT_ONCE = 2**23
 
@@ -48,7 +54,8 @@ def lookalike_pairs(
         "series binary, period int, fingerprint array<long>, bands array<long>",
     )
     copied = series.where(F.col("copies") > 1).select("series", "series")
-    candidates = _candidates(materialize(hashed), min_correlation).union(copied)
+    hashed = materialize(hashed.withColumn("hashing", F.monotonically_increasing_id()))
+    candidates = _candidates(hashed, min_correlation).union(copied)
     matches = _measured(candidates, series).where(
         (F.col("shared_days") >= min_days) & (F.col("correlation") >= min_correlation)
     )
@@ -119,23 +126,34 @@ def _hasher(periods: list[tuple[int, int, int]], bits: int, bands: int, seed: in
                 "bands": as_lists(banded.reshape(-1, bands, bits) @ (1 << np.arange(bits))),
             }
 
+        def versions(changes):
+            """Which rows each version applies to, and their changes in it."""
+            size = np.abs(changes - np.nanmedian(changes, 1, keepdims=True))
+            large = size > _LARGE_MOVE * np.nanmedian(size, 1, keepdims=True)
+            largest = np.arange(size.shape[1]) == np.nanargmax(size, 1)[:, None]
+            for least, left_out in enumerate([False, largest, large]):
+                rest = np.where(left_out, np.nan, changes)
+                applies = (large.sum(1) >= least) & (np.fmin.reduce(rest, 1) < np.fmax.reduce(rest, 1))
+                if applies.any():
+                    yield applies, rest[applies]
+
         for batch in batches:
             values = batch["changes"].flatten().to_numpy(zero_copy_only=False)
             for period, (start, end, days_needed) in enumerate(periods):
                 changes = values.reshape(len(batch), -1)[:, start:end]
-                moving = np.fmin.reduce(changes, 1) < np.fmax.reduce(changes, 1)
-                present = np.flatnonzero(moving & (np.isfinite(changes).sum(1) >= days_needed))
+                present = np.flatnonzero(np.isfinite(changes).sum(1) >= days_needed)
                 noise = np.random.default_rng([seed, period])
                 planes = noise.standard_normal((end - start, plane_count))
                 for first in range(0, len(present), rows_at_once):
                     rows = present[first : first + rows_at_once]
-                    yield pa.record_batch(
-                        {
-                            "series": batch["series"].take(rows),
-                            "period": np.full(len(rows), period, np.int32),
-                            **hashes(changes[rows], planes),
-                        }
-                    )
+                    for applies, version in versions(changes[rows]):
+                        yield pa.record_batch(
+                            {
+                                "series": batch["series"].take(rows[applies]),
+                                "period": np.full(len(version), period, np.int32),
+                                **hashes(version, planes),
+                            }
+                        )
 
     return hash_series
 
@@ -143,9 +161,15 @@ def _hasher(periods: list[tuple[int, int, int]], bits: int, bands: int, seed: in
 def _candidates(hashed: DataFrame, min_correlation: float) -> DataFrame:
     """Pairs of series (``a``, ``b``) that share a bucket and whose fingerprints are close."""
     words = [F.col("fingerprint")[word].alias(f"w{word}") for word in range(_FINGERPRINT_WORDS)]
-    members = hashed.select(
-        F.struct("series", *words).alias("member"), "period", F.posexplode("bands")
-    ).select("member", F.xxhash64("period", "pos", "col").alias("bucket"))
+    # Buckets are sifted on two numbers a row. Only members with company get their fingerprints.
+    entries = hashed.select("hashing", "period", F.posexplode("bands")).select(
+        "hashing", F.xxhash64("period", "pos", "col").alias("bucket")
+    )
+    shared = materialize(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    accompanied = salted_join(entries, shared, "bucket", "hashing")
+    buckets = accompanied.groupBy("hashing").agg(F.collect_list("bucket").alias("buckets"))
+    described = hashed.select("hashing", F.struct("series", *words).alias("member"))
+    members = materialize(described.join(buckets, "hashing")).select("member", F.explode("buckets"))
     left, right = members.toDF("x", "bucket"), members.toDF("y", "bucket")
     differing = sum(
         F.bit_count(F.col(f"x.w{word}").bitwiseXOR(F.col(f"y.w{word}")))

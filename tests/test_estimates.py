@@ -89,11 +89,12 @@ def test_lookalikes_of_the_regular_market_are_found(spark):
 
 
 def series_folder(tmp_path, series: list[tuple[int, np.ndarray]]) -> str:
-    """Tables with one key for each (first day, daily changes)."""
+    """Tables with one key for each (first day, daily changes). NaN stands for a gap."""
     facts = [
         fact(key, start + offset, price_change_pct_24h=float(change))
         for key, (start, changes) in enumerate(series)
         for offset, change in enumerate(changes)
+        if not np.isnan(change)
     ]
     return odd_tables.write(tmp_path, {FACT_TABLE: facts})
 
@@ -108,6 +109,18 @@ def test_lookalikes_near_the_threshold_are_found_on_a_short_shared_stretch(spark
     assert_finds_lookalikes(spark, series_folder(tmp_path, series), at_least=60)
 
 
+@pytest.mark.parametrize("shared_jump", [0, 25])
+def test_lookalikes_are_found_despite_a_large_move_on_an_unshared_day(spark, tmp_path, shared_jump):
+    noise, series = np.random.default_rng(3), []
+    for _ in range(100):
+        original = 3 * noise.normal(size=88)
+        original[noise.integers(28)] += shared_jump
+        partner, unshared = original + noise.normal(size=88), noise.integers(28, 60)
+        original[unshared], partner[unshared] = 40, np.nan
+        series += [(1, original), (1, partner)]
+    assert_finds_lookalikes(spark, series_folder(tmp_path, series), at_least=95)
+
+
 def test_copies_and_crowded_buckets_give_each_pair_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(lookalikes, "_BUCKET_CHUNK", 4)
     noise = np.random.default_rng(2)

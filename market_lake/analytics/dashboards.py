@@ -8,7 +8,6 @@ they meet the coin dimension, so the join carries one row per coin instead of on
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
 from functools import reduce
 
@@ -30,7 +29,7 @@ from market_lake.star import Star
 def between_dates(model: Star, first: date, last: date) -> Star:
     """Restrict all sheets to some days. By default they sum over every loaded day."""
     in_range = F.col("date_key").between(key_of_day(first), key_of_day(last))
-    return replace(model, facts=model.facts.where(in_range))
+    return model.with_tables(facts=model.facts.where(in_range))
 
 
 def with_names(model: Star, names: DataFrame | None) -> Star:
@@ -39,7 +38,7 @@ def with_names(model: Star, names: DataFrame | None) -> Star:
         return model
     coins = _coins_named(model.coins, names)
     keys = broadcast_if_small(coins.select("crypto_key").distinct())
-    return replace(model, coins=coins, facts=model.facts.join(keys, "crypto_key", "left_semi"))
+    return model.with_tables(coins=coins, facts=model.facts.join(keys, "crypto_key", "left_semi"))
 
 
 def wide_facts(model: Star) -> DataFrame:
@@ -147,7 +146,7 @@ def _selection(model: Star, names: DataFrame | None) -> Star:
         return model
     selected = with_names(model, names)
     shown = selected.facts.select(*FOREIGN_KEYS, "current_price", "market_cap", "high_24h", "low_24h")
-    return replace(selected, facts=materialize(shown))
+    return selected.with_tables(facts=materialize(shown))
 
 
 def _detail_marks(model: Star) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from market_lake.schemas import MODEL
 from market_lake.seeds import read_seeds
 from market_lake.sources.lake import Lake
 from market_lake.sources.scratch import new_folder
-from market_lake.sources.tables import read_table, read_tables
+from market_lake.sources.tables import read_table
 from market_lake.sources.warehouse import Warehouse
 from market_lake.star import Star
 
@@ -29,7 +30,7 @@ def raw_days(spark: SparkSession, folder: str) -> list[date]:
 def gold_runs(spark: SparkSession, folder: str) -> Star:
     """The runs that wait to be loaded. They share one category list and one platform list."""
     names = ("dim_category", "dim_platform", "gold_coins", "gold_dates", "gold_facts")
-    return Star(*read_tables(spark, folder, *names))
+    return Star(*(partial(read_table, spark, folder, name) for name in names))
 
 
 def warehouse_tables(spark: SparkSession, folder: str) -> Star:

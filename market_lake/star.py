@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
@@ -16,20 +17,39 @@ _ATTRIBUTES = {
 }
 
 
+class _OpenedOnUse:
+    """A field that takes a table, or a function that is called when the table is first needed."""
+
+    def __set_name__(self, owner: type, name: str) -> None:
+        self._name = name
+
+    def __set__(self, star: "Star", table: DataFrame | Callable[[], DataFrame]) -> None:
+        vars(star)[self._name] = cache(table) if callable(table) else lambda: table
+
+    def __get__(self, star: "Star | None", owner: type) -> DataFrame:
+        if star is None:
+            raise AttributeError(f"{self._name} has no default")
+        return vars(star)[self._name]()
+
+
 @dataclass(frozen=True)
 class Star:
     """The warehouse's five tables or, with a ``run_date`` column on each, a set of Gold runs."""
 
-    categories: DataFrame
-    platforms: DataFrame
-    coins: DataFrame
-    dates: DataFrame
-    facts: DataFrame
+    categories: DataFrame = _OpenedOnUse()
+    platforms: DataFrame = _OpenedOnUse()
+    coins: DataFrame = _OpenedOnUse()
+    dates: DataFrame = _OpenedOnUse()
+    facts: DataFrame = _OpenedOnUse()
 
     @classmethod
     def read(cls, reader: Callable[[str], DataFrame]) -> "Star":
-        """Assemble the model from a function that returns a table by its name."""
-        return cls(**{attribute: reader(name) for name, attribute in _ATTRIBUTES.items()})
+        """Assemble the model from a function that opens a table by its name, if it comes to be used."""
+        return cls(**{attribute: partial(reader, name) for name, attribute in _ATTRIBUTES.items()})
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, _ATTRIBUTES[name])
+
+    def with_tables(self, **tables: DataFrame) -> "Star":
+        """Exchange some tables without opening the others."""
+        return Star(**{**vars(self), **tables})

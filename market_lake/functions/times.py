@@ -1,6 +1,6 @@
 """Instants, UTC days, date keys and dated folder names."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -91,3 +91,8 @@ def key_of_day(day: date) -> int:
 def days_between(first: date, last: date) -> list[date]:
     """Every calendar day from ``first`` to ``last``, both included."""
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+
+def calendar_of(days: Collection[date]) -> list[date]:
+    """Every calendar day from the earliest of some days to the latest."""
+    return days_between(min(days), max(days)) if days else []

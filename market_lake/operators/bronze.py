@@ -74,8 +74,15 @@ def _last_of_day(quotes: DataFrame) -> DataFrame:
     return last_per_group(dated, ["run_date", "id"], ["fetched_at", "quote_id"])
 
 
+def collection_starts(quotes: DataFrame) -> DataFrame:
+    """Each ``run_date`` of the feed, with its first poll as ``collected_at``."""
+    days = quotes.groupBy(utc_day("fetched_at").alias("run_date"))
+    return days.agg(F.min("fetched_at").alias("collected_at"))
+
+
 def pack_envelopes(
     quotes: DataFrame,
+    started: DataFrame,
     page_size: int = PAGE_SIZE,
     page: int | None = 1,
     source: str = "market_quotes",
@@ -83,12 +90,10 @@ def pack_envelopes(
 ) -> DataFrame:
     """One JSON document per day and page, holding its records unchanged and in rank order.
 
-    A single page is named ``raw.json``, and all pages ``raw-000001.json`` onwards. Nulls are
-    written out; NaN and the infinities become text, which keeps the JSON valid.
+    ``started`` are the quotes' ``collection_starts``. A single page is named ``raw.json``, and all
+    pages ``raw-000001.json`` onwards. Nulls are written out; NaN and the infinities become text, which
+    keeps the JSON valid.
     """
-    started = quotes.groupBy(utc_day("fetched_at").alias("run_date")).agg(
-        F.min("fetched_at").alias("collected_at")
-    )
     pages = (
         ranked_snapshots(quotes, page_size, page)
         .groupBy("run_date", "page")
@@ -208,6 +213,7 @@ def raw_records(documents: DataFrame, value_type: str = "string") -> DataFrame:
     return open_envelopes(documents, value_type).select(
         "run_date",
         "envelope_id",
+        "object_key",
         F.col("records").isNotNull().alias("readable"),
         F.posexplode_outer("records").alias("record_index", "record"),
     )

@@ -5,9 +5,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from market_lake.functions.times import utc_day
-from market_lake.operators.bronze import PAGE_SIZE, pack_envelopes, quotes_fetched_on
-from market_lake.operators.days import days_spanned
+from market_lake.functions.times import calendar_of
+from market_lake.operators.bronze import PAGE_SIZE, collection_starts, pack_envelopes, quotes_fetched_on
 from market_lake.plans.report import DONE, FAILED, Outcome, Report, logged_report
 from market_lake.sources.lake import Lake
 
@@ -24,9 +23,12 @@ def ingest_bronze(
     Nothing is cleaned, so later stages can always be redone from Bronze. ``days`` defaults to all
     that the feed spans; a rerun replaces only the days it has quotes for.
     """
-    days = days_spanned(quotes, utc_day("fetched_at")) if days is None else sorted(set(days))
-    documents = pack_envelopes(quotes_fetched_on(quotes, days), page_size, page)
-    stored = lake.bronze.replace_days(documents, days)
+    if days is not None:
+        quotes = quotes_fetched_on(quotes, days)
+    started = collection_starts(quotes).toArrow()
+    days = calendar_of(started["run_date"].to_pylist()) if days is None else sorted(set(days))
+    documents = pack_envelopes(quotes, lake.spark.createDataFrame(started), page_size, page)
+    stored = lake.bronze.replace_days(documents)
     outcomes = (
         Outcome(day, "bronze", DONE, stored[day])
         if day in stored

@@ -1,8 +1,9 @@
 """Raw JSON documents in ``YYYY/MM/DD`` folders, one file for each."""
 
-from collections.abc import Iterable, Iterator, Sequence
+import uuid
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 from market_lake import schemas
 from market_lake.functions.times import day_of_object_key
 from market_lake.sources import files
-from market_lake.sources.scratch import materialize
 from market_lake.sources.tables import small_table
 from market_lake.sources.unfinished import UnfinishedDays
 
@@ -42,48 +42,48 @@ class DocumentFolder:
             raise FileNotFoundError(self.location(day))
         return self.read([day])
 
+    def unfinished_days(self) -> set[date]:
+        """The days that are being swapped in, or whose swap was cut off."""
+        return UnfinishedDays(self.spark, self.path).days()
+
     def stream(self) -> DataFrame:
-        """Follow the folder. Spark delivers each key once, so a replaced file is not seen again."""
-        reader = self.spark.readStream.format("text").options(**_READ_OPTIONS)
-        return _as_documents(reader.load(self.path))
+        """Follow the folder. Spark delivers each key once, so a replaced file is not seen again.
+
+        Pages of unfinished days are delivered too; ``folder`` tells a consumer where to ask about those.
+        """
+        reader = self.spark.readStream.format("text").options(**_READ_OPTIONS, ignoreMissingFiles="true")
+        return _as_documents(reader.load(self.path)).withColumn("folder", F.lit(self.path))
 
-    def replace_days(self, documents: DataFrame, days: Sequence[date]) -> dict[date, int]:
-        """Store documents (``run_date``, ``object_key``, ``body``, ``record_count``).
+    def replace_days(self, documents: DataFrame) -> dict[date, int]:
+        """Store documents (``run_date``, ``object_key``, ``body``, ``record_count``) as whole days.
 
-        Pages that an earlier run stored for one of these ``days`` beyond the new last page are
-        overwritten with nothing, and readers skip empty files; no key is ever deleted. Returns the
-        number of records stored for each day.
+        All are first written beside the store, so a failure up to then leaves every day as it was. Each
+        day's folder is then swapped in. Raw data cannot be fetched again, so the folder that it replaces
+        is kept under ``<path>.replaced``. Returns the number of records stored for each day.
         """
-        earlier = self._stored_folders(days)
-        with UnfinishedDays(self.spark, self.path).writing(days) as finished:
-            written = self._write(documents)
-            if earlier:
-                written = materialize(written)
-                self._blank_surplus(self._keys_in(earlier), written)
-            records = dict(written.groupBy("run_date").sum("record_count").collect())
+        write_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+        staging, archive = (f"{self.path.rstrip('/')}.{kind}" for kind in ("staging", "replaced"))
+        file_name = F.substring_index("object_key", "/", -1)
+        staged_key = F.concat(F.col("run_date").cast("string"), F.lit(f".{write_id}/"), file_name)
+        rows = documents.select(
+            "run_date", staged_key.alias("object_key"), F.col("record_count").cast("long"), "body"
+        )
+        writer = _file_writer(files.full_uri(self.spark, staging))
+        written = rows.mapInArrow(writer, "run_date date, object_key string, record_count long")
+        records = dict(written.groupBy("run_date").sum("record_count").collect())
+
+        with UnfinishedDays(self.spark, self.path).writing(records) as finished:
+            for day in records:
+                if files.exists(self.spark, self.location(day)):
+                    files.rename(self.spark, self.location(day), f"{archive}/{day}.{write_id}")
+                files.rename(self.spark, f"{staging}/{day}.{write_id}", self.location(day))
             finished.update(records)
         return records
 
-    def _blank_surplus(self, stored: DataFrame, written: DataFrame) -> None:
-        rewritten_days = F.broadcast(written.select("run_date").distinct())
-        surplus = stored.join(rewritten_days, "run_date", "left_semi")
-        surplus = surplus.join(written, "object_key", "left_anti")
-        self._write(surplus.withColumns({"body": F.lit(""), "record_count": F.lit(0)})).count()
-
-    def _write(self, documents: DataFrame) -> DataFrame:
-        rows = documents.select("run_date", "object_key", F.col("record_count").cast("long"), "body")
-        writer = _file_writer(files.full_uri(self.spark, self.path))
-        return rows.mapInArrow(writer, "run_date date, object_key string, record_count long")
-
     def _stored_folders(self, days: Iterable[date] | None) -> list[str]:
         wanted = [self.path] if days is None else map(self.location, days)
         return files.existing(self.spark, self.path, wanted)
 
-    def _keys_in(self, folders: list[str]) -> DataFrame:
-        """List documents without opening them."""
-        listing = self.spark.read.format("binaryFile").options(**_READ_OPTIONS).load(folders)
-        return _as_documents(listing.withColumn("value", F.lit(""))).select("run_date", "object_key")
-
 
 def _as_documents(whole_files: DataFrame) -> DataFrame:
     key = F.substring_index("_metadata.file_path", "/", -4)
@@ -106,8 +106,6 @@ def _file_writer(root_uri: str):
     arrow_uri = quote(root_uri.replace("s3a://", "s3://", 1), safe=":/@")
 
     def write(batches: Iterator) -> Iterator:
-        import uuid
-
         from pyarrow.fs import FileSystem
 
         file_system, root = FileSystem.from_uri(arrow_uri)

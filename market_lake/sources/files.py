@@ -10,6 +10,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, target = _resolve(spark, path)
+    return file_system.exists(target) and file_system.getFileStatus(target).isFile()
+
+
 def existing(spark: SparkSession, root: str, paths: Iterable[str]) -> list[str]:
     """Those of some paths under ``root`` that exist, in sorted order."""
     file_system, hadoop_path = _resolve(spark, root)[0], _path_class(spark)
@@ -33,8 +38,9 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, source: str, destination: str) -> None:
-    """Give a folder its final name, which must be free."""
+    """Give a file or folder another name, which must be free."""
     file_system, target = _resolve(spark, destination)
+    file_system.mkdirs(target.getParent())
     if file_system.exists(target) or not file_system.rename(_resolve(spark, source)[1], target):
         raise OSError(f"Could not rename {source} to {destination}")
 
@@ -60,6 +66,13 @@ def read_marker(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def parquet_schema(spark: SparkSession, path: str) -> str:
+    """A file's schema as Parquet prints it, from its footer and without a Spark job."""
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), _path_class(spark)(path))
+    return footer.getFileMetaData().getSchema().toString()
+
+
 def _path_class(spark: SparkSession):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
 

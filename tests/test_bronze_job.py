@@ -3,12 +3,12 @@ import math
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from market_lake.operators.bronze import typed_envelopes
 from market_lake.plans.ingest import ingest_bronze
 from market_lake.queries.bronze import bronze_read
+from market_lake.sources import files
 from market_lake.sources.lake import Lake
 from tests import odd_tables
 from tests.builders import data_files, day, envelope, quote, table
@@ -79,10 +79,31 @@ def test_a_single_document_replaces_a_paged_day(spark, tmp_path):
     assert stored_pages(lake) == {"2025/01/01/raw.json": ["c0", "c1"]}
 
 
-def test_a_day_cut_off_between_its_pages_is_hidden_until_it_is_redone(spark, lake):
-    obstacle = Path(lake.bronze.location(day(1)), "raw-000002.json", "_in_the_way")
-    obstacle.mkdir(parents=True)
-    with pytest.raises(PythonException):
+def test_a_shorter_rerun_leaves_only_its_own_pages_and_keeps_the_old_ones_aside(spark, lake):
+    ingest_bronze(market(spark, 5), lake, page_size=2, page=None)
+    ingest_bronze(market(spark, 1), lake, page_size=2, page=None)
+    assert [path.name for path in Path(lake.bronze.location(day(1))).iterdir()] == ["raw-000001.json"]
+    assert len(list(Path(lake.bronze.path + ".replaced").glob("2025-01-01.*/raw-*.json"))) == 3
+
+
+def test_a_rerun_that_fails_before_its_swap_leaves_the_old_day_readable(spark, lake):
+    ingest_bronze(market(spark, 2), lake)
+    with pytest.raises(Exception, match="on purpose"):
+        ingest_bronze(
+            market(spark, 3).withColumn("name", F.raise_error("on purpose").cast("string")), lake
+        )
+    assert stored_pages(lake) == {"2025/01/01/raw.json": ["c0", "c1"]}
+
+
+def test_a_day_cut_off_between_its_pages_is_hidden_until_it_is_redone(spark, lake, monkeypatch):
+    def move_one_page(spark, staged: str, destination: str):
+        """Object stores rename a folder file by file."""
+        Path(destination).mkdir(parents=True)
+        Path(staged, "raw-000001.json").rename(Path(destination, "raw-000001.json"))
+        raise OSError("stopped on purpose")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+        patch.setattr(files, "rename", move_one_page)
         ingest_bronze(market(spark, 3), lake, page_size=2, page=None)
     assert stored_pages(lake) == {}
 

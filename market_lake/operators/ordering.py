@@ -9,12 +9,14 @@ are sampled and would move if the plan ran twice.
 Sort keys must be unique within a group.
 """
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from market_lake.sources.scratch import materialize
+from market_lake.sources.tables import small_table
 
 SortKeys = Sequence[Column | str]
 
@@ -29,23 +31,16 @@ def in_order(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 def number_rows(rows: DataFrame, groups: Sequence[str], order: SortKeys, name: str) -> DataFrame:
     """Add each row's number within its group, from 1. Groups must be few, such as days."""
-    return number_ordered_rows(in_order(rows, *groups, *order), groups, name)
-
-
-def number_ordered_rows(ordered: DataFrame, groups: Sequence[str], name: str) -> DataFrame:
-    """``number_rows`` for rows that have passed through ``in_order`` and no shuffle since."""
-    sliced = _freeze_slices(ordered)
-    spans = sliced.groupBy(*groups, "_slice").agg(
-        F.count("*").alias("_rows"), F.min("_place").alias("_first_place")
-    )
-    rows_before = F.coalesce(F.sum("_rows").over(_earlier_slices(groups)), F.lit(0))
-    shifts = spans.select(
-        *groups, "_slice", (rows_before + 1 - F.col("_first_place")).alias("_shift")
-    )
-    # Kept, since working the shifts out again for every use would scan all the slices again.
-    return sliced.join(F.broadcast(materialize(shifts)), [*groups, "_slice"]).select(
-        *ordered.columns, (F.col("_place") + F.col("_shift")).alias(name)
-    )
+    sliced = _freeze_slices(in_order(rows, *groups, *order))
+    keys = ["_slice", *groups]
+    spans = sliced.groupBy(keys).agg(F.count("*"), F.min("_place"))
+    numbered, shifts = Counter(), []
+    for number, *group, size, first_place in sorted(spans.collect(), key=lambda span: span[0]):
+        shifts.append((number, *group, numbered[tuple(group)] + 1 - first_place))
+        numbered[tuple(group)] += size
+    schema = spans.select(keys).schema.add("_shift", "long")
+    shifted = sliced.join(F.broadcast(small_table(rows.sparkSession, shifts, schema)), keys)
+    return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
 def running_totals(

@@ -1,9 +1,10 @@
 """Silver: typed, cleaned records, and the rules that a day must pass as a whole."""
 
 import operator
+from collections.abc import Collection
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from market_lake import schemas
@@ -12,10 +13,11 @@ from market_lake.functions.text import normalize_symbol
 from market_lake.functions.times import parse_instant
 from market_lake.operators.bronze import raw_records
 from market_lake.operators.days import fill_calendar
-from market_lake.operators.ordering import in_order, number_ordered_rows
+from market_lake.operators.ordering import running_totals
 
 REQUIRED_FIELDS = schemas.RECORD.names
 NUMERIC_FIELDS = [field.name for field in schemas.RECORD if field.dataType != schemas.STRING]
+_FEW_DOCUMENTS = 200_000
 
 
 def typed_columns(record: Column) -> dict[str, Column]:
@@ -46,42 +48,62 @@ def drop_reason() -> Column:
 
 
 def clean_records(documents: DataFrame) -> DataFrame:
-    """Type every record and give it its ``pos`` in the day's feed order, parsing each body once.
+    """Type every record where its document lies, parsing each body once and shuffling nothing.
 
-    Dropped records stay, with ``kept`` false, and so does one row for each unreadable document,
-    so that ``batch_checks`` and ``silver_rows`` can both work from this result.
+    Dropped records stay, with ``kept`` false, and so does one row without a ``record_index`` for each
+    empty or unreadable document, so that ``batch_checks`` and ``silver_rows`` can both work from this.
     """
-    # Sorted documents explode into sorted records, which then need no shuffle of their own.
-    records = raw_records(in_order(documents, "run_date", "object_key")).where(
-        F.col("record_index").isNotNull() | ~F.col("readable")
-    )
     record = F.col("record")
     time_given = F.coalesce(record["last_updated"], F.lit("")) != ""
-    typed = records.withColumns(typed_columns(record)).select(
+    return raw_records(documents).withColumns(typed_columns(record)).select(
         "run_date",
+        "object_key",
+        "record_index",
         *schemas.CLEAN_QUOTE.names,
         "readable",
         drop_reason().isNull().alias("kept"),
         (time_given & F.col("collected_at").isNull()).alias("bad_time"),
         _field_bits(record).alias("field_bits"),
     )
-    return number_ordered_rows(typed, ["run_date"], "pos").withColumn("pos", F.col("pos") - 1)
-
 
-def silver_rows(cleaned: DataFrame) -> DataFrame:
-    return cleaned.where("kept").select(schemas.SILVER.names)
 
+def silver_rows(cleaned: DataFrame, documents_per_day: Collection[int]) -> DataFrame:
+    """The kept records of stored ``clean_records``, with their ``pos`` in the day's feed order.
 
-def batch_checks(cleaned: DataFrame) -> DataFrame:
-    """Per day of ``clean_records``: what was kept and dropped, and how often each rule is broken."""
+    That is a record's index plus the records of the day's earlier documents. Only one count per
+    document is sorted; how many documents there are decides how those counts are summed and joined.
+    """
+    rows = cleaned.where("kept").withColumn("pos", F.col("record_index").cast("long"))
+    if max(documents_per_day, default=0) > 1:
+        sizes = cleaned.groupBy("run_date", "object_key").agg(F.count("record_index").alias("size"))
+        if sum(documents_per_day) <= _FEW_DOCUMENTS:
+            in_feed_order = Window.partitionBy("run_date").orderBy("object_key")
+            ends = F.broadcast(sizes.withColumn("end", F.sum("size").over(in_feed_order)))
+        else:
+            ends = running_totals(sizes, ["run_date"], ["object_key"], {"end": F.col("size")})
+        pos = F.col("pos") + F.col("end") - F.col("size")
+        rows = rows.join(ends, ["run_date", "object_key"]).withColumn("pos", pos)
+    return rows.select(schemas.SILVER.names)
+
+
+def batch_checks(cleaned: DataFrame, every_day: bool = False) -> DataFrame:
+    """Per day of ``clean_records``: what was kept and dropped, and how often each rule is broken.
+
+    A day without records lacks all fields. With ``every_day``, so does each day in between that has no
+    documents.
+    """
     kept = F.col("kept")
-    return cleaned.groupBy("run_date").agg(
+    counts = cleaned.groupBy("run_date").agg(
+        F.count_if(F.coalesce("record_index", F.lit(0)) == 0).alias("documents"),
         F.count_if(~F.col("readable")).alias("unreadable_documents"),
-        _fields_outside(F.bit_or("field_bits")).alias("missing_fields"),
-        F.count_if(F.col("readable") & ~kept).alias("dropped_records"),
+        F.bit_or("field_bits").alias("missing_fields"),
+        F.count_if(F.col("record_index").isNotNull() & ~kept).alias("dropped_records"),
         F.count_if(kept & F.col("bad_time")).alias("unreadable_times"),
         *_rule_counts(kept),
     )
+    if every_day:
+        counts = fill_calendar(counts)
+    return counts.withColumn("missing_fields", _fields_outside(F.col("missing_fields")))
 
 
 def gate_report(silver: DataFrame) -> DataFrame:

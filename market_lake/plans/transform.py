@@ -5,9 +5,8 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from market_lake.functions.times import day_literals, days_between
+from market_lake.functions.times import calendar_of
 from market_lake.operators.days import on_days
 from market_lake.operators.silver import batch_checks, clean_records, silver_rows
 from market_lake.plans.report import (
@@ -20,6 +19,7 @@ from market_lake.plans.report import (
     logged_report,
 )
 from market_lake.sources.lake import Lake
+from market_lake.sources.scratch import store
 
 _RULES = {
     "unreadable_documents": "{} documents are not JSON with a data array",
@@ -42,26 +42,22 @@ def transform_silver(documents: DataFrame, lake: Lake, days: Sequence[date] | No
     """
     if days is not None:
         documents = on_days(documents, days)
-    cleaned = clean_records(documents)
+    cleaned = store(clean_records(documents), "cleaned")
     findings = by_day(batch_checks(cleaned))
-    landed = set(findings)
-    if days is None or set(days) - landed:
-        # A day without records may still have documents. Only such days are looked at again.
-        others = documents.where(~F.col("run_date").isin(day_literals(landed)))
-        landed.update(by_day(others.select("run_date").distinct()))
-    if days is None:
-        days = days_between(min(landed), max(landed)) if landed else []
-    outcomes = [_judge(day, day in landed, findings.get(day)) for day in sorted(set(days))]
+    days = calendar_of(findings) if days is None else sorted(set(days))
+    outcomes = [_judge(day, findings.get(day)) for day in days]
     passed = Report(outcomes).passed_days
     if passed:
-        lake.silver.replace_partitions(on_days(silver_rows(cleaned), passed), clustered=True)
+        rows = silver_rows(on_days(cleaned, passed), [findings[day]["documents"] for day in passed])
+        lake.silver.replace_partitions(rows)
     return logged_report(outcomes, {"silver": lake.silver.path})
 
 
-def _judge(day: date, has_documents: bool, found: Mapping[str, Any] | None) -> Outcome:
+def _judge(day: date, found: Mapping[str, Any] | None) -> Outcome:
     if found is None:
-        reason = "the documents hold no records" if has_documents else "missing: no documents"
-        return Outcome(day, "silver", FAILED, reason=reason)
+        return Outcome(day, "silver", FAILED, reason="missing: no documents")
+    if not (found["row_count"] or found["dropped_records"] or found["unreadable_documents"]):
+        return Outcome(day, "silver", FAILED, reason="the documents hold no records")
     counts = {"dropped_records": found["dropped_records"]}
     reason = first_broken_rule({**found, "nothing_kept": found["row_count"] == 0}, _RULES)
     if reason:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from market_lake.analytics import raw_profile
 from market_lake.analytics.silver_profile import column_profile, first_rows, price_summary
-from market_lake.operators.silver import batch_checks, clean_records, gate_report, silver_rows
+from market_lake.operators.silver import batch_checks, clean_records, gate_report
 from market_lake.plans.transform import transform_silver
 from market_lake.queries import inputs
 from market_lake.queries import sql_parts as sql
+from market_lake.schemas import CLEAN_QUOTE
 from market_lake.sources.tables import read_table
 
 
@@ -25,7 +26,8 @@ WITH {sql.RAW_RECORDS}, silver AS ({sql.silver_of("documents")}) SELECT * FROM s
 
 def silver_clean(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned records of every raw day, also of days that validation would reject."""
-    return silver_rows(clean_records(inputs.raw_documents(spark, folder))).drop("pos")
+    cleaned = clean_records(inputs.raw_documents(spark, folder))
+    return cleaned.where("kept").select("run_date", *CLEAN_QUOTE.names)
 
 
 CLEANED_RECORDS_SQL = f"""
@@ -34,18 +36,18 @@ WITH {sql.RAW_RECORDS}, {sql.cleaning_of("documents")} SELECT * EXCLUDE (pos, ti
 
 
 def silver_batch_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """A dry run of validation: all the rules that each raw day breaks, not only the first."""
-    return batch_checks(clean_records(inputs.raw_documents(spark, folder)))
+    """A dry run of validation: all the rules that each calendar day breaks, not only the first."""
+    return batch_checks(clean_records(inputs.raw_documents(spark, folder)), every_day=True)
 
 
 BATCH_CHECKS_SQL = f"""
 WITH {sql.RAW_RECORDS}, {sql.cleaning_of("documents")},
 days AS (
-    SELECT run_date, count(*) - count(data) AS unreadable_documents,
+    SELECT run_date, count(body) AS documents, count(body) - count(data) AS unreadable_documents,
         coalesce(sum(len(data)), 0)::BIGINT AS records
-    FROM documents GROUP BY run_date HAVING unreadable_documents + records > 0),
+    FROM ({sql.calendar("documents")}) LEFT JOIN documents USING (run_date) GROUP BY run_date),
 fields AS (SELECT run_date, list_distinct(flatten(list(json_keys(r)))) AS seen FROM listed GROUP BY 1)
-SELECT run_date, unreadable_documents,
+SELECT run_date, documents, unreadable_documents,
     [f FOR f IN {sql.REQUIRED_FIELDS} IF NOT list_contains(coalesce(seen, []), f)] AS missing_fields,
     records - count(pos) AS dropped_records,
     count(*) FILTER (collected_at IS NULL AND time_text <> '') AS unreadable_times,
@@ -54,7 +56,7 @@ SELECT run_date, unreadable_documents,
     count(*) FILTER (market_cap < 0) AS bad_market_caps,
     count(pos) - count(market_cap_rank) AS null_ranks
 FROM days LEFT JOIN fields USING (run_date) LEFT JOIN kept USING (run_date)
-GROUP BY run_date, unreadable_documents, records, seen
+GROUP BY run_date, documents, unreadable_documents, records, seen
 """
 
 

@@ -51,6 +51,18 @@ def test_raw_documents_are_parsed_once_and_not_shuffled(plan):
     assert not re.search(r"\bExchange ", text)
 
 
+def test_cleaning_shuffles_no_documents_and_sorts_no_records(plan):
+    assert not re.search(r"\bExchange |\bSort ", plan(silver.silver_clean))
+    assert "bronze_envelopes" in plan(silver.silver_clean)
+    assert "rangepartitioning" not in plan(silver.silver_batch_checks)
+
+
+def test_a_sheet_opens_only_the_tables_that_it_reads(spark, odd_folder, tmp_path):
+    for name in (FACT_TABLE, "dim_crypto"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{odd_folder}/{name}.parquet")
+    assert dashboards.top_market_cap(spark, str(tmp_path)).count() > 0
+
+
 def test_quote_times_are_parsed_once(spark, odd_folder):
     text = plan_of(usable_quotes(read_table(spark, odd_folder, "market_quotes")))
     assert text.count("as timestamp)") == 1

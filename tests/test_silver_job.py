@@ -2,9 +2,14 @@ import json
 import math
 from pathlib import Path
 
+import pytest
+
+from market_lake.operators import silver
 from market_lake.plans.transform import transform_silver
+from market_lake.queries.inputs import raw_documents
+from market_lake.queries.silver import silver_batch_checks
 from tests.builders import data_files, day, documents, envelope, record
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, data_folder, rows_of
 
 
 def test_each_rule_fails_its_own_day_and_no_other(spark, lake):
@@ -30,7 +35,19 @@ def test_each_rule_fails_its_own_day_and_no_other(spark, lake):
     assert [path.name for path in Path(lake.silver.path).glob("run_date=*")] == [f"run_date={day(10)}"]
 
 
-def test_positions_run_across_pages_and_count_dropped_records(spark, lake):
+def test_the_dry_run_flags_exactly_the_days_that_the_job_fails(spark, lake):
+    folder = data_folder("sf0.01")
+    report = transform_silver(raw_documents(spark, folder), lake)
+    checks = silver_batch_checks(spark, folder).drop(
+        "documents", "dropped_records"
+    ).toArrow().to_pylist()
+    flagged = {row.pop("run_date"): not row.pop("row_count") or any(row.values()) for row in checks}
+    assert flagged == {outcome.run_date: outcome.status == "failed" for outcome in report.outcomes}
+
+
+@pytest.mark.parametrize("few_documents", [1000, 0])
+def test_positions_run_across_pages_and_count_dropped_records(spark, lake, monkeypatch, few_documents):
+    monkeypatch.setattr(silver, "_FEW_DOCUMENTS", few_documents)
     pages = [
         envelope(1, 1, [record("c", 1)], page=3),
         envelope(2, 1, [], page=2),

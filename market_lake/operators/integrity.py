@@ -56,6 +56,24 @@ def fact_key_checks(runs: Star) -> DataFrame:
     )
 
 
+def new_fact_checks(runs: Star) -> DataFrame:
+    """Like ``fact_key_checks``, without a shuffle of the facts, for runs that were just modelled.
+
+    There a fact has its coin's key or a null, so only the three small dimensions are looked up.
+    """
+    facts = runs.facts.withColumn("has_crypto_key", F.col("crypto_key"))
+    for key in FOREIGN_KEYS[1:]:
+        members = runs.table(MODEL[FACT_TABLE].references[key]).select("run_date", key).distinct()
+        known = members.withColumn(f"has_{key}", F.lit(True))
+        facts = facts.join(F.broadcast(known) if key == "date_key" else known, ["run_date", key], "left")
+    return facts.groupBy("run_date").agg(
+        F.count("*").alias("facts"),
+        F.count_if(F.col("date_key").isNull()).alias("undated"),
+        F.count_if(F.col("market_cap_rank").isNull()).alias("null_ranks"),
+        *(F.count_if(F.col(f"has_{key}").isNull()).alias(f"orphan_{key}") for key in FOREIGN_KEYS),
+    )
+
+
 def referential_integrity(runs: Star) -> DataFrame:
     """Each run's orphan facts per foreign key, marking the check that would stop the run."""
     first_broken = F.coalesce(*(F.when(F.col(f"orphan_{key}") > 0, key) for key in FOREIGN_KEYS))
@@ -79,14 +97,26 @@ def fits_warehouse(name: str, text_columns: Sequence[str]) -> Column:
     return reduce(operator.and_, fits)
 
 
-def unloadable_coins(coins: DataFrame) -> DataFrame:
-    """Per run, the coins that break a null or length rule. One is enough to refuse the run."""
-    spec = MODEL["dim_crypto"]
-    nulls = (F.col(name).isNull() for name in spec.required)
-    overlong = (F.length(name) > limit for name, limit in spec.max_length.items())
-    return coins.groupBy("run_date").agg(
-        F.count_if(reduce(operator.or_, nulls)).alias("coins_with_nulls"),
-        F.count_if(reduce(operator.or_, overlong)).alias("coins_with_overlong_text"),
+def rule_violations(rows: DataFrame, name: str) -> DataFrame:
+    """Per run of a dimension: its ``incomplete`` and ``overlong`` rows, and their faulty values.
+
+    Those are counted by column in the maps ``not_null`` and ``length``. A list that all runs share gives
+    one row with a null ``run_date``.
+    """
+    spec = MODEL[name]
+    nulls = {column: F.col(column).isNull() for column in spec.required}
+    overlong = {column: F.length(column) > limit for column, limit in spec.max_length.items()}
+
+    def by_column(faults: dict[str, Column]) -> Column:
+        return F.map_from_arrays(F.lit(list(faults)), F.array(*map(F.count_if, faults.values())))
+
+    run = F.col("run_date") if "run_date" in rows.columns else F.lit(None).cast("date")
+    return rows.groupBy(run.alias("run_date")).agg(
+        F.lit(name).alias("table_name"),
+        F.count_if(reduce(operator.or_, nulls.values())).alias("incomplete"),
+        F.count_if(reduce(operator.or_, overlong.values())).alias("overlong"),
+        by_column(nulls).alias("not_null"),
+        by_column(overlong).alias("length"),
     )
 
 

@@ -13,7 +13,7 @@ def new_members(offered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The dimension rows whose key is not stored yet, each from its earliest run."""
     if "run_date" in offered.columns:
         offered = first_per_group(offered, [key], ["run_date"])
-    return offered.join(stored, key, "left_anti").select(stored.columns)
+    return offered.join(stored, key, "left_anti")
 
 
 def new_coins(offered: DataFrame, stored: DataFrame, stable_keys: bool = True) -> DataFrame:
@@ -25,7 +25,7 @@ def new_coins(offered: DataFrame, stored: DataFrame, stable_keys: bool = True) -
     first_seen = ["run_date", "crypto_key"]
     coins = first_per_group(offered, ["coin_id"], first_seen).join(stored, "coin_id", "left_anti")
     coins = with_fresh_keys(coins, stored, first_seen) if stable_keys else materialize(coins)
-    return coins.select(schemas.DIM_CRYPTO.names)
+    return coins.select("run_date", *schemas.DIM_CRYPTO.names)
 
 
 def with_fresh_keys(coins: DataFrame, stored: DataFrame, order: SortKeys) -> DataFrame:

@@ -12,31 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from market_lake.functions.facts import filled_measures
-from market_lake.functions.times import days_between, key_of_day
+from market_lake.functions.times import calendar_of, day_literals, key_of_day
 from market_lake.operators import loading
-from market_lake.operators.days import on_days
+from market_lake.operators.days import days_spanned
 from market_lake.operators.gold import runs_on
-from market_lake.operators.integrity import fact_key_checks, unloadable_coins
-from market_lake.operators.joins import splittable
-from market_lake.plans.report import (
-    DONE,
-    FAILED,
-    Outcome,
-    Report,
-    by_day,
-    first_broken_rule,
-    logged_report,
-)
-from market_lake.schemas import FACT_TABLE, MODEL
+from market_lake.operators.integrity import fact_key_checks
+from market_lake.plans.dimensions import Gate, insert_new_members
+from market_lake.plans.report import DONE, FAILED, Outcome, Report, by_day, logged_report
+from market_lake.schemas import FACT_TABLE
 from market_lake.session import run_together
 from market_lake.sources.warehouse import Warehouse
 from market_lake.star import Star
 
-_REFUSALS = {
-    "coins_with_nulls": "refused: {} coins lack a required value",
-    "coins_with_overlong_text": "refused: {} coins have an overlong id, name or symbol",
-}
-
 
 class LoadMode(Enum):
     """How facts are keyed, and when one counts as loaded already.
@@ -60,49 +47,30 @@ def load_warehouse(
 ) -> Report:
     """Load Gold runs with the result of loading them one by one, oldest first.
 
-    A run with a coin that breaks a null or length rule is refused whole; broken keys are only
-    reported. A run also fails, though its rows stay, if afterwards its own date has no facts.
-    Loading again adds nothing, or finishes a load that was stopped. ``days`` defaults to all that
-    Gold spans.
+    A run is refused whole if a coin, or a new category, platform or date, breaks a null or length rule;
+    broken keys are only reported. A run also fails, though its rows stay, if afterwards its own date
+    has no facts. Loading again adds nothing, or finishes a load that was stopped. ``days`` defaults to
+    all that Gold spans.
     """
     requested = gold if days is None else runs_on(gold, days)
-    findings, _ = run_together(warehouse.spark, partial(_inspect, requested), warehouse.create)
-    if days is None:
-        days = days_between(min(findings), max(findings)) if findings else []
-    days = sorted(set(days))
-    refusals = {day: _refusal(findings.get(day)) for day in days}
-    accepted = [day for day in days if not refusals[day]]
-    outcomes = {day: Outcome(day, "load", FAILED, reason=why) for day, why in refusals.items() if why}
-    if accepted:
-        found = {day: findings[day] for day in accepted}
-        outcomes.update(_load_accepted(runs_on(gold, accepted), found, warehouse, mode))
-    return logged_report((outcomes[day] for day in days), {"warehouse": warehouse.location})
-
-
-def merge_dimension(
-    warehouse: Warehouse, name: str, offered: DataFrame, mode: LoadMode = LoadMode.STABLE_KEYS
-) -> None:
-    """Insert the rows of some runs' dimension that the warehouse lacks. Nothing is updated."""
-    stored = warehouse.table(name)
-    if name == "dim_crypto":
-        new = loading.new_coins(offered, stored, stable_keys=mode is not LoadMode.RUN_KEYS)
-    else:
-        new = loading.new_members(offered, stored, MODEL[name].key)
-    if not new.isEmpty():
-        warehouse.append(name, new)
+    facts = fact_key_checks(requested).withColumnRenamed("facts", "offered_facts").drop("undated")
+    gate, findings, _ = run_together(
+        warehouse.spark, partial(Gate.inspect, requested), partial(by_day, facts), warehouse.create
+    )
+    gate = gate.without_stored(requested, warehouse.star())
+    runs = gate.runs | set(findings)
+    days = calendar_of(runs) if days is None else sorted(set(days))
+    outcomes = {day: gate.refusal(day, "load", day in runs) for day in days}
+    if accepted := {day: findings.get(day, {}) for day in days if not outcomes[day]}:
+        outcomes.update(_load_accepted(runs_on(gold, list(accepted)), accepted, warehouse, mode))
+    return logged_report(outcomes.values(), {"warehouse": warehouse.location})
 
 
-def merge_coins(run_coins: DataFrame, warehouse: Warehouse) -> Report:
-    """Merge only the coin dimension, ignoring the runs that a full load would refuse."""
-    inspect = partial(by_day, unloadable_coins(run_coins))
-    findings, _ = run_together(warehouse.spark, inspect, warehouse.create)
-    refusals = {day: _refusal(found) for day, found in findings.items()}
-    outcomes = [
-        Outcome(day, "merge", FAILED if reason else DONE, reason=reason)
-        for day, reason in sorted(refusals.items())
-    ]
-    merge_dimension(warehouse, "dim_crypto", on_days(run_coins, Report(outcomes).passed_days))
-    return logged_report(outcomes, {"warehouse": warehouse.location})
+def preview_load(gold: Star, stored: Star) -> DataFrame:
+    """The facts that loading all runs under their own keys would add, with nothing written."""
+    refused = Gate.inspect(gold).without_stored(gold, stored).refused(days_spanned(gold.facts))
+    offered = gold.facts.where(~F.col("run_date").isin(day_literals(refused)))
+    return loading.skip_loaded_dates(offered, stored.facts).withColumns(filled_measures())
 
 
 @dataclass(frozen=True)
@@ -131,26 +99,15 @@ class _Holdings:
         return cls(facts_by_run, first_run, half_written)
 
 
-def _inspect(runs: Star) -> dict[date, dict[str, Any]]:
-    """For each run that exists: its rule violations, and the number and dates of its facts."""
-    facts = fact_key_checks(runs).withColumnRenamed("facts", "offered_facts").drop("undated")
-    return by_day(unloadable_coins(runs.coins), facts, runs.dates.select("run_date").distinct())
-
-
-def _refusal(found: Mapping[str, Any] | None) -> str | None:
-    return "missing: no Gold run" if found is None else first_broken_rule(found, _REFUSALS)
-
-
 def _load_accepted(
     runs: Star, findings: dict[date, dict[str, Any]], warehouse: Warehouse, mode: LoadMode
 ) -> dict[date, Outcome]:
     date_keys = {key for found in findings.values() for key in found.pop("date_keys", [])}
     date_keys.update(map(key_of_day, findings))
-    dimensions = MODEL[FACT_TABLE].references.values()
-    before, *_ = run_together(
+    before, _ = run_together(
         warehouse.spark,
         partial(_Holdings.read, warehouse, date_keys),
-        *(partial(merge_dimension, warehouse, name, runs.table(name), mode) for name in dimensions),
+        partial(insert_new_members, runs, warehouse, stable_keys=mode is not LoadMode.RUN_KEYS),
     )
     shared_keys, _ = run_together(
         warehouse.spark,
@@ -159,7 +116,7 @@ def _load_accepted(
     )
     after = _Holdings.read(warehouse, date_keys)
     return {
-        day: _check_run(day, {**found, **shared_keys.get(day, {})}, before, after)
+        day: _check_run(day, {**found, "coins_on_shared_keys": shared_keys.get(day, 0)}, before, after)
         for day, found in findings.items()
     }
 
@@ -191,24 +148,22 @@ def _store_facts(
 
 def _coins_on_shared_keys(
     run_coins: DataFrame, warehouse: Warehouse, mode: LoadMode
-) -> dict[date, dict[str, Any]]:
+) -> dict[date, int]:
     """Per run, the coins whose facts are stored under a key that also joins to another coin."""
     stored = warehouse.table("dim_crypto")
     coins = run_coins.select("run_date", "coin_id", "crypto_key")
     if mode is not LoadMode.RUN_KEYS:
         coins = coins.drop("crypto_key").join(stored.select("coin_id", "crypto_key"), "coin_id")
-    holders = stored.groupBy("crypto_key").agg(
-        F.min("coin_id").alias("first_holder"), F.max("coin_id").alias("last_holder")
-    )
-    shared = (F.col("first_holder") != F.col("coin_id")) | (F.col("last_holder") != F.col("coin_id"))
-    per_run = coins.join(splittable(holders), "crypto_key").groupBy("run_date")
-    return by_day(per_run.agg(F.count_if(shared).alias("coins_on_shared_keys")))
+    holders = stored.select(F.col("crypto_key").alias("held_key"), F.col("coin_id").alias("holder"))
+    held_by_another = (F.col("held_key") == F.col("crypto_key")) & (F.col("holder") != F.col("coin_id"))
+    return dict(coins.join(holders, held_by_another, "left_semi").groupBy("run_date").count().collect())
 
 
 def _check_run(day: date, counts: Mapping[str, int], before: _Holdings, after: _Holdings) -> Outcome:
     added = after.facts_by_run[day] - before.facts_by_run[day]
     counts = {**counts, "skipped_facts": counts.get("offered_facts", 0) - added}
-    # Facts that only a later run brought were not there yet when this run's turn ended.
-    if after.first_run.get(key_of_day(day), date.max) > day:
+    # Facts that only a later run of this load brought were not there yet when this run's turn ended.
+    own_date = key_of_day(day)
+    if own_date not in before.first_run and after.first_run.get(own_date, date.max) > day:
         return Outcome(day, "load", FAILED, added, "the run's own date has no facts", counts)
     return Outcome(day, "load", DONE, added, counts=counts)

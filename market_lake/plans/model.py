@@ -1,16 +1,14 @@
 """The Gold job: turn each Silver run into a checked fact table and four dimensions."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from market_lake.operators.days import days_spanned
 from market_lake.operators.gold import model_runs, runs_on
-from market_lake.operators.integrity import fact_key_checks
+from market_lake.operators.integrity import new_fact_checks
 from market_lake.plans.report import (
     DONE,
     FAILED,
@@ -42,9 +40,8 @@ def model_gold(
     """
     days = days_spanned(silver) if days is None else sorted(set(days))
     runs = model_runs(silver, seeds, days)
-    runs = replace(runs, facts=materialize(runs.facts))
-    null_ranks = F.count_if(F.col("market_cap_rank").isNull()).alias("null_ranks")
-    findings = by_day(fact_key_checks(runs), runs.facts.groupBy("run_date").agg(null_ranks))
+    runs = runs.with_tables(facts=materialize(runs.facts))
+    findings = by_day(new_fact_checks(runs))
     outcomes = [_judge(day, findings.get(day)) for day in days]
     passed = Report(outcomes).passed_days
     if passed:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from market_lake.functions.facts import filled_measures
-from market_lake.operators import loading
 from market_lake.plans import maintenance
-from market_lake.plans.load import LoadMode, load_warehouse, merge_coins, merge_dimension
+from market_lake.plans.dimensions import merge_coins, merge_dimension
+from market_lake.plans.load import LoadMode, load_warehouse, preview_load
+from market_lake.plans.reload import reload_dates
 from market_lake.queries import inputs
 from market_lake.queries import sql_parts as sql
 from market_lake.schemas import DIM_CRYPTO, FACT, FACT_TABLE, MEASURES
@@ -34,14 +34,15 @@ rekeyed AS (
 
 
 def skip_loaded_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """Preview a load of all runs: the facts whose date is still open, with their gaps filled."""
-    facts = loading.skip_loaded_dates(*read_tables(spark, folder, "gold_facts", FACT_TABLE))
-    return facts.withColumns(filled_measures()).select("run_date", *FACT.names)
+    """Preview ``job_warehouse_load``: the facts that it would add, with their gaps filled."""
+    facts = preview_load(inputs.gold_runs(spark, folder), inputs.warehouse_tables(spark, folder))
+    return facts.select("run_date", *FACT.names)
 
 
 FACTS_ON_OPEN_DATES_SQL = f"""
+WITH {_ACCEPTED_RUNS}
 SELECT run_date, fact_id, crypto_key, date_key, category_key, platform_key, {sql.FILLED_MEASURES}
-FROM gold_facts ANTI JOIN fact_crypto_prices USING (date_key)
+FROM offered ANTI JOIN fact_crypto_prices USING (date_key)
 QUALIFY run_date = min(run_date) OVER (PARTITION BY date_key)
 """
 
@@ -101,6 +102,26 @@ QUALIFY row_number() OVER (PARTITION BY crypto_key, date_key ORDER BY run_date,
 """
 
 
+def job_warehouse_reload_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace each waiting run's own date from that run, and read back the whole fact table."""
+    gold, warehouse = inputs.gold_runs(spark, folder), inputs.warehouse_copy(spark, folder)
+    days = [row.run_date for row in gold.facts.select("run_date").distinct().collect()]
+    reload_dates(gold, warehouse, {day: day for day in days})
+    return warehouse.table(FACT_TABLE)
+
+
+FACTS_AFTER_RELOAD_SQL = f"""
+WITH gold_coins AS (SELECT * FROM main.gold_coins SEMI JOIN gold_facts USING (run_date)), {_STABLE_KEYS},
+replacements AS (
+    SELECT TRY(crypto_key * 100000000 + date_key) AS fact_id, crypto_key, date_key,
+        category_key, platform_key, {sql.FILLED_MEASURES}
+    FROM rekeyed WHERE date_key = {sql.date_key("run_date")}
+    QUALIFY run_key = min(run_key) OVER (PARTITION BY crypto_key, date_key))
+SELECT * FROM fact_crypto_prices ANTI JOIN replacements USING (date_key)
+UNION ALL SELECT * FROM replacements
+"""
+
+
 def _with_inserted_flag(merged: DataFrame, given: DataFrame, key: str) -> DataFrame:
     known = given.select(key, F.lit(False).alias("inserted"))
     flagged = merged.join(known, key, "left").fillna({"inserted": True})

@@ -129,6 +129,7 @@ class TableSpec:
 
 
 FACT_TABLE = "fact_crypto_prices"
+DIMENSIONS = ("dim_category", "dim_platform", "dim_crypto", "dim_date")
 MODEL = {
     "dim_category": TableSpec(
         DIM_CATEGORY,

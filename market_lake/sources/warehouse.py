@@ -19,9 +19,9 @@ from market_lake.sources.staging import StagingArea
 from market_lake.star import Star
 
 # Stored with every loaded fact, and null on rows the warehouse started from: the coin it was quoted
-# for, the run that brought it, and how many facts that run brought for its date. A date that holds
-# fewer than that was cut off while it was being written.
-LINEAGE = schemas.columns(coin_id=STRING, run_date=DATE, batch_size=LONG)
+# for, the run that brought it, its key there, and how many facts that run brought for its date. A date
+# that holds fewer than that was cut off while it was being written.
+LINEAGE = schemas.columns(coin_id=STRING, run_date=DATE, run_key=LONG, batch_size=LONG)
 STORED_FACT = schemas.joined(
     StructType([column for column in schemas.FACT if column.name != "date_key"]),
     LINEAGE,
@@ -66,8 +66,8 @@ class Warehouse:
         return self.facts_with_lineage().where(F.col("run_date").isNotNull())
 
     def stream_facts(self) -> DataFrame:
-        """Follow the fact table. A rewritten date is delivered again, so restart sums after one."""
-        reader = self.spark.readStream.schema(STORED_FACT)
+        """Follow the fact table. A rewritten date is delivered again, from new files."""
+        reader = self.spark.readStream.schema(STORED_FACT).option("ignoreMissingFiles", "true")
         return reader.parquet(self._path(FACT_TABLE)).select(schemas.FACT.names)
 
     def append(self, name: str, rows: DataFrame) -> None:

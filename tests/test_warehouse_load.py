@@ -2,12 +2,17 @@ import shutil
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from market_lake.analytics.dashboards import kpi_totals, top_market_cap
-from market_lake.plans.load import LoadMode, load_warehouse, merge_coins
+from market_lake.plans import dimensions
+from market_lake.plans.dimensions import merge_coins
+from market_lake.plans.load import LoadMode, load_warehouse, preview_load
+from market_lake.plans.reload import reload_dates
 from market_lake.queries import inputs
-from market_lake.schemas import FACT_TABLE, MODEL
+from market_lake.schemas import FACT, FACT_TABLE, MODEL
 from market_lake.sources.warehouse import Warehouse
+from market_lake.star import Star
 from tests.builders import data_files, day, fact, gold_runs, table
 from tests.support import assert_same_rows, rows_of
 
@@ -179,3 +184,86 @@ def test_a_namespace_stays_tied_to_its_location(new_warehouse, tmp_path):
     assert warehouse.table(FACT_TABLE).count() == 1
     with pytest.raises(ValueError, match="is stored at"):
         replace(warehouse, location=str(tmp_path / "elsewhere")).create()
+
+
+def test_facts_stored_before_a_load_count_for_its_check_whichever_run_brought_them(spark, warehouse):
+    gold = gold_runs(spark, {4: [{"coin": "a"}], 5: [{"coin": "a"}, {"coin": "late", "on": 4}]})
+    load_warehouse(gold, warehouse, [day(5)])
+    assert load_warehouse(gold, warehouse, [day(4)]).failures == []
+
+
+def test_the_preview_lists_just_the_facts_that_the_load_adds(spark, odd_folder):
+    gold, warehouse = inputs.gold_runs(spark, odd_folder), inputs.warehouse_copy(spark, odd_folder)
+    preview = rows_of(preview_load(gold, warehouse.create().star()).select(FACT.names))
+    report = load_warehouse(gold, warehouse, mode=LoadMode.RUN_KEYS)
+    assert preview and any(outcome.reason.startswith("refused") for outcome in report.failures)
+    assert_same_rows(warehouse.loaded_facts().select(FACT.names), preview)
+
+
+@pytest.mark.parametrize(
+    ("name", "column", "value", "rule"),
+    [
+        ("dim_category", "category_name", None, "not_null"),
+        ("dim_category", "category_name", "x" * 300, "length"),
+        ("dim_platform", "blockchain", None, "not_null"),
+        ("dim_date", "month_name", "x" * 21, "length"),
+    ],
+)
+def test_a_faulty_dimension_row_is_refused_before_any_write(spark, warehouse, name, column, value, rule):
+    gold = gold_runs(spark, {1: [{"coin": "a"}]})
+    faulty = gold.table(name).limit(1).withColumn(column, F.lit(value).cast("string"))
+
+    report = load_warehouse(Star.read(lambda n: faulty if n == name else gold.table(n)), warehouse)
+
+    assert [outcome.counts for outcome in report.failures] == [{f"{name}.{column}.{rule}": 1}]
+    assert data_files(warehouse.location) == {}
+
+
+@pytest.mark.parametrize("few_rows", [10_000, 0])
+def test_merging_all_dimensions_counts_each_runs_new_rows_once(spark, warehouse, monkeypatch, few_rows):
+    monkeypatch.setattr(dimensions, "_FEW_ROWS", few_rows)
+    runs = {1: [{"coin": "a", "name": None}], 2: [{"coin": "a"}], 3: [{"coin": "a"}, {"coin": "b"}]}
+
+    first, again = (dimensions.merge_dimensions(gold_runs(spark, runs), warehouse) for _ in range(2))
+
+    summary = dimensions.gate_summary(spark, first).where("null_values + inserted > 0").drop(
+        "long_values"
+    )
+    assert rows_of(summary) == [
+        (day(1), "dim_crypto", 1, False, 0),
+        (day(2), "dim_category", 0, True, 8),
+        (day(2), "dim_platform", 0, True, 9),
+        (day(2), "dim_crypto", 0, True, 1),
+        (day(2), "dim_date", 0, True, 1),
+        (day(3), "dim_crypto", 0, True, 1),
+        (day(3), "dim_date", 0, True, 1),
+    ]
+    assert [outcome.rows_written for outcome in again.outcomes] == [0, 0, 0]
+    assert [warehouse.table(name).count() for name in MODEL] == [8, 9, 2, 2, 0]
+
+
+def test_a_reload_replaces_just_its_dates_and_only_once(spark, warehouse):
+    load_warehouse(gold_runs(spark, {n: [{"coin": "a"}, {"coin": "b"}] for n in range(1, 6)}), warehouse)
+    others = [f"{warehouse.location}/{FACT_TABLE}/date_key=2025010{n}" for n in range(2, 6)]
+    untouched = list(map(data_files, others))
+    corrected = {
+        7: [{"coin": "new", "on": 1}, {"coin": "a", "on": 1, "market_cap": 7.0}, {"coin": "b", "on": 5}],
+        8: [{"coin": "a", "on": 2, "name": None}],
+    }
+    gold, chosen = gold_runs(spark, corrected), {
+        day(1): day(7), day(2): day(8), day(3): day(7), day(4): day(9)
+    }
+
+    report = reload_dates(gold, warehouse, chosen)
+
+    replaced = warehouse.facts_with_lineage([20250101]).select("fact_id", "market_cap")
+    assert_same_rows(replaced, [(120250101, 7.0), (320250101, 100.0)])
+    assert (report.outcomes[0].rows_written, report.outcomes[0].counts) == (2, {"removed_facts": 2})
+    assert [
+        outcome.reason.partition(":")[0] for outcome in report.failures
+    ] == ["refused", "empty", "missing"]
+    assert list(map(data_files, others)) == untouched
+
+    everything = data_files(warehouse.location)
+    assert reload_dates(gold, warehouse, chosen).outcomes[0].rows_written == 0
+    assert data_files(warehouse.location) == everything

@@ -11,9 +11,10 @@ from pyspark.sql import SparkSession
 from market_lake.functions.times import days_between
 from market_lake.operators.bronze import PAGE_SIZE, current_documents
 from market_lake.plans.load import LoadMode
-from market_lake.plans.pipeline import STAGES, Pipeline
+from market_lake.plans.pipeline import AFTER_SILVER, STAGES, Pipeline
 from market_lake.seeds import read_seeds, starter_seeds
 from market_lake.session import build_session
+from market_lake.sources.dated import DatedLake
 from market_lake.sources.lake import Lake
 from market_lake.sources.warehouse import Warehouse
 
@@ -30,14 +31,18 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     option("--namespace", default="market", help="catalog namespace of the warehouse tables")
     option("--date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="first day")
     option("--until", type=date.fromisoformat, help="last day of a backfill")
-    option("--stages", nargs="+", choices=STAGES, default=STAGES, help="stages to run, in order")
+    option("--stages", nargs="+", choices=STAGES, help="stages to run, in order; by default all")
     option("--quotes", help="Parquet table of the polled feed, for the bronze stage")
     option("--envelopes", help="Parquet table of raw documents, to read instead of Bronze")
+    option("--adopt", nargs=2, metavar=("SILVER", "GOLD"), help="YYYY/MM/DD folders to take over")
     option("--seeds", help="folder with the dim_category, dim_platform and coin_mapping tables")
     option("--page-size", type=int, default=PAGE_SIZE, help="coins per raw document")
     option("--all-pages", action="store_true", help="land the whole market, not just page 1")
     option("--load-mode", choices=[mode.value for mode in LoadMode], default="stable_keys")
     options = parser.parse_args(arguments)
+    options.stages = options.stages or (AFTER_SILVER if options.adopt else STAGES)
+    if options.adopt and set(options.stages) - set(AFTER_SILVER):
+        parser.error("--adopt has only the stages gold and load")
     if "bronze" in options.stages and not options.quotes:
         parser.error("the bronze stage needs --quotes")
     if options.until and options.until < options.date:
@@ -55,6 +60,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> int:
         load_mode=LoadMode(options.load_mode),
     )
     days = days_between(options.date, options.until or options.date)
+    if options.adopt:
+        report = pipeline.adopt(DatedLake(spark, *options.adopt), days, options.stages, check=False)
+        return 1 if report.failures else 0
     quotes = documents = None
     if options.quotes:
         # Read with its own schema, so that fields new to the feed reach Bronze too.

@@ -16,12 +16,15 @@ from market_lake.plans.report import FAILED, SKIPPED, Outcome, Report
 from market_lake.plans.transform import transform_silver
 from market_lake.seeds import Seeds
 from market_lake.session import run_together
+from market_lake.sources.dated import DatedLake
 from market_lake.sources.lake import RUN_LOG, Lake
 from market_lake.sources.tables import small_table
 from market_lake.sources.warehouse import Warehouse
+from market_lake.star import Star
 
 STAGES = ("bronze", "silver", "gold", "load")
 AFTER_BRONZE = STAGES[1:]
+AFTER_SILVER = STAGES[2:]
 
 
 @dataclass(frozen=True)
@@ -69,6 +72,38 @@ class Pipeline:
         days = [row.run_date for row in corrected_days(envelopes).collect()]
         return self.run(days, AFTER_BRONZE, documents=current_documents(envelopes, days), check=check)
 
+    def adopt(
+        self,
+        existing: DatedLake,
+        days: Sequence[date],
+        stages: Sequence[str] = AFTER_SILVER,
+        check: bool = True,
+    ) -> Report:
+        """Take over a lake of ``YYYY/MM/DD`` folders, without raw documents or a change to its files.
+
+        ``gold`` models its Silver days that have no Gold run into this pipeline's own lake. ``load``
+        loads its Gold runs and those. A day that lacks a file that it needs fails as missing.
+        """
+        if unknown := set(stages) - set(AFTER_SILVER):
+            raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {AFTER_SILVER}")
+        modelled = existing.gold_days(days)
+
+        def run_stage(stage: str, remaining: list[date]) -> Report:
+            old = [day for day in remaining if day in modelled]
+            new = [day for day in remaining if day not in modelled]
+            if stage == "gold":
+                built = model_gold(existing.silver(new), self.seeds, self.lake, new)
+                kept = [Outcome(day, stage, SKIPPED, reason="it has a Gold run") for day in old]
+                return Report([*kept, *built.outcomes], built.locations)
+            theirs, ours = existing.gold_runs(old), self.lake.gold_runs(new)
+            runs = Star.read(lambda name: theirs.table(name).unionByName(ours.table(name)))
+            return load_warehouse(runs, self.warehouse, remaining, self.load_mode)
+
+        report = self._run_logged(sorted(set(days)), stages, run_stage, f"adopt-{uuid.uuid4()}")
+        if check:
+            report.raise_on_failure()
+        return report
+
     def _run_logged(
         self,
         days: list[date],

@@ -9,6 +9,7 @@ from market_lake.functions.numbers import finite_or_null
 from market_lake.functions.times import date_of_key, day_literals, key_of_day, utc_day
 from market_lake.operators.bronze import dated_envelopes, original_documents
 from market_lake.operators.days import days_spanned
+from market_lake.plans.lineage import trace_records
 from market_lake.plans.pipeline import AFTER_BRONZE, Pipeline
 from market_lake.queries import inputs
 from market_lake.queries import sql_parts as sql
@@ -89,6 +90,45 @@ FROM progress
 """
 
 
+def job_record_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Run all stored raw days, and read back the fact that each record became or where it was lost."""
+    pipeline = inputs.new_pipeline(spark, folder)
+    trace_records(
+        pipeline, read_table(spark, folder, "bronze_envelopes"), inputs.raw_days(spark, folder)
+    )
+    return pipeline.lake.record_lineage.read()
+
+
+RECORD_OUTCOMES_SQL = f"""
+WITH {sql.BACKFILL},
+accepted AS (SELECT * FROM gold QUALIFY bool_and({sql.COIN_FITS}) OVER (PARTITION BY run_date)),
+coin_keys AS (
+    SELECT coin_id, crypto_key FROM dim_crypto
+    UNION ALL
+    SELECT coin_id, (SELECT coalesce(max(crypto_key), 0) FROM dim_crypto)
+        + row_number() OVER (ORDER BY min((run_date, pos)))
+    FROM accepted ANTI JOIN dim_crypto USING (coin_id) GROUP BY coin_id),
+records AS (
+    SELECT envelope_id, generate_subscripts(data, 1) - 1 AS record_index, run_date, is_current,
+        unnest(data) AS r
+    FROM envelopes),
+judged AS (
+    SELECT envelope_id, record_index, run_date, r->>'id' AS coin_id,
+        CASE WHEN run_date IS NULL THEN 'stray'
+            WHEN NOT is_current THEN 'replaced'
+            WHEN coin_id IS NULL OR {sql.number("(r->>'current_price')")} IS NULL
+                OR {sql.number("(r->>'market_cap')")} IS NULL THEN 'incomplete'
+            WHEN run_date NOT IN (SELECT run_date FROM silver) THEN 'silver_failed'
+            WHEN run_date NOT IN (SELECT run_date FROM gold) THEN 'gold_failed'
+            WHEN run_date NOT IN (SELECT run_date FROM accepted) THEN 'load_refused' END AS loss
+    FROM records)
+SELECT envelope_id, record_index, run_date, coin_id,
+    coalesce(loss, if(f.date_key IS NULL, 'date_taken', 'loaded')) AS outcome,
+    if(loss IS NULL, f.crypto_key, NULL) AS crypto_key, if(loss IS NULL, f.date_key, NULL) AS date_key
+FROM judged LEFT JOIN (FROM added JOIN coin_keys USING (coin_id)) f USING (run_date, coin_id)
+"""
+
+
 def job_rerun_corrected_days(spark: SparkSession, folder: str) -> DataFrame:
     """Run every day as first landed, redo those corrected since, and sum up what is stored."""
     envelopes = read_table(spark, folder, "bronze_envelopes")

@@ -26,6 +26,15 @@ RUN_LOG = schemas.columns(
     reason=STRING,
     counts=MapType(STRING, LONG),
 )
+RECORD_LINEAGE = schemas.columns(
+    envelope_id=LONG,
+    record_index=LONG,
+    run_date=DATE,
+    coin_id=STRING,
+    outcome=STRING,
+    crypto_key=LONG,
+    date_key=LONG,
+)
 
 
 @dataclass(frozen=True)
@@ -62,3 +71,7 @@ class Lake:
     @property
     def run_log(self) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.root}/run_log", RUN_LOG, ("run_id",))
+
+    @property
+    def record_lineage(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.root}/record_lineage", RECORD_LINEAGE)

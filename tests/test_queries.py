@@ -44,6 +44,7 @@ STATED_IN_SQL = {
     warehouse.job_warehouse_load: warehouse.FACTS_UNDER_RUN_KEYS_SQL,
     warehouse.job_warehouse_load_stable_keys: warehouse.FACTS_UNDER_STABLE_KEYS_SQL,
     warehouse.job_warehouse_load_late_rows: warehouse.FACTS_WITH_LATE_ROWS_SQL,
+    warehouse.job_warehouse_reload_dates: warehouse.FACTS_AFTER_RELOAD_SQL,
     warehouse.skip_loaded_dates: warehouse.FACTS_ON_OPEN_DATES_SQL,
     warehouse.merge_dim_crypto: warehouse.MERGED_COINS_SQL,
     warehouse.merge_dim_date: warehouse.MERGED_DATES_SQL,
@@ -51,6 +52,7 @@ STATED_IN_SQL = {
     warehouse.fact_mapping_restate: warehouse.RESTATED_FACTS_SQL,
     runs.job_end_to_end: runs.FACTS_FROM_FEED_SQL,
     runs.job_backfill_from_bronze: runs.BACKFILLED_FACTS_SQL,
+    runs.job_record_lineage: runs.RECORD_OUTCOMES_SQL,
     runs.job_rerun_corrected_days: runs.STATE_AFTER_CORRECTIONS_SQL,
     runs.stream_incremental_load: runs.STREAMED_FACTS_SQL,
     audits.warehouse_load_check: audits.LOAD_CHECK_SQL,

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from market_lake import schemas
+from market_lake.sources import files
 
 TABLE_SCHEMAS = {
     "market_quotes": schemas.QUOTES,
@@ -33,13 +34,15 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a table as files are added to it."""
+    """Follow a table, partitioned or not, as files are added to it."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream takes a single file only through a glob; this one also matches a folder.
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder))
-    return reader.parquet(f"{literal_folder}/{{{name}.parquet}}")
+    path = f"{folder}/{name}.parquet"
+    if files.is_file(spark, path):
+        # A file stream takes a single file only through a glob.
+        path = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder)) + f"/{{{name}.parquet}}"
+    return reader.parquet(path).select(TABLE_SCHEMAS[name].names)
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:

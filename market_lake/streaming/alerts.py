@@ -3,27 +3,21 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from market_lake import schemas
 from market_lake.functions.times import MICROS_PER_HOUR, micros_between, time_slot
-from market_lake.operators.ordering import last_before
+from market_lake.operators.ordering import last_before, last_per_group
 from market_lake.operators.quotes import usable_quotes
 from market_lake.schemas import BOOLEAN, DOUBLE, LONG, STRING, TICK, TIMESTAMP
 from market_lake.session import run_together
 from market_lake.sources.scratch import materialize
-from market_lake.streaming.live_table import BatchLog, LiveJob, LiveTable, bucket_of
+from market_lake.streaming.live_table import BatchLog, LiveJob, LiveTable
 
-_SPELL = schemas.columns(
-    id=STRING,
-    active_from=TIMESTAMP,
-    silent_from=TIMESTAMP,
-    resumed_at=TIMESTAMP,
-    is_outage=BOOLEAN,
-)
+_SPELL = schemas.columns(id=STRING, active_from=TIMESTAMP, silent_from=TIMESTAMP)
 _COIN_TICK = schemas.joined(schemas.columns(id=STRING), TICK)
-_SLOT_ENDS = schemas.columns(id=STRING, first=TICK, last=TICK)
+_SLOT_ENDS = schemas.columns(id=STRING, part=LONG, first=TICK, last=TICK)
 _ALERT = schemas.columns(
     quote_id=LONG,
     id=STRING,
@@ -31,7 +25,10 @@ _ALERT = schemas.columns(
     previous_quote_id=LONG,
     price_ratio=DOUBLE,
     withdrawn=BOOLEAN,
+    part=LONG,
+    batch=LONG,
 )
+_FEW_COINS = 1000
 
 
 @dataclass(frozen=True)
@@ -44,11 +41,10 @@ class FeedOutages(LiveJob):
     """
 
     max_pause_hours: int = 24
-    buckets: int = 8
 
     @property
     def spells(self) -> LiveTable:
-        return LiveTable(self.spark, f"{self.root}/spells", _SPELL)
+        return LiveTable(self.spark, f"{self.root}/spells", _SPELL, self._join_spells, "id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("id").isNotNull()).select("id", "fetched_at")
@@ -59,30 +55,34 @@ class FeedOutages(LiveJob):
         spells = batch.groupBy("id", slot).agg(
             F.min("fetched_at").alias("active_from"), F.max("fetched_at").alias("silent_from")
         )
-        # Any quote moves the feed's clock, and so can open an outage for every other coin.
-        self.spells.apply(batch_id, spells, self._join_spells, whole_table=True)
+        self.spells.apply(batch_id, spells)
 
     def result(self) -> DataFrame:
-        return self.spells.read().where("is_outage").select("id", "silent_from", "resumed_at")
-
-    def _join_spells(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        longest = self.max_pause_hours * MICROS_PER_HOUR
-        ends = ("id", "active_from", "silent_from")
-        pieces = materialize(new.select(*ends).union(stored.select(*ends)))
-        feed_clock = pieces.agg(F.max("silent_from")).scalar()
-        in_time = Window.partitionBy("id").orderBy("active_from", "silent_from")
-        covered_until = F.max("silent_from").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        """Any quote moves the feed's clock, and so may open an outage for every other coin.
+
+        Those outages are therefore told from the stored spells here, instead of being written out.
+        """
+        spells = self.spells.read()
+        feed_clock = spells.agg(F.max("silent_from")).scalar()
+        resumed = spells.withColumn("resumed_at", F.lead("active_from").over(_in_time()))
         pause = micros_between("silent_from", F.coalesce("resumed_at", feed_clock))
+        return resumed.where(pause > self.max_pause_hours * MICROS_PER_HOUR).drop("active_from")
+
+    def _join_spells(self, pieces: DataFrame) -> DataFrame:
+        covered_until = F.max("silent_from").over(_in_time().rowsBetween(Window.unboundedPreceding, -1))
+        pause = micros_between(covered_until, "active_from")
         return (
-            pieces.withColumn("starts", micros_between(covered_until, "active_from") > longest)
-            .withColumn("spell", F.count_if("starts").over(in_time))
+            pieces.withColumn("starts", pause > self.max_pause_hours * MICROS_PER_HOUR)
+            .withColumn("spell", F.count_if("starts").over(_in_time()))
             .groupBy("id", "spell")
             .agg(F.min("active_from").alias("active_from"), F.max("silent_from").alias("silent_from"))
-            .withColumn("resumed_at", F.lead("active_from").over(in_time))
-            .withColumns({"is_outage": pause > longest, "part": bucket_of("id", self.buckets)})
         )
 
 
+def _in_time() -> WindowSpec:
+    return Window.partitionBy("id").orderBy("active_from", "silent_from")
+
+
 @dataclass(frozen=True)
 class PriceJumps(LiveJob):
     """Quotes whose price is too far from that of the coin's quote just before.
@@ -98,7 +98,7 @@ class PriceJumps(LiveJob):
 
     @property
     def alerts(self) -> LiveTable:
-        return LiveTable(self.spark, f"{self.root}/alerts", _ALERT)
+        return LiveTable(self.spark, f"{self.root}/alerts", _ALERT, _latest_verdicts, "part")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         slot = time_slot("updated_at", self.slot_hours * MICROS_PER_HOUR)
@@ -106,14 +106,14 @@ class PriceJumps(LiveJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         log = BatchLog(self.spark, f"{self.root}/ticks", _COIN_TICK)
-        slot_ends = LiveTable(self.spark, f"{self.root}/slot_ends", _SLOT_ENDS)
+        slot_ends = LiveTable(self.spark, f"{self.root}/slot_ends", _SLOT_ENDS, _widen_slots, "id")
         batch = materialize(batch)
         tick = F.struct(*TICK.names)
         ends = batch.select("id", tick.alias("first"), tick.alias("last"), "part")
         slots, _ = run_together(
             self.spark,
             partial(log.append, batch_id, batch),
-            partial(slot_ends.apply, batch_id, ends, _widen_slots),
+            partial(slot_ends.apply, batch_id, ends),
         )
         ticks = batch.withColumn("examined", F.lit(True))
         if batch_id:
@@ -121,10 +121,12 @@ class PriceJumps(LiveJob):
             logged = log.before(batch_id, slots).join(touched, ["id", "part"], "left_semi")
             ticks = ticks.unionByName(logged.withColumn("examined", F.lit(True)))
             ticks = ticks.unionByName(_bordering_ticks(slot_ends.read(), touched))
-        self.alerts.apply(batch_id, self._verdicts(ticks), _revise_alerts)
+        stored = self.alerts.read(batch_id).where(F.col("part").isin(slots))
+        revised = _revisions(stored, self._verdicts(ticks))
+        self.alerts.apply(batch_id, revised.withColumn("batch", F.lit(batch_id)))
 
     def result(self) -> DataFrame:
-        return self.alerts.read().where(~F.col("withdrawn")).drop("withdrawn", "part")
+        return self.alerts.read().where(~F.col("withdrawn")).drop("withdrawn", "part", "batch")
 
     def _verdicts(self, ticks: DataFrame) -> DataFrame:
         ticks = ticks.groupBy("part", *_COIN_TICK.names).agg(F.bool_or("examined").alias("examined"))
@@ -139,13 +141,17 @@ class PriceJumps(LiveJob):
         )
 
 
-def _widen_slots(stored: DataFrame, new: DataFrame) -> DataFrame:
-    slots = new.unionByName(stored).groupBy("part", "id")
+def _widen_slots(ends: DataFrame) -> DataFrame:
+    slots = ends.groupBy("part", "id")
     return slots.agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
 
 def _bordering_ticks(slot_ends: DataFrame, touched: DataFrame) -> DataFrame:
     """The quote just before each touched slot, as context, and the one just after, to re-examine."""
+    coins = [row.id for row in touched.select("id").distinct().take(_FEW_COINS + 1)]
+    if len(coins) <= _FEW_COINS:
+        # The table is sorted by coin, so this filter lets the scan skip the pages of all others.
+        slot_ends = slot_ends.where(F.col("id").isin(coins))
     slots = slot_ends.join(touched, "id", "left_semi").join(
         touched.withColumn("touched", F.lit(True)), ["id", "part"], "left"
     )
@@ -158,7 +164,13 @@ def _bordering_ticks(slot_ends: DataFrame, touched: DataFrame) -> DataFrame:
     return ticks.where(F.col("quote_id").isNotNull())
 
 
-def _revise_alerts(stored: DataFrame, verdicts: DataFrame) -> DataFrame:
-    known = stored.select("quote_id", F.lit(True).alias("known"))
-    revised = verdicts.join(known, "quote_id", "left").where(~F.col("withdrawn") | F.col("known"))
-    return revised.drop("known").unionByName(stored.join(verdicts, "quote_id", "left_anti"))
+def _revisions(stored: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The verdicts that raise, change or withdraw an alert."""
+    standing = stored.where(~F.col("withdrawn")).select("quote_id", "previous_quote_id")
+    compared = verdicts.join(standing.toDF("quote_id", "raised_against"), "quote_id", "left")
+    against = F.when(~F.col("withdrawn"), F.col("previous_quote_id"))
+    return compared.where(~against.eqNullSafe(F.col("raised_against")))
+
+
+def _latest_verdicts(verdicts: DataFrame) -> DataFrame:
+    return last_per_group(verdicts, ["part", "quote_id"], ["batch"])

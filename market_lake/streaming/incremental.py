@@ -1,5 +1,6 @@
 """Taking raw documents through to the warehouse as they land, in place of a daily schedule."""
 
+import json
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from market_lake import schemas
 from market_lake.operators.bronze import dated_envelopes, one_write_per_key
 from market_lake.plans.pipeline import AFTER_BRONZE, Pipeline
+from market_lake.sources import files
+from market_lake.sources.documents import DocumentFolder
 from market_lake.streaming.live_table import BatchLog, LiveJob
 
 _EPOCH = date(1970, 1, 1)
@@ -19,19 +22,51 @@ _LANDED = schemas.joined(schemas.ENVELOPES, schemas.columns(delivery=schemas.STR
 class IncrementalLoad(LiveJob):
     """Runs Silver, Gold and the load for the days on which a batch brings documents.
 
-    Documents are logged by day, so a late page or a correction is processed together with the rest
-    of its day. Failed days go to the run log and do not stop the stream. Every stage can be rerun,
-    so a replayed batch adds nothing. By default the first load closes a date; where a day's pages
+    Failed days go to the run log and do not stop the stream. Every stage can be rerun, so a replayed
+    batch adds nothing.
+
+    From a ``DocumentFolder``, a day is read whole once its writer has finished it. Until then it is
+    held, and looked at again with every batch and at the end of every ``catch_up``.
+
+    From an envelope table, documents are logged by day, so a late page or a correction is processed
+    together with the rest of its day. By default the first load closes a date; where a day's pages
     arrive over several batches, give the pipeline ``LoadMode.LATE_ROWS``.
     """
 
     pipeline: Pipeline
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        if "folder" in stream.columns:
+            return stream.select("folder", "run_date")
         day = F.unix_date("run_date").cast("long")
         return dated_envelopes(stream).select(*schemas.ENVELOPES.names, day.alias("part"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
+        if "folder" in batch.columns:
+            self._run_finished_days(set(map(tuple, batch.distinct().collect())), f"batch-{batch_id}")
+        else:
+            self._run_logged_days(batch, batch_id)
+
+    def catch_up(self, stream: DataFrame) -> None:
+        super().catch_up(stream)
+        self._run_finished_days(set(), None)
+
+    def _run_finished_days(self, landed: set[tuple[str, date]], run_id: str | None) -> None:
+        marker = f"{self.root}/held_days"
+        held = json.loads(files.read_marker(self.spark, marker) or "[]")
+        due = landed | {(path, date.fromisoformat(day)) for path, day in held}
+        for path in {path for path, _ in due}:
+            folder = DocumentFolder(self.spark, path)
+            days = {day for where, day in due if where == path} - folder.unfinished_days()
+            documents = folder.read(days)
+            # A writer may have begun a day again while the folder was being listed.
+            days -= folder.unfinished_days()
+            self.pipeline.run(sorted(days), AFTER_BRONZE, None, documents, run_id, check=False)
+            due -= {(path, day) for day in days}
+        if due or held:
+            files.write_marker(self.spark, marker, json.dumps(sorted(due), default=str))
+
+    def _run_logged_days(self, batch: DataFrame, batch_id: int) -> None:
         log = BatchLog(self.spark, f"{self.root}/landed", _LANDED)
         # A write may be delivered twice, so each delivery is logged under an id of its own.
         delivery = F.concat(F.lit(f"{batch_id}-"), F.monotonically_increasing_id())

@@ -2,7 +2,7 @@
 
 Quotes may be days late and must still count, which rules out a watermark; without one, Spark's
 state store would hold all history for ever. So the stored table is the state: each batch is
-reduced to a small summary and merged into just the partitions that it touches.
+reduced to a small summary and appended, and the summaries are merged when the table is read.
 """
 
 from abc import ABC, abstractmethod
@@ -10,7 +10,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, fields
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -19,50 +19,64 @@ from market_lake import schemas
 from market_lake.session import run_together
 from market_lake.sources import files
 from market_lake.sources.partitioned import PartitionedTable
-from market_lake.sources.scratch import materialize
-from market_lake.sources.staging import StagingArea
+from market_lake.sources.tables import small_table
 
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
+Merge = Callable[[DataFrame], DataFrame]
+
+_RUNS_PER_LEVEL = 8
 
 
 def parts_of(rows: DataFrame) -> list[int]:
-    """The partitions, time slots or hash buckets, in which the rows fall."""
+    """The partitions, such as time slots, in which the rows fall."""
     return [row.part for row in rows.select("part").distinct().collect()]
 
 
-def bucket_of(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).alias("part")
-
-
+@dataclass(frozen=True)
 class LiveTable:
-    """A Parquet table, partitioned by a column ``part``, that takes each batch's changes once."""
+    """A Parquet table to which a batch adds only what it brings, as a sorted *run* of rows.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        schema = schemas.joined(schema, schemas.columns(part=schemas.LONG))
-        self.table = PartitionedTable(spark, f"{path}/table", schema, ("part",))
-        self.staging = StagingArea(spark, f"{path}/staging", schema)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def apply(
-        self, batch_id: int, changes: DataFrame, merge: Merge, whole_table: bool = False
-    ) -> None:
-        """Replace the partitions that ``changes`` touch, or all, by ``merge(stored, changes)``.
-
-        The merged rows are staged under the batch's id. A batch that is replayed after a stop
-        finds them and repeats only the copy, so even sums are never applied twice. ``merge`` must
-        leave a row in every partition that had one.
-        """
-        if batch_id == 0:
-            # Nothing precedes the first batch, so it can be written, and replayed, directly.
-            self.table.replace_partitions(merge(self.table.read([]), changes))
-            return
-        if self.staging.label() != str(batch_id):
-            changes = materialize(changes)
-            merged = merge(self.table.read(None if whole_table else parts_of(changes)), changes)
-            self.staging.stage(merged.hint("rebalance", "part"), str(batch_id))
-        self.table.replace_partitions(self.staging.rows(), clustered=True)
+    ``merge`` reduces rows to one per key, and must give the same however they were reduced before.
+    Every eighth batch folds the last eight into one run of the next level, every 64th the last 64, and
+    so on. A row is thus rewritten once per level, and a reader merges at most seven runs per level.
+    The runs that make up the table follow from the digits of the number of batches. A batch overwrites
+    only a run that is no longer among them, so one that is stopped or replayed does no harm.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    merge: Merge
+    sorted_by: str
+
+    def read(self, batches: int | None = None) -> DataFrame:
+        """The merged rows. A batch can ask for those of the ``batches`` before it, even in a replay."""
+        if batches is None:
+            batches = int(files.read_marker(self.spark, f"{self.path}/batches") or 0)
+        runs = self._runs(batches)
+        rows = self._rows(runs)
+        return self.merge(rows).select(self.schema.names) if len(runs) > 1 else rows
+
+    def apply(self, batch_id: int, changes: DataFrame) -> None:
+        """Add a batch's changes. Every batch, from 0 on, must call this."""
+        before, after = self._runs(batch_id), self._runs(batch_id + 1)
+        (new_run,) = after - before
+        merged = self.merge(changes.select(self.schema.names).unionByName(self._rows(before - after)))
+        rows = merged.select(self.schema.names).sortWithinPartitions(self.sorted_by)
+        rows.write.mode("overwrite").parquet(new_run)
+        files.write_marker(self.spark, f"{self.path}/batches", str(batch_id + 1))
+
+    def _runs(self, batches: int) -> set[str]:
+        runs, level = set(), 0
+        while batches:
+            batches, digit = divmod(batches, _RUNS_PER_LEVEL)
+            runs.update(f"{self.path}/run-{level}-{slot}" for slot in range(digit))
+            level += 1
+        return runs
+
+    def _rows(self, runs: set[str]) -> DataFrame:
+        if not runs:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*sorted(runs))
 
 
 class BatchLog:

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 
 from market_lake import schemas
 from market_lake.functions.text import normalize_symbol
-from market_lake.functions.times import MICROS_PER_HOUR, time_slot
 from market_lake.operators.gold import with_mapped_keys
 from market_lake.operators.ordering import last_per_group
 from market_lake.operators.quotes import usable_quotes
 from market_lake.schemas import DOUBLE, LONG, STRING, TIMESTAMP
-from market_lake.streaming.live_table import LiveJob, LiveTable, bucket_of
+from market_lake.streaming.live_table import LiveJob, LiveTable
 
 _UPDATE = schemas.columns(
     id=STRING,
@@ -36,30 +35,24 @@ _MAPPED_KEYS = schemas.columns(category_key=LONG, platform_key=LONG)
 
 @dataclass(frozen=True)
 class QuoteUpdates(LiveJob):
-    """One row per coin and quote time. The poll fetched last wins, so corrections apply.
-
-    A batch rewrites the time slots that it touches; a busy feed wants a short ``slot_hours``.
-    """
-
-    slot_hours: int = 24
+    """One row per coin and quote time. The poll fetched last wins, so corrections apply."""
 
     @property
     def updates(self) -> LiveTable:
-        return LiveTable(self.spark, f"{self.root}/updates", _UPDATE)
+        return LiveTable(self.spark, f"{self.root}/updates", _UPDATE, _keep_last_poll, "updated_at")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        slot = time_slot("updated_at", self.slot_hours * MICROS_PER_HOUR)
-        return usable_quotes(stream).select(*_UPDATE.names, slot.alias("part"))
+        return usable_quotes(stream).select(_UPDATE.names)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.updates.apply(batch_id, batch, _keep_last_poll)
+        self.updates.apply(batch_id, batch)
 
     def result(self) -> DataFrame:
-        return self.updates.read().drop("fetched_at", "part")
+        return self.updates.read().drop("fetched_at")
 
 
-def _keep_last_poll(stored: DataFrame, polls: DataFrame) -> DataFrame:
-    return last_per_group(polls.unionByName(stored), ["id", "updated_at"], ["fetched_at", "quote_id"])
+def _keep_last_poll(polls: DataFrame) -> DataFrame:
+    return last_per_group(polls, ["id", "updated_at"], ["fetched_at", "quote_id"])
 
 
 @dataclass(frozen=True)
@@ -67,26 +60,21 @@ class LatestQuotes(LiveJob):
     """Each coin's newest quote by its own time, so that a stale one never replaces it."""
 
     mapping: DataFrame
-    buckets: int = 8
 
     @property
     def latest(self) -> LiveTable:
-        return LiveTable(self.spark, f"{self.root}/latest", schemas.joined(_LATEST, _MAPPED_KEYS))
+        schema = schemas.joined(_LATEST, _MAPPED_KEYS)
+        return LiveTable(self.spark, f"{self.root}/latest", schema, _newest, "coin_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        quotes = usable_quotes(stream).withColumnRenamed("id", "coin_id")
-        return quotes.select(*_LATEST.names, bucket_of("coin_id", self.buckets))
+        return usable_quotes(stream).withColumnRenamed("id", "coin_id").select(_LATEST.names)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         cleaned = _newest(batch).withColumn("symbol", normalize_symbol("symbol"))
-        self.latest.apply(
-            batch_id,
-            with_mapped_keys(cleaned, self.mapping),
-            lambda stored, quotes: _newest(quotes.unionByName(stored)),
-        )
+        self.latest.apply(batch_id, with_mapped_keys(cleaned, self.mapping))
 
     def result(self) -> DataFrame:
-        return self.latest.read().drop("fetched_at", "part")
+        return self.latest.read().drop("fetched_at")
 
 
 def _newest(quotes: DataFrame) -> DataFrame:

@@ -1,34 +1,59 @@
 """The dashboards' per-name totals, kept up to date as facts are appended."""
 
 from dataclasses import dataclass
+from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from market_lake import schemas
 from market_lake.analytics.dashboards import names_of_keys
 from market_lake.functions.facts import daily_range
 from market_lake.operators.joins import splittable
-from market_lake.schemas import DOUBLE, LONG, STRING
-from market_lake.streaming.live_table import LiveJob, LiveTable, bucket_of
+from market_lake.schemas import BOOLEAN, DOUBLE, LONG, STRING
+from market_lake.session import run_together
+from market_lake.sources import files
+from market_lake.sources.scratch import materialize
+from market_lake.sources.tables import small_table
+from market_lake.streaming.live_table import LiveJob, LiveTable
 
 _SUMS = schemas.columns(facts=LONG, total_price=DOUBLE, total_market_cap=DOUBLE, total_range=DOUBLE)
-_TOTALS = schemas.joined(schemas.columns(name=STRING), _SUMS, schemas.columns(last_date_key=LONG))
+_FIGURES = schemas.joined(_SUMS, schemas.columns(last_date_key=LONG))
+# A row that is a ``recount`` supersedes the rows that earlier batches stored for its name.
+_TOTALS = schemas.joined(
+    schemas.columns(name=STRING), _FIGURES, schemas.columns(batch=LONG, recount=BOOLEAN)
+)
+_SHARES = schemas.joined(schemas.columns(file=STRING, name=STRING), _FIGURES)
+_SOURCES = schemas.columns(file=STRING, last_date_key=LONG, gone=BOOLEAN)
 
 
 @dataclass(frozen=True)
 class DashboardTotals(LiveJob):
-    """Adds each batch of facts to the stored totals of every name that their keys have."""
+    """Adds each batch of facts to the stored totals of every name that their keys have.
+
+    When the fact table rewrites a date, the stream delivers it again from new files. So each file's
+    share of the totals is kept, and if earlier files of a batch's dates are gone, the names that they
+    fed are counted anew from the remaining shares.
+    """
 
     coins: DataFrame
-    buckets: int = 8
 
     @property
     def totals(self) -> LiveTable:
-        return LiveTable(self.spark, f"{self.root}/totals", _TOTALS)
+        return LiveTable(self.spark, f"{self.root}/totals", _TOTALS, _merge_totals, "name")
+
+    @property
+    def _shares(self) -> LiveTable:
+        return LiveTable(self.spark, f"{self.root}/shares", _SHARES, lambda shares: shares, "file")
+
+    @property
+    def _sources(self) -> LiveTable:
+        return LiveTable(self.spark, f"{self.root}/sources", _SOURCES, _merge_sources, "last_date_key")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(
+            F.input_file_name().alias("file"),
             "crypto_key",
             F.lit(1).alias("facts"),
             F.col("current_price").alias("total_price"),
@@ -38,19 +63,57 @@ class DashboardTotals(LiveJob):
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        named = splittable(_add_up(batch, "crypto_key")).join(names_of_keys(self.coins), "crypto_key")
-        self.totals.apply(
-            batch_id,
-            named.select(*_TOTALS.names, bucket_of("name", self.buckets)),
-            lambda stored, new: _add_up(new.unionByName(stored), "part", "name"),
+        # Read once, because the files may be rewritten meanwhile.
+        batch = materialize(batch)
+        per_key = splittable(batch.groupBy("file", "crypto_key").agg(*_added_up()))
+        named = per_key.join(names_of_keys(self.coins), "crypto_key")
+        shares = materialize(named.groupBy("file", "name").agg(*_added_up()))
+        sources = batch.select("file", "last_date_key", F.lit(False).alias("gone"))
+        changes = shares.drop("file").withColumn("recount", F.lit(False))
+        if batch_id and (vanished := self._vanished_files(batch, batch_id)):
+            gone = small_table(self.spark, vanished, _SOURCES)
+            sources = sources.union(gone)
+            changes = changes.unionByName(self._recount(gone, batch_id))
+        run_together(
+            self.spark,
+            partial(self._sources.apply, batch_id, sources),
+            partial(self._shares.apply, batch_id, shares),
+            partial(self.totals.apply, batch_id, changes.withColumn("batch", F.lit(batch_id))),
         )
 
     def result(self) -> DataFrame:
-        return self.totals.read().drop("part")
+        return self.totals.read().where(F.col("facts") > 0).drop("batch", "recount")
+
+    def _vanished_files(self, batch: DataFrame, batch_id: int) -> list[tuple]:
+        """The counted files of the batch's dates that are gone. A new date has none to look for."""
+        counted = self._sources.read(batch_id).where(~F.col("gone") & (F.col("file") != ""))
+        dates = F.broadcast(batch.select("last_date_key").distinct())
+        return [
+            (row.file, row.last_date_key, True)
+            for row in counted.join(dates, "last_date_key").collect()
+            if not files.exists(self.spark, unquote(row.file))
+        ]
+
+    def _recount(self, gone: DataFrame, batch_id: int) -> DataFrame:
+        """What is left, from earlier batches, of each name that the vanished files fed."""
+        shares = self._shares.read(batch_id)
+        names = shares.join(gone, "file", "left_semi").select("name").distinct()
+        left = shares.join(self._sources.read(batch_id).where("gone").union(gone), "file", "left_anti")
+        remaining = left.groupBy("name").agg(*_added_up())
+        return names.join(remaining, "name", "left").withColumn("recount", F.lit(True))
+
+
+def _added_up() -> list[Column]:
+    sums = [F.sum(name).alias(name) for name in _SUMS.names]
+    return [*sums, F.max("last_date_key").alias("last_date_key")]
+
+
+def _merge_totals(rows: DataFrame) -> DataFrame:
+    last_recount = F.max(F.when(F.col("recount"), F.col("batch")).otherwise(0))
+    dated = rows.withColumn("since", last_recount.over(Window.partitionBy("name")))
+    versions = F.max("batch").alias("batch"), F.bool_or("recount").alias("recount")
+    return dated.where("batch >= since").groupBy("name").agg(*_added_up(), *versions)
 
 
-def _add_up(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(
-        *(F.sum(name).alias(name) for name in _SUMS.names),
-        F.max("last_date_key").alias("last_date_key"),
-    )
+def _merge_sources(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("file", "last_date_key").agg(F.bool_or("gone").alias("gone"))

@@ -31,14 +31,14 @@ class HourlyCandles(LiveJob):
     """Open, high, low and close per coin and UTC hour.
 
     A stored candle keeps the times of its open and close, so it can absorb more quotes without the
-    old ones. Only their ids are logged, to keep a redelivered quote from being counted again.
+    old ones. Only their ids are logged, by time slot, so that a redelivered quote is not counted again.
     """
 
     slot_hours: int = 24
 
     @property
     def candles(self) -> LiveTable:
-        return LiveTable(self.spark, f"{self.root}/candles", _CANDLE)
+        return LiveTable(self.spark, f"{self.root}/candles", _CANDLE, _combine_candles, "hour_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         slot = time_slot("updated_at", self.slot_hours * MICROS_PER_HOUR)
@@ -57,12 +57,11 @@ class HourlyCandles(LiveJob):
             F.col("current_price").alias("low_price"),
             F.struct(*TICK.names).alias("close"),
             F.lit(1).alias("quotes"),
-            "part",
         )
         run_together(
             self.spark,
             partial(seen.append, batch_id, new),
-            partial(self.candles.apply, batch_id, one_quote_candles, _combine_candles),
+            partial(self.candles.apply, batch_id, one_quote_candles),
         )
 
     def result(self) -> DataFrame:
@@ -77,17 +76,13 @@ class HourlyCandles(LiveJob):
         )
 
 
-def _combine_candles(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return (
-        new.unionByName(stored)
-        .groupBy("part", "id", "hour_start")
-        .agg(
-            F.min("open").alias("open"),
-            F.max("high_price").alias("high_price"),
-            F.min("low_price").alias("low_price"),
-            F.max("close").alias("close"),
-            F.sum("quotes").alias("quotes"),
-        )
+def _combine_candles(candles: DataFrame) -> DataFrame:
+    return candles.groupBy("id", "hour_start").agg(
+        F.min("open").alias("open"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max("close").alias("close"),
+        F.sum("quotes").alias("quotes"),
     )
 
 
@@ -97,11 +92,10 @@ class SlidingRanges(LiveJob):
 
     period_hours: int = 24
     slide_hours: int = 6
-    slot_hours: int = 24
 
     @property
     def ranges(self) -> LiveTable:
-        return LiveTable(self.spark, f"{self.root}/ranges", _RANGE)
+        return LiveTable(self.spark, f"{self.root}/ranges", _RANGE, _widen_ranges, "period_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         period = F.window("updated_at", f"{self.period_hours} hours", f"{self.slide_hours} hours")
@@ -113,21 +107,17 @@ class SlidingRanges(LiveJob):
                 F.col("period.start").alias("period_start"),
                 F.col("current_price").alias("high_price"),
                 F.col("current_price").alias("low_price"),
-                time_slot("period.start", self.slot_hours * MICROS_PER_HOUR).alias("part"),
             )
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.ranges.apply(batch_id, batch, _widen_ranges)
+        self.ranges.apply(batch_id, batch)
 
     def result(self) -> DataFrame:
         price_range = F.col("high_price") - F.col("low_price")
         return self.ranges.read().select(*_RANGE.names, price_range.alias("price_range"))
 
 
-def _widen_ranges(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return (
-        new.unionByName(stored)
-        .groupBy("part", "id", "period_start")
-        .agg(F.max("high_price").alias("high_price"), F.min("low_price").alias("low_price"))
-    )
+def _widen_ranges(ranges: DataFrame) -> DataFrame:
+    periods = ranges.groupBy("id", "period_start")
+    return periods.agg(F.max("high_price").alias("high_price"), F.min("low_price").alias("low_price"))

@@ -4,25 +4,31 @@ import random
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from market_lake.plans.ingest import ingest_bronze
 from market_lake.plans.load import load_warehouse
+from market_lake.plans.maintenance import restate_fact_mapping
 from market_lake.plans.pipeline import Pipeline
+from market_lake.plans.reload import reload_dates
 from market_lake.queries import inputs, live, runs
 from market_lake.schemas import FACT_TABLE
 from market_lake.seeds import starter_seeds
-from market_lake.sources.partitioned import PartitionedTable
 from market_lake.sources.tables import read_table, stream_table
+from market_lake.sources.unfinished import UnfinishedDays
+from market_lake.streaming import live_table
 from market_lake.streaming.alerts import FeedOutages, PriceJumps
 from market_lake.streaming.incremental import IncrementalLoad
+from market_lake.streaming.live_table import LiveTable
 from market_lake.streaming.quotes import LatestQuotes, QuoteUpdates
 from market_lake.streaming.totals import DashboardTotals
 from market_lake.streaming.windows import HourlyCandles, SlidingRanges
 from tests import odd_tables
-from tests.builders import at, coin, envelope, gold_runs, quote, record, table
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.builders import at, coin, data_files, day, envelope, gold_runs, quote, record, table
+from tests.support import assert_matches_sql, assert_same_rows, data_folder, rows_of
 
 QUOTES = "market_quotes"
 JOBS = {
@@ -64,15 +70,15 @@ def stop_before_commit(job, stream, monkeypatch):
 
 
 def stop_amid_overwrite(job, stream, monkeypatch):
-    """Die when a live table's old rows are gone and only some of the new ones are in."""
-    replace_partitions = PartitionedTable.replace_partitions
+    """Die when only some of a batch's rows are in a live table."""
+    apply = LiveTable.apply
 
-    def lose_rows(self, rows, clustered=False):
-        replace_partitions(self, rows.sample(0.5, 1), clustered)
+    def lose_rows(self, batch_id, changes):
+        apply(self, batch_id, changes.sample(0.5, 1))
         raise OSError("stopped on purpose")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
-        patch.setattr(PartitionedTable, "replace_partitions", lose_rows)
+        patch.setattr(LiveTable, "apply", lose_rows)
         job.catch_up(stream)
 
 
@@ -80,6 +86,8 @@ def stop_amid_overwrite(job, stream, monkeypatch):
 def test_shuffled_deliveries_and_crashes_change_nothing(
     spark, odd_folder, tmp_path, monkeypatch, kind
 ):
+    # Every second batch then compacts, so the stops hit plain and compacting batches alike.
+    monkeypatch.setattr(live_table, "_RUNS_PER_LEVEL", 2)
     name, lookups, sql = JOBS[kind]
     job = kind(spark, str(tmp_path / "job"), *(read_table(spark, odd_folder, n) for n in lookups))
     rows, feed = odd_tables.generate(seed=1)[name], Feed(spark, tmp_path, name)
@@ -95,6 +103,36 @@ def test_shuffled_deliveries_and_crashes_change_nothing(
     assert_matches_sql(job.result(), odd_folder, sql)
 
 
+@pytest.mark.parametrize("kind", JOBS, ids=lambda kind: kind.__name__)
+def test_a_one_row_batch_writes_a_few_rows_however_large_the_table(spark, tmp_path, kind):
+    name, lookups, _ = JOBS[kind]
+    folder = data_folder("sf0.01")
+    job = kind(spark, str(tmp_path / "job"), *(read_table(spark, folder, n) for n in lookups))
+    rows, feed = pq.read_table(f"{folder}/{name}.parquet").to_pylist(), Feed(spark, tmp_path, name)
+    late_row = rows.pop(len(rows) // 2)
+
+    def rows_written_for(delivery: list[dict]) -> int:
+        before = data_files(job.root).items()
+        job.catch_up(feed.deliver(delivery))
+        written = [
+            path for path, _ in data_files(job.root).items() - before if path.endswith(".parquet")
+        ]
+        return sum(pq.read_metadata(path).num_rows for path in written)
+
+    assert rows_written_for(rows) > 100
+    assert 1 <= rows_written_for([late_row]) <= 4
+
+
+def test_a_partitioned_table_can_be_streamed(spark, odd_folder, tmp_path):
+    for name, partitions in ((FACT_TABLE, ["date_key"]), ("dim_crypto", None)):
+        read_table(spark, odd_folder, name).write.parquet(
+            f"{tmp_path}/{name}.parquet", partitionBy=partitions
+        )
+    assert_matches_sql(
+        live.stream_dashboard_totals(spark, str(tmp_path)), odd_folder, live.NAME_TOTALS_SQL
+    )
+
+
 def test_a_late_quote_withdraws_and_raises_jump_alerts_days_away(spark, tmp_path):
     job, feed = PriceJumps(spark, str(tmp_path / "job")), Feed(spark, tmp_path, QUOTES)
 
@@ -134,8 +172,34 @@ def test_running_totals_follow_the_warehouse_as_it_is_loaded(spark, warehouse, t
     assert rows_of(job.result()) == [("Coin a", 2, 4.0, 200.0, 4.0, 20250102)]
 
 
+def test_running_totals_count_a_rewritten_date_once(spark, warehouse, tmp_path):
+    job = DashboardTotals(
+        spark, str(tmp_path / "job"), table(spark, "dim_crypto", [coin(1, "a"), coin(2, "b")])
+    )
+    gold = gold_runs(spark, {n: [{"coin": "a"}, {"coin": "b"}] for n in (1, 2)})
+
+    def totals():
+        job.catch_up(warehouse.stream_facts())
+        return sorted(rows_of(job.result().select("name", "facts", "total_market_cap", "last_date_key")))
+
+    load_warehouse(gold, warehouse, [day(1)])
+    half_written = gold.facts.where("fact_id = 120250102").withColumn("batch_size", F.lit(2))
+    warehouse.append(FACT_TABLE, half_written)
+    assert totals() == [("Coin a", 2, 200.0, 20250102), ("Coin b", 1, 100.0, 20250101)]
+
+    load_warehouse(gold, warehouse)
+    recovered = totals()
+    assert recovered == [("Coin a", 2, 200.0, 20250102), ("Coin b", 2, 200.0, 20250102)]
+
+    mapping = table(spark, "coin_mapping", [{"coin_id": "a", "category_key": 1, "platform_key": 1}])
+    assert restate_fact_mapping(warehouse, mapping).count() == 2 and totals() == recovered
+
+    reload_dates(gold_runs(spark, {2: [{"coin": "a", "market_cap": 5.0}]}), warehouse, {day(2): day(2)})
+    assert totals() == [("Coin a", 2, 105.0, 20250102), ("Coin b", 1, 100.0, 20250101)]
+
+
 def test_a_job_refuses_to_resume_with_another_layout(spark, tmp_path):
-    job = QuoteUpdates(spark, str(tmp_path / "job"))
+    job = HourlyCandles(spark, str(tmp_path / "job"))
     stream = Feed(spark, tmp_path, QUOTES).deliver([quote(1, "a", 1)])
     job.catch_up(stream)
     with pytest.raises(ValueError, match="slot_hours"):
@@ -176,3 +240,19 @@ def test_incremental_load_can_follow_the_bronze_folder(spark, lake, warehouse, t
     job.catch_up(lake.bronze.stream())
 
     assert_same_rows(warehouse.loaded_facts().select("fact_id"), [(120250101,), (220250102,)])
+
+
+def test_triggers_between_the_pages_of_a_day_lose_none_of_its_facts(spark, lake, warehouse, tmp_path):
+    job = IncrementalLoad(spark, str(tmp_path / "job"), Pipeline(lake, warehouse, starter_seeds(spark)))
+    Path(lake.bronze.location(day(1))).mkdir(parents=True)
+
+    with UnfinishedDays(spark, lake.bronze.path).writing([day(1)]) as finished:
+        for page, coin_id in enumerate("ab", start=1):
+            document = envelope(page, 1, [record(coin_id, 1)], page)
+            Path(lake.bronze.path, document["object_key"]).write_text(document["body"])
+            job.catch_up(lake.bronze.stream())
+            assert warehouse.loaded_facts().isEmpty()
+        finished.add(day(1))
+    job.catch_up(lake.bronze.stream())
+
+    assert_same_rows(warehouse.loaded_facts().select("coin_id"), [("a",), ("b",)])

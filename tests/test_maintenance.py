@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from market_lake.operators.integrity import constraint_audit
+from market_lake.operators.key_repair import attribute_facts
 from market_lake.plans.load import LoadMode, load_warehouse
 from market_lake.plans.maintenance import repair_keys, restate_fact_mapping, upsert_coins
 from market_lake.queries import inputs
@@ -151,3 +153,32 @@ def test_repair_keeps_every_fact_and_leaves_no_repeated_key(spark, new_warehouse
     assert not rows_of(constraint_audit(repaired.star()).where("rule = 'unique' AND violations > 0"))
     with pytest.raises(FileExistsError):
         repair_keys(broken, inputs.gold_runs(spark, folder), repaired)
+
+
+def test_known_histories_merged_under_shared_keys_are_told_apart_again(spark):
+    folder = data_folder("sf0.1")
+    given, gold = inputs.warehouse_tables(spark, folder), inputs.gold_runs(spark, folder)
+    sole = given.coins.join(given.coins.groupBy("crypto_key").count().where("count = 1"), "crypto_key")
+    truth = given.facts.join(
+        sole.select("crypto_key", F.col("coin_id").alias("true_coin")), "crypto_key"
+    )
+    spans = sorted(rows_of(truth.groupBy("crypto_key").agg(F.min("date_key"), F.max("date_key"))))
+
+    # Each newcomer takes the key of a coin that has gone, as happens under positional keys.
+    shared_key = {}
+    for newcomer, first, _ in spans:
+        gone = [key for key, _, last in spans if last < first and key not in shared_key]
+        if gone and newcomer not in shared_key:
+            shared_key |= {newcomer: gone[0], gone[0]: gone[0]}
+    moves = spark.createDataFrame(list(shared_key.items()), "crypto_key long, shared long")
+
+    def merged(rows):
+        return rows.join(moves, "crypto_key").withColumn("crypto_key", F.col("shared")).select(
+            rows.columns
+        )
+
+    attributed = attribute_facts(merged(given.facts), merged(given.coins), gold.facts, gold.coins)
+    judged = attributed.join(truth.select("fact_id", "true_coin"), "fact_id")
+    facts, right = judged.agg(F.count("*"), F.count_if(F.col("coin_id") == F.col("true_coin"))).first()
+    print(f"{right} of {facts} facts of {len(shared_key)} coins went to their true coin")
+    assert len(shared_key) > 200 and right > 0.9 * facts

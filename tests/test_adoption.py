@@ -33,8 +33,9 @@ def existing(spark, tmp_path):
         write(frame, lake.silver_folder, on, "clean")
     gold = gold_runs(spark, {1: [{"coin": "a"}]})
     for name, spec in MODEL.items():
+        frame = gold.table(name).select(spec.schema.names).toArrow().to_pandas()
         for on in (1,) if name == "dim_date" else (1, 4):
-            write(gold.table(name).select(spec.schema.names).toArrow().to_pandas(), lake.gold_folder, on, name)
+            write(frame, lake.gold_folder, on, name)
     return lake
 
 

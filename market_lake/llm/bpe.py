@@ -5,7 +5,7 @@ back by position: those of frequent words from a broadcast of bounded size, all
 join. A document waits for the latter as about two bytes a word, so its text is never shuffled.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +13,8 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from market_lake.llm.frequent import FREQUENT_KEYS, SHORT_WORD_BYTES, most_frequent
+from market_lake.llm.frequent import SHORT_WORD_BYTES, most_frequent
 from market_lake.llm.rows import identity, packed_row
 from market_lake.llm.tasks import as_lists, bound_batches, offsets_of, per_worker, valid_text
 from market_lake.llm.text import words
@@ -23,11 +22,11 @@ from market_lake.llm.vocabulary import Vocabulary, read_definition
 from market_lake.operators.joins import salted_join
 from market_lake.operators.ordering import in_order
 from market_lake.sources.scratch import store
-from market_lake.sources.tables import small_table
+
+FREQUENT_WORDS = 2**20
 
 # A word's code is 1 plus its place among the frequent words, or 0 if it is rare.
 _CODE_BYTES = 3
-_TOKENS_AT_ONCE = 200_000
 
 
 def word_table(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -48,7 +47,7 @@ def word_table(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
 def encode(
     docs: DataFrame,
     tokenizer_file: str | None = None,
-    frequent_words: int = FREQUENT_KEYS,
+    frequent_words: int = FREQUENT_WORDS,
     order_by: str | None = None,
 ) -> DataFrame:
     """Every row with its ``ids`` in place of its text, in any order unless ``order_by`` names a column.
@@ -83,34 +82,27 @@ def encode(
 def decode(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Add ``decoded``: the text that the tokenizer makes of ``ids``, special tokens included.
 
-    Null or empty ``ids`` give the empty text, and an id without a piece is skipped. The pieces are as
-    many as the tokenizer's file holds. Their broadcast join leaves a row's tokens together and in
-    order, so the text is put together without a shuffle.
+    The ids are joined to the table of pieces, which the tokenizer's file bounds and which is therefore
+    broadcast. The join runs on each batch's flattened lists: as Spark rows, the tokens would have to be
+    shuffled to be put together again. Null or empty ``ids`` give the empty text, and an id without a
+    piece is skipped.
     """
-    spark = encoded.sparkSession
-    bound_batches(spark)
+    bound_batches(encoded.sparkSession)
     vocabulary = Vocabulary(read_definition(tokenizer_file))
+    pieces = encoded.sparkSession.sparkContext.broadcast(vocabulary.piece_table())
     decoder = vocabulary.tokenizer.decoder
-    piece_schema = StructType().add("id", "integer").add("piece", "string")
-    pieces = F.broadcast(small_table(spark, vocabulary.pieces(), piece_schema))
-
-    def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in _whole_rows(batches):
-            first, known = tokens["row"].is_valid(), tokens["piece"].is_valid()
-            bounds = np.append(np.flatnonzero(first), tokens.num_rows)
-            lists = as_lists(tokens["piece"].drop_null(), offsets_of(np.asarray(known))[bounds])
-            if decoder:
-                texts = pa.array(map(decoder.decode, lists.to_pylist()), lists.type.value_type)
-            else:
-                texts = pc.binary_join(lists, pa.scalar(" ", lists.type.value_type))
-            yield pa.record_batch([tokens["row"].filter(first), texts], ["row", "decoded"])
-
-    rows = encoded.select(packed_row(encoded, "decoded"))
-    tokens = rows.select("row", F.posexplode_outer("row.ids").alias("position", "id"))
-    on_first_token = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row")
-    joined = tokens.join(pieces, "id", "left").select(on_first_token, "piece")
-    schema = joined.withColumnRenamed("piece", "decoded").schema
-    return joined.mapInArrow(join_pieces, schema).select("row.*", "decoded")
+
+    @F.arrow_udf("string")
+    def join_pieces(id_lists: pa.Array) -> pa.Array:
+        matches = pc.index_in(id_lists.flatten(), pieces.value["id"])
+        bounds = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
+        bounds -= np.searchsorted(np.flatnonzero(matches.is_null()), bounds)
+        piece_lists = as_lists(pieces.value["piece"].take(matches.drop_null()), bounds)
+        if decoder:
+            return pa.array(map(decoder.decode, piece_lists.to_pylist()), pa.string())
+        return pc.binary_join(piece_lists, " ")
+
+    return encoded.withColumn("decoded", join_pieces("ids"))
 
 
 def _locator(frequent_words: Broadcast) -> Callable[[Column], Column]:
@@ -156,18 +148,5 @@ def _assembler(frequent_ids: Broadcast) -> Callable[[str, str], Column]:
         per_word = pa.concat_arrays([frequent, rare]).take(codes - 1)
         return as_lists(per_word.flatten(), offsets_of(per_word.value_lengths().to_numpy())[word_bounds])
 
-    return assemble
-
-
-def _whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut a stream of tokens anew, only where a ``row`` begins."""
-    waiting, tokens = [], 0
-    for batch in batches:
-        if tokens >= _TOKENS_AT_ONCE and batch["row"].null_count < batch.num_rows:
-            start = pc.index(batch["row"].is_valid(), True).as_py()
-            yield pa.concat_batches([*waiting, batch.slice(0, start)])
-            waiting, tokens, batch = [], 0, batch.slice(start)
-        waiting.append(batch)
-        tokens += batch.num_rows
-    if waiting:
-        yield pa.concat_batches(waiting)
+    # Otherwise Spark may assemble the ids anew for each column that is derived from them.
+    return assemble.asNondeterministic()

@@ -1,19 +1,19 @@
-"""A tokenizer file of the ``tokenizers`` library, as tasks use it: on lists of words."""
+"""A tokenizer file of the ``tokenizers`` library, as tasks use it: mostly word by word."""
 
 import os
+import re
+import string
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from market_lake.llm.tasks import as_lists, offsets_of
-
 DEFAULT_FILE = "word_bpe_49k.json"
 
-_WORDS_PER_CALL = 256
-_SEPARATOR = "\x01"
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(string.punctuation)}]{{0,4}})")
 _PROBE = " It's  one\ttwo,\r\nthree\x0b4\x0c. "
 
 
@@ -32,34 +32,50 @@ class Vocabulary:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._separator = self.encode(_SEPARATOR)
+        self._merge = self.tokenizer.model.tokenize
+        self._encode_marks = lru_cache(4096)(self.encode)
+        self._spelling = {ord(letter): self._as_model_input(letter) for letter in _LETTERS}
+        self._shortcut = self._plain_words_agree()
 
     def encode(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def encode_word(self, word: str) -> list[int]:
+        """The same as ``encode``, but faster for Latin letters with or without punctuation after them.
+
+        Normalising and splitting cost several times more than merging, and such a word needs only its
+        letters respelled one by one.
+        """
+        plain = self._shortcut and _PLAIN_WORD.fullmatch(word)
+        return self._encode_plain(*plain.groups()) if plain else self.encode(word)
+
+    def encode_words(self, words: list[str]) -> pa.ListArray:
+        return pa.array(map(self.encode_word, words), pa.list_(pa.int32()))
+
     def works_word_by_word(self) -> bool:
         """Whether white space only separates words, instead of being encoded with them."""
         return self.encode(_PROBE) == list(chain.from_iterable(map(self.encode, _PROBE.split())))
 
-    def encode_words(self, words: list[str]) -> pa.ListArray:
-        """Each word's ids. The tokenizer must work word by word."""
-        starts = range(0, len(words), _WORDS_PER_CALL)
-        calls = [self._encode_together(words[start : start + _WORDS_PER_CALL]) for start in starts]
-        return pa.chunked_array(calls, pa.list_(pa.int32())).combine_chunks()
-
-    def pieces(self) -> list[tuple[int, str]]:
-        """Every id with its piece, added tokens included."""
+    def piece_table(self) -> pa.RecordBatch:
+        """Every ``id`` with its ``piece``, added tokens included."""
         ids = sorted(set(self.tokenizer.get_vocab().values()))
-        return [(number, self.tokenizer.id_to_token(number)) for number in ids]
-
-    def _encode_together(self, words: list[str]) -> pa.ListArray:
-        """A call costs more than a word, so the words go in as one text with a separator after each.
-
-        If the separator's id turns up inside a word, they are encoded one by one after all.
-        """
-        if len(self._separator) == 1:
-            ids = np.array(self.encode(f" {_SEPARATOR} ".join([*words, ""])), np.int32)
-            ends = np.flatnonzero(ids == self._separator[0])
-            if len(ends) == len(words):
-                return as_lists(np.delete(ids, ends), offsets_of(np.diff(ends, prepend=-1) - 1))
-        return pa.array([self.encode(word) for word in words], pa.list_(pa.int32()))
+        pieces = list(map(self.tokenizer.id_to_token, ids))
+        return pa.record_batch({"id": pa.array(ids, pa.int32()), "piece": pieces})
+
+    def _as_model_input(self, text: str) -> str:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return text if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(text))
+
+    def _encode_plain(self, letters: str, marks: str) -> list[int]:
+        merged = self._merge(letters.translate(self._spelling))
+        return [token.id for token in merged] + self._encode_marks(marks)
+
+    def _plain_words_agree(self) -> bool:
+        """Whether the shortcut holds for this tokenizer: on probes, and with no added token in its way."""
+        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        return not any(_PLAIN_WORD.fullmatch("a" + token) for token in added) and all(
+            self._encode_plain(letters, marks) == self.encode(letters + marks)
+            for letters in (_LETTERS, "The", "a")
+            for marks in ("", "...", *string.punctuation)
+        )

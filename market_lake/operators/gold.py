@@ -67,7 +67,7 @@ def runs_on(runs: Star, days: Sequence[date]) -> Star:
     """Only these days' runs. A static list without a ``run_date`` belongs to every run."""
 
     def restricted(name: str) -> DataFrame:
-        table = runs.table(name)
+        table = runs.table(name).coalesce(1) if name in schemas.SMALL_DIMENSIONS else runs.table(name)
         return on_days(table, days) if "run_date" in table.columns else table
 
     return Star.read(restricted)

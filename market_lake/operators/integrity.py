@@ -63,8 +63,8 @@ def new_fact_checks(runs: Star) -> DataFrame:
     """
     facts = runs.facts.withColumn("has_crypto_key", F.col("crypto_key"))
     for key in FOREIGN_KEYS[1:]:
-        members = runs.table(MODEL[FACT_TABLE].references[key]).select("run_date", key).distinct()
-        known = members.withColumn(f"has_{key}", F.lit(True))
+        members = runs.table(MODEL[FACT_TABLE].references[key]).select("run_date", key)
+        known = members.coalesce(1).distinct().withColumn(f"has_{key}", F.lit(True))
         facts = facts.join(F.broadcast(known) if key == "date_key" else known, ["run_date", key], "left")
     return facts.groupBy("run_date").agg(
         F.count("*").alias("facts"),

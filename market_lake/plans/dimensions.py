@@ -17,7 +17,7 @@ from market_lake.operators import loading
 from market_lake.operators.gold import runs_on
 from market_lake.operators.integrity import rule_violations
 from market_lake.plans.report import DONE, FAILED, Outcome, Report, logged_report
-from market_lake.schemas import BOOLEAN, DATE, DIMENSIONS, LONG, MODEL, STRING, columns
+from market_lake.schemas import BOOLEAN, DATE, DIMENSIONS, LONG, MODEL, SMALL_DIMENSIONS, STRING, columns
 from market_lake.session import run_together
 from market_lake.sources.tables import small_table
 from market_lake.sources.warehouse import Warehouse
@@ -57,7 +57,7 @@ class Gate:
 
         Those would not be written, and one old slip in a list would otherwise stop every load for good.
         """
-        names = {row.table_name for row in self.faults} - {"dim_crypto"}
+        names = {row.table_name for row in self.faults} & set(SMALL_DIMENSIONS)
         if not names:
             return self
         new = Star.read(

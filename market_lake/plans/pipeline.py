@@ -149,4 +149,5 @@ class Pipeline:
         now = datetime.now(UTC)
         entries = [(run_id, now, *astuple(outcome)) for outcome in outcomes]
         if entries:
-            self.lake.run_log.replace_partitions(small_table(self.lake.spark, entries, RUN_LOG))
+            rows = small_table(self.lake.spark, entries, RUN_LOG).coalesce(1)
+            self.lake.run_log.replace_partitions(rows, clustered=True)

@@ -130,6 +130,8 @@ class TableSpec:
 
 FACT_TABLE = "fact_crypto_prices"
 DIMENSIONS = ("dim_category", "dim_platform", "dim_crypto", "dim_date")
+# Kept by hand or bounded by the calendar, so one task handles them and they need no shuffle.
+SMALL_DIMENSIONS = ("dim_category", "dim_platform", "dim_date")
 MODEL = {
     "dim_category": TableSpec(
         DIM_CATEGORY,

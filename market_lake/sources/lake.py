@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import MapType
 
 from market_lake import schemas
-from market_lake.schemas import DATE, LONG, MODEL, STRING, TIMESTAMP
+from market_lake.schemas import DATE, LONG, MODEL, SMALL_DIMENSIONS, STRING, TIMESTAMP
 from market_lake.session import run_together
 from market_lake.sources.documents import DocumentFolder
 from market_lake.sources.partitioned import PartitionedTable
@@ -59,7 +59,10 @@ class Lake:
 
     def replace_gold_runs(self, runs: Star, days: Sequence[date]) -> None:
         """Store the five tables of these days. Until all five are in, ``gold_runs`` omits them."""
-        writes = (partial(self.gold(name).replace_partitions, runs.table(name)) for name in MODEL)
+        writes = (
+            partial(self.gold(name).replace_partitions, runs.table(name), name in SMALL_DIMENSIONS)
+            for name in MODEL
+        )
         with self._unfinished_gold.writing(days) as finished:
             run_together(self.spark, *writes)
             finished.update(days)

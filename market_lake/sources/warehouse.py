@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from market_lake import schemas
-from market_lake.schemas import DATE, FACT_TABLE, LONG, MODEL, STRING
+from market_lake.schemas import DATE, FACT_TABLE, LONG, MODEL, SMALL_DIMENSIONS, STRING
 from market_lake.session import run_together
 from market_lake.sources import files
 from market_lake.sources.partitioned import PartitionedTable
@@ -150,6 +150,8 @@ def _stored_schema(name: str) -> StructType:
 
 def _as_stored(name: str, rows: DataFrame) -> DataFrame:
     """The rows in stored column order, rebalanced into files of even size."""
+    if name in SMALL_DIMENSIONS:
+        return rows.select(MODEL[name].schema.names).coalesce(1)
     if name != FACT_TABLE:
         return rows.select(MODEL[name].schema.names).hint("rebalance")
     absent = [column for column in LINEAGE if column.name not in rows.columns]

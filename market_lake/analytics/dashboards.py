@@ -36,7 +36,7 @@ def with_names(model: Star, names: DataFrame | None) -> Star:
     """Restrict all sheets to some coin names. A fact stays once, however many of them it has."""
     if names is None:
         return model
-    coins = _coins_named(model.coins, names)
+    coins = materialize(_coins_named(model.coins, names))
     keys = broadcast_if_small(coins.select("crypto_key").distinct())
     return model.with_tables(coins=coins, facts=model.facts.join(keys, "crypto_key", "left_semi"))
 
@@ -108,17 +108,23 @@ def volatility_by_coin(model: Star, limit: int | None = None) -> DataFrame:
     return _ranking(model, daily_range(), "total_range", limit)
 
 
-def largest_names(model: Star, count: int) -> DataFrame:
-    """A selection of the longest bars of the market-cap sheet."""
-    totals = _sum_per_name(model, F.col("market_cap"))
-    return totals.orderBy(F.desc("value"), "name").limit(count).select("name")
+def market_cap_sheet(model: Star) -> DataFrame:
+    """The market-cap sheet's bars (``name``, ``value``), summed once for all selections."""
+    return materialize(_sum_per_name(model, F.col("market_cap")))
 
 
-def market_dashboard(model: Star, names: DataFrame | None = None) -> DataFrame:
-    """Every mark of the eight sheets. A selection filters all but the sheet it is made in."""
+def largest_names(sheet: DataFrame, count: int) -> DataFrame:
+    """A selection of a sheet's longest bars."""
+    return sheet.orderBy(F.desc("value"), "name").limit(count).select("name")
+
+
+def market_dashboard(
+    model: Star, names: DataFrame | None = None, cap_sheet: DataFrame | None = None
+) -> DataFrame:
+    """Every mark of the eight sheets. A selection filters all but the market-cap sheet it is made in."""
     selected = _selection(model, names)
     sheets = {
-        "top_market_cap": _sum_per_name(model, F.col("market_cap")),
+        "top_market_cap": _sum_per_name(model, F.col("market_cap")) if cap_sheet is None else cap_sheet,
         "top_price": _sum_per_name(selected, F.col("current_price")),
         "category": coins_by_category(selected).drop("sort_order").toDF("name", "value"),
         "platform": coins_by_platform(selected).toDF("name", "value"),

@@ -140,7 +140,8 @@ detail AS (
 def dashboard_cross_filter(spark: SparkSession, folder: str) -> DataFrame:
     """All eight sheets of the market dashboard, with its ten largest names selected."""
     model = warehouse_tables(spark, folder)
-    return dashboards.market_dashboard(model, dashboards.largest_names(model, SELECTED_NAMES))
+    caps = dashboards.market_cap_sheet(model)
+    return dashboards.market_dashboard(model, dashboards.largest_names(caps, SELECTED_NAMES), caps)
 
 
 MARKET_DASHBOARD_SQL = f"""
@@ -158,7 +159,8 @@ UNION ALL SELECT 'platform', platform_name, NULL, count(DISTINCT name)
 def dashboard_detail_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     """The detail view for the ten largest names."""
     model = warehouse_tables(spark, folder)
-    return dashboards.detail_dashboard(model, dashboards.largest_names(model, SELECTED_NAMES))
+    selected = dashboards.largest_names(dashboards.market_cap_sheet(model), SELECTED_NAMES)
+    return dashboards.detail_dashboard(model, selected)
 
 
 DETAIL_DASHBOARD_SQL = f"WITH {_SELECTION} SELECT * FROM detail"

@@ -125,9 +125,10 @@ def _majority_bits(hash_lists: pa.Array) -> pa.Array:
 def _fingerprints(docs: DataFrame, carried: Column, shingle_words: int) -> DataFrame:
     bound_batches(docs.sparkSession)
     hashes = shingle_hashes(words(lower_ascii(whole_text())), shingle_words)
-    # Spark fails to plan a deterministic Python function whose argument has nested lambdas.
-    majority = F.arrow_udf(_majority_bits, "long").asNondeterministic()
-    return store(docs.select(carried, "doc_id", majority(hashes).alias("fingerprint")), "fingerprints")
+    # Spark cannot plan a Python function over nested lambdas. The explode keeps the two apart.
+    hashed = docs.select(carried, "doc_id", F.explode(F.array(hashes)).alias("hashes"))
+    majority = F.arrow_udf(_majority_bits, "long")
+    return store(hashed.withColumn("fingerprint", majority("hashes")).drop("hashes"), "fingerprints")
 
 
 def _groups(prints: DataFrame, radius: int) -> DataFrame:

@@ -121,8 +121,9 @@ class PriceJumps(LiveJob):
             logged = log.before(batch_id, slots).join(touched, ["id", "part"], "left_semi")
             ticks = ticks.unionByName(logged.withColumn("examined", F.lit(True)))
             ticks = ticks.unionByName(_bordering_ticks(slot_ends.read(), touched))
-        stored = self.alerts.read(batch_id).where(F.col("part").isin(slots))
-        revised = _revisions(stored, self._verdicts(ticks))
+        verdicts = materialize(self._verdicts(ticks))
+        stored = self.alerts.read(batch_id).where(F.col("part").isin(parts_of(verdicts)))
+        revised = _revisions(stored, verdicts)
         self.alerts.apply(batch_id, revised.withColumn("batch", F.lit(batch_id)))
 
     def result(self) -> DataFrame:

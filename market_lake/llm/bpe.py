@@ -5,13 +5,14 @@ back by position: those of frequent words from a broadcast of bounded size, all
 join. A document waits for the latter as about two bytes a word, so its text is never shuffled.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from market_lake.llm.frequent import SHORT_WORD_BYTES, most_frequent
@@ -25,8 +26,11 @@ from market_lake.sources.scratch import store
 
 FREQUENT_WORDS = 2**20
 
-# A word's code is 1 plus its place among the frequent words, or 0 if it is rare.
+# A word's code is its rank among the frequent words, or 0 if it is rare.
 _CODE_BYTES = 3
+_WORDS_AT_ONCE = 250_000
+
+PieceJoiner = Callable[[pa.Array], pa.Array]
 
 
 def word_table(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -49,12 +53,14 @@ def encode(
     tokenizer_file: str | None = None,
     frequent_words: int = FREQUENT_WORDS,
     order_by: str | None = None,
+    decode_again: bool = False,
 ) -> DataFrame:
     """Every row with its ``ids`` in place of its text, in any order unless ``order_by`` names a column.
 
     The ids are those that the tokenizer gives for the whole text, however long, without added special
     tokens. A null, empty or blank text has none. Rows with null or repeated ids each get the ids of
-    their own text, and an empty table stays empty.
+    their own text, and an empty table stays empty. ``decode_again`` also does the work of ``decode`` on
+    the finished ids, which spares each task a second Python process.
     """
     if frequent_words >= 256**_CODE_BYTES:
         raise ValueError(f"frequent_words must be below {256**_CODE_BYTES}")
@@ -62,12 +68,15 @@ def encode(
     bound_batches(spark)
     table = word_table(docs, tokenizer_file)
     short = table.where(F.octet_length("word") <= SHORT_WORD_BYTES)
-    frequent = most_frequent(short, frequent_words).select("word", "ids").toArrow()
+    frequent = most_frequent(short, frequent_words).toArrow().sort_by([("count", "descending")])
     locate = _locator(spark.sparkContext.broadcast(frequent["word"].combine_chunks()))
-    assemble = _assembler(spark.sparkContext.broadcast(frequent["ids"].combine_chunks()))
+    assemble = _assembler(
+        spark.sparkContext.broadcast(frequent["ids"].combine_chunks()),
+        _piece_joiner(spark, tokenizer_file) if decode_again else None,
+    )
 
     located = docs.select(
-        packed_row(docs, "text", "ids"),
+        packed_row(docs, "text", "ids", *["decoded"] * decode_again),
         identity().alias("document"),
         locate(words(valid_text())).alias("found"),
     )
@@ -76,23 +85,30 @@ def encode(
     complete = salted_join(coded, rare_ids, "document", F.spark_partition_id(), "left")
     if order_by:
         complete = in_order(complete, F.col("row")[order_by])
-    return complete.select("row.*", assemble("codes", "rare_ids").alias("ids"))
+    assembled = complete.withColumn("assembled", assemble("codes", "rare_ids", "rare_lengths"))
+    return assembled.select("row.*", "assembled.*")
 
 
 def decode(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Add ``decoded``: the text that the tokenizer makes of ``ids``, special tokens included.
 
-    The ids are joined to the table of pieces, which the tokenizer's file bounds and which is therefore
-    broadcast. The join runs on each batch's flattened lists: as Spark rows, the tokens would have to be
-    shuffled to be put together again. Null or empty ``ids`` give the empty text, and an id without a
-    piece is skipped.
+    Null or empty ``ids`` give the empty text, and an id without a piece is skipped.
     """
     bound_batches(encoded.sparkSession)
+    join_pieces = F.arrow_udf(_piece_joiner(encoded.sparkSession, tokenizer_file), "string")
+    return encoded.withColumn("decoded", join_pieces("ids"))
+
+
+def _piece_joiner(spark: SparkSession, tokenizer_file: str | None) -> PieceJoiner:
+    """A broadcast hash join of ids to the table of pieces, whose size the tokenizer's file bounds.
+
+    It runs on a batch's flattened lists. As Spark rows, the tokens would have to be shuffled, or sent to
+    Python one by one, to be put together again.
+    """
     vocabulary = Vocabulary(read_definition(tokenizer_file))
-    pieces = encoded.sparkSession.sparkContext.broadcast(vocabulary.piece_table())
+    pieces = spark.sparkContext.broadcast(vocabulary.piece_table())
     decoder = vocabulary.tokenizer.decoder
 
-    @F.arrow_udf("string")
     def join_pieces(id_lists: pa.Array) -> pa.Array:
         matches = pc.index_in(id_lists.flatten(), pieces.value["id"])
         bounds = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
@@ -102,11 +118,11 @@ def decode(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
             return pa.array(map(decoder.decode, piece_lists.to_pylist()), pa.string())
         return pc.binary_join(piece_lists, " ")
 
-    return encoded.withColumn("decoded", join_pieces("ids"))
+    return join_pieces
 
 
 def _locator(frequent_words: Broadcast) -> Callable[[Column], Column]:
-    """A function from a text's words to their ``codes``, and to the ``rare`` ones with their positions."""
+    """A function from a text's words to their ``codes``, and to the ``rare`` ones with positions."""
 
     @F.arrow_udf("codes binary, rare array<struct<position long, word string>>")
     def locate(word_lists: pa.Array) -> pa.Array:
@@ -126,27 +142,42 @@ def _locator(frequent_words: Broadcast) -> Callable[[Column], Column]:
 
 
 def _rare_ids(rare: DataFrame, table: DataFrame) -> DataFrame:
-    """Per ``document``: the ids of each of its rare words in order, and the ``count`` of its rows."""
+    """Per ``document``: its rare words' ids in order, how many each has, and its ``count`` of rows."""
     placed = F.collect_set(F.struct("position", "ids"))
     per_document = salted_join(rare, table, "word", "document").groupBy("document").agg(
-        F.sort_array(placed)["ids"].alias("rare_ids"), (F.count("*") / F.size(placed)).alias("count")
+        F.sort_array(placed)["ids"].alias("ids"), (F.count("*") / F.size(placed)).alias("count")
     )
-    return store(per_document, "rare_ids")
-
-
-def _assembler(frequent_ids: Broadcast) -> Callable[[str, str], Column]:
-    """A function from a document's codes and the ids of its rare words to all of its ids."""
-
-    @F.arrow_udf("array<int>")
-    def assemble(packed: pa.Array, rare_ids: pa.Array) -> pa.Array:
-        planes = [np.frombuffer(codes, np.uint8).reshape(_CODE_BYTES, -1) for codes in packed.to_pylist()]
-        word_bounds = offsets_of([plane.shape[1] for plane in planes])
-        codes = sum(plane.astype(np.int32) << 8 * k for k, plane in enumerate(np.hstack(planes)))
-        frequent = frequent_ids.value
-        rare = rare_ids.flatten().cast(frequent.type)
-        codes[codes == 0] = len(frequent) + 1 + np.arange(len(rare))
-        per_word = pa.concat_arrays([frequent, rare]).take(codes - 1)
-        return as_lists(per_word.flatten(), offsets_of(per_word.value_lengths().to_numpy())[word_bounds])
-
-    # Otherwise Spark may assemble the ids anew for each column that is derived from them.
-    return assemble.asNondeterministic()
+    flat = {"rare_ids": F.flatten("ids"), "rare_lengths": F.transform("ids", F.size)}
+    return store(per_document.withColumns(flat).drop("ids"), "rare_ids")
+
+
+def _assembler(frequent_ids: Broadcast, join_pieces: PieceJoiner | None) -> Callable[..., Column]:
+    """A function from a document's codes and rare ids to its ``ids``, and perhaps those ``decoded``."""
+
+    def assemble(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for ids in _id_lists(frequent_ids.value, *batch):
+                fields = {"ids": ids, "decoded": join_pieces(ids)} if join_pieces else {"ids": ids}
+                yield pa.StructArray.from_arrays(fields.values(), list(fields))
+
+    return F.arrow_udf(assemble, "ids array<int>" + (", decoded string" if join_pieces else ""))
+
+
+def _id_lists(
+    frequent: pa.Array, packed: pa.Array, rare_ids: pa.Array, rare_lengths: pa.Array
+) -> Iterator[pa.Array]:
+    """The ids of a batch's documents, a few at a time, since they are much larger than their codes."""
+    rare = as_lists(rare_ids.flatten(), offsets_of(rare_lengths.flatten().to_numpy()))
+    ids_of_word, next_rare = pa.concat_arrays([frequent, rare.cast(frequent.type)]), len(frequent)
+    bounds = offsets_of(pc.binary_length(packed).to_numpy() // _CODE_BYTES)
+    cuts = np.flatnonzero(np.diff(bounds[:-1] // _WORDS_AT_ONCE)) + 1
+    for start, stop in pairwise([0, *cuts, len(packed)]):
+        codes = packed[start:stop].to_pylist()
+        planes = np.hstack([np.frombuffer(each, np.uint8).reshape(_CODE_BYTES, -1) for each in codes])
+        places = sum(plane.astype(np.int32) << 8 * k for k, plane in enumerate(planes)) - 1
+        missing = np.flatnonzero(places < 0)
+        places[missing] = next_rare + np.arange(len(missing))
+        next_rare += len(missing)
+        per_word = ids_of_word.take(places)
+        id_bounds = offsets_of(per_word.value_lengths().to_numpy())
+        yield as_lists(per_word.flatten(), id_bounds[bounds[start : stop + 1] - bounds[start]])

@@ -117,7 +117,7 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each text's token ids and of the text that they decode to."""
-    decoded = bpe.decode(bpe.encode(read_documents(spark, folder).select("doc_id", "text")))
+    decoded = bpe.encode(read_documents(spark, folder).select("doc_id", "text"), decode_again=True)
     return decoded.withColumns(token_digests()).drop("ids", "decoded")
 
 

@@ -46,9 +46,13 @@ def laid_out(tokenizer: Tokenizer, rows) -> list[tuple]:
     return [(row[0], start, len(ids), ids) for row, start, ids in zip(ordered, starts, id_lists)]
 
 
-@pytest.mark.parametrize("frequent_words", [10**6, 300, 0])
-def test_odd_rows_round_trip_however_many_words_are_broadcast(spark, tokenizer, frequent_words):
-    result = bpe.decode(bpe.encode(odd_documents(spark), frequent_words=frequent_words))
+@pytest.mark.parametrize("frequent_words, at_once", [(10**6, False), (300, True), (0, True)])
+def test_odd_rows_round_trip_however_many_words_are_broadcast(
+    spark, tokenizer, monkeypatch, frequent_words, at_once
+):
+    monkeypatch.setattr(bpe, "_WORDS_AT_ONCE", 50)
+    result = bpe.encode(odd_documents(spark), frequent_words=frequent_words, decode_again=at_once)
+    result = result if at_once else bpe.decode(result)
     expected = [(doc_id, *round_trip(tokenizer, text)) for doc_id, text, *_ in ODD_ROWS]
     assert_same_rows(result.select("doc_id", "ids", "decoded"), expected)
     assert_extras_survive(result, "ids", "decoded")

@@ -46,7 +46,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every drawn copy is kept, and ``position`` keeps them in their shuffled order.
     """
     placed = docs.withColumn("position", F.monotonically_increasing_id())
-    return bpe.decode(bpe.encode(placed, order_by="position")).withColumns(token_digests()).drop("decoded")
+    tokens = bpe.encode(placed, order_by="position", decode_again=True)
+    return tokens.withColumns(token_digests()).drop("decoded")
 
 
 STAGES = [

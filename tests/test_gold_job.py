@@ -80,10 +80,10 @@ def test_a_run_cut_off_between_its_tables_is_hidden_until_it_is_redone(spark, la
     silver = table(spark, "silver_quotes", [silver_row("a", 1, 0), silver_row("a", 2, 0)])
     replace_partitions = PartitionedTable.replace_partitions
 
-    def fail_on_coins(self, rows):
+    def fail_on_coins(self, rows, clustered):
         if self.path.endswith("dim_crypto"):
             raise OSError
-        replace_partitions(self, rows)
+        replace_partitions(self, rows, clustered)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(PartitionedTable, "replace_partitions", fail_on_coins)

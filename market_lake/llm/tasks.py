@@ -1,10 +1,12 @@
 """Helpers for the operators whose tasks work on Arrow batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +49,13 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def slices_of(texts: pa.Array, size: int = 2**22) -> Iterator[slice]:
+    """Cut a batch into runs of about ``size`` bytes, for work that needs far more memory than that."""
+    starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
+    cuts = np.flatnonzero(np.diff(starts // size)) + 1
+    return (slice(*run) for run in pairwise([0, *cuts.tolist(), len(texts)]))
+
+
 def as_lists(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from market_lake.llm.rows import sample_texts
+from market_lake.llm.rows import sample_texts, uniform
 from market_lake.llm.tasks import as_lists, bound_batches, offsets_of, valid_text
 from market_lake.llm.toxicity import label_model, mining
 from market_lake.llm.toxicity.label_model import LabelModel, logistic
@@ -86,9 +86,8 @@ def _some_labels(labels: DataFrame, docs: DataFrame, limit: int) -> DataFrame:
     merged = given.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
     present = merged.join(docs.select("doc_id").distinct(), "doc_id")
     # Thinned first, because a limit alone lets every task pass on that many rows.
-    buckets = max(labels.count() // (4 * limit), 1)
-    thinned = present.where(F.pmod(F.xxhash64("doc_id"), F.lit(buckets)) == 0)
-    return store(thinned.orderBy(F.xxhash64("doc_id")).limit(limit), "labels")
+    draw = uniform(F.xxhash64("doc_id"))
+    return store(present.where(draw * labels.count() < 4 * limit).orderBy(draw).limit(limit), "labels")
 
 
 def _votes(panel: Panel) -> Column:
@@ -112,13 +111,14 @@ def _probability(model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def probability(texts: pa.Array) -> pa.Array:
-        return pa.array(logistic(_CLEAN_BY_DEFAULT + (_features(panel.read(texts)) * weights).sum(axis=1)))
+        evidence = (_features(panel.read(texts)) * weights).sum(axis=1)
+        return pa.array(logistic(_CLEAN_BY_DEFAULT + evidence))
 
     return probability(valid_text())
 
 
 def _features(found: Findings) -> np.ndarray:
-    """A constant, the text's length, how many listed words it has, in all and by voter, and its terms."""
+    """A constant, the text's length, its listed words in all and by voter, and its watched terms."""
     listed = found.listed_words
     density = found.listed_uses / np.maximum(found.all_words, 1) / DENSE
     columns = [
@@ -145,7 +145,8 @@ def _design(examples: DataFrame, panel: Panel) -> tuple[np.ndarray, np.ndarray]:
         cells = pa.StructArray.from_arrays([np.int32(feature), features[row, feature]], ["feature", "value"])
         return as_lists(cells, offsets_of(np.bincount(row, minlength=len(texts))))
 
-    table = examples.select("draw", "label", sparse_features("text").alias("cells")).toArrow().sort_by("draw")
+    sparse = examples.select("draw", "label", sparse_features("text").alias("cells"))
+    table = sparse.toArrow().sort_by("draw")
     cells = table["cells"].combine_chunks()
     feature, value = (field.to_numpy() for field in cells.flatten().flatten())
     features = np.zeros((table.num_rows, _features(panel.read(pa.array([""]))).shape[1]), np.float32)

@@ -6,9 +6,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from market_lake.llm.tasks import slices_of
 from market_lake.llm.text import bind, shingle_hashes, words
 from market_lake.llm.toxicity.voters import DENSE, DistinctWords, Lexicon, paired, unpaired
 from market_lake.sources.scratch import store
@@ -41,9 +42,9 @@ def with_family_weights(sample: DataFrame) -> DataFrame:
         return F.transform(F.sequence(F.lit(1), F.lit(_FAMILY_HASHES)), smallest)
 
     signature = bind(shingle_hashes(words(F.lower("text")), 5), minima)
-    members = sample.select("draw", F.explode(signature).alias("family"))
-    sized = members.withColumn("size", F.count("*").over(Window.partitionBy("family")))
-    weights = sized.groupBy("draw").agg((1 / F.max("size")).alias("weight"))
+    members = store(sample.select("draw", F.explode(signature).alias("family")), "families")
+    sized = members.join(F.broadcast(members.groupBy("family").count()), "family")
+    weights = sized.groupBy("draw").agg((1 / F.max("count")).alias("weight"))
     return sample.join(F.broadcast(weights), "draw")
 
 
@@ -85,14 +86,14 @@ def without_overlap(terms: Iterable[str], known: Iterable[str] = ()) -> list[str
 
 def mined_lexicons(terms: list[TellingTerm], known: Iterable[Lexicon]) -> tuple[Lexicon, ...]:
     """Deal the convincing terms that no known lexicon has to a bounded number of new voters."""
-    convincing = (each.term for each in terms if each.beyond_chance and each.precision >= _LEAST_PRECISION)
+    convincing = (t.term for t in terms if t.beyond_chance and t.precision >= _LEAST_PRECISION)
     stems = without_overlap(convincing, (term for lexicon in known for term in lexicon.terms))
     voters = range(min(len(stems), _MINED_LEXICONS))
     return tuple(Lexicon(f"mined_{k}", tuple(stems[k::_MINED_LEXICONS])) for k in voters)
 
 
 def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (whole[run] for whole in batches for run in slices_of(whole["text"])):
         found = DistinctWords.of(batch["text"])
         all_words = np.bincount(found.text, found.count)
         weight = batch["weight"].to_numpy()

@@ -5,11 +5,14 @@ A *term* is the beginning of a lower-cased word. One that ends in ``$`` must be
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from market_lake.llm.tasks import slices_of
+
 # A voter abstains (0), finds something (1), or finds several things that lie densely (2).
 VOTES = 3
 # Finds per word from which they are dense. A long text has a few of anything by chance.
@@ -97,9 +100,8 @@ def unpaired(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-@dataclass(frozen=True)
-class Findings:
-    """Per text: the votes, the distinct words in any lexicon and their uses, all words, watched terms."""
+class Findings(NamedTuple):
+    """Per text: votes, distinct words in any lexicon and their uses, all words, watched terms."""
 
     votes: np.ndarray
     listed_words: np.ndarray
@@ -121,8 +123,12 @@ class Panel:
         return [voter.name for voter in (*self.lexicons, *self.patterns)]
 
     def read(self, texts: pa.Array) -> Findings:
+        parts = [self._read_at_once(texts[run]) for run in slices_of(texts)]
+        return Findings(*map(np.concatenate, zip(*parts)))
+
+    def _read_at_once(self, texts: pa.Array) -> Findings:
         terms = list(dict.fromkeys([*self.watched, *(t for each in self.lexicons for t in each.terms)]))
-        lists_term = np.array([[t in each.terms for each in self.lexicons] for t in [*terms, None]], bool)
+        lists_term = np.array([[t in each.terms for each in self.lexicons] for t in terms], bool)
         words = DistinctWords.of(texts)
         lists_word = np.zeros((len(words.marked), len(self.lexicons)), bool)
         watched = np.zeros((len(texts), len(self.watched)), bool)

@@ -24,7 +24,7 @@ def bit_planes(fingerprints: np.ndarray) -> np.ndarray:
 def close_pairs(
     fingerprints: np.ndarray, ends: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All places ``i < j < ends[i]`` whose fingerprints differ in at most ``radius`` bits, in batches."""
+    """Batches of all places ``i < j < ends[i]`` whose fingerprints are within ``radius`` bits."""
     fingerprints = fingerprints.view(np.uint64)
     planes = bit_planes(fingerprints)
     probes = np.flatnonzero(ends > np.arange(len(ends)) + 1)
@@ -61,8 +61,10 @@ def _within_radius(
             digits[k], carry = digits[k] ^ carry, digits[k] & carry
         lanes = lanes & ~carry
         if low % 4 == 3:
+            # Blocks in which every lane has passed the radius are abandoned.
             alive = np.flatnonzero(lanes)
-            left, probes, blocks, lanes, *digits = (a[alive] for a in (left, probes, blocks, lanes, *digits))
+            left, probes, blocks, lanes = left[alive], probes[alive], blocks[alive], lanes[alive]
+            digits = [digit[alive] for digit in digits]
             if not len(left):
                 break
     return left, lanes

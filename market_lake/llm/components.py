@@ -46,7 +46,9 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     """
     while True:
         nodes = store(edges.groupBy("node").agg(F.collect_set("parent").alias("parents")), "links")
-        lowest = nodes.select("node", F.array_min("parents").alias("parent"), F.size("parents").alias("n"))
+        lowest = nodes.select(
+            "node", F.array_min("parents").alias("parent"), F.size("parents").alias("n")
+        )
         above = lowest.select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
         if lookup_join(lowest, above, "parent").where("n > 1 OR grandparent IS NOT NULL").isEmpty():
             return lowest.select("node", F.col("parent").alias("root"))

@@ -29,7 +29,7 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class Spectrum:
-    """The n-grams of a lower-cased text, from single characters up, hashed to ``2 ** hash_bits`` places."""
+    """A lower-cased text's n-grams, from single characters up, hashed to ``2 ** hash_bits`` places."""
 
     longest: int = 4
     hash_bits: int = 18
@@ -73,7 +73,7 @@ def fit(
     spectrum: Spectrum = Spectrum(),
     max_landmarks: int = 2048,
 ) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of at most ``texts_per_language`` distinct texts of each language.
+    """Learn from ``text`` and ``lang`` of at most ``texts_per_language`` distinct texts each.
 
     Rows with a null ``lang`` or without a letter are left out, and copies count once. Many languages
     share ``max_landmarks`` equally; more languages than that raise. Without any usable row, the model
@@ -114,8 +114,9 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def classify(texts: pa.Array) -> pa.Array:
         outputs = _outputs(texts.to_pylist(), spectrum, *shared.value)
         positive = np.maximum(outputs, 1e-9)
-        best = [pa.array(languages).take(outputs.argmax(axis=1)), positive.max(axis=1) / positive.sum(axis=1)]
-        return pa.StructArray.from_arrays(best, ["lang_pred", "score"])
+        winners = pa.array(languages).take(outputs.argmax(axis=1))
+        shares = positive.max(axis=1) / positive.sum(axis=1)
+        return pa.StructArray.from_arrays([winners, shares], ["lang_pred", "score"])
 
     found = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if languages:
@@ -176,7 +177,9 @@ def _solve(
     return whiten @ np.linalg.solve(system, whiten.T @ targets)
 
 
-def _outputs(texts: list[str], spectrum: Spectrum, places: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _outputs(
+    texts: list[str], spectrum: Spectrum, places: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
     """Each text's regression output per language, times the text's norm, which no ratio depends on."""
     column_of = np.full(2**spectrum.hash_bits, len(places))
     column_of[places] = np.arange(len(places))

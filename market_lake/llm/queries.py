@@ -56,7 +56,8 @@ def token_digests() -> dict[str, Column]:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each text's log10 probability under PPM, and under word frequencies as a baseline."""
-    docs = read_documents(spark, folder).select("doc_id", "text", held_out(10, 0), identity().alias("key"))
+    docs = read_documents(spark, folder)
+    docs = docs.select("doc_id", "text", held_out(10, 0), identity().alias("key"))
     training = docs.where(~F.col("held_out"))
     counts = unigram.fit(training)
     baseline = unigram.score(docs.select("key", "text"), counts).dropDuplicates(["key"])
@@ -126,7 +127,8 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
     The shards follow the ``bytes`` law, not the ids, so no ``grown_shard`` can be told in advance.
     """
-    docs = read_documents(spark, folder).select("doc_id", "text", F.crc32(whole_text()).alias("text_crc32"))
+    checksum = F.crc32(whole_text()).alias("text_crc32")
+    docs = read_documents(spark, folder).select("doc_id", "text", checksum)
     slot_map = sharding.create_map(docs, new_folder(spark, "slot_map"), SHARDS)
     return sharding.shard_index(sharding.assign(docs, slot_map)).select(
         "doc_id",

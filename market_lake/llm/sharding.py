@@ -110,7 +110,7 @@ def _edited(old: SlotMap, docs: DataFrame, shards: int) -> SlotMap:
 
 
 def _balanced(shard_of_slot: Sequence[int], weights: Sequence[int], shards: int) -> tuple[int, ...]:
-    """Shards give up what they hold beyond their share; free slots go, heaviest first, to the lightest."""
+    """Shards give up what exceeds their share; free slots go, heaviest first, to the lightest."""
     loads = [0] * shards
     for shard, weight in zip(shard_of_slot, weights):
         if 0 <= shard < shards:

@@ -1,9 +1,10 @@
 """Near copies by SimHash (Charikar, 2002) and bit-sliced comparison.
 
-A bit of a text's fingerprint is set if it is set in over half of its shingle hashes, with A to Z
-in lower case. Fingerprints within ``radius`` bits are linked, and all documents that links connect are one group. Equal
-fingerprints are merged first. The others are compared within buckets, chosen so that no link can be
-missed (Manku, Jain and Das Sarma, 2007), and a task passes on a spanning forest instead of its pairs.
+A bit of a text's fingerprint is set if it is set in over half of its shingle hashes, with A to Z in
+lower case. Fingerprints within ``radius`` bits are linked, and all documents that links connect are one
+group. Equal fingerprints are merged first. The others are compared within buckets, chosen so that no
+link can be missed (Manku, Jain and Das Sarma, 2007), and a task passes on a spanning forest instead of
+its pairs.
 
 Texts of any length are read whole. Null, empty and blank texts have the fingerprint 0, which links
 like any other. Repeated rows fall into one group; rows that only share an id do not. A null id loses
@@ -132,11 +133,17 @@ def _fingerprints(docs: DataFrame, carried: Column, shingle_words: int) -> DataF
 
 
 def _groups(prints: DataFrame, radius: int) -> DataFrame:
-    """Each ``fingerprint`` whose group has several rows, with the group's ``root`` and ``component_id``."""
-    distinct = prints.groupBy("fingerprint").agg(F.count("*").alias("rows"), F.min("doc_id").alias("first"))
+    """Each ``fingerprint`` in a group of several rows, with its ``root`` and ``component_id``."""
+    distinct = prints.groupBy("fingerprint").agg(
+        F.count("*").alias("rows"), F.min("doc_id").alias("first")
+    )
     distinct = store(distinct, "distinct_fingerprints")
     roots = smallest_reachable(spanning_links(distinct, radius)).withColumnRenamed("node", "fingerprint")
-    rooted = lookup_join(distinct, roots, "fingerprint").withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = rooted.groupBy("root").agg(F.sum("rows").alias("size"), F.min("first").alias("component_id"))
+    rooted = lookup_join(distinct, roots, "fingerprint").withColumn(
+        "root", F.coalesce("root", "fingerprint")
+    )
+    groups = rooted.groupBy("root").agg(
+        F.sum("rows").alias("size"), F.min("first").alias("component_id")
+    )
     shared = lookup_join(rooted, store(groups.where("size > 1"), "groups"), "root").where("size > 1")
     return store(shared.select("fingerprint", "root", "component_id"), "grouped_fingerprints")

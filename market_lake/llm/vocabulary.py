@@ -72,7 +72,7 @@ class Vocabulary:
         return [token.id for token in merged] + self._encode_marks(marks)
 
     def _plain_words_agree(self) -> bool:
-        """Whether the shortcut holds for this tokenizer: on probes, and with no added token in its way."""
+        """Whether the shortcut gives the right ids on probes, and no added token is in its way."""
         added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
         return not any(_PLAIN_WORD.fullmatch("a" + token) for token in added) and all(
             self._encode_plain(letters, marks) == self.encode(letters + marks)

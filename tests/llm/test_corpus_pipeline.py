@@ -39,7 +39,9 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
     tokens = corpus_pipeline.tokenize(spark, docs, str(tmp_path))
     tokenizer = Tokenizer.from_str(read_definition())
-    assert rows_of(tokens.select("doc_id", "ids")) == [(row[0], tokenizer.encode(row[1] or "").ids) for row in mixed]
+    assert rows_of(tokens.select("doc_id", "ids")) == [
+        (row[0], tokenizer.encode(row[1] or "").ids) for row in mixed
+    ]
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None)] * 2], ids=["empty", "all null"])

@@ -14,7 +14,9 @@ LANGUAGES = {"aa": SYLLABLES[:8], "bb": SYLLABLES[4:12], "cc": [*SYLLABLES[8:12]
 
 
 def samples(seeds: range, length: int) -> list[tuple]:
-    return [(n, prose(n, length + n % 40, parts), lang) for n in seeds for lang, parts in LANGUAGES.items()]
+    return [
+        (n, prose(n, length + n % 40, parts), lang) for n in seeds for lang, parts in LANGUAGES.items()
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +31,9 @@ def test_kernel_counts_the_shared_n_grams_of_all_lengths():
 
     texts = ["Banana", "bandana 你好", "x"]
     bitsets = np.stack([language_id.Spectrum(longest=3).bitset(text) for text in texts])
-    expected = [[len(a & b) / math.sqrt(len(a) * len(b)) for b in map(grams, texts)] for a in map(grams, texts)]
+    expected = [
+        [len(a & b) / math.sqrt(len(a) * len(b)) for b in map(grams, texts)] for a in map(grams, texts)
+    ]
     assert language_id.kernel(bitsets, bitsets) == pytest.approx(np.array(expected))
 
 
@@ -62,7 +66,9 @@ def test_odd_rows_can_be_learned_from_and_only_those_without_letters_are_undeter
     assert len(rows) == len(ODD_ROWS)
     for text, language, score in rows:
         has_letter = any(map(str.isalpha, text or ""))
-        assert (language in ("aa", "bb") and 0.5 <= score <= 1) if has_letter else (language, score) == ("und", 0)
+        assert (
+            language in ("aa", "bb") and 0.5 <= score <= 1
+        ) if has_letter else (language, score) == ("und", 0)
     assert_extras_survive(found, "lang_pred", "score")
 
 
@@ -77,11 +83,14 @@ def test_the_sample_is_bounded_per_language_and_ignores_copies_and_partitioning(
     text = F.when(F.col("id") % 3 == 0, "copy").otherwise(F.col("id").cast("string"))
     labelled = spark.range(3000).select(text.alias("text"), (F.col("id") < 10).alias("label"))
     sample = sample_texts(labelled, 100, per_label=True)
-    assert_same_rows(sample.groupBy("label").agg(F.count("*"), F.count_distinct("text")), [(True, 7, 7), (False, 100, 100)])
+    sizes = sample.groupBy("label").agg(F.count("*"), F.count_distinct("text"))
+    assert_same_rows(sizes, [(True, 7, 7), (False, 100, 100)])
     assert_same_rows(sample, sample_texts(labelled.repartition(5), 100, per_label=True))
 
 
 def test_query_is_accurate_on_held_out_documents(spark):
     folder = data_folder("sf0.01")
     found = queries.languages(spark, folder).join(queries.read_documents(spark, folder), "doc_id")
-    assert found.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
+    assert found.where("held_out").agg(
+        F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))
+    ).first()[0] > 0.98

@@ -83,7 +83,9 @@ def test_word_baseline_of_odd_rows_however_much_is_broadcast(spark, frequent_key
 def test_without_training_all_symbols_are_equally_likely(spark):
     nothing, docs = documents(spark, []), documents(spark, [(1, "ab")])
     assert_same_rows(ppm.score(docs, ppm.fit(nothing)).select("score"), [(-3 * math.log10(255),)])
-    assert_same_rows(unigram.score(docs, unigram.fit(nothing)).select("n_known", "base_score"), [(0, 0.0)])
+    assert_same_rows(
+        unigram.score(docs, unigram.fit(nothing)).select("n_known", "base_score"), [(0, 0.0)]
+    )
     assert ppm.score(nothing, ppm.fit(docs)).collect() == []
 
 

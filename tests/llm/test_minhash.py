@@ -54,10 +54,10 @@ def test_odd_rows_get_the_fingerprints_of_a_plain_implementation(spark):
 
 @pytest.mark.parametrize("bits", [1, 4, 32])
 def test_similarity_is_an_unbiased_estimate_for_sparse_and_full_bins(spark, bits):
-    pairs = [
-        (f"{prose(seed, length)} {prose(-seed, length // 2)}", f"{prose(seed, length)} {prose(seed + 99, 9)}")
-        for seed, length in enumerate([12, 40, 200, 2000] * 10, start=1)
-    ]
+    pairs = []
+    for seed, length in enumerate([12, 40, 200, 2000] * 10, start=1):
+        shared = prose(seed, length)
+        pairs.append((f"{shared} {prose(-seed, length // 2)}", f"{shared} {prose(seed + 99, 9)}"))
     exact = [len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)) for a, b in pairs]
     errors = [found - true for found, true in zip(estimates(spark, MinHasher(bits=bits), pairs), exact)]
     assert abs(sum(errors) / len(errors)) < 0.025

@@ -14,7 +14,9 @@ def corpus(spark):
     """9,000 web rows of 10 bytes, 900 books of 100 bytes, and 100 rows of 10 without a source."""
     source = F.when(F.col("id") < 9000, "web").when(F.col("id") < 9900, "books")
     text = F.when(source == "books", "b" * 99).otherwise("w" * 9)
-    return spark.range(10_000).select(F.col("id").alias("doc_id"), text.alias("text"), source.alias("source"))
+    return spark.range(10_000).select(
+        F.col("id").alias("doc_id"), text.alias("text"), source.alias("source")
+    )
 
 
 def quantile_by_hand(probability: float, mean: float) -> int:
@@ -26,7 +28,9 @@ def quantile_by_hand(probability: float, mean: float) -> int:
 
 
 def test_the_poisson_distribution_is_inverted_exactly(spark):
-    cases = [(p, mean) for p in (1e-9, 0.1, 0.5, 0.93, 1 - 1e-7) for mean in (0.0, 0.01, 1.0, 7.5, 2000.0)]
+    cases = [
+        (p, mean) for p in (1e-9, 0.1, 0.5, 0.93, 1 - 1e-7) for mean in (0.0, 0.01, 1.0, 7.5, 2000.0)
+    ]
     found = spark.createDataFrame(cases).select("*", mixing.poisson_quantile(F.col("_1"), F.col("_2")))
     assert rows_of(found) == [(*case, quantile_by_hand(*case)) for case in cases]
 
@@ -37,7 +41,9 @@ def test_the_mix_meets_its_weights_in_bytes(corpus):
         {"web": 90.5 / 90, "books": 181 / 90, None: 90.5}
     )
     mixed = mixing.mix(corpus, rates).groupBy("source").agg(F.sum(F.length("text") + 1))
-    assert dict(rows_of(mixed)) == pytest.approx({"web": 90_500, "books": 181_000, None: 90_500}, rel=0.07)
+    assert dict(rows_of(mixed)) == pytest.approx(
+        {"web": 90_500, "books": 181_000, None: 90_500}, rel=0.07
+    )
 
 
 def test_sources_without_weight_are_left_out(corpus):
@@ -52,7 +58,9 @@ def test_the_order_is_global_and_depends_on_the_seed_alone(corpus, monkeypatch):
     rates = mixing.repetition_rates(corpus, exponent=1)
 
     def order(docs, seed):
-        return rows_of(mixing.mix(docs, rates, seed, annotate=True).select("shuffle_key", "doc_id", "copy"))
+        return rows_of(
+            mixing.mix(docs, rates, seed, annotate=True).select("shuffle_key", "doc_id", "copy")
+        )
 
     first = order(corpus, 1)
     assert first == sorted(first) and first != order(corpus, 2)
@@ -72,4 +80,6 @@ def test_odd_rows_are_repeated_unchanged(spark):
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert mixing.mix(documents(spark, []), mixing.repetition_rates(documents(spark, []))).collect() == []
+    assert mixing.mix(
+        documents(spark, []), mixing.repetition_rates(documents(spark, []))
+    ).collect() == []

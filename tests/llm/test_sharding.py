@@ -50,7 +50,9 @@ def test_rebalancing_moves_little_and_keeps_old_versions(spark, corpus, folder):
     assert all(old == new for old, new in zip(grown.shard_of_slot, shrunk.shard_of_slot) if old < 3)
     assert imbalance(sharding.assign(corpus, grown), 9) < 0.01
     assert imbalance(sharding.assign(corpus, shrunk), 3) < 0.01
-    assert [sharding.read_map(spark, folder, version) for version in (1, 2, None)] == [first, grown, shrunk]
+    assert [
+        sharding.read_map(spark, folder, version) for version in (1, 2, None)
+    ] == [first, grown, shrunk]
     with pytest.raises(LookupError):
         sharding.read_map(spark, folder, 4)
     with pytest.raises(AnalysisException):
@@ -58,13 +60,17 @@ def test_rebalancing_moves_little_and_keeps_old_versions(spark, corpus, folder):
 
 
 def test_a_third_of_the_rows_being_copies_does_not_overfill_a_shard(corpus, folder):
-    hot = corpus.withColumn("text", F.when(F.col("doc_id") % 3 == 0, "copy " * 20).otherwise(F.col("text")))
+    hot = corpus.withColumn(
+        "text", F.when(F.col("doc_id") % 3 == 0, "copy " * 20).otherwise(F.col("text"))
+    )
     slot_map = sharding.create_map(hot, folder, 8)
     assert len(slot_map.spread) == 1 and imbalance(sharding.assign(hot, slot_map), 8) < 0.01
 
 
 def test_odd_rows_are_all_placed_and_written(spark, folder, tmp_path):
-    assigned = sharding.assign(odd_documents(spark), sharding.create_map(odd_documents(spark), folder, 4))
+    assigned = sharding.assign(
+        odd_documents(spark), sharding.create_map(odd_documents(spark), folder, 4)
+    )
     index = sharding.shard_index(assigned)
     expected = [(doc_id, len((text or "").encode()) + 1) for doc_id, text, *_ in ODD_ROWS]
     assert_same_rows(index.select("doc_id", "size"), expected)
@@ -73,7 +79,9 @@ def test_odd_rows_are_all_placed_and_written(spark, folder, tmp_path):
 
     sharding.write_shards(assigned, str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards"))
-    assert_same_rows(written.select("doc_id", "text", "shard"), assigned.select("doc_id", "text", "shard"))
+    assert_same_rows(
+        written.select("doc_id", "text", "shard"), assigned.select("doc_id", "text", "shard")
+    )
 
 
 def test_an_empty_table_gives_an_even_map(spark, folder):

@@ -58,12 +58,16 @@ def test_bit_slices_find_just_the_close_pairs_of_each_bucket(radius):
 def test_some_mask_avoids_any_three_bits(size, masks):
     found = simhash.bucket_masks(size, 3)
     assert len(found) == masks
-    assert all(any(not m & (1 << a | 1 << b | 1 << c) for m in found) for a, b, c in combinations(range(64), 3))
+    assert all(
+        any(not m & (1 << a | 1 << b | 1 << c) for m in found) for a, b, c in combinations(range(64), 3)
+    )
 
 
 def test_crowded_buckets_are_tiled_without_losing_a_link(spark):
     values = drifting_fingerprints(600)
-    distinct = small_table(spark, [(value,) for value in values], schemas.columns(fingerprint=schemas.LONG))
+    distinct = small_table(
+        spark, [(value,) for value in values], schemas.columns(fingerprint=schemas.LONG)
+    )
     roots = smallest_reachable(simhash.spanning_links(distinct, 3, chunk_rows=3))
     links = [pair for pair in combinations(values, 2) if distance(*pair) <= 3]
     assert dict(rows_of(roots)) == {k: v for k, v in smallest_by_hand(values, links).items() if k != v}
@@ -89,8 +93,12 @@ def test_query_equals_comparing_all_pairs(spark):
 def test_odd_rows_are_grouped_by_their_texts(spark):
     found = simhash.find_near_copies(odd_documents(spark))
     components = [3, 3, 7, 3, 3, None, 10, 10, 10, 10, 13, -(2**63), 2**63 - 1, 14, 15]
-    actual = [(a, b % 2**64, c) for a, b, c in rows_of(found.select("doc_id", "fingerprint", "component_id"))]
-    assert_same_rows(actual, [(row[0], fingerprint_by_hand(row[1]), c) for row, c in zip(ODD_ROWS, components)])
+    actual = [
+        (a, b % 2**64, c) for a, b, c in rows_of(found.select("doc_id", "fingerprint", "component_id"))
+    ]
+    assert_same_rows(
+        actual, [(row[0], fingerprint_by_hand(row[1]), c) for row, c in zip(ODD_ROWS, components)]
+    )
     assert_extras_survive(found, "fingerprint", "component_id")
 
 

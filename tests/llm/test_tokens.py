@@ -75,11 +75,17 @@ def test_the_word_table_has_each_word_once(spark, tokenizer):
 
 
 def test_decoding_skips_unknown_ids_and_takes_null_as_empty(spark, tokenizer):
-    encoded = spark.createDataFrame([(1, [320, 99_999, None, 2]), (2, None), (3, [-1])], "n int, ids array<int>")
-    assert_same_rows(bpe.decode(encoded).select("n", "decoded"), [(1, tokenizer.decode([320, 2])), (2, ""), (3, "")])
+    encoded = spark.createDataFrame(
+        [(1, [320, 99_999, None, 2]), (2, None), (3, [-1])], "n int, ids array<int>"
+    )
+    assert_same_rows(
+        bpe.decode(encoded).select("n", "decoded"), [(1, tokenizer.decode([320, 2])), (2, ""), (3, "")]
+    )
 
 
-def test_a_tokenizer_that_keeps_spaces_is_written_and_decoded_but_has_no_word_table(spark, folder, byte_level_file):
+def test_a_tokenizer_that_keeps_spaces_is_written_and_decoded_but_has_no_word_table(
+    spark, folder, byte_level_file
+):
     docs = documents(spark, [(1, " Two  spaces,\n币")])
     token_files.write(docs, folder, 50256, byte_level_file)
     decoded = bpe.decode(token_files.read(spark, folder), byte_level_file)
@@ -105,7 +111,9 @@ def test_queries_give_the_digests_of_the_librarys_results(spark, tokenizer):
     )
 
 
-def test_odd_rows_are_written_in_id_order_even_if_few_words_are_cached(spark, tokenizer, folder, monkeypatch):
+def test_odd_rows_are_written_in_id_order_even_if_few_words_are_cached(
+    spark, tokenizer, folder, monkeypatch
+):
     monkeypatch.setattr(token_files, "_CACHED_WORDS", 10)
     token_files.write(odd_documents(spark), folder, 2, layout=token_files.Layout(parts=7))
     assert_same_rows(token_files.read(spark, folder), laid_out(tokenizer, ODD_ROWS))
@@ -125,7 +133,9 @@ def test_files_have_the_chosen_layout_and_can_be_read_selectively(spark, tokeniz
     assert doc_ids.has_column_index and ids.has_offset_index
 
     sequence = [token for *_, ids in laid_out(tokenizer, rows) for token in ids]
-    for start, stop in [(0, 1), (250, 260), (1000, 60_000), (len(sequence) - 3, 10**12), (5, 5), (10**9, 10**10)]:
+    for start, stop in [
+        (0, 1), (250, 260), (1000, 60_000), (len(sequence) - 3, 10**12), (5, 5), (10**9, 10**10)
+    ]:
         span = sorted(rows_of(token_files.read_span(spark, folder, start, stop).select("start", "ids")))
         assert [token for _, ids in span for token in ids] == sequence[start:stop]
     metadata = plan_of(token_files.read(spark, folder).where("doc_id = 7").drop("ids"), "formatted")

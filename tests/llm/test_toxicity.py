@@ -30,7 +30,9 @@ def predictions(spark, model, texts: list[str | None]) -> list[int]:
 def test_voters_tell_stems_from_words_and_dense_finds_from_stray_ones():
     panel = Panel((Lexicon("stem", ("fool",)), Lexicon("word", ("fool$",))), (Pattern("marks", "!!"),))
     texts = ["", "“FOOL”", "foolish,fool!! a!!", "tomfool", "fool fool " + "word " * 1000]
-    assert panel.read(pa.array(texts)).votes.tolist() == [[0, 0, 0], [1, 1, 0], [2, 1, 2], [0, 0, 0], [1, 1, 0]]
+    assert panel.read(pa.array(texts)).votes.tolist() == [
+        [0, 0, 0], [1, 1, 0], [2, 1, 2], [0, 0, 0], [1, 1, 0]
+    ]
 
 
 def test_label_model_finds_accuracies_and_echoes_without_any_label(spark):
@@ -38,7 +40,9 @@ def test_label_model_finds_accuracies_and_echoes_without_any_label(spark):
     toxic = chance.random(50_000) < 0.2
     rates = np.where(toxic[:, None], [0.7, 0.6, 0.8, 0.7, 0.3], [0.02, 0.05, 0.01, 0.03, 0.1])
     votes = (chance.random(rates.shape) < rates).astype(np.uint8)[:, [0, 1, 2, 3, 4, 4]]
-    ballots = [(row.tobytes(), None, int(n)) for row, n in zip(*np.unique(votes, axis=0, return_counts=True))]
+    ballots = [
+        (row.tobytes(), None, int(n)) for row, n in zip(*np.unique(votes, axis=0, return_counts=True))
+    ]
 
     table = spark.createDataFrame(ballots, "votes binary, label double, count long").coalesce(1).cache()
     model = label_model.fit(table, voters=6, passes=40)
@@ -54,7 +58,9 @@ def test_votes_alone_train_a_classifier_that_also_weighs_unlisted_words(spark):
     texts = [spiked(n, INSULTS) + " blorp" if n % 5 == 0 else spiked(n, []) for n in range(400)]
     model = classifier.fit(documents(spark, enumerate(texts)))
     assert predictions(spark, model, [spiked(900, INSULTS), spiked(901, []), None]) == [1, 0, 0]
-    plain, hinted = rows_of(classifier.score(documents(spark, [(1, "ba de"), (2, "ba blorp")]), model).select("score"))
+    plain, hinted = rows_of(
+        classifier.score(documents(spark, [(1, "ba de"), (2, "ba blorp")]), model).select("score")
+    )
     assert hinted > plain
 
 
@@ -62,7 +68,9 @@ def test_labels_teach_new_stems_but_not_the_words_of_one_much_copied_text(spark)
     texts = [spiked(n, INVENTED if n % 8 == 0 else []) for n in range(400)]
     texts += [f"{prose(0, 200)} quenby quenby groxa groxen {n}" for n in range(100)]
     labels = [(n, int("grox" in text)) for n, text in enumerate(texts)]
-    model = classifier.fit(documents(spark, enumerate(texts)), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    model = classifier.fit(
+        documents(spark, enumerate(texts)), spark.createDataFrame(labels, "doc_id long, toxic int")
+    )
 
     assert [each.terms for each in model.panel.lexicons if each.name.startswith("mined")] == [("grox",)]
     late_abuse = prose(5, 5000) + " groxy groxo" * 40

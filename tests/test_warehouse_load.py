@@ -11,6 +11,7 @@ from market_lake.plans.load import LoadMode, load_warehouse, preview_load
 from market_lake.plans.reload import reload_dates
 from market_lake.queries import inputs
 from market_lake.schemas import FACT, FACT_TABLE, MODEL
+from market_lake.seeds import starter_seeds
 from market_lake.sources.warehouse import Warehouse
 from market_lake.star import Star
 from tests.builders import data_files, day, fact, gold_runs, table
@@ -54,6 +55,9 @@ def test_a_range_load_equals_daily_loads_and_a_second_one_adds_nothing(
     spark, new_warehouse, odd_folder, mode
 ):
     gold, days = inputs.gold_runs(spark, odd_folder), [day(n) for n in range(2, 7)]
+    # The odd lists have an overlong row, for which an empty warehouse would refuse every run.
+    seeds = starter_seeds(spark)
+    gold = gold.with_tables(categories=seeds.categories, platforms=seeds.platforms)
     at_once, daily = new_warehouse().create(), new_warehouse().create()
 
     report = load_warehouse(gold, at_once, days, mode)

@@ -7,24 +7,24 @@ the metadata columns touches no ids. ``parts/`` says where each part starts in t
 tokens. It is written last: a folder without it is unfinished and cannot be read.
 """
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from market_lake.llm.frequent import SHORT_WORD_BYTES
 from market_lake.llm.rows import id_range, shuffle_partitions
-from market_lake.llm.tasks import as_lists, bound_batches, offsets_of, per_worker, valid_text
+from market_lake.llm.tasks import as_lists, bound_batches, offsets_of, per_worker, slices_of, valid_text
 from market_lake.llm.vocabulary import Vocabulary, read_definition
 
 _DOCUMENTS = "doc_id long, part int, first long, stop long, ids array<int>"
 _PARTS = "part int, part_start long, part_tokens long"
 _CACHED_WORDS = 2**20
-_WORDS_AT_ONCE = 50_000
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ def write(
 
     def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for batch in batches:
+        for batch in (whole[run] for whole in batches for run in slices_of(whole["text"])):
             ids = encoder().encode(batch["text"])
             bounds = written + offsets_of(ids.value_lengths().to_numpy())
             written = bounds[-1]
@@ -136,37 +136,25 @@ class _TextEncoder:
 
     def __init__(self, definition: str, end_id: int) -> None:
         self._vocabulary = Vocabulary(definition)
-        self._by_word = self._vocabulary.works_word_by_word()
-        self._end = np.int32(end_id).tobytes()
-        self._known: dict[bytes, bytes] = {}
+        self._end_id = end_id
+        self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        if self._by_word:
-            packed = list(self._encode_by_word(texts.cast(pa.large_binary()).to_pylist()))
-        else:
-            packed = [np.int32(self._vocabulary.encode(text)).tobytes() for text in texts.to_pylist()]
-        ids = np.frombuffer(self._end.join([*packed, b""]), np.int32)
-        return as_lists(ids, offsets_of([len(text_ids) // 4 + 1 for text_ids in packed]))
-
-    def _encode_by_word(self, texts: list[bytes]) -> Iterator[bytes]:
-        word_lists, size = [], 0
-        for text in texts:
-            word_lists.append(text.split())
-            size += len(word_lists[-1])
-            if size >= _WORDS_AT_ONCE:
-                yield from self._look_up(word_lists)
-                word_lists, size = [], 0
-        yield from self._look_up(word_lists)
-
-    def _look_up(self, word_lists: list[list[bytes]]) -> list[bytes]:
-        known = self._known
-        new = list(set(filterfalse(known.__contains__, chain.from_iterable(word_lists))))
-        ids = self._vocabulary.encode_words([word.decode() for word in new])
-        flat = ids.flatten().to_numpy().tobytes()
-        bounds = (4 * offsets_of(ids.value_lengths().to_numpy())).tolist()
-        known.update(zip(new, (flat[a:b] for a, b in zip(bounds, bounds[1:]))))
-        packed = [b"".join(map(known.__getitem__, found)) for found in word_lists]
-        for word in new:
-            if len(known) > _CACHED_WORDS or len(word) > SHORT_WORD_BYTES:
-                del known[word]
+        if not self._vocabulary.works_word_by_word():
+            id_lists = [[*self._vocabulary.encode(text), self._end_id] for text in texts.to_pylist()]
+            return pa.array(id_lists, pa.list_(pa.int32()))
+        word_lists = pc.ascii_split_whitespace(texts)
+        words = word_lists.flatten().dictionary_encode()
+        known, learn = self._known.get, self._learn
+        packed = [known(word) or learn(word) for word in words.dictionary.to_numpy(zero_copy_only=False)]
+        per_word = pa.array(packed, pa.large_binary()).take(words.indices)
+        per_text = pc.binary_join(as_lists(per_word, word_lists.offsets), pa.scalar(b"", per_word.type))
+        ids = array("i", [self._end_id]).tobytes().join([*per_text.to_pylist(), b""])
+        lengths = pc.binary_length(per_text).to_numpy() // 4 + 1
+        return as_lists(np.frombuffer(ids, np.int32), offsets_of(lengths))
+
+    def _learn(self, word: str) -> bytes:
+        packed = array("i", self._vocabulary.encode_word(word)).tobytes()
+        if len(self._known) < _CACHED_WORDS and len(word) <= SHORT_WORD_BYTES:
+            self._known[word] = packed
         return packed

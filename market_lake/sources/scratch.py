@@ -56,7 +56,7 @@ def store(rows: DataFrame, label: str) -> DataFrame:
 
     Better than ``materialize`` for large or costly rows: they are computed in one job, take far less
     room, and can be read back column by column. The shuffle files that led to them are given up at
-    once, instead of whenever the driver next collects its garbage.
+    once, instead of at some later garbage collection.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, label)

@@ -3,17 +3,21 @@
 import io
 import math
 import os
+import threading
 from collections.abc import Iterable
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from market_lake.sources.tables import TABLE_SCHEMAS
 
+# One less than the number of attempts that Spark gives a stage.
+LOSSES = 3
+
 
 def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
@@ -59,6 +63,26 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession, every_seconds: float):
+    """Now and then, make Spark forget all shuffle output, as it does when an executor is lost."""
+    environment = spark.sparkContext._jsc.sc().env()
+    done = threading.Event()
+
+    def lose():
+        for _ in range(LOSSES):
+            if not done.wait(every_seconds):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=lose)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        done.set()
+        saboteur.join()
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

@@ -1,32 +1,9 @@
 """Results must not change when Spark has to redo stages because their shuffle output is gone."""
 
-import threading
-
 import pytest
 
 from market_lake.queries import dashboards, feed, gold, market, silver
-from tests.support import assert_matches_sql
-
-# One less than the number of attempts that Spark gives a stage.
-LOSSES = 3
-
-
-@pytest.fixture
-def losing_shuffle_output(spark):
-    """Now and then, make Spark forget all shuffle output, as it does when an executor is lost."""
-    environment = spark.sparkContext._jsc.sc().env()
-    done = threading.Event()
-
-    def lose():
-        for _ in range(LOSSES):
-            if not done.wait(0.3):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = threading.Thread(target=lose)
-    saboteur.start()
-    yield
-    done.set()
-    saboteur.join()
+from tests.support import assert_matches_sql, losing_shuffle_output
 
 
 @pytest.mark.parametrize(
@@ -39,5 +16,6 @@ def losing_shuffle_output(spark):
         pytest.param(feed.quote_change_24h_check, feed.REPORTED_CHANGE_SQL, id="as-of lookup"),
     ],
 )
-def test_order_dependent_results_survive(spark, odd_folder, losing_shuffle_output, query, sql):
-    assert_matches_sql(query(spark, odd_folder), odd_folder, sql)
+def test_order_dependent_results_survive(spark, odd_folder, query, sql):
+    with losing_shuffle_output(spark, every_seconds=0.3):
+        assert_matches_sql(query(spark, odd_folder), odd_folder, sql)

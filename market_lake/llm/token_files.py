@@ -51,7 +51,11 @@ class Layout:
 
 
 def write(
-    docs: DataFrame, folder: str, end_id: int, tokenizer_file: str | None = None, layout: Layout = Layout()
+    docs: DataFrame,
+    folder: str,
+    end_id: int,
+    tokenizer_file: str | None = None,
+    layout: Layout = Layout(),
 ) -> None:
     """Encode every whole text, append ``end_id``, and write the ids to a new ``folder``.
 

@@ -142,7 +142,9 @@ def _design(examples: DataFrame, panel: Panel) -> tuple[np.ndarray, np.ndarray]:
     def sparse_features(texts: pa.Array) -> pa.Array:
         features = _features(panel.read(texts))
         row, feature = np.nonzero(features)
-        cells = pa.StructArray.from_arrays([np.int32(feature), features[row, feature]], ["feature", "value"])
+        cells = pa.StructArray.from_arrays(
+            [np.int32(feature), features[row, feature]], ["feature", "value"]
+        )
         return as_lists(cells, offsets_of(np.bincount(row, minlength=len(texts))))
 
     sparse = examples.select("draw", "label", sparse_features("text").alias("cells"))

@@ -25,6 +25,8 @@ from market_lake.operators.ordering import in_order
 from market_lake.sources.scratch import store
 
 FREQUENT_WORDS = 2**20
+# A word with fewer uses is cheaper to shuffle than to send to every executor.
+_LEAST_USES = 3
 
 # A word's code is its rank among the frequent words, or 0 if it is rare.
 _CODE_BYTES = 3
@@ -67,13 +69,10 @@ def encode(
     spark = docs.sparkSession
     bound_batches(spark)
     table = word_table(docs, tokenizer_file)
-    short = table.where(F.octet_length("word") <= SHORT_WORD_BYTES)
-    frequent = most_frequent(short, frequent_words).toArrow().sort_by([("count", "descending")])
-    locate = _locator(spark.sparkContext.broadcast(frequent["word"].combine_chunks()))
-    assemble = _assembler(
-        spark.sparkContext.broadcast(frequent["ids"].combine_chunks()),
-        _piece_joiner(spark, tokenizer_file) if decode_again else None,
-    )
+    frequent = _broadcast_frequent(table, frequent_words)
+    locate = _locator(frequent["word"])
+    join_pieces = _piece_joiner(spark, tokenizer_file) if decode_again else None
+    assemble = _assembler(frequent["ids"], join_pieces)
 
     located = docs.select(
         packed_row(docs, "text", "ids", *["decoded"] * decode_again),
@@ -121,6 +120,19 @@ def _piece_joiner(spark: SparkSession, tokenizer_file: str | None) -> PieceJoine
     return join_pieces
 
 
+def _broadcast_frequent(table: DataFrame, limit: int) -> dict[str, Broadcast]:
+    """The columns ``word`` and ``ids`` of the frequent words, the most frequent first."""
+    worthwhile = (F.octet_length("word") <= SHORT_WORD_BYTES) & (F.col("count") >= _LEAST_USES)
+    frequent = most_frequent(table.where(worthwhile), limit).toArrow()
+    order = pc.sort_indices(frequent, [("count", "descending")])
+    broadcast = table.sparkSession.sparkContext.broadcast
+    columns = {name: broadcast(frequent[name].combine_chunks().take(order)) for name in ("word", "ids")}
+    # Broadcasts live on disk, but Arrow would keep the memory of the copies above.
+    del frequent, order
+    pa.default_memory_pool().release_unused()
+    return columns
+
+
 def _locator(frequent_words: Broadcast) -> Callable[[Column], Column]:
     """A function from a text's words to their ``codes``, and to the ``rare`` ones with positions."""
 

@@ -3,7 +3,7 @@
 import os
 import re
 import string
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
 
@@ -25,6 +25,10 @@ def read_definition(path: str | None = None) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
 
 
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
+
 class Vocabulary:
     """Encodes without added special tokens, truncation or padding."""
 
@@ -33,12 +37,12 @@ class Vocabulary:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._merge = self.tokenizer.model.tokenize
-        self._encode_marks = lru_cache(4096)(self.encode)
+        self._encode_marks = lru_cache(4096)(partial(_ids, self.tokenizer))
         self._spelling = {ord(letter): self._as_model_input(letter) for letter in _LETTERS}
         self._shortcut = self._plain_words_agree()
 
     def encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return _ids(self.tokenizer, text)
 
     def encode_word(self, word: str) -> list[int]:
         """The same as ``encode``, but faster for Latin letters with or without punctuation after them.

@@ -13,8 +13,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from market_lake.sources.tables import TABLE_SCHEMAS
-
 # One less than the number of attempts that Spark gives a stage.
 LOSSES = 3
 
@@ -26,11 +24,9 @@ def data_folder(name: str) -> str:
 def duck(folder: str, sql: str) -> pa.Table:
     """Run SQL over the folder's tables, each a view under its name."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 

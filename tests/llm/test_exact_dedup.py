@@ -1,20 +1,16 @@
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from market_lake.llm import exact_dedup, queries
 from tests.llm.corpus import ODD_ROWS, assert_extras_survive, documents, odd_documents, prose
-from tests.support import assert_same_rows, data_folder, plan_of, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, data_folder, plan_of, rows_of
 
 
 def test_query_matches_its_sql(spark):
     folder = data_folder("sf0.01")
-    with duckdb.connect() as connection:
-        connection.sql(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
-        expected = connection.sql(queries.EXACT_COPIES_SQL).to_arrow_table()
     result = queries.exact_copies(spark, folder)
-    assert result.columns == expected.column_names and "Python" not in plan_of(result)
-    assert_same_rows(result, expected)
+    assert "Python" not in plan_of(result)
+    assert_matches_sql(result, folder, queries.EXACT_COPIES_SQL)
 
 
 @pytest.mark.parametrize("bitmap_bits", [2, exact_dedup.BITMAP_BITS])
